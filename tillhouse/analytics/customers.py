@@ -16,7 +16,7 @@ from tillhouse.plans import silver
 from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, REPORTING_DAY, dim_calendar, in_calendar
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 
 # For each score, the quantity of which more is better.
 _MERITS = {"recency_score": "bigint(-recency_days)", "frequency_score": "transaction_count", "revenue_score": "revenue"}
@@ -99,7 +99,7 @@ def revenue_by_state_then_and_now(sales: DataFrame, account_history: DataFrame,
     versions = account_history.where("NOT isdeleted").selectExpr(
         "id AS customer_id", "start_at", "end_at", "billingstate AS state_at_sale"
     )
-    then = join_as_of(materialize(sold), versions, "customer_id", "transaction_timestamp")
+    then = join_as_of(sold, versions, "customer_id", "transaction_timestamp")
     return (
         lookup(then, customers.selectExpr("customer_id", "customer_state AS current_state"), "customer_id")
         .groupBy("state_at_sale", "current_state")
@@ -112,15 +112,15 @@ def revenue_by_state_then_and_now(sales: DataFrame, account_history: DataFrame,
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm_scores(buying_profiles(LiveTables.open(spark, data_dir).fact_sales))
+    return rfm_scores(buying_profiles(LiveTables.open(spark, data_dir).timed_sales))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_retention(LiveTables.open(spark, data_dir).fact_sales)
+    return cohort_retention(LiveTables.open(spark, data_dir).timed_sales)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return active_customers(LiveTables.open(spark, data_dir).fact_sales)
+    return active_customers(LiveTables.open(spark, data_dir).timed_sales)
 
 
 def revenue_by_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

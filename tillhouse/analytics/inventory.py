@@ -102,7 +102,7 @@ def inventory_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LiveTables.open(spark, data_dir)
-    return days_of_cover(tables.fact_inventory, tables.fact_sales, tables.dim_product)
+    return days_of_cover(tables.fact_inventory, tables.timed_sales, tables.dim_product)
 
 
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_total_order, sum_before
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
-from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.scratch import materialize_and_measure
 
 
 def _totals_by_product(sales: DataFrame) -> DataFrame:
@@ -67,20 +67,13 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
 def bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` transactions, with their support and lift."""
     bought = lines.where("product_id IS NOT NULL AND quantity > 0")
-    contents = materialize(bought.selectExpr("transaction_id AS group", "product_id AS item").distinct())
-    basket_count = contents.select("group").distinct().count()
-    # A product in fewer baskets cannot be part of a pair, so it leaves before any are formed.
-    common = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(f"baskets >= {min_baskets}")
-    pairs = frequent_pairs(lookup(contents, common, "item", "left_semi"), min_baskets)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, common.selectExpr(f"item AS {side}", f"baskets AS baskets_{side}"), side)
-    return pairs.selectExpr(
+    return frequent_pairs(bought.selectExpr("transaction_id AS group", "product_id AS item"), min_baskets).selectExpr(
         "a AS product_a",
         "b AS product_b",
         "shared AS pair_baskets",
-        "baskets_a",
-        "baskets_b",
-        f"double(shared) * {basket_count} / (double(baskets_a) * baskets_b) AS lift",
+        "groups_a AS baskets_a",
+        "groups_b AS baskets_b",
+        "double(shared) * all_groups / (double(groups_a) * groups_b) AS lift",
     )
 
 

@@ -15,7 +15,7 @@ from tillhouse.plans.silver import LINE_REVENUE
 
 def growth_by_category(metrics: MetricView) -> DataFrame:
     """Monthly revenue per category beside that one and twelve months earlier, and year to date."""
-    monthly = metrics.query(["product_category", "year_month"], ["total_revenue"]).where("year_month IS NOT NULL")
+    monthly = metrics.query(["product_category", "year_month"], ["total_revenue"])
     year = F.expr("int(left(year_month, 4))")
     # A category has one row per calendar month, so these windows stay small.
     series = Window.partitionBy("product_category").orderBy(year * 12 + F.expr("int(right(year_month, 2))"))
@@ -34,7 +34,7 @@ def growth_by_category(metrics: MetricView) -> DataFrame:
             "year_growth": growth("previous_year_revenue"),
             "ytd_revenue": F.sum("total_revenue").over(this_year),
         }
-    )
+    ).where("year_month IS NOT NULL")
 
 
 def daily_series_by_store(lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LiveTables.open(spark, data_dir)
-    return daily_series_by_store(tables.silver_transactions, tables.dim_calendar)
+    return daily_series_by_store(tables.timed_transactions, tables.dim_calendar)
 
 
 def discount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
--- One row per sale line and rule.
+-- Whether each sale line meets each rule.
 -- uses: typed_sale_lines
-SELECT * FROM (
-    SELECT received_at, transaction_id IS NOT NULL AS "non-null transaction_id", product_id IS NOT NULL AS "non-null product_id",
-        quantity > 0 AS "valid quantity", selling_price >= 0 AS "valid selling_price",
-        discount_amount >= 0 AS "valid discount_amount",
-        payment_mode IN ('UPI', 'Card', 'Cash', 'Net Banking') AS "valid payment_mode"
-    FROM typed_sale_lines
-) UNPIVOT INCLUDE NULLS (passed FOR rule_name IN (COLUMNS(* EXCLUDE (received_at))))
+SELECT received_at, transaction_id IS NOT NULL AS "non-null transaction_id",
+    product_id IS NOT NULL AS "non-null product_id", quantity > 0 AS "valid quantity",
+    selling_price >= 0 AS "valid selling_price", discount_amount >= 0 AS "valid discount_amount",
+    payment_mode IN ('UPI', 'Card', 'Cash', 'Net Banking') AS "valid payment_mode"
+FROM typed_sale_lines

@@ -15,7 +15,7 @@ def whole_number(text: str) -> str:
     return f"""CASE
         WHEN {text} RLIKE r'{_SHORT_NUMERAL}' THEN CAST(substring_index({text}, '.', 1) AS INT)
         WHEN {text} RLIKE r'{_ANY_NUMERAL}' THEN
-            IF(abs(CAST({text} AS DOUBLE)) < 0.5, 0, try_cast(try_cast({uncarried} AS DECIMAL(38, 28)) AS INT))
+            IF(abs(CAST({text} AS DOUBLE)) < 0.5, 0, try_cast(try_cast({uncarried} AS DECIMAL(38, 28)) DIV 1 AS INT))
     END"""
 
 

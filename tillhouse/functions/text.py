@@ -22,8 +22,8 @@ def digits_of(text: str) -> str:
 
 
 def string_literal(value: str) -> str:
-    """A Python string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL literal. Spark would replace an unescaped ``${name}`` by a setting."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def quoted_name(name: str) -> str:

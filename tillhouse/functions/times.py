@@ -5,8 +5,8 @@ from datetime import datetime, timedelta, timezone
 SECONDS_PER_DAY = 86_400
 
 # How tills write a time, as in 05-Jan-2026 01.30.00 PM.
-_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
-_TILL_TIME = r"\A\d\d-[A-Za-z]{3}-(?!0000)\d{4} (?:0[1-9]|1[0-2])\.[0-5]\d\.[0-5]\d [AaPp][Mm]\z"
+_TILL_PATTERN = "dd-MMM-yyyy hh.mm.ss a"
+_TILL_LENGTH = 23
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -14,15 +14,10 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 def till_timestamp(text: str) -> str:
     """The UTC instant written as ``05-Jan-2026 01.30.00 PM``, in any letter case; else null.
 
-    The form has fixed positions, so it is read by position. Unlike a datetime pattern, that does
-    not vary with the session's time zone or parser policy.
+    The pattern alone would also accept signed years and the year 0.
     """
-    month = f"find_in_set(upper(substr({text}, 4, 3)), '{_MONTHS}')"
-    day = f"try_cast(concat(substr({text}, 8, 4), '-', {month}, '-', substr({text}, 1, 2)) AS DATE)"
-    hour = f"int(substr({text}, 13, 2)) % 12 + IF(substr({text}, 22, 1) IN ('P', 'p'), 12, 0)"
-    seconds = f"({hour}) * 3600 + int(substr({text}, 16, 2)) * 60 + int(substr({text}, 19, 2))"
-    instant = f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L + {seconds})"
-    return f"CASE WHEN {text} RLIKE r'{_TILL_TIME}' THEN {instant} END"
+    plausible = f"octet_length({text}) = {_TILL_LENGTH} AND NOT contains({text}, '-0000 ')"
+    return f"IF({plausible}, try_to_timestamp(concat({text}, 'Z'), '{_TILL_PATTERN}X'), NULL)"
 
 
 def utc_date(instant: str) -> str:

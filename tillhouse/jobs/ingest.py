@@ -93,8 +93,8 @@ def publish_changes(warehouse: Warehouse, table: BronzeTable, since_version: int
         if since:
             before = before.unionByName(stored.read(stored.version(since)), allowMissingColumns=True)
         keyed = f"{table.keys.key} IS NOT NULL"
-        identity = [table.keys.key, "start_at"] if table.keeps_history else [table.keys.key]
-        changes = changes_between(before.where(keyed), after.where(keyed), identity, (table.keys.delivery, "received_at"))
+        loader_columns = (table.keys.delivery, "received_at")
+        changes = changes_between(before.where(keyed), after.where(keyed), table.identity, ignore=loader_columns)
         numbered = changes.withColumn("commit_version", F.lit(current.number))
         feed.put(f"version-{current.number}", numbered, {"source_version": current.number})
     return feed.read()

@@ -39,8 +39,9 @@ class _Signal:
         return f"abs({distance})" if self.low_is_odd else distance
 
 
+_LOG_PRICE = "log1p(IF(selling_price < 0, 0, selling_price))"
 _SIGNALS = (
-    _Signal("price", "IF(unit_price > 0, log1p(greatest(selling_price, 0 * selling_price)) - log1p(unit_price), NULL)", 0.1, True),
+    _Signal("price", f"IF(unit_price > 0, {_LOG_PRICE} - log1p(unit_price), NULL)", 0.1, low_is_odd=True),
     _Signal("quantity", "ln(abs(double(quantity)))", 0.3),
     _Signal("discount", "IF(discount_amount > 0, log1p(discount_amount / (abs(gross_amount) + 1)), NULL)", 0.05),
     _Signal("return", "IF(quantity < 0, ln(-gross_amount), NULL)", 0.5),
@@ -53,11 +54,10 @@ def score_transactions(lines: DataFrame, product_versions: DataFrame, threshold:
     The signals are the price against the list price of the time, the quantity, the discount's share
     of the line, and the value of a return. ``is_suspicious`` marks scores from ``threshold`` up.
     """
-    sold = lines.drop("opportunity_name", "store_id", "payment_mode", "sales_channel")
     versions = product_versions.select("product_id", "start_at", "end_at", "unit_price", "category")
     # Rounding leaves a few thousand possible values, which bounds the memory of the exact percentiles.
     signals = materialize(
-        join_as_of(sold, versions, "product_id", "transaction_timestamp").selectExpr(
+        join_as_of(lines, versions, "product_id", "transaction_timestamp").selectExpr(
             "transaction_id",
             "gross_amount",
             "coalesce(category, '') AS peers",

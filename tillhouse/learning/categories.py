@@ -47,12 +47,13 @@ def suggest_categories(products: DataFrame, established_before: date = date(2026
     scores = (
         lookup(pending.selectExpr("product_id", "explode(clues) AS clue"), weights, "clue", "inner")
         .groupBy("product_id", "candidate")
-        .agg(F.expr("round(ln(max(prior)) + sum(weight), 9) AS score"))
+        .agg(F.expr("max(prior) AS prior"), F.expr("round(ln(max(prior)) + sum(weight), 9) AS score"))
     )
-    # A product has one row per category at most.
-    odds = scores.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy("product_id"))))
-    best = odds.groupBy("product_id").agg(
-        F.expr("min(candidate) FILTER (WHERE odds = 1) AS best"), F.expr("1 / sum(odds) AS probability")
+    # A product has one row per category at most. Categories without one keep just their prior.
+    scores = scores.withColumn("top", F.max("score").over(Window.partitionBy("product_id")))
+    best = scores.groupBy("product_id", "top").agg(
+        F.expr("min(candidate) FILTER (WHERE score = top) AS best"),
+        F.expr("1 / (sum(exp(score - top)) + greatest(1 - sum(prior), 0) * exp(-top)) AS probability"),
     )
     return pending.join(best, "product_id", "left").select(
         "product_id",

@@ -73,4 +73,4 @@ def _first_unbought(purchases: DataFrame, shelves: DataFrame, count: int) -> Dat
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LiveTables.open(spark, data_dir)
-    return recommend_products(tables.fact_sales, tables.dim_product)
+    return recommend_products(tables.timed_sales, tables.dim_product)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.calendar import MIDYEAR
 from tillhouse.plans.live import LiveTables
-from tillhouse.scratch import materialize_and_measure
+from tillhouse.scratch import materialize_and_measure, temporary_path
 
 # Only what is known when a deal is created. Its stage, probability and flags would give the outcome away.
 _CATEGORIES = ("type", "lead_source", "owner_id", "customer_type", "industry", "customer_country")
@@ -47,11 +47,15 @@ def win_probabilities(opportunities: DataFrame, customers: DataFrame, train_befo
         win_rate = (training["wins"] + 1) / (training["deals"] + 2)
         return deals.where("label IS NULL").select("opportunity_id", F.lit(win_rate).alias("win_probability"))
 
-    centred = deals.withColumns({name: F.zeroifnull(F.col(name) - training[name]) for name in _SIZES})
+    # Unrounded, a size that never varies would leave floating-point dust that stalls the solver.
+    centred = deals.withColumns({name: F.zeroifnull(F.round(F.col(name) - training[name], 3)) for name in _SIZES})
     hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_SIZES], outputCol="features", numFeatures=_HASH_BUCKETS)
     features = hasher.transform(centred)
-    regression = LogisticRegression(regParam=_PRIOR_PRECISION / training["deals"], standardization=False, tol=1e-4)
-    scored = regression.fit(features.where("label IS NOT NULL")).transform(features.where("label IS NULL"))
+    regression = LogisticRegression(regParam=_PRIOR_PRECISION / training["deals"], standardization=False, maxIter=20)
+    # A fresh model holds on to its training summary and the session, which tasks cannot take along.
+    model_path = f"{temporary_path(deals.sparkSession, 'model')}/win_probability"
+    regression.fit(features.where("label IS NOT NULL")).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(features.where("label IS NULL"))
     return scored.select("opportunity_id", vector_to_array("probability")[1].alias("win_probability"))
 
 

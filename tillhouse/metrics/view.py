@@ -6,12 +6,14 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import string_literal
 from tillhouse.metrics.model import Dimension, Measure, MetricModel
+from tillhouse.operators.grains import totals_at_grains
 from tillhouse.operators.joins import lookup
 
 
@@ -48,7 +50,7 @@ class MetricView:
         first measure.
         """
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        answer = self._aggregate(dimensions, wanted, only or {}).select(*_described(dimensions, wanted, _value))
+        answer = self._aggregate([dimensions], wanted, only).select(*_described(dimensions, wanted, _value))
         if top is None:
             return answer
         return answer.orderBy(F.desc(wanted[0].name), *_names(dimensions)).limit(top)
@@ -56,7 +58,7 @@ class MetricView:
     def formatted(self, by: Sequence[str | Dimension] = (), measures: Sequence[str] = ()) -> DataFrame:
         """Like ``query``, with the measures as text in their declared formats."""
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        return self._aggregate(dimensions, wanted, {}).select(*_described(dimensions, wanted, _text))
+        return self._aggregate([dimensions], wanted).select(*_described(dimensions, wanted, _text))
 
     def rollup(self, by: Sequence[str | Dimension], measures: Sequence[str] = ()) -> DataFrame:
         """Measures for every prefix of ``by``, whose length is the row's ``level``.
@@ -64,15 +66,8 @@ class MetricView:
         Subtotals are computed from the facts, since distinct counts cannot be added up.
         """
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        names, inputs = _names(dimensions), self._inputs(wanted)
-        facts = self._facts(dimensions, inputs, condense=True)
-        levels = facts.selectExpr("*", f"explode(sequence(0, {len(names)})) AS level").withColumns(
-            {name: F.expr(f"IF(level > {i}, {name}, NULL)") for i, name in enumerate(names)}
-        )
-        # This row counts for nothing, but gives even an empty fact table its grand total.
-        grand_total = facts.sparkSession.sql("SELECT 0 AS level")
-        groups = levels.unionByName(grand_total, allowMissingColumns=True).groupBy("level", *names)
-        return groups.agg(*map(_aggregate, inputs)).select("level", *_described(dimensions, wanted, _value))
+        levels = self._aggregate([dimensions[:level] for level in range(len(dimensions) + 1)], wanted)
+        return levels.select(F.col("_grain").alias("level"), *_described(dimensions, wanted, _value))
 
     def breakdowns(self, label: str, requests: Sequence[Breakdown]) -> DataFrame:
         """Many answers in one table, all from the same state of the tables.
@@ -81,50 +76,47 @@ class MetricView:
         where not asked for. Requests with the same lookup and measures share one pass.
         """
         pinned = MetricView(self.model, cache(self.read))
-        passes: dict[tuple, dict[str, Dimension]] = defaultdict(dict)
-        answers = []
+        passes: dict[tuple, dict[tuple[Dimension, ...], str]] = defaultdict(dict)
         for request in requests:
-            if request.by is None:
-                answers.append(pinned._overall(request))
-            else:
-                (dimension,) = self._dimensions([request.by])
-                passes[dimension.lookup, request.measures][request.label] = dimension
-        answers += [pinned._side_by_side(labelled, measures) for (_, measures), labelled in passes.items()]
+            grain = tuple(self._dimensions([request.by] if request.by else []))
+            labels = passes[grain[0].lookup if grain else None, request.measures]
+            if labels.setdefault(grain, request.label) != request.label:
+                raise ValueError(f"{request.label} asks for the same as {labels[grain]}")
+        answers = (pinned._side_by_side(labels, measures) for (_, measures), labels in passes.items())
         table = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers)
         wanted = [measure for measure in self.model.measures if measure.name in table.columns]
         return table.select(F.col("_label").alias(label), "member", *_described([], wanted, lambda m: m.name))
 
-    def _overall(self, request: Breakdown) -> DataFrame:
-        wanted = self._measures(request.measures)
-        return self._aggregate([], wanted, {}).selectExpr(
-            f"{string_literal(request.label)} AS _label", "string(NULL) AS member", *_values(wanted)
-        )
-
-    def _side_by_side(self, labelled: Mapping[str, Dimension], measures: Sequence[str]) -> DataFrame:
+    def _side_by_side(self, labels: Mapping[tuple[Dimension, ...], str], measures: Sequence[str]) -> DataFrame:
         wanted = self._measures(measures)
-        inputs = self._inputs(wanted)
-        dimensions = list(dict.fromkeys(labelled.values()))
-        facts = self._facts(dimensions, inputs, condense=len(labelled) > 1 or _additive(inputs))
-        members = ", ".join(f"{string_literal(label)}, string({field.name})" for label, field in labelled.items())
-        cells = facts.selectExpr(f"stack({len(labelled)}, {members}) AS (_label, member)", *_names(inputs))
-        groups = cells.groupBy("_label", "member").agg(*map(_aggregate, inputs))
-        return groups.selectExpr("_label", "member", *_values(wanted))
+        members = [f"string({field.name})" for grain in labels for field in grain]
+        return self._aggregate(list(labels), wanted).selectExpr(
+            f"array({', '.join(map(string_literal, labels.values()))})[_grain] AS _label",
+            f"coalesce({', '.join([*members, 'string(NULL)'])}) AS member",
+            *(f"{_value(measure)} AS {measure.name}" for measure in wanted),
+        )
 
     def _aggregate(
-        self, dimensions: Sequence[Dimension], wanted: Sequence[Measure], only: Mapping[str, Collection]
+        self,
+        grains: Sequence[Sequence[Dimension]],
+        wanted: Sequence[Measure],
+        only: Mapping[str, Collection] | None = None,
     ) -> DataFrame:
+        only = only or {}
         inputs = self._inputs(wanted)
-        used = list(dict.fromkeys([*dimensions, *self._dimensions(list(only))]))
-        facts = self._facts(used, inputs, condense=_additive(inputs) and any(field.lookup for field in used))
+        sums = [measure.name for measure in inputs if measure.kind == "sum"]
+        counted = [measure.name for measure in inputs if measure.kind == "distinct"]
+        used = list(dict.fromkeys([*chain.from_iterable(grains), *self._dimensions(list(only))]))
+        facts = self._facts(used, inputs, condense=any(field.lookup for field in used) and not counted)
         for name, values in only.items():
             facts = facts.where(F.col(name).isin(list(values)))
-        return facts.groupBy(*_names(dimensions)).agg(*map(_aggregate, inputs))
+        return totals_at_grains(facts, [_names(grain) for grain in grains], sums, counted)
 
     def _facts(self, dimensions: Sequence[Dimension], inputs: Sequence[Measure], condense: bool) -> DataFrame:
         """Fact rows with one column per dimension and per measure input.
 
-        Only the lookups in use are joined. ``condense`` first adds up the rows that nothing later
-        could tell apart, which leaves one row per lookup key when all measures are sums.
+        Only the lookups in use are joined. If all inputs are summed, ``condense`` adds them up
+        per lookup key first, so that the joins see far fewer rows and no hot key.
         """
         used = dict.fromkeys(field.lookup for field in dimensions if field.lookup)
         keys = {table: f"_key_{i}" for i, table in enumerate(used)}
@@ -133,10 +125,10 @@ class MetricView:
             *(f"{field.expression} AS {field.name}" for field in dimensions if not field.lookup),
             *(f"{measure.inputs[0]} AS {measure.name}" for measure in inputs),
         )
-        sums = [measure for measure in inputs if measure.kind == "sum"]
-        if condense and sums:
-            grain = [name for name in facts.columns if name not in _names(sums)]
-            facts = facts.groupBy(*grain).agg(*map(_aggregate, sums))
+        if condense:
+            sums = _names(inputs)
+            grain = [name for name in facts.columns if name not in sums]
+            facts = facts.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in sums))
         for table, key in keys.items():
             attributes = (f"{field.expression} AS {field.name}" for field in dimensions if field.lookup == table)
             facts = lookup(facts, self.read(table.table).selectExpr(f"{table.key} AS {key}", *attributes), key)
@@ -158,23 +150,10 @@ def _names(fields: Sequence[Dimension | Measure]) -> list[str]:
     return [field.name for field in fields]
 
 
-def _additive(inputs: Sequence[Measure]) -> bool:
-    return all(measure.kind == "sum" for measure in inputs)
-
-
-def _aggregate(measure: Measure) -> Column:
-    total = f"sum({measure.name})" if measure.kind == "sum" else f"count(DISTINCT {measure.name})"
-    return F.expr(f"{total} AS {measure.name}")
-
-
 def _value(measure: Measure) -> str:
     return f"try_divide({', '.join(measure.inputs)})" if measure.kind == "ratio" else measure.name
 
 
-def _values(measures: Sequence[Measure]) -> list[str]:
-    return [f"{_value(measure)} AS {measure.name}" for measure in measures]
-
-
 def _text(measure: Measure) -> str:
     """A ratio is divided in decimals here: a binary quotient can miss an exact half cent."""
     if measure.kind != "ratio":

@@ -5,21 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordered import in_order, previous_value
+from tillhouse.operators.ordered import in_order, sum_before
+from tillhouse.scratch import materialize_and_measure
 
 
-def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, fan_out: int = 32) -> DataFrame:
     """Left-join the version with the event's ``key`` and ``start_at <= time < end_at``.
 
-    A null ``end_at`` is open-ended, and a key's versions must not overlap. Events and versions are
-    merged into one timeline per key, on which each event takes the version before it. A range join
-    would instead compare every event of a key with every one of its versions.
+    A null ``end_at`` is open-ended, and a key's versions must not overlap.
+
+    A plain range join compares each event with every version of its key, which is quadratic for a
+    key that is hot on both sides. Here consecutive versions form blocks of ``fan_out``, and blocks
+    form larger blocks. An event descends through one equi-join per level, with at most ``fan_out``
+    comparisons in each. The upper levels hold only keys with many versions and are tiny.
     """
-    attributes = [name for name in versions.columns if name != key]
-    starts = versions.where(f"{key} IS NOT NULL").select(
-        key, F.col("start_at").alias(time), F.lit(False).alias("_is_event"), F.struct(*attributes).alias("_version")
-    )
-    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(starts, allowMissingColumns=True)
-    matched = in_order(timeline, [key], [time, "_is_event"]).add(_started=previous_value("_version")).rows()
-    in_force = F.expr(f"IF(_started.end_at <= {time}, NULL, _started)")
-    return matched.where("_is_event").withColumn("_version", in_force).select(*events.columns, "_version.*")
+    numbered = in_order(versions.where(f"{key} IS NOT NULL"), [key], ["start_at"]).add(_position=sum_before("1"))
+    numbered, found = materialize_and_measure(numbered.rows().withColumnRenamed(key, "_key"), last=F.max("_position"))
+    block_sizes = [fan_out**level for level in range(1, 64) if fan_out**level <= (found["last"] or 0)]
+    covers = F.expr(f"{key} = _key AND _block = _parent AND {time} >= start_at AND ({time} < end_at OR end_at IS NULL)")
+
+    rows = events.withColumn("_block", F.lit(0))
+    for size in reversed(block_sizes):
+        # A key's first block is the default, so it needs no row.
+        blocks = (
+            numbered.where(f"_position >= {size}")
+            .groupBy("_key", F.expr(f"_position DIV {size} AS _child"))
+            .agg(F.expr("min(start_at) AS start_at"), F.expr("max_by(end_at, start_at) AS end_at"))
+            .withColumn("_parent", F.expr(f"_child DIV {fan_out}"))
+        )
+        rows = rows.join(blocks, covers, "left").select(*events.columns, F.expr("coalesce(_child, 0) AS _block"))
+    leaves = numbered.withColumn("_parent", F.expr(f"_position DIV {fan_out}"))
+    return rows.join(leaves, covers, "left").drop("_block", "_key", "_position", "_parent")

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted_name
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import OrderedGroups, in_order, next_value
+from tillhouse.operators.ordered import OrderedGroups, in_order, next_value, previous_value
+from tillhouse.tuning import BROADCAST_KEYS, is_small
 
 # True for the version of a history that is in force now.
 IS_CURRENT = "end_at IS NULL"
+# On a timeline, a row loses if the next one has the same change time.
+_WINS_ITS_TIME = "end_at IS DISTINCT FROM start_at"
 
 
 @dataclass(frozen=True)
@@ -61,15 +63,16 @@ def history(changes: DataFrame, keys: ChangeKeys) -> DataFrame:
     return versions_in_order(changes, keys).rows().drop("_keyless")
 
 
-def versions_in_order(changes: DataFrame, keys: ChangeKeys, outranks: Sequence[str] = ()) -> OrderedGroups:
-    """The rows of ``history``, still in order for further running values.
+def versions_in_order(changes: DataFrame, keys: ChangeKeys) -> OrderedGroups:
+    """The rows of ``history``, still in order for further running values."""
+    return _timeline(changes, keys).where(_WINS_ITS_TIME)
 
-    One pass both picks and closes versions: a row loses if the next one has the same change time.
-    Columns in ``outranks`` decide that before the delivery number does.
-    """
+
+def _timeline(changes: DataFrame, keys: ChangeKeys, *tie_breakers: str) -> OrderedGroups:
+    """Every row from its own change time to the next row's, so one pass both picks and closes versions."""
     rows = changes.selectExpr("*", f"{keys.changed_at} AS start_at", f"{keys.keyless_delivery} AS _keyless")
-    timeline = in_order(rows, [keys.key, "_keyless"], ["start_at", *outranks, keys.delivery])
-    return timeline.add(end_at=next_value("start_at")).where("end_at IS DISTINCT FROM start_at")
+    ordered = in_order(rows, [keys.key, "_keyless"], ["start_at", keys.delivery, *tie_breakers])
+    return ordered.add(end_at=next_value("start_at"))
 
 
 def merge_latest(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> DataFrame:
@@ -82,26 +85,30 @@ def merge_latest(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> Dat
 def merge_history(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> DataFrame:
     """Fold changes into a history. A late row splits the interval it falls in.
 
-    Stored ends take part as marks on the timeline, so replaying old rows does not reopen a record
-    that a full sync found deleted.
+    A row inside a stored interval ends no later than that interval did. Replaying old rows therefore
+    does not reopen a record that a full sync found deleted.
     """
     touched, untouched = _split_by_changed_keys(stored, changes, keys)
-    versions = touched.drop("start_at", "end_at").unionByName(changes, allowMissingColumns=True)
-    ends = touched.where(f"NOT {IS_CURRENT}").selectExpr(keys.key, f"end_at AS {keys.changed_at}", "false AS _is_version")
-    timeline = versions.withColumn("_is_version", F.lit(True)).unionByName(ends, allowMissingColumns=True)
-    merged = versions_in_order(timeline, keys, outranks=["_is_version"]).rows().where("_is_version")
-    return untouched.unionByName(merged.drop("_keyless", "_is_version"), allowMissingColumns=True)
+    versions = touched.selectExpr("* EXCEPT (start_at, end_at)", "struct(start_at, end_at) AS _stored")
+    timeline = _timeline(versions.unionByName(changes, allowMissingColumns=True), keys, "_stored")
+    winners = timeline.add(_before=previous_value("_stored")).where(_WINS_ITS_TIME).rows()
+    inherited_end = "IF(_before.start_at = start_at OR _before.end_at > start_at, _before.end_at, NULL)"
+    merged = winners.withColumn("end_at", F.expr(f"least(end_at, _stored.end_at, {inherited_end})"))
+    return untouched.unionByName(merged.drop("_keyless", "_stored", "_before"), allowMissingColumns=True)
 
 
 def _split_by_changed_keys(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> tuple[DataFrame, DataFrame]:
-    """Stored rows that the changes may affect, and the others, which are copied without sorting."""
-    identity = F.expr(f"named_struct('key', {keys.key}, 'delivery', {keys.keyless_delivery})")
-    rows = stored.withColumn("_identity", identity)
-    changed = changes.select(identity.alias("_identity")).distinct()
-    return (
-        lookup(rows, changed, "_identity", "left_semi").drop("_identity"),
-        lookup(rows, changed, "_identity", "left_anti").drop("_identity"),
-    )
+    """Stored rows that the changes may affect, and the others, which are copied without a shuffle.
+
+    That takes a broadcast of the changed keys' hashes. With too many changes for one, every stored
+    row counts as affected, since a shuffle of them all could not be avoided anyway.
+    """
+    if is_small(stored) or changes.count() > BROADCAST_KEYS.of(changes):
+        return stored, stored.limit(0)
+    key_hash = F.xxhash64(keys.key, F.expr(keys.keyless_delivery))
+    changed = F.broadcast(changes.select(key_hash.alias("_changed")).distinct())
+    matches = key_hash == F.col("_changed")
+    return stored.join(changed, matches, "left_semi"), stored.join(changed, matches, "left_anti")
 
 
 def sync_history(stored: DataFrame, export: DataFrame, keys: ChangeKeys, synced_at: datetime) -> DataFrame:

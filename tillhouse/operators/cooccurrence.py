@@ -6,36 +6,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import shuffle_partitions
 from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.tuning import SHUFFLE_PARTITIONS
 
 
-def frequent_pairs(members: DataFrame, min_groups: int, chunk_size: int = 200) -> DataFrame:
-    """Items ``a < b`` that are together in at least ``min_groups`` groups, with that number as ``shared``.
+def frequent_pairs(memberships: DataFrame, min_groups: int, chunk_size: int = 200) -> DataFrame:
+    """Items ``a < b`` that are together in at least ``min_groups`` groups.
 
-    ``members`` has distinct, filled rows of ``group`` and ``item``.
+    ``memberships`` has filled columns ``group`` and ``item``; repeats do not matter. The result
+    counts the groups with both items (``shared``), with each (``groups_a``, ``groups_b``), and
+    ``all_groups``.
 
-    A wide group, one of over ``chunk_size`` items, is not paired out in full. Each item sits out its
-    ``min_groups - 1`` widest groups: two items with enough groups in common still meet in the
-    narrowest of them, and for the pairs found that way the groups left out are checked afterwards.
-    So one giant group costs time in proportion to its size, not to the square of it.
+    Items in too few groups are removed before any pair is formed. A wide group, one of over
+    ``chunk_size`` items, is not paired out in full either. Each item sits out its ``min_groups - 1``
+    widest groups: two items with enough groups in common still meet in the narrowest of them, and
+    for the pairs found that way the groups left out are checked afterwards. So a giant group costs
+    time in proportion to its size, not to the square of it.
     """
-    members = materialize(members)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    wide_groups, found = materialize_and_measure(sizes.where(f"size > {chunk_size}"), groups=F.count("*"))
-    narrow = lookup(members, wide_groups, "group", "left_anti").groupBy("group")
-    meetings = _pairs_within(narrow.agg(F.collect_list("item").alias("items")))
-    if not found["groups"]:
-        return _count(meetings).where(f"shared >= {min_groups}")
+    members = materialize(memberships.select("group", "item").distinct())
+    sizes, groups = materialize_and_measure(
+        members.groupBy("group").agg(F.count("*").alias("size")),
+        all=F.count("*"),
+        wide=F.expr(f"count_if(size > {chunk_size})"),
+    )
+    common = members.groupBy("item").agg(F.count("*").alias("groups")).where(f"groups >= {min_groups}")
+    eligible = lookup(members, common, "item", "left_semi")
+    if groups["wide"]:
+        counts = _count_around_wide_groups(eligible, sizes.where(f"size > {chunk_size}"), min_groups, chunk_size)
+    else:
+        counts = _count(_pairs_within(_item_lists(eligible, "group")))
+
+    pairs = counts.where(f"shared >= {min_groups}")
+    for side in ("a", "b"):
+        pairs = lookup(pairs, common.selectExpr(f"item AS {side}", f"groups AS groups_{side}"), side)
+    return pairs.withColumn("all_groups", F.lit(groups["all"]).cast("bigint"))
+
 
+def _count_around_wide_groups(members: DataFrame, wide_groups: DataFrame, min_groups: int, chunk_size: int) -> DataFrame:
+    narrow = lookup(members, wide_groups, "group", "left_anti")
     wide = materialize(lookup(members, wide_groups, "group", "inner"))
     widest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     sat_out = wide.withColumn("rank", F.row_number().over(widest_first)).where(f"rank < {min_groups}")
-    remaining = wide.join(sat_out, ["group", "item"], "left_anti").drop("size")
-    candidates = materialize(_count(meetings.unionByName(_pairs_by_chunks(remaining, chunk_size))))
-    missed = _meetings_sat_out(candidates, sat_out, wide)
-    totals = candidates.unionByName(_count(missed)).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    return totals.where(f"shared >= {min_groups}")
+    remaining = wide.join(sat_out, ["group", "item"], "left_anti")
+    meetings = _pairs_within(_item_lists(narrow, "group")).unionByName(_pairs_by_chunks(remaining, chunk_size))
+    candidates = materialize(_count(meetings))
+    missed = _count(_meetings_sat_out(candidates, sat_out, wide))
+    return candidates.unionByName(missed).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+
+
+def _item_lists(members: DataFrame, *keys: str) -> DataFrame:
+    """Only for groups or chunks known to hold about ``chunk_size`` items at most."""
+    return members.groupBy(*keys).agg(F.collect_list("item").alias("items"))
 
 
 def _count(meetings: DataFrame) -> DataFrame:
@@ -51,17 +72,14 @@ def _pairs_within(chunks: DataFrame) -> DataFrame:
 def _pairs_by_chunks(members: DataFrame, chunk_size: int) -> DataFrame:
     """Pair what is left of the wide groups two chunks at a time, spread over the cluster."""
     counts = members.groupBy("group").agg(F.expr(f"ceil(count(*) / {chunk_size}) AS chunk_count"))
-    chunks = (
-        lookup(members, counts, "group")
-        .groupBy("group", F.expr("pmod(xxhash64(item), chunk_count) AS chunk"))
-        .agg(F.collect_list("item").alias("items"))
-    )
+    placed = lookup(members, counts, "group").withColumn("chunk", F.expr("pmod(xxhash64(item), chunk_count)"))
+    chunks = _item_lists(placed, "group", "chunk")
     tiles = chunks.where("chunk > 0").selectExpr("group", "chunk", "explode(sequence(0, chunk - 1)) AS other")
     others = chunks.selectExpr("group", "chunk AS other", "items AS other_items")
     across = (
         tiles.join(chunks, ["group", "chunk"])
         .join(others, ["group", "other"])
-        .repartition(shuffle_partitions(members), "group", "chunk", "other")
+        .repartition(SHUFFLE_PARTITIONS.of(members), "group", "chunk", "other")
         .selectExpr("explode(items) AS x", "other_items")
         .selectExpr("x", "explode(other_items) AS y")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 def collapse_copies(rows: DataFrame, compared: Sequence[str], first_by: Sequence[str]) -> DataFrame:
     """One row per distinct value of ``compared``: its lowest ``first_by`` and its number of ``copies``."""
-    groups = rows.groupBy(*compared).agg(F.min(F.struct(*first_by)).alias("_first"), F.count("*").alias("copies"))
-    return groups.select(*compared, "_first.*", "copies")
+    # This aggregation sorts its input. A leading hash settles most comparisons without reading any text.
+    groups = rows.groupBy(F.xxhash64(*compared), *compared)
+    firsts = groups.agg(F.min(F.struct(*first_by)).alias("_first"), F.count("*").alias("copies"))
+    return firsts.select(*compared, "_first.*", "copies")
 
 
 def first_sightings(stream: DataFrame, seen_at: str) -> DataFrame:

@@ -15,10 +15,11 @@ def lookup(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> Da
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. That fails in the most common case, a right side
-    aggregated by the same key. Joining on an expression of the key rules both obstacles out.
+    aggregated by the same key. Joining on an expression that equals the key, but that the optimizer
+    does not recognize as it, rules both obstacles out.
     """
     other = f"_right_{key}"
-    condition = F.expr(f"CASE WHEN {key} IS NOT NULL THEN {key} END = CASE WHEN {other} IS NOT NULL THEN {other} END")
+    condition = F.expr(f"greatest({key}, {key}) = greatest({other}, {other})")
     return left.join(right.withColumnRenamed(key, other), condition, how).drop(other)
 
 

@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.scratch import materialize
-
-# Session setting: groups of up to this many rows are never worth slicing.
-SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+from tillhouse.tuning import SHUFFLE_PARTITIONS, SLICE_ROWS, is_small
 
 _SAMPLED_ROWS_PER_SLICE = 200
 _SLICE = "_slice"
@@ -117,7 +114,7 @@ class OrderedGroups:
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Prepare ``rows`` for running values. This samples the key columns, so it starts a job.
+    """Prepare ``rows`` for running values. This samples the key columns, so it may start a job.
 
     The sample decides only how the work is divided, never the result. Rows that tie in ``order``
     come in no particular order.
@@ -136,11 +133,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
 
 def in_total_order(rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
     """Prepare all rows, as a single group, for running values. ``order`` should have few ties."""
-    return OrderedGroups(_slice(rows, order, shuffle_partitions(rows)), [], order, True)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return OrderedGroups(_slice(rows, order, SHUFFLE_PARTITIONS.of(rows)), [], order, True)
 
 
 def _slice(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
@@ -154,9 +147,10 @@ def _find_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     There can be at most two such keys per shuffle partition, which bounds what is collected here
     and broadcast later.
     """
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    most_groups = 2 * shuffle_partitions(rows)
+    if is_small(rows):
+        return None, 0
+    slice_rows = SLICE_ROWS.of(rows)
+    most_groups = 2 * SHUFFLE_PARTITIONS.of(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / slice_rows)
 
     sample = rows.select(F.struct(*keys).alias("group")).sample(fraction, seed=0)
@@ -168,5 +162,5 @@ def _find_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     large = [size for size in largest if size["group"] is not None and size["count"] > limit]
     if not large:
         return None, 0
-    groups = spark.createDataFrame([size["group"] for size in large], sample.schema["group"].dataType)
+    groups = rows.sparkSession.createDataFrame([size["group"] for size in large], sample.schema["group"].dataType)
     return F.broadcast(groups), math.ceil(4 * sum(size["count"] for size in large) / limit)

@@ -18,6 +18,11 @@ class BronzeTable:
     keys: ChangeKeys
     keeps_history: bool
 
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell the stored rows with a key apart."""
+        return [self.keys.key, "start_at"] if self.keeps_history else [self.keys.key]
+
     def build(self, changes: DataFrame) -> DataFrame:
         return (history if self.keeps_history else latest)(changes, self.keys)
 

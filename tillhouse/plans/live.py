@@ -79,6 +79,16 @@ class LiveTables:
     def fact_sales(self) -> DataFrame:
         return gold.fact_sales(self.silver_transactions, self.silver_opportunity)
 
+    @cached_property
+    def timed_transactions(self) -> DataFrame:
+        """``silver_transactions`` for queries that filter or join on the time of sale."""
+        return silver.parse_time_once(self.silver_transactions)
+
+    @cached_property
+    def timed_sales(self) -> DataFrame:
+        """``fact_sales`` for queries that filter or join on the time of sale."""
+        return gold.fact_sales(self.timed_transactions, self.silver_opportunity)
+
     @cached_property
     def fact_inventory(self) -> DataFrame:
         return gold.fact_inventory(self.silver_inventory)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import band
 from tillhouse.functions.numbers import whole_number
@@ -187,3 +188,12 @@ TRANSACTIONS = SilverTable(
 )
 
 SILVER_TABLES = (ACCOUNT, OPPORTUNITY, PRODUCT, INVENTORY, TRANSACTIONS)
+
+
+def parse_time_once(lines: DataFrame) -> DataFrame:
+    """Keep conditions on the time of freshly cleaned sale lines from parsing it again.
+
+    Spark moves a filter below a projection by copying the projection's expression into every term.
+    It does not move one below a generator, so the time passes through a generator of one row.
+    """
+    return lines.withColumn("transaction_timestamp", F.explode(F.array("transaction_timestamp")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tillhouse.functions.text import quoted_name, string_literal
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.streams import file_reader, for_each_batch
 from tillhouse.sources.tables import Table
+from tillhouse.tuning import default_settings
 
 # What is stored with every record. The line is rescued when its fields don't fit its header.
 _RECORD_DETAILS = {
@@ -48,8 +50,8 @@ class CsvLoader:
 
     def load(self, folder: str) -> None:
         """Load the files that are new since the last call."""
-        reader = file_reader(self.records.spark, self.files_per_batch)
-        lines = reader.text(folder, lineSep="\n").selectExpr(
+        spark = self.records.spark
+        lines = file_reader(spark, self.files_per_batch).text(folder, lineSep="\n").selectExpr(
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
             "_metadata.file_path",
             "_metadata.file_modification_time",
@@ -58,7 +60,10 @@ class CsvLoader:
         details = StructType.fromDDL(", ".join(f"{name} {kind}" for name, (kind, _) in _RECORD_DETAILS.items()))
         self.records.create(StructType([*(StructField(name, StringType()) for name in self.columns), *details]))
         self.files.create(StructType.fromDDL(_FILES_SCHEMA))
-        for_each_batch(lines, self.records.checkpoint, self._load_batch)
+        # Spark would otherwise start one task for every file of a batch, merely to look it up.
+        listing_tasks = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            for_each_batch(lines, self.records.checkpoint, self._load_batch)
 
     def _load_batch(self, batch: DataFrame, number: int) -> None:
         part = f"files-{number}"
@@ -92,8 +97,9 @@ class CsvLoader:
         origins = _names_by_file(files).groupBy("column_name").agg(
             F.expr("min(struct(received_at, file_name)).file_name AS first_file"), F.expr("count(*) AS file_count")
         )
-        cells = ", ".join(f"{string_literal(name)}, {_column_for(name)}" for name in self._header_names(files))
-        values = self.records.read().selectExpr(f"explode(CAST(map({cells}) AS MAP<STRING, STRING>)) AS (column_name, value)")
+        cells = ((F.lit(name), F.col(quoted_name(_column_for(name)))) for name in self._header_names(files))
+        row = F.create_map(*chain.from_iterable(cells)).cast("map<string, string>")
+        values = self.records.read().select(F.explode(row).alias("column_name", "value"))
         contents = values.groupBy("column_name").agg(
             F.expr("count(value) AS filled_rows"),
             F.expr("count_if(value IS NULL) AS null_rows"),
@@ -104,7 +110,7 @@ class CsvLoader:
 
 def _column_for(header_name: str) -> str:
     """A header that would collide with one of the record details gets another underscore."""
-    return quoted_name(f"{header_name}_" if header_name.rstrip("_") in _RECORD_DETAILS else header_name)
+    return f"{header_name}_" if header_name.rstrip("_") in _RECORD_DETAILS else header_name
 
 
 def _names_by_file(files: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def _records(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> Data
         "file_path", "file_name", "received_at", "header_position", "size(header) AS expected_fields", f"array({slots}) AS slots"
     )
     records = lookup(lines, layouts, "file_path").where("position <> header_position")
-    return records.withColumn("fields", F.expr(csv_fields("line"))).selectExpr(
-        *(f"nullif(get(fields, slots[{i}]), '') AS {_column_for(name)}" for i, name in enumerate(names)),
-        *(f"{value} AS {name}" for name, (_, value) in _RECORD_DETAILS.items()),
+    return records.withColumn("fields", F.expr(csv_fields("line"))).select(
+        *(F.expr(f"nullif(get(fields, slots[{i}]), '')").alias(_column_for(name)) for i, name in enumerate(names)),
+        *(F.expr(value).alias(name) for name, (_, value) in _RECORD_DETAILS.items()),
     )

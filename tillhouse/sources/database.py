@@ -31,7 +31,7 @@ class Database:
 
         The database applies the filter, and the cursor's range is divided among the connections.
         The rows are copied once, because a merge reads them twice and the source keeps changing.
-        A row's delivery number is a hash of its values, so pulling it again is a mere retry.
+        A primary key occurs once per pull, so the pull's time serves as the delivery number.
         """
         wanted = F.lit(True) if start is None else F.col(cursor) >= start
         span = self._reader(name).load().where(wanted).selectExpr(f"string(min({cursor}))", f"string(max({cursor}))")
@@ -43,8 +43,7 @@ class Database:
             )
         rows = reader.load().where(wanted)
         rows = rows.toDF(*(column.lower() for column in rows.columns))
-        values = "to_json(struct(*), map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
-        return materialize(rows.selectExpr("*", f"xxhash64({values}) AS delivery_no", "now() AS received_at"))
+        return materialize(rows.selectExpr("*", "unix_micros(now()) AS delivery_no", "now() AS received_at"))
 
     def _reader(self, name: str) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": self.tables.get(name, name)}

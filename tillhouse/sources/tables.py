@@ -100,6 +100,17 @@ class Table:
         self._publish(base, rows.schema, parts, notes)
         return list(parts)
 
+    def unused_folders(self, keep_versions: int = 7) -> list[str]:
+        """The data folders that none of the newest versions needs, for a retention job to remove.
+
+        A folder that a running job may still be writing is never listed.
+        """
+        newest = self.version().number
+        kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
+        needed = {folder.partition("/")[0] for version in kept for folder in version.parts.values()}
+        folders = Folder(self.spark, self.path).names("v[0-9]*-*")
+        return [f"{self.path}/{name}" for name in folders if name not in needed and _written_for(name) < newest]
+
     def _base(self, keep_others: bool) -> Version:
         current = self.version()
         return current if keep_others else replace(_NO_VERSION, number=current.number)
@@ -124,6 +135,10 @@ def _new_folder(base: Version) -> str:
     return f"v{base.number + 1}-{uuid.uuid4().hex[:12]}"
 
 
+def _written_for(folder: str) -> int:
+    return int(folder[1:].partition("-")[0])
+
+
 def _widen(known: StructType, arriving: StructType) -> StructType:
     types = {field.name: field.dataType.simpleString() for field in known}
     for field in arriving:

@@ -13,6 +13,13 @@ from tillhouse.plans.silver import PROCESSING_TIME, SilverTable
 from tillhouse.sources.streams import StreamTable, for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tuning import default_settings
+
+# For state that grows with the data and so must not live on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def append_silver(warehouse: Warehouse, table: SilverTable, changes: DataFrame) -> StreamTable:
@@ -59,5 +66,6 @@ def append_distinct_products(warehouse: Warehouse, changes: DataFrame) -> Table:
     target = warehouse.silver.table("product_updates")
     products = gold.dim_product(silver.PRODUCT.clean(as_open_versions(changes, bronze.PRODUCT.keys)))
     new_products = first_sightings(products, PROCESSING_TIME)
-    for_each_batch(new_products, target.checkpoint, lambda rows, batch: target.put(f"batch-{batch}", rows), "update")
+    with default_settings(warehouse.spark, _STATE_ON_DISK):
+        for_each_batch(new_products, target.checkpoint, lambda rows, batch: target.put(f"batch-{batch}", rows), "update")
     return target

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_date, utc_hour
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.quality import count_rules
-from tillhouse.plans.silver import TRANSACTIONS
+from tillhouse.plans.silver import TRANSACTIONS, parse_time_once
 from tillhouse.sources.streams import for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -22,7 +22,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 def track_hourly_revenue(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Keep gold ``hourly_revenue``: lines, revenue, units and discount per UTC hour and channel."""
-    timed = TRANSACTIONS.clean(lines).where("transaction_timestamp IS NOT NULL")
+    timed = parse_time_once(TRANSACTIONS.clean(lines)).where("transaction_timestamp IS NOT NULL")
     totals = timed.groupBy(F.expr(f"{utc_hour('transaction_timestamp')} AS hour_start"), "sales_channel").agg(
         F.expr("count(*) AS line_count"),
         F.expr("sum(gross_amount) AS total_revenue"),
@@ -52,7 +52,7 @@ def _keep_current(target: Table, totals: DataFrame, keys: Sequence[str], day: st
         try:
             years = {row[0] for row in changed.selectExpr(year).distinct().collect()}
             kept = join_null_safe(target.read(parts=years), changed, keys, "left_anti")
-            target.put_each(year, kept.unionByName(changed))
+            target.put_each(year, kept.unionByName(changed).hint("rebalance"))
         finally:
             changed.unpersist()
 
