@@ -1,4 +1,4 @@
-"""How customers buy: value scores, cohorts, activity, and where they lived at the time."""
+"""How customers buy: value scores, cohorts, activity, returns, and where they lived at the time."""
 
 from __future__ import annotations
 
@@ -8,15 +8,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bands import band
 from tillhouse.functions.times import month_label
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import in_order, max_before, sum_before
 from tillhouse.operators.ranking import value_ranks
 from tillhouse.plans import silver
 from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, REPORTING_DAY, dim_calendar, in_calendar
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
-from tillhouse.scratch import materialize_and_measure
+from tillhouse.scratch import materialize, materialize_and_measure
 
 # For each score, the quantity of which more is better.
 _MERITS = {"recency_score": "bigint(-recency_days)", "frequency_score": "transaction_count", "revenue_score": "revenue"}
@@ -70,6 +72,63 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Explain each month's change in customer revenue by who came, came back, grew, shrank or stayed away."""
+    before = f"DATE '{as_of}'"
+    monthly = (
+        sales.where(f"customer_id IS NOT NULL AND {in_calendar('transaction_date')} AND transaction_date < {before}")
+        .groupBy("customer_id", F.expr("trunc(transaction_date, 'month') AS month"))
+        .agg(F.expr(f"zeroifnull(sum({LINE_REVENUE})) AS revenue"))
+    )
+    # A customer has one row per calendar month at most.
+    months = Window.partitionBy("customer_id").orderBy("month")
+    neighbours = {"last": F.lag(F.struct("month", "revenue")).over(months), "next": F.lead("month").over(months)}
+    kinds = {"new": "last IS NULL", "returning": "last.month < add_months(month, -1)", "grown": "revenue > last.revenue"}
+    this_month = "month, kind, revenue - IF(kind IN ('new', 'returning'), 0, last.revenue)"
+    next_month = "add_months(month, 1), 'lost', IF(next = add_months(month, 1), 0, -revenue)"
+    return (
+        monthly.withColumns(neighbours)
+        .withColumn("kind", F.expr(band(kinds, default="shrunk")))
+        .selectExpr(f"stack(2, {this_month}, {next_month}) AS (month, kind, change)")
+        .where(f"month < {before}")
+        .groupBy(F.expr(f"{month_label('month')} AS year_month"))
+        .agg(
+            *(F.expr(f"sum(IF(kind = '{kind}', change, 0)) AS {kind}_revenue") for kind in (*kinds, "shrunk", "lost")),
+            F.expr("sum(change) AS revenue_change"),
+        )
+    )
+
+
+def questionable_returns(sales: DataFrame) -> DataFrame:
+    """Returns that exceed what the customer had bought of the product by then, in units or in price.
+
+    Lines of one customer, product and instant count together, and purchases come before returns.
+    """
+    moments = (
+        sales.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND transaction_timestamp IS NOT NULL")
+        .groupBy("customer_id", "product_id", "transaction_timestamp")
+        .agg(
+            F.expr("sum(greatest(quantity, 0)) AS bought"),
+            F.expr("-sum(least(quantity, 0)) AS returned_units"),
+            F.expr("max(IF(quantity > 0, selling_price, NULL)) AS paid"),
+            F.expr("max(IF(quantity < 0, selling_price, NULL)) AS refund_price"),
+        )
+    )
+    balances = in_order(materialize(moments), ["customer_id", "product_id"], ["transaction_timestamp"]).add(
+        kept=sum_before("bought - returned_units"), paid_before=max_before("paid")
+    )
+    returns = balances.rows().selectExpr(
+        "customer_id",
+        "product_id",
+        "transaction_timestamp AS returned_at",
+        "returned_units",
+        "kept + bought AS units_held",
+        "refund_price",
+        "greatest(paid, paid_before) AS highest_price_paid",
+    )
+    return returns.where("returned_units > 0 AND (returned_units > units_held OR refund_price > highest_price_paid)")
+
+
 def active_customers(
     sales: DataFrame, lengths: Sequence[int] = (1, 7, 28), first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
@@ -119,6 +178,14 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(LiveTables.open(spark, data_dir).timed_sales)
 
 
+def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_bridge(LiveTables.open(spark, data_dir).timed_sales)
+
+
+def returns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questionable_returns(LiveTables.open(spark, data_dir).timed_sales)
+
+
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_customers(LiveTables.open(spark, data_dir).timed_sales)
 

@@ -1,4 +1,4 @@
-"""Audits of the raw feeds: rule failures, repeats, column profiles and rows that a cursor misses."""
+"""Audits of the raw feeds: rule failures, repeats, column profiles, delays and rows that a cursor misses."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
-from tillhouse.functions.times import instant_from_micros
+from tillhouse.functions.times import days_between, instant_from_micros, month_label, utc_date
 from tillhouse.operators.duplicates import collapse_copies
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import count_rules
@@ -18,7 +18,7 @@ from tillhouse.plans import bronze
 from tillhouse.plans.bronze import BronzeTable
 from tillhouse.plans.calendar import MIDYEAR
 from tillhouse.plans.live import LiveTables
-from tillhouse.plans.silver import SILVER_TABLES, SilverTable
+from tillhouse.plans.silver import SILVER_TABLES, TRANSACTIONS, SilverTable
 from tillhouse.sources.feeds import SALES_FIELDS, Feeds
 
 
@@ -81,6 +81,21 @@ def missed_by_cursor(changes: DataFrame, table: BronzeTable, pulled_at: datetime
     )
 
 
+def arrival_delays(rows: DataFrame, event_time: str, limits: Sequence[int] = (2, 7, 30)) -> DataFrame:
+    """Per month of arrival, how many rows came over ``limits`` days after their own time, or before it.
+
+    This tells how far a cursor pull has to look back, and how long a month's figures keep moving.
+    """
+    delay = days_between(event_time, "received_at")
+    delays = rows.selectExpr(f"{month_label(utc_date('received_at'))} AS received_month", f"{delay} AS days")
+    return delays.groupBy("received_month").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(days < 0) AS ahead_of_arrival"),
+        *(F.expr(f"count_if(days > {limit}) AS over_{limit}_days") for limit in limits),
+        F.expr("max(days) AS max_days"),
+    )
+
+
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LiveTables.open(spark, data_dir)
     return rule_report({table: tables.source_of(table) for table in SILVER_TABLES})
@@ -101,3 +116,12 @@ def cursor_gap_audit(spark: SparkSession, data_dir: str, pulled_at: datetime = M
     feeds = Feeds(spark, data_dir)
     gaps = (missed_by_cursor(feeds.read(table.feed), table, pulled_at) for table in (bronze.INVENTORY, bronze.PRODUCT))
     return reduce(DataFrame.unionByName, gaps)
+
+
+def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = Feeds(spark, data_dir)
+    sales = TRANSACTIONS.conform(feeds.read("pos_transactions"), "received_at")
+    delays = {"pos_transactions": arrival_delays(sales, "transaction_timestamp")}
+    for table in bronze.BRONZE_TABLES.values():
+        delays[table.feed] = arrival_delays(feeds.read(table.feed), table.keys.changed_at)
+    return reduce(DataFrame.union, (rows.selectExpr(f"'{feed}' AS feed", "*") for feed, rows in delays.items()))

@@ -1,4 +1,4 @@
-"""Stock on hand today, how long it lasts, and how it stood in the past."""
+"""Stock on hand today, how long it lasts, where to move it, and how it stood in the past."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from tillhouse.functions.text import is_filled
 from tillhouse.functions.times import month_label, utc_date
 from tillhouse.operators.changes import versions_in_order
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import previous_value
+from tillhouse.operators.ordered import in_order, previous_value, sum_before
 from tillhouse.plans import bronze
 from tillhouse.plans.calendar import FIRST_DAY, REPORTING_DAY
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import IS_LOW_STOCK
+from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feeds
 
 _LOW_STOCK_COUNT = f"count_if({IS_LOW_STOCK}) AS low_stock_count"
@@ -59,6 +60,34 @@ def days_of_cover(
     )
 
 
+def transfers(inventory: DataFrame, keep_levels: int = 2) -> DataFrame:
+    """Moves of stock that lift low positions to their reorder level out of the same product's surplus.
+
+    A position gives what it holds beyond ``keep_levels`` times its own level. The greatest needs
+    are met first, from the greatest surpluses. Each side's units are laid end to end, and a move is
+    where two stretches overlap, so there are fewer moves than positions and no pairs are tried out.
+    """
+    positions = inventory.where("reorder_level >= 0").selectExpr(
+        "product_id",
+        "inventory_id",
+        f"{IS_LOW_STOCK} AS takes",
+        f"greatest(bigint(reorder_level) - stock_quantity, stock_quantity - {keep_levels}L * reorder_level) AS units",
+    )
+    queued = materialize(positions.where("units > 0").withColumn("descending", -F.col("units")))
+    stretches = in_order(queued, ["product_id", "takes"], ["descending", "inventory_id"]).add(start=sum_before("units"))
+    stretch = "struct(inventory_id, start + units AS end)"
+    overlaps = in_order(materialize(stretches.rows()), ["product_id"], ["start", "takes"]).add(
+        giver=previous_value(f"IF(takes, NULL, {stretch})"), taker=previous_value(f"IF(takes, {stretch}, NULL)")
+    )
+    moves = overlaps.rows().withColumn("partner", F.expr("IF(takes, giver, taker)")).where("partner.end > start")
+    return moves.selectExpr(
+        "product_id",
+        "IF(takes, partner.inventory_id, inventory_id) AS from_inventory_id",
+        "IF(takes, inventory_id, partner.inventory_id) AS to_inventory_id",
+        "least(units, partner.end - start) AS units",
+    )
+
+
 def spells_below_reorder_level(updates: DataFrame) -> DataFrame:
     """Every unbroken run of a position's updates that were low. ``ended_at`` is null while it lasts."""
     versions = versions_in_order(updates.where("inventory_id IS NOT NULL"), bronze.INVENTORY.keys)
@@ -105,6 +134,10 @@ def inventory_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return days_of_cover(tables.fact_inventory, tables.timed_sales, tables.dim_product)
 
 
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transfers(LiveTables.open(spark, data_dir).fact_inventory)
+
+
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells_below_reorder_level(Feeds(spark, data_dir).read(bronze.INVENTORY.feed))
 

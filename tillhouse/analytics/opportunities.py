@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import band
 from tillhouse.functions.text import normalized_name
-from tillhouse.functions.times import SECONDS_PER_DAY
+from tillhouse.functions.times import days_between
 from tillhouse.operators.changes import versions_in_order
 from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.operators.ordered import previous_value
@@ -51,7 +51,7 @@ def stage_transitions(changes: DataFrame) -> DataFrame:
             "id",
             "stay_before.stagename AS from_stage",
             "stagename AS to_stage",
-            f"(unix_micros(start_at) - unix_micros(stay_before.start_at)) / {SECONDS_PER_DAY}e6 AS days",
+            f"{days_between('stay_before.start_at', 'start_at')} AS days",
         )
     )
     route = ["from_stage", "to_stage"]

@@ -1,4 +1,4 @@
-"""The assortment: best sellers, ABC classes, products bought together, and prices charged."""
+"""The assortment: best sellers, ABC classes, and products bought together."""
 
 from __future__ import annotations
 
@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import band
-from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_total_order, sum_before
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
@@ -77,43 +75,6 @@ def bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
 
 
-def with_list_prices(lines: DataFrame, product_versions: DataFrame) -> DataFrame:
-    """Each sale line with the list price in force when it was sold, and how far it was from that."""
-    sold = lines.select("transaction_id", "product_id", "transaction_timestamp", "quantity", "selling_price")
-    versions = product_versions.select("product_id", "start_at", "end_at", "unit_price", "product_segment")
-    return join_as_of(sold, versions, "product_id", "transaction_timestamp").selectExpr(
-        *sold.columns,
-        "start_at AS version_start",
-        "unit_price AS list_price",
-        "product_segment",
-        "selling_price - unit_price AS price_gap",
-    )
-
-
-def elasticity_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The slope of log quantity on log price within products, pooled per category.
-
-    Comparing each product only with itself keeps cheap, fast-selling goods from passing as a price
-    effect. Each product's variance and covariance are all it takes, so the sales are read once.
-    """
-    per_product = (
-        lines.where("quantity > 0 AND selling_price > 0")
-        .groupBy("product_id")
-        .agg(
-            F.expr("count(*) AS lines"),
-            F.expr("min(selling_price) < max(selling_price) AS price_varies"),
-            F.expr("covar_pop(ln(selling_price), ln(quantity)) AS covariance"),
-            F.expr("var_pop(ln(selling_price)) AS variance"),
-        )
-    )
-    slope = "try_divide(sum(lines * covariance) FILTER (WHERE price_varies), sum(lines * variance) FILTER (WHERE price_varies))"
-    return (
-        per_product.join(products, "product_id")
-        .groupBy(F.col("category").alias("product_category"))
-        .agg(F.expr("sum(lines) AS line_count"), F.expr("count(*) AS product_count"), F.expr(f"{slope} AS elasticity"))
-    )
-
-
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LiveTables.open(spark, data_dir)
     return best_sellers(tables.fact_sales, tables.dim_product)
@@ -125,13 +86,3 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return bought_together(LiveTables.open(spark, data_dir).silver_transactions)
-
-
-def sales_list_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = LiveTables.open(spark, data_dir)
-    return with_list_prices(tables.silver_transactions, tables.silver_product)
-
-
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = LiveTables.open(spark, data_dir)
-    return elasticity_by_category(tables.silver_transactions, tables.dim_product)

@@ -37,6 +37,13 @@ def growth_by_category(metrics: MetricView) -> DataFrame:
     ).where("year_month IS NOT NULL")
 
 
+def calendar_with_sales(metrics: MetricView) -> DataFrame:
+    """Every calendar day with all its attributes and its revenue, transactions and customers; 0 on silent days."""
+    daily = metrics.query(["transaction_date"], ["total_revenue", "transaction_count", "unique_customers"])
+    daily = daily.withColumnRenamed("transaction_date", "date_key")
+    return metrics.read("dim_calendar").join(daily, "date_key", "left").fillna(0)
+
+
 def daily_series_by_store(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each store's days from its first sale to its last, silent ones as zeros, with a 7-day average."""
     daily = (
@@ -86,6 +93,10 @@ def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_by_category(live_metrics(spark, data_dir))
 
 
+def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calendar_with_sales(live_metrics(spark, data_dir))
+
+
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = LiveTables.open(spark, data_dir)
     return daily_series_by_store(tables.timed_transactions, tables.dim_calendar)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +65,8 @@ def _ingest_crm(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest_database(spark: SparkSession, options: Namespace) -> None:
     """Pull changed products and stock into bronze."""
-    ingest.ingest_database(_warehouse(spark, options), _database(spark, options) or Feeds(spark, options.feeds))
+    source = _database(spark, options) or Feeds(spark, options.feeds)
+    ingest.ingest_database(_warehouse(spark, options), source, timedelta(options.look_back))
 
 
 def _full_sync(spark: SparkSession, options: Namespace) -> None:
@@ -152,7 +153,9 @@ def _parser() -> ArgumentParser:
 
     add("ingest-crm", _ingest_crm, target).add_argument("--feeds", required=True, help=feeds_help)
 
-    source = add("ingest-database", _ingest_database, target).add_mutually_exclusive_group(required=True)
+    command = add("ingest-database", _ingest_database, target)
+    command.add_argument("--look-back", type=float, default=0, help="days before the saved cursor to pull again")
+    source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--feeds", help=feeds_help)
     source.add_argument("--database", type=Path, help=database_help)
 

@@ -35,6 +35,11 @@ def utc_hour(instant: str) -> str:
     return f"timestamp_seconds(floor(unix_seconds({instant}) / 3600) * 3600)"
 
 
+def days_between(start: str, end: str) -> str:
+    """The time from one timestamp to another in fractional days, whatever the clocks do in between."""
+    return f"(unix_micros({end}) - unix_micros({start})) / {SECONDS_PER_DAY}e6"
+
+
 def month_label(day: str) -> str:
     """A date's month, written like ``2025-01``."""
     return f"date_format({day}, 'yyyy-MM')"

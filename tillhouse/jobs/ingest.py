@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from typing import Any, Protocol
 
@@ -35,26 +35,28 @@ def ingest_crm(warehouse: Warehouse, crm: CursorSource) -> None:
     run_together(warehouse.spark, *(partial(pull_changes, warehouse, table, crm, "received_at") for table in tables))
 
 
-def ingest_database(warehouse: Warehouse, database: CursorSource) -> None:
+def ingest_database(warehouse: Warehouse, database: CursorSource, look_back: timedelta = timedelta(0)) -> None:
     """Pull inventory, as current state, and the product catalog, with its history.
 
-    A database offers only its own change time as a cursor. Rows that become visible with an older
-    one are missed, as are hard deletes; ``full_sync`` catches up on both.
+    A database offers only its own change time as a cursor. Rows that become visible more than
+    ``look_back`` behind it are missed, as are hard deletes; ``full_sync`` catches up on both.
     """
     tables = (bronze.INVENTORY, bronze.PRODUCT)
-    pulls = (partial(pull_changes, warehouse, table, database, table.keys.changed_at) for table in tables)
+    pulls = (partial(pull_changes, warehouse, table, database, table.keys.changed_at, look_back) for table in tables)
     run_together(warehouse.spark, *pulls)
 
 
-def pull_changes(warehouse: Warehouse, table: BronzeTable, source: CursorSource, cursor: str) -> None:
+def pull_changes(
+    warehouse: Warehouse, table: BronzeTable, source: CursorSource, cursor: str, look_back: timedelta = timedelta(0)
+) -> None:
     """Merge the source's rows from the saved cursor on, and save the new cursor along with them.
 
     Rows at the cursor itself are pulled again, as more may have come since. The merge absorbs them.
     """
     saved = warehouse.bronze.table(table.name).version().notes.get("cursor")
-    changes = source.read_from(table.feed, cursor, None if saved is None else instant_from_micros(saved))
-    newest = _greatest_micros(changes, cursor)
-    merge_changes(warehouse, table, changes, {"cursor": saved if newest is None else newest})
+    changes = source.read_from(table.feed, cursor, None if saved is None else instant_from_micros(saved) - look_back)
+    reached = (micros for micros in (saved, _greatest_micros(changes, cursor)) if micros is not None)
+    merge_changes(warehouse, table, changes, {"cursor": max(reached, default=None)})
 
 
 def merge_changes(

@@ -44,8 +44,10 @@ def suggest_categories(products: DataFrame, established_before: date = date(2026
     weights = lookup(sightings, priors, "category").selectExpr(
         "clue", "category AS candidate", "prior", f"log1p(count / ({_PRIOR_SIGHTINGS} * prior)) AS weight"
     )
+    # Size estimates ignore that there are many clues per product, and could otherwise broadcast them.
+    pending_clues = pending.selectExpr("product_id", "explode(clues) AS clue").hint("merge")
     scores = (
-        lookup(pending.selectExpr("product_id", "explode(clues) AS clue"), weights, "clue", "inner")
+        lookup(pending_clues, weights, "clue", "inner")
         .groupBy("product_id", "candidate")
         .agg(F.expr("max(prior) AS prior"), F.expr("round(ln(max(prior)) + sum(weight), 9) AS score"))
     )

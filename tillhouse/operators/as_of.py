@@ -9,7 +9,7 @@ from tillhouse.operators.ordered import in_order, sum_before
 from tillhouse.scratch import materialize_and_measure
 
 
-def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, fan_out: int = 32) -> DataFrame:
+def join_as_of(events: DataFrame, versions: DataFrame, key: str, time: str, fan_out: int = 16) -> DataFrame:
     """Left-join the version with the event's ``key`` and ``start_at <= time < end_at``.
 
     A null ``end_at`` is open-ended, and a key's versions must not overlap.

@@ -44,7 +44,8 @@ def one_edit_pairs(
     right = right.selectExpr("*", f"xxhash64({', '.join([*within, right_text])}) AS _right")
     left_keys = _keys(left, "_left", left_text, within, [_ONE_MASKED, _ONE_MISSING, _ONE_REMOVED])
     right_keys = _keys(right, "_right", right_text, within, [_ONE_MASKED, _UNCHANGED])
-    neighbours = left_keys.join(right_keys, "_key").select("_left", "_right").distinct()
+    # Size estimates ignore that there are many keys per text, and could otherwise pick a broadcast.
+    neighbours = left_keys.hint("merge").join(right_keys, "_key").select("_left", "_right").distinct()
     pairs = neighbours.join(left, "_left").join(right, ["_right", *within]).drop("_left", "_right")
     # This removes equal texts and whatever two colliding hashes may have let through.
     return pairs.where(f"levenshtein({left_text}, {right_text}, 1) = 1")

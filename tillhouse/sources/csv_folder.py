@@ -60,9 +60,12 @@ class CsvLoader:
         details = StructType.fromDDL(", ".join(f"{name} {kind}" for name, (kind, _) in _RECORD_DETAILS.items()))
         self.records.create(StructType([*(StructField(name, StringType()) for name in self.columns), *details]))
         self.files.create(StructType.fromDDL(_FILES_SCHEMA))
-        # Spark would otherwise start one task for every file of a batch, merely to look it up.
-        listing_tasks = str(spark.sparkContext.defaultParallelism)
-        with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        # Left to its defaults, Spark starts a task per file merely to look it up, and another per 32 files.
+        for_many_small_files = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "256k",
+        }
+        with default_settings(spark, for_many_small_files):
             for_each_batch(lines, self.records.checkpoint, self._load_batch)
 
     def _load_batch(self, batch: DataFrame, number: int) -> None:

@@ -22,11 +22,11 @@ class Setting:
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # One task may order a group of up to this many rows.
-SLICE_ROWS = Setting("spark.tillhouse.sliceRows", 200_000)
+SLICE_ROWS = Setting("spark.tillhouse.sliceRows", 50_000)
 # A merge may broadcast the 8-byte key hashes of up to this many changes.
 BROADCAST_KEYS = Setting("spark.tillhouse.broadcastKeys", 2_000_000)
 # For input below this size, looking for a better plan costs more than it can save.
-SMALL_BYTES = Setting("spark.tillhouse.smallBytes", 2 * 2**20)
+SMALL_BYTES = Setting("spark.tillhouse.smallBytes", 2**20)
 
 
 def is_small(rows: DataFrame) -> bool:
