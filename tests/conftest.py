@@ -12,6 +12,8 @@ from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tuning import SLICE_ROWS, SMALL_BYTES
 
+WITHOUT_GENERATED_CODE = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        # Thousands of tiny jobs repay neither generated code nor the JVM's optimizing compiler.
+        **WITHOUT_GENERATED_CODE,
         "spark.driver.extraJavaOptions": (
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
         ),
@@ -33,6 +36,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def compiling_spark(spark: SparkSession) -> SparkSession:
+    """A session that generates code, as in production."""
+    session = spark.newSession()
+    for key in WITHOUT_GENERATED_CODE:
+        session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def strained_spark(spark: SparkSession) -> SparkSession:
     """A session that takes the plans meant for huge, skewed input, and has unusual settings besides."""

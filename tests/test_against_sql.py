@@ -16,9 +16,9 @@ QUERIES = {name: query for name, query in find_queries().items() if name in spec
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, strained_spark, data_root, odd_feeds) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, compiling_spark, strained_spark, data_root, odd_feeds) -> Iterator[dict[tuple, Future]]:
     """Start the selected comparisons several at a time, as none of them fills the machine alone."""
-    inputs = {"recorded": (spark, str(data_root / "sf0.001")), "odd": (strained_spark, odd_feeds)}
+    inputs = {"recorded": (compiling_spark, str(data_root / "sf0.001")), "odd": (strained_spark, odd_feeds)}
 
     def compare(name: str, feeds: str) -> None:
         session, folder = inputs[feeds]

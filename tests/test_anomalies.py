@@ -15,20 +15,26 @@ def test_planted_oddities_are_flagged_for_the_right_reason_and_nothing_else(spar
         for n in range(400)
     ]
     harmless = [("dearer by then", "p", after, 1, 1000, 0), ("unreadable", None, None, None, None, None)]
+    harmless += [(f"wrongly listed {n}", "q", before, 1, 100, 0) for n in range(5)]
     planted = {
         "price": ("p", before, 1, 1000, 0),
         "quantity": ("p", before, 400, 100, 0),
         "discount": ("p", before, 1, 100, 95),
         "return": ("p", after, -4, 1000, 0),
     }
-    rows = [*ordinary, *harmless, *((reason, *line) for reason, line in planted.items()), ("free", "p", before, 1, 0, 0)]
+    given_away = ("free", "p", before, 1, 0, 0)
+    rows = [*ordinary, *harmless, *((reason, *line) for reason, line in planted.items()), given_away]
     lines = spark.createDataFrame(
         rows,
         "transaction_id string, product_id string, transaction_timestamp timestamp, quantity int,"
         " selling_price int, discount_amount int",
     ).selectExpr("*", "bigint(quantity) * selling_price AS gross_amount")
     versions = spark.createDataFrame(
-        [("p", utc(2025, 1, 1), utc(2026, 6, 1), 100, "Toys"), ("p", utc(2026, 6, 1), None, 1000, "Toys")],
+        [
+            ("p", utc(2025, 1, 1), utc(2026, 6, 1), 100, "Toys"),
+            ("p", utc(2026, 6, 1), None, 1000, "Toys"),
+            ("q", utc(2025, 1, 1), None, 9999, "Toys"),
+        ],
         "product_id string, start_at timestamp, end_at timestamp, unit_price int, category string",
     )
     flagged = score_transactions(lines, versions).where("is_suspicious").select("transaction_id", "main_reason")

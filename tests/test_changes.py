@@ -35,7 +35,8 @@ def intervals(versions):
 
 
 def test_latest_prefers_time_then_delivery_and_keeps_keyless_deliveries(spark):
-    changes = feed(spark, ("a", 2, 1, "x"), ("a", 2, 2, None), ("a", 1, 3, "z"), *[(None, 1, 4, "n")] * 2, (None, 1, 5, "n"))
+    keyless = [(None, 1, 4, "n"), (None, 1, 4, "n"), (None, 1, 5, "n")]
+    changes = feed(spark, ("a", 2, 1, "x"), ("a", 2, 2, None), ("a", 1, 3, "z"), *keyless)
     kept = latest(changes, KEYS).select("id", "delivery_no", "value")
     assert rows_of(kept) == Counter([("a", 2, None), (None, 4, "n"), (None, 5, "n")])
 

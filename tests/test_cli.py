@@ -6,7 +6,7 @@ from tillhouse.sources.tables import Table
 from tillhouse.sql_specs import spec_sql
 
 
-def test_jobs_build_a_warehouse_under_the_given_layer_names(spark, odd_feeds, tmp_path):
+def test_jobs_build_a_warehouse_under_the_given_layer_names(spark, odd_feeds, tmp_path, capsys):
     target = ["--target", str(tmp_path / "shop"), "--bronze", "raw", "--silver", "clean", "--gold", "star"]
     for job in ("ingest-crm", "ingest-database", "refresh-tables"):
         main([job, *target, "--feeds", odd_feeds])
@@ -16,10 +16,15 @@ def test_jobs_build_a_warehouse_under_the_given_layer_names(spark, odd_feeds, tm
     assert {layer.name for layer in (tmp_path / "shop").iterdir()} == {"raw", "clean", "star", "semantic"}
     assert_matches(spark.read.parquet(str(tmp_path / "answer")), connect(odd_feeds), spec_sql("revenue_by_industry"))
 
+    main(["quarantine", *target])
+    main(["sql", *target, "SELECT DISTINCT failed_rules FROM silver_quarantine"])
+    assert "non-null transaction_id" in capsys.readouterr().out
+
 
 def test_a_stream_runs_over_a_folder(spark, odd_feeds, tmp_path):
-    spark.read.parquet(f"{odd_feeds}/crm_accounts.parquet").repartition(3).write.parquet(str(tmp_path / "in"))
-    main(["stream", "dim-customer", "--target", str(tmp_path), "--folder", str(tmp_path / "in"), "--files-per-batch", "1"])
+    folder = str(tmp_path / "in")
+    spark.read.parquet(f"{odd_feeds}/crm_accounts.parquet").repartition(3).write.parquet(folder)
+    main(["stream", "dim-customer", "--target", str(tmp_path), "--folder", folder, "--files-per-batch", "1"])
     dimension = Table(spark, str(tmp_path / "gold" / "dim_customer"))
     assert dimension.version().number == 3
     assert_matches(dimension.read(), connect(odd_feeds), spec_sql("dim_customer"))

@@ -13,7 +13,7 @@ from tillhouse.functions.times import till_timestamp, utc_date
 from tillhouse.plans.silver import DEAL_SIZE, PRODUCT_SEGMENT
 
 
-@pytest.fixture(params=["spark", "strained_spark"])
+@pytest.fixture(params=["compiling_spark", "strained_spark"])
 def session(request):
     return request.getfixturevalue(request.param)
 
@@ -82,7 +82,8 @@ def test_money_rounds_halves_away_from_zero_and_zero_has_no_sign(spark):
 
 def test_csv_fields_undo_the_csv_writer(spark):
     rng = random.Random(0)
-    records = [["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(rng.randint(2, 5))] for _ in range(500)]
+    fields = ["".join(rng.choices('a ,"\\é', k=rng.randrange(4))) for _ in range(300)]
+    records = [rng.sample(fields, rng.randint(2, 5)) for _ in range(500)]
     records.append(['very "long", field' * 20_000, ""])
     text = io.StringIO()
     csv.writer(text).writerows(records)

@@ -74,8 +74,9 @@ def test_forecast_beats_repeating_the_last_week(spark, feeds):
         GROUP BY 1, 2
         HAVING bool_or(day BETWEEN '2025-01-01' AND '2026-12-03')"""
     assert_matches(forecast.drop("forecast_units"), connect(feeds), expected)
-    errors = forecast.selectExpr(*(f"sum(abs({name}_units - actual_units))" for name in ("forecast", "baseline"))).first()
-    assert errors[0] < 0.9 * errors[1]
+    errors = (f"sum(abs({name}_units - actual_units))" for name in ("forecast", "baseline"))
+    forecast_error, baseline_error = forecast.selectExpr(*errors).first()
+    assert forecast_error < 0.9 * baseline_error
 
 
 def test_forecast_from_a_short_history_ignores_freak_days_and_later_sales(spark):
@@ -106,7 +107,8 @@ def test_segments_are_compact_and_ordered_by_revenue(spark, feeds):
 
 @pytest.mark.parametrize(("revenues", "expected"), [([], []), ([-5, 0], [0, 0]), ([1, 1, 900], [0, 0, 1])])
 def test_fewer_kinds_of_customer_than_segments(spark, revenues, expected):
-    profiles = spark.createDataFrame([(3, 1, n) for n in revenues], "recency_days int, transaction_count long, revenue long")
+    schema = "recency_days int, transaction_count long, revenue long"
+    profiles = spark.createDataFrame([(3, 1, revenue) for revenue in revenues], schema)
     assert [row.segment for row in sorted(segments.segment_customers(profiles).collect())] == expected
 
 
@@ -162,15 +164,17 @@ def test_most_new_products_get_their_own_category(spark, feeds):
 
 def test_every_product_gets_a_suggestion_that_ignores_its_own_category(spark):
     old, new = date(2024, 1, 1), date(2026, 1, 1)
-    catalog = [(f"t{n}", "Toy Robot", "Toys", old) for n in range(6)] + [(f"g{n}", "Hose", "Garden", old) for n in range(5)]
-    pending = [("mislabelled", "Green Hose", "Toys", new), ("blank", "Robot", "", old), ("unheard of", None, None, new)]
+    catalog = [(f"t{n}", "Toy Robot", "Toys", old) for n in range(6)]
+    catalog += [(f"g{n}", "Hose", "Garden", old) for n in range(5)]
+    pending = [("mislabelled", "Green Hose", "Toys", new), ("blank", "Robot", "", old), ("unseen", None, None, new)]
 
     def suggest(rows):
-        products = spark.createDataFrame(rows, "product_id string, product_name string, category string, launch_date date")
+        schema = "product_id string, product_name string, category string, launch_date date"
+        products = spark.createDataFrame(rows, schema)
         products = products.selectExpr("*", "'Unknown' AS brand", "string(NULL) AS supplier_name", "0 AS unit_price")
         return {row.product_id: row[2:] for row in categories.suggest_categories(products).collect()}
 
     found = suggest(catalog + pending)
-    assert {key: row[0] for key, row in found.items()} == {"mislabelled": "Garden", "blank": "Toys", "unheard of": "Toys"}
+    assert {key: row[0] for key, row in found.items()} == {"mislabelled": "Garden", "blank": "Toys", "unseen": "Toys"}
     assert all(0.5 < confidence < 1 for _, confidence in found.values())
     assert set(suggest(pending).values()) == {(None, None)}

@@ -27,7 +27,10 @@ def test_running_values_equal_a_walk_through_each_group(request, session):
 
     frame = request.getfixturevalue(session).createDataFrame(rows, "key string, time int, value int")
     walked = in_order(frame, ["key"], ["time"]).add(
-        previous=previous_value("value"), following=next_value("time"), most=max_before("value"), total=sum_before("value")
+        previous=previous_value("value"),
+        following=next_value("time"),
+        most=max_before("value"),
+        total=sum_before("value"),
     )
     assert rows_of(walked.rows()) == expected
 
@@ -47,7 +50,8 @@ def test_total_order_numbers_all_rows(spark):
 def test_medians_of_odd_and_even_groups(strained_spark):
     rng = random.Random(1)
     groups = {size: [float(rng.randrange(40)) for _ in range(size)] for size in (1, 2, 3, 4, 101, 200)}
-    frame = strained_spark.createDataFrame([(n, v) for n, values in groups.items() for v in values], "size int, v double")
+    rows = [(size, value) for size, values in groups.items() for value in values]
+    frame = strained_spark.createDataFrame(rows, "size int, v double")
     medians = value_ranks(frame, ["size"], "v").groupBy("size").agg(F.expr(median_of_ranks("v", "size")))
     assert dict(medians.collect()) == {size: statistics.median(values) for size, values in groups.items()}
 

@@ -17,7 +17,7 @@ def one_edit_apart(a, b):
 
 
 def neighbours(spark, left, right):
-    frames = (spark.createDataFrame([(t,) for t in texts], f"{name} string") for name, texts in (("a", left), ("b", right)))
+    frames = (spark.createDataFrame(zip(left), "a string"), spark.createDataFrame(zip(right), "b string"))
     return rows_of(one_edit_pairs(*frames, "a", "b").select("a", "b"))
 
 
@@ -58,5 +58,5 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, min_groups, chunk_size):
 def test_giant_groups_are_not_paired_out(spark):
     """Two groups of 100,000 items would make ten billion pairs."""
     memberships = spark.range(100_000).selectExpr("explode(array(-1, -2, id DIV 2)) AS group", "id AS item")
-    found = frequent_pairs(memberships, 3)
-    assert tuple(found.selectExpr("count(*)", "bool_and(b = a + 1 AND a % 2 = 0 AND shared = 3)").first()) == (50_000, True)
+    found = frequent_pairs(memberships, 3).select("a", "b", "shared")
+    assert rows_of(found) == Counter((a, a + 1, 3) for a in range(0, 100_000, 2))

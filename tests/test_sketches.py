@@ -24,13 +24,15 @@ def test_distinct_counts_are_within_five_percent(spark, feeds):
             FROM ({spec_sql("sales_star")}) WHERE year IS NOT NULL
         )
         GROUP BY 1 ORDER BY 1""")
-    for found, wanted in zip(sorted(sketches.approx_distinct_metrics(spark, feeds).collect()), exact.fetchall(), strict=True):
+    estimates = sorted(sketches.approx_distinct_metrics(spark, feeds).collect())
+    for found, wanted in zip(estimates, exact.fetchall(), strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.05, abs=2)
 
 
 def test_empty_ids_count_and_missing_ones_do_not(spark):
-    sales = spark.createDataFrame([(date(2025, 1, 1), "", None)], "transaction_date date, transaction_id string, customer_id string")
+    schema = "transaction_date date, transaction_id string, customer_id string"
+    sales = spark.createDataFrame([(date(2025, 1, 1), "", None)], schema)
     periods = sketches.distinct_counts_by_period(sketches.daily_sketches(sales), dim_calendar(spark))
     assert {row[1:] for row in periods.collect()} == {(1, 1, 0)}
 
@@ -38,7 +40,9 @@ def test_empty_ids_count_and_missing_ones_do_not(spark):
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, feeds):
     exact = connect(feeds).sql(f"""
         SELECT sales_channel, list(value ORDER BY value)
-        FROM (SELECT sales_channel, sum(gross_amount) AS value FROM ({spec_sql("sales_star")}) GROUP BY 1, transaction_id)
+        FROM (
+            SELECT sales_channel, sum(gross_amount) AS value FROM ({spec_sql("sales_star")}) GROUP BY 1, transaction_id
+        )
         WHERE value IS NOT NULL GROUP BY 1""")
     channels = dict(exact.fetchall())
     found = sketches.approx_transaction_value_percentiles(spark, feeds).collect()
@@ -65,6 +69,8 @@ def test_dominant_keys_are_all_found_and_no_rare_ones(spark, feeds):
 
 def test_dominant_keys_survive_far_more_values_than_counters(spark):
     lines = spark.range(400_000, numPartitions=2).selectExpr(
-        "IF(id % 100 = 0, 'hot', string(id)) AS product_id", "string(NULL) AS opportunity_name", "string(NULL) AS store_id"
+        "IF(id % 100 = 0, 'hot', string(id)) AS product_id",
+        "string(NULL) AS opportunity_name",
+        "string(NULL) AS store_id",
     )
     assert sketches.dominant_keys(lines).collect() == [("product_id", "hot", pytest.approx(4000, abs=400))]

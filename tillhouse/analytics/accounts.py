@@ -22,7 +22,7 @@ def top_companies(accounts: DataFrame) -> DataFrame:
 def group_revenue(accounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each current account's own revenue, and that of the group it forms with all its subsidiaries."""
     own = sales.groupBy(F.col("customer_id").alias("id")).agg(F.expr(f"sum({LINE_REVENUE}) AS revenue"))
-    nodes = accounts.join(own, "id", "left").selectExpr("id", "parent_id", "zeroifnull(revenue) AS revenue", "1L AS size")
+    nodes = accounts.selectExpr("id", "parent_id", "1L AS size").join(own, "id", "left").fillna(0, "revenue")
     return subtree_totals(nodes, ["revenue", "size"]).selectExpr(
         "id AS account_id", "revenue AS own_revenue", "total_size AS group_size", "total_revenue AS group_revenue"
     )
@@ -39,13 +39,16 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
 
 
 def account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's top company and its distance from it, for reporting by corporate group."""
     return top_companies(LiveTables.open(spark, data_dir).current_accounts)
 
 
 def account_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue rolled up the ownership hierarchy, which shows what a whole group is worth."""
     tables = LiveTables.open(spark, data_dir)
     return group_revenue(tables.current_accounts, tables.fact_sales)
 
 
 def duplicate_account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers entered more than once, which inflate the customer counts."""
     return contact_clusters(LiveTables.open(spark, data_dir).dim_customer)

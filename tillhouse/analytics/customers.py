@@ -83,7 +83,11 @@ def revenue_bridge(sales: DataFrame, as_of: date = REPORTING_DAY) -> DataFrame:
     # A customer has one row per calendar month at most.
     months = Window.partitionBy("customer_id").orderBy("month")
     neighbours = {"last": F.lag(F.struct("month", "revenue")).over(months), "next": F.lead("month").over(months)}
-    kinds = {"new": "last IS NULL", "returning": "last.month < add_months(month, -1)", "grown": "revenue > last.revenue"}
+    kinds = {
+        "new": "last IS NULL",
+        "returning": "last.month < add_months(month, -1)",
+        "grown": "revenue > last.revenue",
+    }
     this_month = "month, kind, revenue - IF(kind IN ('new', 'returning'), 0, last.revenue)"
     next_month = "add_months(month, 1), 'lost', IF(next = add_months(month, 1), 0, -revenue)"
     return (
@@ -171,25 +175,31 @@ def revenue_by_state_then_and_now(sales: DataFrame, account_history: DataFrame,
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and revenue scores of every buying customer, for targeting."""
     return rfm_scores(buying_profiles(LiveTables.open(spark, data_dir).timed_sales))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of each cohort of first-time buyers."""
     return cohort_retention(LiveTables.open(spark, data_dir).timed_sales)
 
 
 def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each month's revenue growth or decline came from."""
     return revenue_bridge(LiveTables.open(spark, data_dir).timed_sales)
 
 
 def returns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that the customer's own purchases do not explain."""
     return questionable_returns(LiveTables.open(spark, data_dir).timed_sales)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and four-weekly active customers for every calendar day."""
     return active_customers(LiveTables.open(spark, data_dir).timed_sales)
 
 
 def revenue_by_state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much revenue the dashboard credits to another state because customers have moved since."""
     tables = LiveTables.open(spark, data_dir)
     return revenue_by_state_then_and_now(tables.fact_sales, tables.source_of(silver.ACCOUNT), tables.dim_customer)

@@ -111,4 +111,5 @@ def _words(text: str) -> str:
 
 
 def account_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company behind every customer account, with one merged record per company."""
     return resolve_companies(LiveTables.open(spark, data_dir).current_accounts)

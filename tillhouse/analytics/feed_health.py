@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bands import band
 from tillhouse.functions.text import is_filled
 from tillhouse.functions.times import days_between, instant_from_micros, month_label, utc_date
 from tillhouse.operators.duplicates import collapse_copies
@@ -71,13 +72,14 @@ def missed_by_cursor(changes: DataFrame, table: BronzeTable, pulled_at: datetime
     versions = pulled.selectExpr("struct(record_key, cursor_value) AS version", "true AS is_stored").distinct()
     newest = pulled.groupBy("record_key").agg(F.max("cursor_value").alias("newest"))
     missed = rows.where(is_missed).distinct().withColumn("version", F.struct("record_key", "cursor_value"))
+    effect = band({"same_cursor": "is_stored", "superseded": "newest > cursor_value"}, default="lost")
     return lookup(lookup(missed, versions, "version"), newest, "record_key").select(
         F.lit(table.name).alias("source_table"),
         "record_key",
         table.keys.delivery,
         "cursor_value",
         saved.alias("saved_cursor"),
-        F.expr("CASE WHEN is_stored THEN 'same_cursor' WHEN newest > cursor_value THEN 'superseded' ELSE 'lost' END AS effect"),
+        F.expr(effect).alias("effect"),
     )
 
 
@@ -97,6 +99,7 @@ def arrival_delays(rows: DataFrame, event_time: str, limits: Sequence[int] = (2,
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes and failures of all 23 quality rules over the whole feeds."""
     tables = LiveTables.open(spark, data_dir)
     return rule_report({table: tables.source_of(table) for table in SILVER_TABLES})
 
@@ -109,16 +112,19 @@ def transactions_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ten raw sales fields hold, as a basis for writing or changing their rules."""
     return profile_text_columns(Feeds(spark, data_dir).read("pos_transactions"), SALES_FIELDS)
 
 
 def cursor_gap_audit(spark: SparkSession, data_dir: str, pulled_at: datetime = MIDYEAR) -> DataFrame:
+    """The stock and product changes that cursor ingestion never sees, and whether bronze suffers from it."""
     feeds = Feeds(spark, data_dir)
     gaps = (missed_by_cursor(feeds.read(table.feed), table, pulled_at) for table in (bronze.INVENTORY, bronze.PRODUCT))
     return reduce(DataFrame.unionByName, gaps)
 
 
 def feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the rows of each feed arrive, month by month."""
     feeds = Feeds(spark, data_dir)
     sales = TRANSACTIONS.conform(feeds.read("pos_transactions"), "received_at")
     delays = {"pos_transactions": arrival_delays(sales, "transaction_timestamp")}

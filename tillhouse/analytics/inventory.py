@@ -111,7 +111,8 @@ def month_end_stock(updates: DataFrame, first_month: date = FIRST_DAY, months: i
     counts = counts.where(f"inventory_id IS NOT NULL AND month < {months}")
 
     # Only a month's last count survives its input partition, so a position has few rows to order.
-    newest_first = Window.partitionBy("inventory_id", "month").orderBy(F.desc("last_stock_update"), F.desc("delivery_no"))
+    in_month = Window.partitionBy("inventory_id", "month")
+    newest_first = in_month.orderBy(F.desc("last_stock_update"), F.desc("delivery_no"))
     closing = counts.withColumn("rank", F.row_number().over(newest_first)).where("rank = 1")
     replaced_in = F.lead("month", default=months).over(Window.partitionBy("inventory_id").orderBy("month"))
     held = closing.withColumn("replaced_in", replaced_in).where(is_filled("product_id"))
@@ -125,22 +126,27 @@ def month_end_stock(updates: DataFrame, first_month: date = FIRST_DAY, months: i
 
 
 def inventory_stock_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is on hand, what it is worth and what is short, per warehouse and category."""
     tables = LiveTables.open(spark, data_dir)
     return stock_position(tables.fact_inventory, tables.dim_product)
 
 
 def inventory_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each product's stock will last, for planning orders."""
     tables = LiveTables.open(spark, data_dir)
     return days_of_cover(tables.fact_inventory, tables.timed_sales, tables.dim_product)
 
 
 def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shortages that can be met by moving stock instead of ordering it."""
     return transfers(LiveTables.open(spark, data_dir).fact_inventory)
 
 
 def low_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and for how long each stock position was below its reorder level."""
     return spells_below_reorder_level(Feeds(spark, data_dir).read(bronze.INVENTORY.feed))
 
 
 def inventory_month_end_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two years of month-end stock per warehouse, rebuilt from the change feed."""
     return month_end_stock(Feeds(spark, data_dir).read(bronze.INVENTORY.feed))

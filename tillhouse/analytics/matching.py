@@ -51,18 +51,16 @@ def name_suggestions(lines: DataFrame, opportunities: DataFrame) -> DataFrame:
     deals = materialize(_deals_by_name(opportunities).select("match_name", "opportunity_count"))
     unmatched = _sales_by_name(lines).where("match_name IS NOT NULL").join(deals, "match_name", "left_anti")
     unmatched = materialize(unmatched.selectExpr("match_name AS sale_name", "sale_rows"))
-    pairs = one_edit_pairs(unmatched, deals.withColumnRenamed("match_name", "suggested_name"), "sale_name", "suggested_name")
-    return pairs.select("sale_name", "suggested_name", "sale_rows", "opportunity_count")
+    pairs = one_edit_pairs(unmatched, deals, "sale_name", "match_name")
+    return pairs.selectExpr("sale_name", "match_name AS suggested_name", "sale_rows", "opportunity_count")
 
 
 def orphan_keys(
     sales: DataFrame, inventory: DataFrame, customers: DataFrame, products: DataFrame, calendar: DataFrame
 ) -> DataFrame:
     """The fact keys that their dimension lacks, and that so fall into the reports' null groups."""
-    sales_keys = sales.selectExpr(
-        "stack(3, 'sales_customer', customer_id, 'sales_product', product_id, 'sales_calendar', string(transaction_date))"
-        " AS (link_name, missing_key)"
-    )
+    links = "'sales_customer', customer_id, 'sales_product', product_id, 'sales_calendar', string(transaction_date)"
+    sales_keys = sales.selectExpr(f"stack(3, {links}) AS (link_name, missing_key)")
     used = sales_keys.union(inventory.selectExpr("'inventory_product'", "product_id"))
     known = [
         customers.selectExpr("'sales_customer' AS link_name", "customer_id AS missing_key"),
@@ -104,20 +102,25 @@ def reconcile_files(raw_lines: DataFrame, opportunities: DataFrame) -> DataFrame
 
 
 def name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deal names that leave sales without a customer or inflate revenue."""
     tables = LiveTables.open(spark, data_dir)
     return problem_names(tables.silver_transactions, tables.silver_opportunity)
 
 
 def unmatched_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opportunities that sales with a mistyped deal name probably meant."""
     tables = LiveTables.open(spark, data_dir)
     return name_suggestions(tables.silver_transactions, tables.silver_opportunity)
 
 
 def orphan_keys_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, products and dates behind the reports' null groups."""
     tables = LiveTables.open(spark, data_dir)
-    return orphan_keys(tables.fact_sales, tables.fact_inventory, tables.dim_customer, tables.dim_product, tables.dim_calendar)
+    dimensions = (tables.dim_customer, tables.dim_product, tables.dim_calendar)
+    return orphan_keys(tables.fact_sales, tables.fact_inventory, *dimensions)
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account of every sales file's rows and revenue from arrival to the sales fact."""
     tables = LiveTables.open(spark, data_dir)
     return reconcile_files(tables.source_of(TRANSACTIONS), tables.silver_opportunity)

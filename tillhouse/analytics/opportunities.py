@@ -92,13 +92,16 @@ def realization(opportunities: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def opportunity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's win rate and the expected value of their open deals."""
     return funnel_by_owner(LiveTables.open(spark, data_dir).silver_opportunity)
 
 
 def opportunity_stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that deals take between stages, and where they linger."""
     return stage_transitions(Feeds(spark, data_dir).read(bronze.OPPORTUNITY.feed))
 
 
 def opportunity_realization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each deal's booked amount has reached the tills."""
     tables = LiveTables.open(spark, data_dir)
     return realization(tables.silver_opportunity, tables.silver_transactions)

@@ -39,12 +39,12 @@ def elasticity_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(
             F.expr("count(*) AS lines"),
-            F.expr("min(selling_price) < max(selling_price) AS price_varies"),
+            F.expr("IF(min(selling_price) < max(selling_price), count(*), 0) AS weight"),
             F.expr("covar_pop(ln(selling_price), ln(quantity)) AS covariance"),
             F.expr("var_pop(ln(selling_price)) AS variance"),
         )
     )
-    slope = "try_divide(sum(lines * covariance) FILTER (WHERE price_varies), sum(lines * variance) FILTER (WHERE price_varies))"
+    slope = "try_divide(sum(weight * covariance), sum(weight * variance))"
     return (
         per_product.join(products, "product_id")
         .groupBy(F.col("category").alias("product_category"))
@@ -74,7 +74,7 @@ def demand_around_price_changes(
     after = periods.selectExpr(
         "product_id", "start_at AS changed_at", "unit_price AS new_price", f"zeroifnull(opening) / {length} AS after"
     )
-    judged = f"{utc_date('changed_at')} >= DATE '{since}' AND {utc_date('changed_at')} < DATE '{as_of - timedelta(days)}'"
+    judged = f"{utc_date('changed_at')} BETWEEN DATE '{since}' AND DATE '{as_of - timedelta(days + 1)}'"
     changes = before.join(after, ["product_id", "changed_at"]).where(judged)
     return changes.selectExpr("* EXCEPT (before, after)", "before AS daily_units_before", "after AS daily_units_after")
 
@@ -92,15 +92,18 @@ def _price_periods(product_versions: DataFrame) -> DataFrame:
 
 
 def sales_list_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale line against the list price of its time, which exposes markdowns and overcharging."""
     tables = LiveTables.open(spark, data_dir)
     return with_list_prices(tables.silver_transactions, tables.silver_product)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the quantity bought responds to the price charged, per category."""
     tables = LiveTables.open(spark, data_dir)
     return elasticity_by_category(tables.silver_transactions, tables.dim_product)
 
 
 def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each change of a list price did to the product's rate of sale."""
     tables = LiveTables.open(spark, data_dir)
     return demand_around_price_changes(tables.timed_transactions, tables.silver_product)

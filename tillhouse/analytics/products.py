@@ -28,8 +28,8 @@ def best_sellers(sales: DataFrame, products: DataFrame, per_category: int = 10)
     """
     totals = _totals_by_product(sales).where("total_revenue IS NOT NULL").join(products, "product_id")
     by_revenue = Window.partitionBy("category").orderBy(F.desc("total_revenue"), "product_id")
-    leaders = totals.withColumn("revenue_rank", F.row_number().over(by_revenue)).where(f"revenue_rank <= {per_category}")
-    return leaders.selectExpr(
+    ranked = totals.withColumn("revenue_rank", F.row_number().over(by_revenue))
+    return ranked.where(f"revenue_rank <= {per_category}").selectExpr(
         "category AS product_category",
         "revenue_rank",
         "product_id",
@@ -76,13 +76,16 @@ def bought_together(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most revenue in each category."""
     tables = LiveTables.open(spark, data_dir)
     return best_sellers(tables.fact_sales, tables.dim_product)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few products that make 80 percent of revenue, the next 15 percent, and the long tail."""
     return abc_classes(LiveTables.open(spark, data_dir).fact_sales)
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that sell together, for placement and bundles."""
     return bought_together(LiveTables.open(spark, data_dir).silver_transactions)

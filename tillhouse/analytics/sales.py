@@ -90,18 +90,22 @@ def discounts_by_segment_and_channel(sales: DataFrame, products: DataFrame) -> D
 
 
 def revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-on-month, year-on-year and year-to-date revenue of each category."""
     return growth_by_category(live_metrics(spark, data_dir))
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with each day's sales, for weekday and seasonal comparisons."""
     return calendar_with_sales(live_metrics(spark, data_dir))
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily revenue per store, which shows the days on which one reported nothing."""
     tables = LiveTables.open(spark, data_dir)
     return daily_series_by_store(tables.timed_transactions, tables.dim_calendar)
 
 
 def discount_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discounts and net revenue per price segment and channel."""
     tables = LiveTables.open(spark, data_dir)
     return discounts_by_segment_and_channel(tables.fact_sales, tables.dim_product)

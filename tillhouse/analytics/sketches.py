@@ -89,6 +89,7 @@ def dominant_keys(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one sketch per day, and estimate every period's distinct counts from those alone."""
     tables = LiveTables.open(spark, data_dir)
     stored = Table(spark, new_path(spark, "daily-sketches"))
     stored.replace(daily_sketches(tables.fact_sales))
@@ -96,8 +97,10 @@ def approx_distinct_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_transaction_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical and the large transaction of each channel, which the average hides."""
     return transaction_value_percentiles(LiveTables.open(spark, data_dir).fact_sales)
 
 
 def approx_frequent_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot keys of the sales feed, found without counting every distinct value."""
     return dominant_keys(LiveTables.open(spark, data_dir).silver_transactions)

@@ -2,7 +2,8 @@
 WITH RECURSIVE accounts AS (
     SELECT id, parent_id FROM silver_account WHERE is_active
 ), rooted AS (
-    SELECT id, id AS root_id, 0 AS depth FROM accounts WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM accounts)
+    SELECT id, id AS root_id, 0 AS depth FROM accounts
+    WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM accounts)
     UNION ALL
     SELECT accounts.id, root_id, depth + 1 FROM accounts JOIN rooted ON parent_id = rooted.id
 )

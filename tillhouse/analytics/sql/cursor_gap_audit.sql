@@ -1,5 +1,6 @@
 WITH deliveries AS (
-    SELECT 'inventory' AS source_table, inventory_id::VARCHAR AS record_key, delivery_no, last_stock_update AS cursor_value,
+    SELECT 'inventory' AS source_table, inventory_id::VARCHAR AS record_key, delivery_no,
+        last_stock_update AS cursor_value,
         received_at < TIMESTAMPTZ '2026-07-01 00:00:00+00' AS early
     FROM inventory_updates
     UNION
@@ -14,7 +15,8 @@ WITH deliveries AS (
     GROUP BY 1, 2
 )
 SELECT source_table, record_key, delivery_no, cursor_value, saved_cursor,
-    CASE WHEN list_contains(cursors, cursor_value) THEN 'same_cursor' WHEN list_max(cursors) > cursor_value THEN 'superseded'
+    CASE WHEN list_contains(cursors, cursor_value) THEN 'same_cursor'
+        WHEN list_max(cursors) > cursor_value THEN 'superseded'
         ELSE 'lost' END AS effect
 FROM judged
 LEFT JOIN pulled USING (source_table, record_key)

@@ -4,7 +4,8 @@ WITH RECURSIVE contacts AS (
     UNION ALL
     SELECT customer_id, 'website', lower(trim(website, ' ')) FROM dim_customer
 ), links AS (
-    SELECT a.customer_id AS a, b.customer_id AS b FROM contacts AS a JOIN contacts AS b USING (kind, contact) WHERE contact <> ''
+    SELECT a.customer_id AS a, b.customer_id AS b FROM contacts AS a JOIN contacts AS b USING (kind, contact)
+    WHERE contact <> ''
 ), reachable AS (
     SELECT customer_id, customer_id AS other FROM dim_customer
     UNION

@@ -9,7 +9,8 @@ WITH versions AS (
     WINDOW stock AS (PARTITION BY inventory_id ORDER BY last_stock_update)
 )
 SELECT inventory_id, first(product_id ORDER BY last_stock_update) AS product_id, min(last_stock_update) AS started_at,
-    last(next_update ORDER BY last_stock_update) AS ended_at, count(*) AS update_count, min(stock_quantity) AS lowest_stock
+    last(next_update ORDER BY last_stock_update) AS ended_at, count(*) AS update_count,
+    min(stock_quantity) AS lowest_stock
 FROM numbered
 WHERE is_low
 GROUP BY inventory_id, spell

@@ -10,6 +10,7 @@ WITH ranked AS (
 )
 SELECT product_id, revenue::BIGINT AS total_revenue, revenue_rank, running::BIGINT AS cumulative_revenue,
     running / total AS cumulative_share,
-    CASE WHEN 100 * (running - revenue) < 80 * total THEN 'A' WHEN 100 * (running - revenue) < 95 * total THEN 'B' ELSE 'C' END
+    CASE WHEN 100 * (running - revenue) < 80 * total THEN 'A'
+        WHEN 100 * (running - revenue) < 95 * total THEN 'B' ELSE 'C' END
         AS abc_class
 FROM ranked

@@ -6,7 +6,8 @@ WITH lines AS (
     FROM typed_sale_lines
     GROUP BY 1
 ), facts AS (
-    SELECT source_file, count(*) FILTER (opportunity_id IS NULL) AS unmatched, count(*) AS n, sum(gross_amount) AS revenue
+    SELECT source_file, count(*) FILTER (opportunity_id IS NULL) AS unmatched, count(*) AS n,
+        sum(gross_amount) AS revenue
     FROM matched_sale_lines
     GROUP BY 1
 )

@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT column_name, value, count(*) AS n
-    FROM pos_transactions UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source_file, received_at))))
+    FROM pos_transactions
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (source_file, received_at))))
     GROUP BY 1, 2
     UNION ALL
     SELECT column_name, NULL, 0 FROM (DESCRIBE SELECT * EXCLUDE (source_file, received_at) FROM pos_transactions)

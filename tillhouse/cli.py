@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import find_queries
-from tillhouse.jobs import daily, ingest, publish, transform
+from tillhouse.jobs import clean, daily, ingest, publish, transform
 from tillhouse.plans.bronze import BRONZE_TABLES
+from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Feeds
@@ -86,6 +87,12 @@ def _refresh_tables(spark: SparkSession, options: Namespace) -> None:
     transform.refresh_tables(_warehouse(spark, options), options.sales_folder, lines, options.rebuild)
 
 
+def _quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Collect the bronze rows that drop rules keep out of silver."""
+    warehouse = _warehouse(spark, options)
+    clean.store_quarantine(warehouse, {table: warehouse.bronze.read(table.source) for table in SILVER_TABLES})
+
+
 def _publish_model(spark: SparkSession, options: Namespace) -> None:
     """Publish the sales metric model."""
     publish.publish_model(_warehouse(spark, options), name=options.model)
@@ -113,6 +120,14 @@ def _metrics(spark: SparkSession, options: Namespace) -> DataFrame:
     return view.query(options.by, options.measures, top=options.top)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a SQL query over the stored tables, which go by names like gold_fact_sales."""
+    warehouse = _warehouse(spark, options)
+    for layer in _LAYERS:
+        getattr(warehouse, layer).create_views(layer)
+    return spark.sql(options.statement)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report, audit, model or backfill straight from the feeds."""
     return find_queries()[options.name](spark, options.feeds)
@@ -171,6 +186,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--sales-folder", help=sales_help)
     command.add_argument("--rebuild", action="store_true", help="clean and match all stored sales again")
 
+    add("quarantine", _quarantine, target)
     add("publish-model", _publish_model, target, model)
     add("refresh-dashboard", _refresh_dashboard, target)
 
@@ -180,6 +196,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--files-per-batch", type=int)
 
     add("describe", _describe, target, result)
+    add("sql", _sql, target, result).add_argument("statement")
 
     command = add("metrics", _metrics, target, model, result)
     command.add_argument("--by", nargs="+", default=[], help="dimensions")

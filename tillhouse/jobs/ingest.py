@@ -16,7 +16,7 @@ from tillhouse.operators.changes import changes_between, sync_history
 from tillhouse.plans import bronze
 from tillhouse.plans.bronze import BronzeTable
 from tillhouse.sources.csv_folder import CsvLoader
-from tillhouse.sources.feeds import SALES_FIELDS
+from tillhouse.sources.feeds import SALES_FIELDS, lower_case_columns
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -73,7 +73,8 @@ def full_sync(warehouse: Warehouse, table: BronzeTable, export: DataFrame, synce
     """Apply a complete copy of the source: it replaces a current state, and extends a history."""
     stored = warehouse.bronze.table(table.name)
     version = stored.version()
-    rows = export.withColumns({table.keys.delivery: F.lit(None).cast("bigint"), "received_at": F.lit(synced_at)})
+    undelivered = {table.keys.delivery: F.lit(None).cast("bigint"), "received_at": F.lit(synced_at)}
+    rows = lower_case_columns(export).withColumns(undelivered)
     if table.keeps_history:
         rows = sync_history(stored.read(version), rows, table.keys, synced_at) if version.number else table.build(rows)
     stored.replace(rows, version.notes)

@@ -56,7 +56,8 @@ def refresh_tables(
         partial(master_data, silver.INVENTORY, fact_inventory=gold.fact_inventory),
         lambda: warehouse.gold.table("dim_calendar").replace(dim_calendar(warehouse.spark)),
     )
-    run_together(warehouse.spark, partial(refresh_fact_sales, warehouse), partial(log_rule_counts, warehouse, SILVER_TABLES))
+    log_rule_counts(warehouse, SILVER_TABLES)
+    refresh_fact_sales(warehouse)
 
 
 def refresh_fact_sales(warehouse: Warehouse) -> None:

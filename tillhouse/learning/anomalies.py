@@ -20,6 +20,7 @@ from tillhouse.scratch import materialize
 
 # The width of a normal distribution's middle 80 percent, in standard deviations.
 _NORMAL_WIDTH = 2.563
+_MIN_LINES_FOR_GOING_PRICE = 3
 
 
 @dataclass(frozen=True)
@@ -40,8 +41,13 @@ class _Signal:
 
 
 _LOG_PRICE = "log1p(IF(selling_price < 0, 0, selling_price))"
+_OFF_LIST = f"{_LOG_PRICE} - log1p(IF(unit_price > 0, unit_price, NULL))"
+_OFF_GOING = f"{_LOG_PRICE} - going_log_price"
+# A price that is near either yardstick is fine: list prices can be wrong, and going prices can be old.
+_OFF_BOTH = f"IF(abs({_OFF_GOING}) < abs({_OFF_LIST}), {_OFF_GOING}, coalesce({_OFF_LIST}, {_OFF_GOING}))"
+
 _SIGNALS = (
-    _Signal("price", f"IF(unit_price > 0, {_LOG_PRICE} - log1p(unit_price), NULL)", 0.1, low_is_odd=True),
+    _Signal("price", _OFF_BOTH, 0.1, low_is_odd=True),
     _Signal("quantity", "ln(abs(double(quantity)))", 0.3),
     _Signal("discount", "IF(discount_amount > 0, log1p(discount_amount / (abs(gross_amount) + 1)), NULL)", 0.05),
     _Signal("return", "IF(quantity < 0, ln(-gross_amount), NULL)", 0.5),
@@ -51,22 +57,25 @@ _SIGNALS = (
 def score_transactions(lines: DataFrame, product_versions: DataFrame, threshold: float = 4.0) -> DataFrame:
     """One row per transaction: its worst line's score for each signal, the highest of them, and why.
 
-    The signals are the price against the list price of the time, the quantity, the discount's share
-    of the line, and the value of a return. ``is_suspicious`` marks scores from ``threshold`` up.
+    The signals are the price, against both the list price of the time and what the product usually
+    sells for; the quantity; the discount's share of the line; and the value of a return.
+    ``is_suspicious`` marks scores from ``threshold`` up.
     """
     versions = product_versions.select("product_id", "start_at", "end_at", "unit_price", "category")
-    # Rounding leaves a few thousand possible values, which bounds the memory of the exact percentiles.
+    going_prices = lines.groupBy("product_id").agg(
+        F.expr(f"IF(count(*) >= {_MIN_LINES_FOR_GOING_PRICE}, median({_coarse(_LOG_PRICE)}), NULL) AS going_log_price")
+    )
+    priced = lookup(lines, materialize(going_prices), "product_id")
     signals = materialize(
-        join_as_of(lines, versions, "product_id", "transaction_timestamp").selectExpr(
+        join_as_of(priced, versions, "product_id", "transaction_timestamp").selectExpr(
             "transaction_id",
             "gross_amount",
             "coalesce(category, '') AS peers",
-            *(f"rint(100 * {signal.value}) / 100 AS {signal.name}" for signal in _SIGNALS),
+            *(f"{_coarse(signal.value)} AS {signal.name}" for signal in _SIGNALS),
         )
     )
-    usual = signals.groupBy("peers").agg(
-        *(F.expr(f"percentile({signal.name}, array(0.1, 0.5, 0.9)) AS usual_{signal.name}") for signal in _SIGNALS)
-    )
+    deciles = (f"percentile({signal.name}, array(0.1, 0.5, 0.9)) AS usual_{signal.name}" for signal in _SIGNALS)
+    usual = materialize(signals.groupBy("peers").agg(*map(F.expr, deciles)))
     scores = {signal.name: f"{signal.name}_score" for signal in _SIGNALS}
     transactions = (
         lookup(signals, usual, "peers")
@@ -84,6 +93,12 @@ def score_transactions(lines: DataFrame, product_versions: DataFrame, threshold:
     )
 
 
+def _coarse(logarithm: str) -> str:
+    """Two decimals leave a few thousand possible values, which bounds the memory of an exact percentile."""
+    return f"rint(100 * {logarithm}) / 100"
+
+
 def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each transaction is, so that auditors can start with the oddest."""
     tables = LiveTables.open(spark, data_dir)
     return score_transactions(tables.silver_transactions, tables.silver_product)

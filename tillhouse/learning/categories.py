@@ -66,4 +66,5 @@ def suggest_categories(products: DataFrame, established_before: date = date(2026
 
 
 def product_category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories for the products that lack one, and a second opinion on new launches."""
     return suggest_categories(LiveTables.open(spark, data_dir).dim_product)

@@ -23,6 +23,8 @@ from tillhouse.plans.live import LiveTables
 from tillhouse.scratch import materialize
 
 HORIZON = 28
+LAST_WEEKS_START = REPORTING_DAY - timedelta(HORIZON)
+
 _YEAR = 52 * 7
 _QUARTER = 13 * 7
 # A category's season gets half its weight when this many units were to be expected.
@@ -39,10 +41,10 @@ _PERIODS = {
 
 
 def forecast_demand(
-    lines: DataFrame, products: DataFrame, train_from: date = FIRST_DAY, start: date = REPORTING_DAY - timedelta(HORIZON)
+    lines: DataFrame, products: DataFrame, train_from: date = FIRST_DAY, start: date = LAST_WEEKS_START
 ) -> DataFrame:
     """Forecast the four weeks from ``start``, beside actual units and a repeat of the last training week."""
-    sold = lines.selectExpr("product_id", "quantity", f"datediff({utc_date('transaction_timestamp')}, DATE '{start}') AS day")
+    sold = lines.withColumn("day", F.expr(f"datediff({utc_date('transaction_timestamp')}, DATE '{start}')"))
     categories = products.where("category IS NOT NULL").selectExpr("product_id", "category AS product_category")
     daily = lookup(sold, categories, "product_id", "inner").groupBy("product_category", "day")
     daily = materialize(daily.agg(F.expr("zeroifnull(sum(quantity)) AS units")))
@@ -51,7 +53,7 @@ def forecast_demand(
     sums = (f"zeroifnull(sum({name})) AS {name}" for name in profiles.columns[2:])
     overall = profiles.selectExpr("min(first_day) AS first_day", *sums).first()
     days = profiles.selectExpr("*", f"explode(sequence(0, {HORIZON - 1})) AS day")
-    forecast = days.selectExpr("product_category", "day", "day % 7 - 7 AS baseline_day", f"{_forecast(overall)} AS forecast_units")
+    forecast = days.selectExpr("*", "day % 7 - 7 AS baseline_day", f"{_forecast(overall)} AS forecast_units")
 
     actual = daily.where(f"day BETWEEN 0 AND {HORIZON - 1}").withColumnRenamed("units", "actual")
     baseline = daily.where("day BETWEEN -7 AND -1").toDF("product_category", "baseline_day", "baseline")
@@ -102,5 +104,6 @@ def _forecast(overall: Row) -> str:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast of the last four weeks from the sales before them, beside what was really sold."""
     tables = LiveTables.open(spark, data_dir)
     return forecast_demand(tables.silver_transactions, tables.dim_product)

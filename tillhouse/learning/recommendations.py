@@ -42,8 +42,8 @@ def recommend_products(
     score = f"IF(shelf = 'all', 0, bought_here) * share + {_PRIOR_PURCHASES} * buyers / {overall['purchases']}"
     scored = candidates.groupBy("customer_id", "product_id").agg(F.expr(f"max({score}) AS score"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = scored.select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
-    return ranked.where(f"recommendation_rank <= {count}")
+    rank = F.row_number().over(best_first).alias("recommendation_rank")
+    return scored.select("customer_id", rank, "product_id", "score").where(f"recommendation_rank <= {count}")
 
 
 def _shelves(purchases: DataFrame) -> DataFrame:
@@ -66,11 +66,15 @@ def _first_unbought(purchases: DataFrame, shelves: DataFrame, count: int) -> Dat
     gaps = walk.add(owned_so_far=sum_before("1"), next_owned=next_value("place"), front_size=max_before("size")).rows()
     gaps = gaps.withColumn("last", F.expr(f"least(next_owned - 1, owned_so_far + {count})")).where("last > place")
     places = gaps.selectExpr(
-        "customer_id", "shelf", "coalesce(size, front_size) AS bought_here", "explode(sequence(place + 1, last)) AS place"
+        "customer_id",
+        "shelf",
+        "coalesce(size, front_size) AS bought_here",
+        "explode(sequence(place + 1, last)) AS place",
     )
     return places.withColumn("slot", F.struct("shelf", "place"))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to offer to each customer."""
     tables = LiveTables.open(spark, data_dir)
     return recommend_products(tables.timed_sales, tables.dim_product)

@@ -38,4 +38,5 @@ def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 0) ->
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buying customer with one of five segments of similar buyers."""
     return segment_customers(buying_profiles(LiveTables.open(spark, data_dir).timed_sales))

@@ -31,7 +31,8 @@ def win_probabilities(opportunities: DataFrame, customers: DataFrame, train_befo
     both outcomes occur in training, every deal gets the smoothed win rate.
     """
     in_training = F.col("is_closed") & (F.col("created_date") < train_before)
-    deals = lookup(opportunities.where("NOT is_deleted"), customers.withColumnRenamed("customer_id", "account_id"), "account_id")
+    accounts = customers.withColumnRenamed("customer_id", "account_id")
+    deals = lookup(opportunities.where("NOT is_deleted"), accounts, "account_id")
     deals, training = materialize_and_measure(
         deals.select(
             F.col("id").alias("opportunity_id"),
@@ -60,5 +61,6 @@ def win_probabilities(opportunities: DataFrame, customers: DataFrame, train_befo
 
 
 def opportunity_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of winning each open or recent deal, for ranking the sales team's effort."""
     tables = LiveTables.open(spark, data_dir)
     return win_probabilities(tables.silver_opportunity, tables.dim_customer)

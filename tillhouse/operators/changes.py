@@ -136,7 +136,9 @@ def sync_history(stored: DataFrame, export: DataFrame, keys: ChangeKeys, synced_
     return kept.select(*map(quoted_name, stored.columns)).unionByName(added, allowMissingColumns=True)
 
 
-def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
+def changes_between(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], ignore: Collection[str] = ()
+) -> DataFrame:
     """The row-level changes that lead from one table state to another.
 
     ``keys`` must be unique and filled in both. ``change_type`` is ``insert``, ``delete``, or an
@@ -145,7 +147,8 @@ def changes_between(before: DataFrame, after: DataFrame, keys: Sequence[str], ig
     """
     values = [name for name in after.columns if name not in keys]
     image = F.struct(*map(quoted_name, values))
-    paired = before.select(*keys, image.alias("_old")).join(after.select(*keys, image.alias("_new")), list(keys), "full")
+    old, new = before.select(*keys, image.alias("_old")), after.select(*keys, image.alias("_new"))
+    paired = old.join(new, list(keys), "full")
 
     def change(change_type: str, side: str) -> str:
         return f"struct('{change_type}' AS change_type, {side} AS _image)"

@@ -42,7 +42,9 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link's low end on to that node's own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, onward, "low").selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return lookup(links, onward, "low").selectExpr(
+        "high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:

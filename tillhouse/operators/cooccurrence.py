@@ -42,7 +42,9 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, chunk_size: int = 20
     return pairs.withColumn("all_groups", F.lit(groups["all"]).cast("bigint"))
 
 
-def _count_around_wide_groups(members: DataFrame, wide_groups: DataFrame, min_groups: int, chunk_size: int) -> DataFrame:
+def _count_around_wide_groups(
+    members: DataFrame, wide_groups: DataFrame, min_groups: int, chunk_size: int
+) -> DataFrame:
     narrow = lookup(members, wide_groups, "group", "left_anti")
     wide = materialize(lookup(members, wide_groups, "group", "inner"))
     widest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")

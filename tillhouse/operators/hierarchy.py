@@ -27,12 +27,13 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
         reached, counts = materialize_and_measure(reached, climbing=F.expr("count_if(NOT at_root)"))
         # Depths have no gaps, so after a pass in which no node arrived, no later pass can bring one.
         if counts["climbing"] in (0, climbing_before):
-            return reached.selectExpr("id", "IF(at_root, top, NULL) AS root_id", "int(IF(at_root, depth, NULL)) AS depth")
+            break
         climbing_before = counts["climbing"]
         onward = reached.selectExpr("id AS via", "top", "depth AS further", "at_root")
         climbing = reached.where("NOT at_root").selectExpr("id", "top AS via", "depth")
         advanced = lookup(climbing, onward, "via").selectExpr("id", "top", "depth + further AS depth", "at_root")
         reached = reached.where("at_root").unionByName(advanced)
+    return reached.selectExpr("id", "IF(at_root, top, NULL) AS root_id", "int(IF(at_root, depth, NULL)) AS depth")
 
 
 def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -49,7 +49,12 @@ def previous_value(value: str) -> Running:
 
 def next_value(value: str) -> Running:
     """The next row's value, which must not be null; null for a group's last row."""
-    return Running(value, over=lambda column, window: F.lead(column).over(window), per_slice=F.min_by, combine=F.coalesce)
+    return Running(
+        value,
+        over=lambda column, window: F.lead(column).over(window),
+        per_slice=F.min_by,
+        combine=F.coalesce,
+    )
 
 
 def max_before(value: str) -> Running:

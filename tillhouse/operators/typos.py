@@ -57,7 +57,8 @@ def _keys(rows: DataFrame, row_id: str, text: str, within: Sequence[str], patter
 
     def keys(pattern: _Pattern) -> DataFrame:
         around = ", ".join([*within, f"left({text}, start)", f"substr({text}, start + {pattern.width} + 1)"])
-        pieces = blocks.selectExpr(row_id, f"xxhash64({around}) AS around", f"substr({text}, start + 1, {pattern.width}) AS piece")
+        piece = f"substr({text}, start + 1, {pattern.width})"
+        pieces = blocks.selectExpr(row_id, f"xxhash64({around}) AS around", f"{piece} AS piece")
         places = pieces.selectExpr("*", f"explode({pattern.places}) AS i")
         return places.selectExpr(row_id, f"xxhash64(around, {pattern.key}) AS _key")
 

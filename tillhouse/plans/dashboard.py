@@ -49,7 +49,8 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month, named by the UTC instant at which it starts."""
-    return _tile(spark, data_dir, "revenue_trend").selectExpr(f"{utc_midnight('month_start')} AS month_start", *_REVENUE)
+    trend = _tile(spark, data_dir, "revenue_trend")
+    return trend.selectExpr(f"{utc_midnight('month_start')} AS month_start", *_REVENUE)
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

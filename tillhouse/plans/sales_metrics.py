@@ -33,7 +33,12 @@ DIMENSIONS = (
         "category",
         Description("Product Category", "The product's current category", ("category", "product type")),
     ),
-    Dimension("brand", PRODUCT, "brand", Description("Brand", "The product's current brand", ("brand", "product brand"))),
+    Dimension(
+        "brand",
+        PRODUCT,
+        "brand",
+        Description("Brand", "The product's current brand", ("brand", "product brand")),
+    ),
     Dimension(
         "customer_type",
         CUSTOMER,
@@ -131,9 +136,7 @@ MEASURES = (
         "distinct",
         ("customer_id",),
         WHOLE_NUMBER,
-        Description(
-            "Unique Customers", "Different accounts with a sale", ("customers", "unique customers", "number of customers")
-        ),
+        Description("Unique Customers", "Different buyers", ("customers", "unique customers", "number of customers")),
     ),
 )
 

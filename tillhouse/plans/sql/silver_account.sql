@@ -1,5 +1,6 @@
 -- uses: bronze_account
-SELECT id, isdeleted AS is_deleted, upper(replace(trim(name, ' '), 'ß', 'SS')) AS customer_name, type, parentid AS parent_id,
+SELECT id, isdeleted AS is_deleted, upper(replace(trim(name, ' '), 'ß', 'SS')) AS customer_name, type,
+    parentid AS parent_id,
     billingstreet AS billing_street, billingcity AS billing_city, billingstate AS billing_state,
     billingpostalcode AS billing_postal_code, billingcountry AS billing_country,
     shippingstreet AS shipping_street, shippingcity AS shipping_city, shippingstate AS shipping_state,

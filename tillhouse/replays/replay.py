@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import cached_property
@@ -68,8 +69,11 @@ class Replay:
             files, folder = FileSystem.from_uri(location)
             for batch in batches:
                 for name, content in zip(batch["name"], batch["content"]):
-                    with files.open_output_stream(f"{folder}/{name}") as stream:
+                    # The loader ignores hidden files, so it never sees what a lost task left half written.
+                    draft = f"{folder}/.{uuid.uuid4().hex}"
+                    with files.open_output_stream(draft) as stream:
                         stream.write(content.as_buffer())
+                    files.move(draft, f"{folder}/{name}")
                 yield batch.select(["name"])
 
         recorded = arrived.read("pos_files").selectExpr(f"{_LANDED_NAME} AS name", "content")

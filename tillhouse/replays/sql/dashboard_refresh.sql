@@ -2,7 +2,8 @@
 -- uses: revenue_by_payment_mode, state_performance, revenue_by_industry, revenue_by_country, transactions_by_month
 SELECT 'kpi_totals' AS report, NULL::VARCHAR AS member, * FROM kpi_totals
 UNION ALL BY NAME
-SELECT 'revenue_trend' AS report, (month_start AT TIME ZONE 'UTC')::DATE::VARCHAR AS member, total_revenue FROM revenue_trend
+SELECT 'revenue_trend' AS report, (month_start AT TIME ZONE 'UTC')::DATE::VARCHAR AS member, total_revenue
+FROM revenue_trend
 UNION ALL BY NAME SELECT 'revenue_by_category' AS report, * FROM revenue_by_category AS tile (member)
 UNION ALL BY NAME SELECT 'revenue_by_channel' AS report, * FROM revenue_by_channel AS tile (member)
 UNION ALL BY NAME SELECT 'revenue_by_brand' AS report, * FROM revenue_by_brand AS tile (member)

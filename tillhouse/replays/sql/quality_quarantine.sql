@@ -1,6 +1,7 @@
 -- uses: bronze_account, bronze_opportunity, bronze_inventory, checked_products
 SELECT * FROM (
-    SELECT 'transactions' AS table_name, transaction_id AS record_key, NULL::BIGINT AS delivery_no, source_file, received_at,
+    SELECT 'transactions' AS table_name, transaction_id AS record_key, NULL::BIGINT AS delivery_no, source_file,
+        received_at,
         if(transaction_id IS NULL, 'non-null transaction_id', '') AS failed_rules
     FROM pos_transactions
     UNION ALL

@@ -121,8 +121,8 @@ def _names_by_file(files: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.groupBy("file_path", "file_modification_time").agg(F.expr("min(struct(position, line)) AS first"))
-    return first_lines.selectExpr(
+    files = lines.groupBy("file_path", "file_modification_time")
+    return files.agg(F.expr("min(struct(position, line)) AS first")).selectExpr(
         "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name",
         "file_modification_time AS received_at",
         f"{csv_fields('lower(first.line)')} AS header",
@@ -133,9 +133,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
     slots = ", ".join(f"int(array_position(header, {string_literal(name)})) - 1" for name in names)
-    layouts = headers.selectExpr(
-        "file_path", "file_name", "received_at", "header_position", "size(header) AS expected_fields", f"array({slots}) AS slots"
-    )
+    layouts = headers.selectExpr("*", "size(header) AS expected_fields", f"array({slots}) AS slots")
     records = lookup(lines, layouts, "file_path").where("position <> header_position")
     return records.withColumn("fields", F.expr(csv_fields("line"))).select(
         *(F.expr(f"nullif(get(fields, slots[{i}]), '')").alias(_column_for(name)) for i, name in enumerate(names)),

@@ -23,6 +23,12 @@ SALES_FIELDS = (
 )
 
 
+def lower_case_columns(rows: DataFrame) -> DataFrame:
+    """Sources spell their fields ``IsDeleted`` or ``UPDATED_AT``; bronze has one spelling."""
+    names = [name.lower() for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The feeds in ``folder``, optionally only the rows received in ``[since, before)``."""
@@ -40,7 +46,7 @@ class Feeds:
     def read(self, name: str) -> DataFrame:
         """One feed. Its files are listed once, so every use within a job sees the same rows."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            self._opened[name] = lower_case_columns(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
         rows = self._opened[name]
         if self.since is not None:
             rows = rows.where(F.col("received_at") >= self.since)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.streams import StreamTable
 from tillhouse.sources.tables import Table
 
@@ -26,6 +27,15 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def create_views(self, prefix: str) -> None:
+        """Make each table, as it is now, available to ``spark.sql`` as ``<prefix>_<name>``."""
+        folder = Folder(self.spark, self.path)
+        for name in folder.names("*"):
+            if folder.has(f"{name}/_versions"):
+                self.read(name).createOrReplaceTempView(f"{prefix}_{name}")
+            elif folder.has(f"{name}/rows"):
+                self.stream_table(name).read().createOrReplaceTempView(f"{prefix}_{name}")
+
 
 class Warehouse:
     """Raw copies (bronze), cleaned tables (silver), the star schema (gold) and metrics (semantic)."""

@@ -13,11 +13,14 @@ from tillhouse.plans.silver import PROCESSING_TIME, SilverTable
 from tillhouse.sources.streams import StreamTable, for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.totals import add_up
 from tillhouse.tuning import default_settings
 
 # For state that grows with the data and so must not live on the executors' heaps.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -34,9 +37,7 @@ def append_silver(warehouse: Warehouse, table: SilverTable, changes: DataFrame)
     run_together(
         warehouse.spark,
         lambda: target.append(enforce(rows, table.rules)),
-        lambda: for_each_batch(
-            count_rules(rows, table.rules), counts.checkpoint, lambda totals, _: counts.replace(totals), "complete"
-        ),
+        lambda: add_up(rows, lambda batch: count_rules(batch, table.rules), counts, ["rule_name", "action"]),
     )
     return target
 
@@ -65,7 +66,7 @@ def append_distinct_products(warehouse: Warehouse, changes: DataFrame) -> Table:
     """Append each cleaned product state to silver ``product_updates`` the first time it is seen."""
     target = warehouse.silver.table("product_updates")
     products = gold.dim_product(silver.PRODUCT.clean(as_open_versions(changes, bronze.PRODUCT.keys)))
-    new_products = first_sightings(products, PROCESSING_TIME)
+    unseen = first_sightings(products, PROCESSING_TIME)
     with default_settings(warehouse.spark, _STATE_ON_DISK):
-        for_each_batch(new_products, target.checkpoint, lambda rows, batch: target.put(f"batch-{batch}", rows), "update")
+        for_each_batch(unseen, target.checkpoint, lambda rows, batch: target.put(f"batch-{batch}", rows), "update")
     return target

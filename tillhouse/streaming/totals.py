@@ -1,20 +1,20 @@
-"""Running totals of the sales stream, kept current in stored tables.
+"""Running totals of a stream, kept current in stored tables.
 
-There is no watermark: a line corrects its own hour or day however late it comes. The state has
-one entry per period and group, so it grows with the calendar and not with the sales.
+Each batch is summarized on its own and added to the table. With the table as the only state there
+is no need for a watermark: a line corrects its own hour or day however late it comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import utc_date, utc_hour
-from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.quality import count_rules
 from tillhouse.plans.silver import TRANSACTIONS, parse_time_once
+from tillhouse.scratch import materialize
 from tillhouse.sources.streams import for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -22,39 +22,61 @@ from tillhouse.sources.warehouse import Warehouse
 
 def track_hourly_revenue(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Keep gold ``hourly_revenue``: lines, revenue, units and discount per UTC hour and channel."""
+    target, keys = warehouse.gold.table("hourly_revenue"), ["hour_start", "sales_channel"]
     timed = parse_time_once(TRANSACTIONS.clean(lines)).where("transaction_timestamp IS NOT NULL")
-    totals = timed.groupBy(F.expr(f"{utc_hour('transaction_timestamp')} AS hour_start"), "sales_channel").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("sum(gross_amount) AS total_revenue"),
-        F.expr("sum(quantity) AS total_quantity"),
-        F.expr("sum(discount_amount) AS total_discount"),
-    )
-    target = warehouse.gold.table("hourly_revenue")
-    _keep_current(target, totals, ["hour_start", "sales_channel"], day=utc_date("hour_start"))
+    timed = timed.withColumn("hour_start", F.expr(utc_hour("transaction_timestamp")))
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("sum(gross_amount) AS total_revenue"),
+            F.expr("sum(quantity) AS total_quantity"),
+            F.expr("sum(discount_amount) AS total_discount"),
+        )
+
+    add_up(timed, summarize, target, keys, part_of=f"year({utc_date('hour_start')})")
     return target
 
 
 def track_sales_quality(warehouse: Warehouse, lines: DataFrame) -> Table:
     """Keep silver ``daily_sales_quality``: passes and failures of each sales rule per day of arrival."""
-    typed = TRANSACTIONS.conform(lines, f"{utc_date('received_at')} AS received_date")
-    counts = count_rules(typed, TRANSACTIONS.rules, by=["received_date"]).drop("action")
     target = warehouse.silver.table("daily_sales_quality")
-    _keep_current(target, counts, ["received_date", "rule_name"], day="received_date")
+    typed = TRANSACTIONS.conform(lines, f"{utc_date('received_at')} AS received_date")
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return count_rules(batch, TRANSACTIONS.rules, by=["received_date"]).drop("action")
+
+    add_up(typed, summarize, target, ["received_date", "rule_name"], part_of="year(received_date)")
     return target
 
 
-def _keep_current(target: Table, totals: DataFrame, keys: Sequence[str], day: str) -> None:
-    """Overwrite the stored totals that a batch changes, rewriting only the years they lie in."""
-    year = f"string(year({day}))"
+def add_up(
+    stream: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    target: Table,
+    keys: Sequence[str],
+    part_of: str | None = None,
+) -> None:
+    """Add each batch's summary to ``target``, summing every column that is not one of the ``keys``.
+
+    ``part_of`` is an expression of the keys, such as their year; only the parts that a batch
+    touches are rewritten. The batch's number is stored with the sums, so none is added twice.
+    """
+
+    def plus(stored: DataFrame, summary: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in summary.columns if name not in keys)
+        return stored.unionByName(summary).groupBy(*keys).agg(*sums)
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        changed.persist()
-        try:
-            years = {row[0] for row in changed.selectExpr(year).distinct().collect()}
-            kept = join_null_safe(target.read(parts=years), changed, keys, "left_anti")
-            target.put_each(year, kept.unionByName(changed).hint("rebalance"))
-        finally:
-            changed.unpersist()
+    def add_batch(batch: DataFrame, number: int) -> None:
+        version = target.version()
+        if version.notes.get("batch") == number:
+            return
+        if part_of is None:
+            target.replace(plus(target.read(version), summarize(batch)), {"batch": number})
+            return
+        summary = materialize(summarize(batch))
+        touched = {str(part) for (part,) in summary.selectExpr(part_of).distinct().collect()}
+        target.put_each(part_of, plus(target.read(version, touched), summary), {"batch": number})
 
-    target.create(totals.schema)
-    for_each_batch(totals, target.checkpoint, upsert, "update")
+    target.create(summarize(stream).schema)
+    for_each_batch(stream, target.checkpoint, add_batch)
