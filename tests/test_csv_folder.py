@@ -49,7 +49,8 @@ def test_a_stopped_load_loses_and_doubles_nothing(spark, tmp_path, folder, after
     (folder / "a.csv").write_text("id\n1\n2\n")
     with stopped_at("records", after):
         loader.load(str(folder))
-    (folder / "b.csv").write_text("id\n3\n")
+    (folder / "day=2").mkdir()
+    (folder / "day=2" / "a.csv").write_text("id\n3\n")
     loader.load(str(folder))
     assert rows_of(loader.records.read().select("id")) == Counter([("1",), ("2",), ("3",)])
     assert loader.files.read().count() == 2

@@ -8,8 +8,9 @@ from tillhouse.analytics.customers import customer_cohort_retention
 from tillhouse.analytics.products import top_products_by_category
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import join_on_name, lookup
-from tillhouse.plans import dashboard
+from tillhouse.plans import dashboard, gold
 from tillhouse.plans.live import LiveTables
+from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feeds
 
 
@@ -47,6 +48,17 @@ def test_the_name_join_splits_a_hot_name(skewed):
     assert splits_hot_partition(join_on_name(skewed, names, "key", "name").agg(F.sum("value"), F.count("name")))
 
 
+def test_every_join_of_a_restatement_splits_a_hot_name(shuffling, odd_feeds):
+    live = LiveTables.open(shuffling, odd_feeds)
+    lines = live.silver_transactions.selectExpr("*", "explode(sequence(1, 60)) AS copy").repartition(8, "copy")
+    lines = materialize(lines.withColumn("opportunity_name", F.expr("IF(copy % 3 = 0, 'hot', uuid())")))
+    facts = materialize(gold.fact_sales(lines, live.silver_opportunity).repartition(8))
+    changed = shuffling.createDataFrame([("HOT",)], "match_name string")
+    restated = gold.restate_fact_sales(facts, lines, live.silver_opportunity, changed)
+    restated.collect()
+    assert plan_of(restated).count("skew=true") == 3
+
+
 def test_the_as_of_join_splits_a_hot_key(skewed):
     versions = skewed.selectExpr("key", "0L AS start_at", "bigint(NULL) AS end_at").distinct()
     assert splits_hot_partition(join_as_of(skewed, versions, "key", "value").agg(F.count("start_at")))

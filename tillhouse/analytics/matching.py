@@ -7,19 +7,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import normalized_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import passes_drop_rules
 from tillhouse.operators.typos import one_edit_pairs
+from tillhouse.plans.gold import DEAL_MATCH_NAME, SALE_MATCH_NAME
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import TRANSACTIONS
 from tillhouse.scratch import materialize
 
-_SALE_NAME = f"{normalized_name('opportunity_name')} AS match_name"
-
 
 def _sales_by_name(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.expr(_SALE_NAME)).agg(
+    return lines.groupBy(F.expr(SALE_MATCH_NAME)).agg(
         F.expr("count(*) AS sale_rows"), F.expr("zeroifnull(sum(gross_amount)) AS revenue")
     )
 
@@ -27,7 +25,7 @@ def _sales_by_name(lines: DataFrame) -> DataFrame:
 def _deals_by_name(opportunities: DataFrame) -> DataFrame:
     return (
         opportunities.where("name IS NOT NULL")
-        .groupBy(F.expr(f"{normalized_name('name')} AS match_name"))
+        .groupBy(F.expr(DEAL_MATCH_NAME))
         .agg(F.expr("count(*) AS opportunity_count"), F.expr("count(DISTINCT account_id) AS customer_count"))
     )
 
@@ -81,7 +79,7 @@ def reconcile_files(raw_lines: DataFrame, opportunities: DataFrame) -> DataFrame
     """
     kept = passes_drop_rules(TRANSACTIONS.rules)
     lines = TRANSACTIONS.conform(raw_lines, "source_file").selectExpr(
-        "source_file", _SALE_NAME, "gross_amount", f"({kept}) IS TRUE AS kept"
+        "source_file", SALE_MATCH_NAME, "gross_amount", f"({kept}) IS TRUE AS kept"
     )
     matches = _deals_by_name(opportunities).selectExpr("match_name", "opportunity_count AS matches")
     return (

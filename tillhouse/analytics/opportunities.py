@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import band
-from tillhouse.functions.text import normalized_name
 from tillhouse.functions.times import days_between
 from tillhouse.operators.changes import versions_in_order
 from tillhouse.operators.joins import join_null_safe, lookup
 from tillhouse.operators.ordered import previous_value
 from tillhouse.operators.ranking import median_of_ranks, value_ranks
 from tillhouse.plans import bronze
+from tillhouse.plans.gold import DEAL_MATCH_NAME, SALE_MATCH_NAME
 from tillhouse.plans.live import LiveTables
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feeds
@@ -69,9 +69,9 @@ def realization(opportunities: DataFrame, lines: DataFrame) -> DataFrame:
 
     Sales are totalled per name first, so namesakes share one total and do not multiply the lines.
     """
-    deals = opportunities.withColumn("match_name", F.expr(normalized_name("name")))
+    deals = opportunities.selectExpr("*", DEAL_MATCH_NAME)
     namesakes = deals.where("match_name IS NOT NULL").groupBy("match_name").agg(F.count("*").alias("namesakes"))
-    sold = lines.groupBy(F.expr(f"{normalized_name('opportunity_name')} AS match_name")).agg(
+    sold = lines.groupBy(F.expr(SALE_MATCH_NAME)).agg(
         F.expr("count(DISTINCT transaction_id) AS transactions"),
         F.expr("sum(gross_amount) AS gross"),
         F.expr("min(transaction_timestamp) AS first_sale_at"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.concurrency import run_together
 from tillhouse.jobs.clean import LOAD_ID, extend_silver_transactions, log_rule_counts, store_silver, stored_tally
 from tillhouse.jobs.ingest import ingest_sale_lines, sales_file_loader
-from tillhouse.operators.joins import join_on_name
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import gold, silver
 from tillhouse.plans.calendar import dim_calendar
 from tillhouse.plans.silver import LINE_REVENUE, SILVER_TABLES, SilverTable
@@ -94,8 +94,7 @@ def refresh_fact_sales(warehouse: Warehouse) -> None:
 
 def _loads_with_names(facts: DataFrame, names: DataFrame) -> list[str]:
     """At most one value per part of the table is collected."""
-    used = facts.select(LOAD_ID, "opportunity_name").distinct()
-    affected = join_on_name(used, names, "opportunity_name", "match_name", "inner")
+    affected = lookup(facts.selectExpr(LOAD_ID, gold.SALE_MATCH_NAME), names, "match_name", "left_semi")
     return [str(load) for (load,) in affected.select(LOAD_ID).distinct().collect()]
 
 

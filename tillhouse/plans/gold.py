@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import normalized_name
 from tillhouse.functions.times import utc_date
 from tillhouse.operators.changes import changes_between
-from tillhouse.operators.joins import join_on_name
+from tillhouse.operators.joins import join_on_name, lookup
 from tillhouse.plans.silver import LINE_REVENUE
 
 PRODUCT_ATTRIBUTES = (
@@ -24,6 +24,10 @@ PRODUCT_ATTRIBUTES = (
     "updated_at",
 )
 
+# The name by which a sale line and an opportunity find each other.
+SALE_MATCH_NAME = f"{normalized_name('opportunity_name')} AS match_name"
+DEAL_MATCH_NAME = f"{normalized_name('name')} AS match_name"
+
 _DEAL_COLUMNS = ("name", "stage_name", "owner_id", "amount", "account_id AS customer_id")
 
 
@@ -90,7 +94,7 @@ def fact_sales(lines: DataFrame, opportunities: DataFrame, *extra: str) -> DataF
 def changed_deal_names(before: DataFrame, after: DataFrame) -> DataFrame:
     """The normalized names whose sales facts differ between two states of the opportunities."""
     changes = changes_between(before.selectExpr("id", *_DEAL_COLUMNS), after.selectExpr("id", *_DEAL_COLUMNS), ["id"])
-    return changes.where("name IS NOT NULL").selectExpr(f"{normalized_name('name')} AS match_name").distinct()
+    return changes.where("name IS NOT NULL").selectExpr(DEAL_MATCH_NAME).distinct()
 
 
 def restate_fact_sales(
@@ -101,8 +105,8 @@ def restate_fact_sales(
     Only lines under one of the ``changed_deal_names`` are matched again. They are taken from
     ``lines`` because a fact row does not tell a repeated line from a doubly matched one.
     """
-    kept = join_on_name(facts, changed_names, "opportunity_name", "match_name", "left_anti")
-    affected = join_on_name(lines, changed_names, "opportunity_name", "match_name", "left_semi")
+    kept = lookup(facts.selectExpr("*", SALE_MATCH_NAME), changed_names, "match_name", "left_anti").drop("match_name")
+    affected = lookup(lines.selectExpr("*", SALE_MATCH_NAME), changed_names, "match_name", "left_semi")
     return kept.unionByName(fact_sales(affected, opportunities, *extra))
 
 

@@ -49,9 +49,10 @@ class CsvLoader:
     max_columns: int = 2_000
 
     def load(self, folder: str) -> None:
-        """Load the files that are new since the last call."""
+        """Load the files in and below ``folder`` that are new since the last call."""
         spark = self.records.spark
-        lines = file_reader(spark, self.files_per_batch).text(folder, lineSep="\n").selectExpr(
+        text = file_reader(spark, self.files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
+        lines = text.selectExpr(
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
             "_metadata.file_path",
             "_metadata.file_modification_time",
