@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.comparison import assert_matches, connect
 from tests.helpers import rows_of, stopped_at, utc
 from tillhouse.jobs.clean import extend_silver_transactions, store_quarantine, stored_tally
 from tillhouse.jobs.daily import run_daily_refresh
-from tillhouse.jobs.ingest import ingest_sale_lines, merge_changes, publish_changes
+from tillhouse.jobs.ingest import ingest_database, ingest_sale_lines, merge_changes, publish_changes
 from tillhouse.jobs.transform import describe_tables, refresh_fact_sales
 from tillhouse.operators.changes import apply_changes
 from tillhouse.plans import bronze, silver
@@ -45,6 +46,13 @@ def test_the_daily_job_survives_stops_and_a_further_run_changes_nothing(spark, o
     assert {count for _, count in warehouse.silver.read("quality_log").groupBy("run").count().collect()} == {23}
 
 
+def test_looking_back_far_enough_misses_no_database_change(spark, odd_feeds):
+    replay = Replay(spark, odd_feeds)
+    for visible in replay.states():
+        ingest_database(replay.warehouse, visible, look_back=timedelta(days=2000))
+    assert_matches(replay.warehouse.bronze.read("product_catalog"), connect(odd_feeds), spec_sql("bronze_product"))
+
+
 def sale_lines(spark, *deliveries):
     """One line for each deal name, file and day of arrival."""
     rows = [("T1", name, *[None] * 8, file, utc(2026, 1, day)) for name, file, day in deliveries]

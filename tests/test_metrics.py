@@ -38,6 +38,11 @@ def test_sales_outside_the_calendar_form_the_null_group(view):
     assert dict(view.query(["year"], ["total_revenue"]).collect()) == {2025: 2_500_000_400, None: -12}
 
 
+@pytest.mark.parametrize(("months", "units"), [([2], 50_000), ([1, None], 3), ([13], None), ([], None)])
+def test_only_keeps_the_listed_members(view, months, units):
+    assert view.query(measures=["total_quantity"], only={"month": months}).first()[0] == units
+
+
 def test_top_keeps_the_leaders_of_the_first_measure(view):
     assert [row[0] for row in view.query(["sales_channel"], ["total_revenue"], top=2).collect()] == ["Online", "Store"]
 

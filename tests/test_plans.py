@@ -1,15 +1,20 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_of, utc
 from tillhouse.analytics.customers import customer_cohort_retention
 from tillhouse.analytics.products import top_products_by_category
+from tillhouse.metrics.view import MetricView
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import join_on_name, lookup
 from tillhouse.plans import dashboard, gold
 from tillhouse.plans.live import LiveTables
+from tillhouse.plans.sales_metrics import SALES_METRICS
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feeds
 
@@ -88,5 +93,16 @@ def test_the_cursor_filter_reaches_the_scan(spark, odd_feeds):
     assert "GreaterThanOrEqual(updated_at" in plan_of(changes)
 
 
+def test_a_month_filter_reaches_the_scan_of_facts_stored_in_date_order(spark, odd_feeds, warehouse):
+    live = LiveTables.open(spark, odd_feeds)
+    warehouse.gold.table("dim_calendar").replace(live.dim_calendar)
+    warehouse.gold.table("fact_sales").put_each("length(transaction_id)", live.fact_sales)
+    report = MetricView(SALES_METRICS, warehouse.gold.read).query(only={"year_month": ["2026-01"]})
+    assert "GreaterThanOrEqual(transaction_date,2026-01-01)" in plan_of(report)
+    for file in Path(warehouse.gold.path).glob("fact_sales/**/*.parquet"):
+        dates = pq.ParquetFile(file).read()["transaction_date"].drop_null().to_pylist()
+        assert dates == sorted(dates)
+
+
 def test_a_date_filter_does_not_parse_the_time_again(spark, odd_feeds):
     assert plan_of(customer_cohort_retention(spark, odd_feeds)).count("gettimestamp") == 1

@@ -107,12 +107,28 @@ class MetricView:
         sums = [measure.name for measure in inputs if measure.kind == "sum"]
         counted = [measure.name for measure in inputs if measure.kind == "distinct"]
         used = list(dict.fromkeys([*chain.from_iterable(grains), *self._dimensions(list(only))]))
-        facts = self._facts(used, inputs, condense=any(field.lookup for field in used) and not counted)
+        facts = self.read(self.model.fact)
         for name, values in only.items():
-            facts = facts.where(F.col(name).isin(list(values)))
+            facts = facts.where(self._key_range(self.model.dimension(name), values))
+        facts = self._with_fields(facts, used, inputs, condense=any(field.lookup for field in used) and not counted)
+        for name, values in only.items():
+            facts = facts.where(_is_one_of(name, values))
         return totals_at_grains(facts, [_names(grain) for grain in grains], sums, counted)
 
-    def _facts(self, dimensions: Sequence[Dimension], inputs: Sequence[Measure], condense: bool) -> DataFrame:
+    def _key_range(self, dimension: Dimension, values: Collection) -> Column:
+        """Bounds on the fact's key that hold wherever the dimension has one of the values.
+
+        Unlike the condition itself they reach the fact's scan, so a month's report reads little else.
+        """
+        table = dimension.lookup
+        if table is None or None in values:
+            return F.lit(True)
+        members = self.read(table.table).where(_is_one_of(dimension.expression, values))
+        return F.col(table.fact_key).between(*members.agg(F.min(table.key), F.max(table.key)).first())
+
+    def _with_fields(
+        self, facts: DataFrame, dimensions: Sequence[Dimension], inputs: Sequence[Measure], condense: bool
+    ) -> DataFrame:
         """Fact rows with one column per dimension and per measure input.
 
         Only the lookups in use are joined. If all inputs are summed, ``condense`` adds them up
@@ -120,7 +136,7 @@ class MetricView:
         """
         used = dict.fromkeys(field.lookup for field in dimensions if field.lookup)
         keys = {table: f"_key_{i}" for i, table in enumerate(used)}
-        facts = self.read(self.model.fact).selectExpr(
+        facts = facts.selectExpr(
             *(f"{table.fact_key} AS {key}" for table, key in keys.items()),
             *(f"{field.expression} AS {field.name}" for field in dimensions if not field.lookup),
             *(f"{measure.inputs[0]} AS {measure.name}" for measure in inputs),
@@ -150,6 +166,11 @@ def _names(fields: Sequence[Dimension | Measure]) -> list[str]:
     return [field.name for field in fields]
 
 
+def _is_one_of(expression: str, values: Collection) -> Column:
+    value = F.expr(expression)
+    return value.isin(list(values)) | value.isNull() if None in values else value.isin(list(values))
+
+
 def _value(measure: Measure) -> str:
     return f"try_divide({', '.join(measure.inputs)})" if measure.kind == "ratio" else measure.name
 

@@ -1,13 +1,16 @@
 """Follow parent links of any length, loops included.
 
 Both operators double the distance that every link spans in each pass, so a chain of a million
-nodes takes about twenty passes. Each pass has one row per node; ancestor pairs are never listed.
+nodes takes about twenty passes. A pass writes one row per node that is not settled yet; pairs of
+ancestor and descendant are never listed.
+
 The input has a unique, filled ``id`` and a ``parent_id`` that may be null or name no node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,18 +25,19 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     reached = lookup(nodes, parents, "parent_id").selectExpr(
         "id", "IF(has_parent, parent_id, id) AS top", "IF(has_parent, 1L, 0L) AS depth", "has_parent IS NULL AS at_root"
     )
-    climbing_before = None
+    settled, climbing_before = [], None
     while True:
         reached, counts = materialize_and_measure(reached, climbing=F.expr("count_if(NOT at_root)"))
+        everyone = reduce(DataFrame.unionByName, settled, reached)
         # Depths have no gaps, so after a pass in which no node arrived, no later pass can bring one.
         if counts["climbing"] in (0, climbing_before):
             break
         climbing_before = counts["climbing"]
-        onward = reached.selectExpr("id AS via", "top", "depth AS further", "at_root")
+        settled.append(reached.where("at_root"))
+        onward = everyone.selectExpr("id AS via", "top", "depth AS further", "at_root")
         climbing = reached.where("NOT at_root").selectExpr("id", "top AS via", "depth")
-        advanced = lookup(climbing, onward, "via").selectExpr("id", "top", "depth + further AS depth", "at_root")
-        reached = reached.where("at_root").unionByName(advanced)
-    return reached.selectExpr("id", "IF(at_root, top, NULL) AS root_id", "int(IF(at_root, depth, NULL)) AS depth")
+        reached = lookup(climbing, onward, "via").selectExpr("id", "top", "depth + further AS depth", "at_root")
+    return everyone.selectExpr("id", "IF(at_root, top, NULL) AS root_id", "int(IF(at_root, depth, NULL)) AS depth")
 
 
 def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -44,24 +48,27 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     # Loops count their members over and over until they are found, hence the wide type.
     totals = [f"CAST({name} AS DECIMAL(38, 0)) AS total_{name}" for name in values]
     state = materialize(nodes.selectExpr("id", "parent_id AS top", "id AS lowest", *values, *totals))
-    receivers_before = None
+    settled, receivers_before = [], None
     while True:
         state, counts = materialize_and_measure(
             _double_reach(state, values),
             receivers=F.expr("count_if(received)"),
             relabelled=F.expr("count_if(received AND relabelled)"),
         )
+        settled.append(state.where("top IS NULL AND NOT received"))
+        state = state.where("top IS NOT NULL OR received")
         # Ever fewer nodes have anything that far below them, until only those on loops are left.
         if counts["receivers"] in (0, receivers_before) and not counts["relabelled"]:
             break
         receivers_before = counts["receivers"]
 
-    loops = state.where("received").selectExpr("id AS top", "lowest")
-    members = lookup(state.select("top", *values), loops, "top", "inner")
-    loop_totals = members.groupBy("lowest").agg(*(F.sum(name).alias(f"loop_{name}") for name in values))
-    return lookup(state, loop_totals, "lowest").selectExpr(
-        "id", *values, *(f"bigint(IF(received, loop_{name}, total_{name})) AS total_{name}" for name in values)
-    )
+    # By now a loop's lowest id names it, and whatever leads into a loop has its top on it.
+    on_loops = state.where("received")
+    members = lookup(state.select("top", *values), on_loops.selectExpr("id AS top", "lowest"), "top", "inner")
+    loop_totals = members.groupBy("lowest").agg(*(F.sum(name).alias(f"total_{name}") for name in values))
+    settled += [state.where("NOT received"), lookup(on_loops.select("id", "lowest", *values), loop_totals, "lowest")]
+    columns = ["id", *values, *(f"bigint(total_{name}) AS total_{name}" for name in values)]
+    return reduce(DataFrame.unionByName, (part.selectExpr(*columns) for part in settled))
 
 
 def _double_reach(state: DataFrame, values: Sequence[str]) -> DataFrame:

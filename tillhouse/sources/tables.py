@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -39,10 +39,14 @@ _NO_VERSION = Version(0, StructType(), {}, {})
 
 
 class Table:
-    """A stored table made of named parts, such as loads or months."""
+    """A stored table made of named parts, such as loads or months.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Each file is written in the order ``sorted_by``, so that filters on those columns skip most of it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sorted_by: Sequence[str] = ()) -> None:
         self.spark = spark
+        self.sorted_by = sorted_by
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
 
@@ -84,7 +88,7 @@ class Table:
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        rows.write.parquet(f"{self.path}/{folder}")
+        self._sorted(rows).write.parquet(f"{self.path}/{folder}")
         self._publish(base, rows.schema, {part: folder}, notes)
 
     def put_each(self, part_of: str, rows: DataFrame, notes: Notes = None, keep_others: bool = True) -> list[str]:
@@ -94,7 +98,8 @@ class Table:
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        rows.withColumn("part", F.expr(part_of)).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        named = self._sorted(rows.withColumn("part", F.expr(part_of)), "part")
+        named.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         written = Folder(self.spark, f"{self.path}/{folder}").names("part=*")
         parts = {name.removeprefix("part="): f"{folder}/{name}" for name in written}
         self._publish(base, rows.schema, parts, notes)
@@ -111,6 +116,9 @@ class Table:
         folders = Folder(self.spark, self.path).names("v[0-9]*-*")
         return [f"{self.path}/{name}" for name in folders if name not in needed and _written_for(name) < newest]
 
+    def _sorted(self, rows: DataFrame, *first: str) -> DataFrame:
+        return rows.sortWithinPartitions(*first, *self.sorted_by) if self.sorted_by else rows
+
     def _base(self, keep_others: bool) -> Version:
         current = self.version()
         return current if keep_others else replace(_NO_VERSION, number=current.number)

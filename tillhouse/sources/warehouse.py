@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,10 @@ class Layer:
 
     spark: SparkSession
     path: str
+    sort_orders: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
+        return Table(self.spark, f"{self.path}/{name}", self.sort_orders.get(name, ()))
 
     def stream_table(self, name: str) -> StreamTable:
         return StreamTable(self.spark, f"{self.path}/{name}")
@@ -55,5 +57,6 @@ class Warehouse:
         self.spark = spark
         self.bronze = Layer(spark, f"{root}/{bronze}")
         self.silver = Layer(spark, f"{root}/{silver}")
-        self.gold = Layer(spark, f"{root}/{gold}")
+        # Unsorted, a few sales from wrong clocks would stretch the date range of every Parquet page.
+        self.gold = Layer(spark, f"{root}/{gold}", {"fact_sales": ["transaction_date"]})
         self.semantic = Layer(spark, f"{root}/{semantic}")
