@@ -12,6 +12,7 @@ ACCOUNTS = [
     ("a2", "The Cafe Norval and Sons, Inc.", "12 mill rd.", "TARN", None, None, "www.norval.example"),
     ("a3", "CAFE NORVEL SONS", None, None, None, "n/a", " HTTPS://Norval.example/ "),
     ("b1", "CAFE NORVAL SONS", "3 Hill Street", "Oster", "200", None, None),
+    ("b2", "CAFE NORVAL SONS", "3 Hil St", "Oster", None, None, None),
     ("c1", "BRILLA WORKS", "12 Mill Road", "Tarn", "100", "+999-555-0101", None),
     ("c2", "BRILLA WORKS GROUP", "7 Quay Lane", "Tarn", "100", None, None),
     ("d1", "BRILLO WORKS", "9 Dock Lane", "Tarn", "100", None, None),
@@ -19,6 +20,7 @@ ACCOUNTS = [
     ("f1", "DEPOT NORTH 13", None, None, None, "999 555 0202", None),
     ("g1", None, "12 Mill Road", "Tarn", "100", None, None),
     ("h1", None, "12 Mill Road", "Tarn", "100", None, None),
+    ("j1", "CAFE NORVAL SONS", "8 Hill Street", "Oster", None, None, None),
     *((f"i{n:03}", "Дом Мира", None, None, None, "999 555 0303", None) for n in range(1, 300)),
 ]
 

@@ -3,7 +3,8 @@
 A name alone proves little: unrelated firms share names, and sister firms share a switchboard. Two
 accounts match only if their names agree and something else does too:
 
-* the same core name, and the same street address, phone, website, or postal code and city; or
+* the same core name, and the same street address, phone, website, or postal code and city;
+* the same core name, and street addresses one typing error apart; or
 * core names one typing error apart, and the same street address, phone or website.
 
 The core name has no case, accents, punctuation or legal form. Matches chain into companies.
@@ -70,14 +71,19 @@ def _matches(accounts: DataFrame) -> DataFrame:
     representatives = claims.groupBy("claim").agg(F.min("customer_id").alias("b"))
     same_name = lookup(claims, representatives, "claim").selectExpr("customer_id AS a", "b")
 
-    # Numbers tell branches apart ("Depot 12", "Depot 13"), so they count as evidence and must agree.
-    spellings = representatives.where(f"claim.strong AND length(claim.name) >= {_MIN_LETTERS_FOR_TYPO}").selectExpr(
-        f"concat_ws('#', claim.evidence, {digits_of('claim.name')}) AS evidence", "claim.name", "b"
-    )
-    disputed = spellings.groupBy("evidence").count().where("count > 1")
-    spellings = materialize(lookup(spellings, disputed, "evidence", "left_semi"))
-    others = spellings.selectExpr("evidence", "name AS other_name", "b AS a")
-    return same_name.unionByName(one_edit_pairs(spellings, others, "name", "other_name", ["evidence"]).select("a", "b"))
+    def may_be_mistyped(text: str, certain: str, condition: str) -> DataFrame:
+        """Numbers tell branches and houses apart ("Depot 12", "Depot 13"), so they must agree."""
+        return representatives.where(condition).selectExpr(
+            f"concat_ws('#', {certain}, {digits_of(text)}) AS certain", f"{text} AS spelling", "b"
+        )
+
+    long_enough = f"length(claim.name) >= {_MIN_LETTERS_FOR_TYPO}"
+    names = may_be_mistyped("claim.name", "claim.evidence", f"claim.strong AND {long_enough}")
+    spellings = names.union(may_be_mistyped("claim.evidence", "claim.name", "startswith(claim.evidence, 'address:')"))
+    disputed = spellings.groupBy("certain").count().where("count > 1")
+    spellings = materialize(lookup(spellings, disputed, "certain", "left_semi"))
+    mistyped = one_edit_pairs(spellings, spellings.toDF("certain", "other", "a"), "spelling", "other", ["certain"])
+    return same_name.unionByName(mistyped.select("a", "b"))
 
 
 def _claims(accounts: DataFrame) -> DataFrame:

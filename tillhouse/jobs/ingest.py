@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.concurrency import run_together
 from tillhouse.functions.times import instant_from_micros
 from tillhouse.operators.changes import changes_between, sync_history
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import bronze
 from tillhouse.plans.bronze import BronzeTable
 from tillhouse.sources.csv_folder import CsvLoader
@@ -118,10 +119,11 @@ def ingest_sale_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     version = stored.version()
     saved = version.notes.get("cursor")
     if saved is not None:
-        loaded = stored.read(version).where(f"received_at = timestamp_micros({saved})")
-        delivery = ["source_file", "received_at"]
-        lines = lines.where(f"received_at >= timestamp_micros({saved})")
-        lines = lines.join(loaded.select(*delivery).distinct(), delivery, "left_anti")
+        cursor = instant_from_micros(saved)
+        at_cursor = F.col("received_at") == cursor
+        loaded = stored.read(version).where(at_cursor).select("source_file").distinct()
+        stragglers = lookup(lines.where(at_cursor), loaded, "source_file", "left_anti")
+        lines = lines.where(F.col("received_at") > cursor).unionByName(stragglers)
     newest = _greatest_micros(lines, "received_at")
     stamped = lines.withColumn("ingestion_timestamp", F.current_timestamp())
     if newest is None:

@@ -3,29 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
-_BLOCK = 64
-
-
-@dataclass(frozen=True)
-class _Pattern:
-    """Take ``width`` characters from a block's start, and make a ``key`` for each of the ``places``."""
-
-    width: int
-    places: str
-    key: str
+from tillhouse.operators.joins import lookup
 
+_BLOCK = 16
 
 _CHARACTERS = "IF(piece = '', NULL, sequence(0, length(piece) - 1))"
-
-_ONE_MASKED = _Pattern(_BLOCK, _CHARACTERS, "left(piece, i), substr(piece, i + 2)")
-_ONE_MISSING = _Pattern(_BLOCK - 1, "sequence(0, length(piece))", "left(piece, i), substr(piece, i + 1)")
-_ONE_REMOVED = _Pattern(_BLOCK + 1, _CHARACTERS, "concat(left(piece, i), substr(piece, i + 2))")
-_UNCHANGED = _Pattern(_BLOCK, "array(0)", "piece")
+_GAPS = "sequence(0, length(piece))"
 
 
 def one_edit_pairs(
@@ -36,14 +22,26 @@ def one_edit_pairs(
     The columns in ``within`` must also be equal. Each side is read several times and should be a
     stored table.
 
-    Two such texts agree in everything before and after the edit, so every text is turned into one
-    key per place where the edit could be. Texts that share a key are neighbours, which means that
-    no candidates are generated only to be thrown away, however alike the texts are.
+    Two such texts agree in everything before and after the edit. That is tested first for whole
+    blocks of the right text, which rules out most of them, and then for each place in a block.
+    Texts that share the key of a place are neighbours, so no candidate pairs are generated only to
+    be thrown away, however alike the texts are.
     """
     left = left.selectExpr("*", f"xxhash64({', '.join([*within, left_text])}) AS _left")
     right = right.selectExpr("*", f"xxhash64({', '.join([*within, right_text])}) AS _right")
-    left_keys = _keys(left, "_left", left_text, within, [_ONE_MASKED, _ONE_MISSING, _ONE_REMOVED])
-    right_keys = _keys(right, "_right", right_text, within, [_ONE_MASKED, _UNCHANGED])
+
+    shorter, as_long, longer = (_pieces(left, "_left", left_text, within, _BLOCK + more) for more in (-1, 0, 1))
+    surroundings = shorter.union(as_long).union(longer).select("around").distinct()
+    blocks = lookup(_pieces(right, "_right", right_text, within, _BLOCK), surroundings, "around", "left_semi")
+
+    one_masked = "left(piece, i), substr(piece, i + 2)"
+    left_keys = (
+        _keys(as_long, _CHARACTERS, one_masked)
+        .union(_keys(shorter, _GAPS, "left(piece, i), substr(piece, i + 1)"))
+        .union(_keys(longer, _CHARACTERS, f"concat({one_masked})"))
+    )
+    right_keys = _keys(blocks, _CHARACTERS, one_masked).union(_keys(blocks, "array(0)", "piece"))
+
     # Size estimates ignore that there are many keys per text, and could otherwise pick a broadcast.
     neighbours = left_keys.hint("merge").join(right_keys, "_key").select("_left", "_right").distinct()
     pairs = neighbours.join(left, "_left").join(right, ["_right", *within]).drop("_left", "_right")
@@ -51,15 +49,14 @@ def one_edit_pairs(
     return pairs.where(f"levenshtein({left_text}, {right_text}, 1) = 1")
 
 
-def _keys(rows: DataFrame, row_id: str, text: str, within: Sequence[str], patterns: Sequence[_Pattern]) -> DataFrame:
-    """The text around a block is hashed once per block, not per character, which keeps long texts cheap."""
+def _pieces(rows: DataFrame, row_id: str, text: str, within: Sequence[str], width: int) -> DataFrame:
+    """From the start of each block, a ``piece`` of ``width`` characters and a hash of all ``around`` it."""
     blocks = rows.selectExpr(row_id, *within, text, f"explode(sequence(0, length({text}), {_BLOCK})) AS start")
+    around = ", ".join([*within, f"left({text}, start)", f"substr({text}, start + {width} + 1)"])
+    return blocks.selectExpr(row_id, f"xxhash64({around}) AS around", f"substr({text}, start + 1, {width}) AS piece")
 
-    def keys(pattern: _Pattern) -> DataFrame:
-        around = ", ".join([*within, f"left({text}, start)", f"substr({text}, start + {pattern.width} + 1)"])
-        piece = f"substr({text}, start + 1, {pattern.width})"
-        pieces = blocks.selectExpr(row_id, f"xxhash64({around}) AS around", f"{piece} AS piece")
-        places = pieces.selectExpr("*", f"explode({pattern.places}) AS i")
-        return places.selectExpr(row_id, f"xxhash64(around, {pattern.key}) AS _key")
 
-    return reduce(DataFrame.union, map(keys, patterns))
+def _keys(pieces: DataFrame, places: str, remainder: str) -> DataFrame:
+    """One key per place ``i``, made from the piece's surroundings and what remains of the piece."""
+    at_places = pieces.selectExpr("*", f"explode({places}) AS i")
+    return at_places.selectExpr("* EXCEPT (around, piece, i)", f"xxhash64(around, {remainder}) AS _key")
