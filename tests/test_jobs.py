@@ -10,8 +10,9 @@ from tests.comparison import assert_matches, connect
 from tests.helpers import rows_of, stopped_at, utc
 from tillhouse.jobs.clean import extend_silver_transactions, store_quarantine, stored_tally
 from tillhouse.jobs.daily import run_daily_refresh
+from tillhouse.jobs.facts import put_fact_sales, refresh_fact_sales, repair_fact_sales
 from tillhouse.jobs.ingest import ingest_database, ingest_sale_lines, merge_changes, publish_changes
-from tillhouse.jobs.transform import describe_tables, refresh_fact_sales
+from tillhouse.jobs.transform import describe_tables
 from tillhouse.operators.changes import apply_changes
 from tillhouse.plans import bronze, silver
 from tillhouse.plans.live import LiveTables
@@ -54,8 +55,11 @@ def test_looking_back_far_enough_misses_no_database_change(spark, odd_feeds):
 
 
 def sale_lines(spark, *deliveries):
-    """One line for each deal name, file and day of arrival."""
-    rows = [("T1", name, *[None] * 8, file, utc(2026, 1, day)) for name, file, day in deliveries]
+    """One line for each deal name, file and month in which it was sold and received."""
+    rows = []
+    for name, file, month in deliveries:
+        time = utc(2026, month, 1)
+        rows.append(("T1", name, *[None] * 5, time.strftime("%d-%b-%Y %I.%M.%S %p"), None, None, file, time))
     schema = ", ".join(f"{name} string" for name in (*SALES_FIELDS, "source_file"))
     return spark.createDataFrame(rows, f"{schema}, received_at timestamp")
 
@@ -67,7 +71,7 @@ def test_a_file_received_at_the_cursor_time_is_still_loaded(spark, warehouse):
     assert rows_of(warehouse.bronze.read("transactions").select("opportunity_name")) == Counter(map(tuple, "abbc"))
 
 
-def test_only_loads_with_a_changed_deal_are_rewritten(spark, warehouse):
+def test_only_parts_with_a_changed_deal_are_rewritten(spark, warehouse):
     facts = warehouse.gold.table("fact_sales")
 
     def refresh(deals, rebuild=False):
@@ -79,17 +83,32 @@ def test_only_loads_with_a_changed_deal_are_rewritten(spark, warehouse):
         return rows_of(facts.read().select("opportunity_name", "customer_id"))
 
     deals = [("o1", "Old", "c1"), ("o2", "Recent", "c2")]
-    for delivery in (("old", "one.csv", 1), ("recent", "two.csv", 2)):
-        ingest_sale_lines(warehouse, sale_lines(spark, delivery, delivery))
+    for load in ([("old", "1.csv", 1), ("recent", "2.csv", 2)], [("old", "3.csv", 3)]):
+        ingest_sale_lines(warehouse, sale_lines(spark, *load, *load))
         refresh(deals)
     before = facts.version().parts
 
     deals.append(("o3", " RECENT ", "c3"))
-    expected = Counter({("old", "c1"): 2, ("recent", "c2"): 2, ("recent", "c3"): 2})
+    expected = Counter({("old", "c1"): 4, ("recent", "c2"): 2, ("recent", "c3"): 2})
     assert refresh(deals) == expected
-    assert [before[load] == folder for load, folder in facts.version().parts.items()] == [True, False]
+    assert [before[part] == folder for part, folder in facts.version().parts.items()] == [True, False, True]
+    assert refresh(deals[:1]) == Counter({("old", "c1"): 4, ("recent", None): 2})
     assert refresh(deals, rebuild=True) == expected
-    assert stored_tally(warehouse, silver.TRANSACTIONS).checked == 4
+    assert stored_tally(warehouse, silver.TRANSACTIONS).checked == 6
+
+
+def test_a_repair_can_be_stopped_and_repeated(spark, odd_feeds):
+    replay = Replay(spark, odd_feeds)
+    facts = replay.warehouse.gold.table("fact_sales")
+    matched, present = (LiveTables(feeds).silver_opportunity for feeds in replay.states())
+    put_fact_sales(facts, replay.live.silver_transactions.selectExpr("*", "1 AS load_id"), matched)
+    before = rows_of(facts.read())
+    with stopped_at("fact_sales"):
+        repair_fact_sales(facts, matched, present)
+    assert rows_of(facts.read()) == before
+    for _ in range(2):
+        repair_fact_sales(facts, matched, present)
+        assert_matches(facts.read().drop("load_id", "is_extra_match"), connect(odd_feeds), spec_sql("fact_sales"))
 
 
 @pytest.mark.parametrize("table", [bronze.ACCOUNT, bronze.INVENTORY], ids=lambda table: table.name)

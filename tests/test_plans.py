@@ -1,8 +1,5 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,9 +54,9 @@ def test_every_join_of_a_restatement_splits_a_hot_name(shuffling, odd_feeds):
     live = LiveTables.open(shuffling, odd_feeds)
     lines = live.silver_transactions.selectExpr("*", "explode(sequence(1, 60)) AS copy").repartition(8, "copy")
     lines = materialize(lines.withColumn("opportunity_name", F.expr("IF(copy % 3 = 0, 'hot', uuid())")))
-    facts = materialize(gold.fact_sales(lines, live.silver_opportunity).repartition(8))
+    facts = materialize(gold.restatable_fact_sales(lines, live.silver_opportunity).repartition(8))
     changed = shuffling.createDataFrame([("HOT",)], "match_name string")
-    restated = gold.restate_fact_sales(facts, lines, live.silver_opportunity, changed)
+    restated = gold.restate_fact_sales(facts, live.silver_opportunity, changed)
     restated.collect()
     assert plan_of(restated).count("skew=true") == 3
 
@@ -93,15 +90,12 @@ def test_the_cursor_filter_reaches_the_scan(spark, odd_feeds):
     assert "GreaterThanOrEqual(updated_at" in plan_of(changes)
 
 
-def test_a_month_filter_reaches_the_scan_of_facts_stored_in_date_order(spark, odd_feeds, warehouse):
+def test_a_month_filter_reaches_the_scan_of_stored_facts(spark, odd_feeds, warehouse):
     live = LiveTables.open(spark, odd_feeds)
-    warehouse.gold.table("dim_calendar").replace(live.dim_calendar)
-    warehouse.gold.table("fact_sales").put_each("length(transaction_id)", live.fact_sales)
+    for name in ("dim_calendar", "fact_sales"):
+        warehouse.gold.table(name).replace(live.read(name))
     report = MetricView(SALES_METRICS, warehouse.gold.read).query(only={"year_month": ["2026-01"]})
     assert "GreaterThanOrEqual(transaction_date,2026-01-01)" in plan_of(report)
-    for file in Path(warehouse.gold.path).glob("fact_sales/**/*.parquet"):
-        dates = pq.ParquetFile(file).read()["transaction_date"].drop_null().to_pylist()
-        assert dates == sorted(dates)
 
 
 def test_a_date_filter_does_not_parse_the_time_again(spark, odd_feeds):

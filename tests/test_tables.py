@@ -50,6 +50,7 @@ def test_put_each_replaces_only_the_parts_it_has_rows_for(spark, table):
     assert table.put_each("id % 3", spark.range(6)) == ["0", "1", "2"]
     assert table.put_each("id % 3", spark.range(7, 8)) == ["1"]
     assert ids(table.read()) == [0, 2, 3, 5, 7]
+    assert [Path(folder).name for folder in table.unused_folders(keep_versions=1)] == ["part=1"]
 
 
 def test_unused_folders_are_those_that_no_kept_version_reads(spark, table):

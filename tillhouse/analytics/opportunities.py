@@ -21,7 +21,7 @@ _OUTCOME = band({"won": "is_closed AND is_won", "lost": "is_closed"}, default="o
 
 
 def funnel_by_owner(opportunities: DataFrame) -> DataFrame:
-    """Open, won and lost deals per owner and size, judged by their flags rather than their stage."""
+    """Open, won and lost deals per owner and size, told by their flags rather than their stage."""
     plausible = "outcome = 'open' AND amount > 0 AND probability BETWEEN 0 AND 100"
     return (
         opportunities.where("NOT is_deleted")

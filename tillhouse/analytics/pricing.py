@@ -58,7 +58,7 @@ def demand_around_price_changes(
     """Each change of a list price with the units sold per day just before and just after it.
 
     Either side covers ``days`` days, or less if its price did not last that long. Changes too close
-    to ``as_of`` to be judged are left out.
+    to ``as_of`` to have shown their effect are left out.
     """
     periods = materialize(_price_periods(product_versions))
     sold = join_as_of(lines, periods, "product_id", "transaction_timestamp").groupBy("product_id", "start_at")
@@ -74,8 +74,8 @@ def demand_around_price_changes(
     after = periods.selectExpr(
         "product_id", "start_at AS changed_at", "unit_price AS new_price", f"zeroifnull(opening) / {length} AS after"
     )
-    judged = f"{utc_date('changed_at')} BETWEEN DATE '{since}' AND DATE '{as_of - timedelta(days + 1)}'"
-    changes = before.join(after, ["product_id", "changed_at"]).where(judged)
+    in_period = f"{utc_date('changed_at')} BETWEEN DATE '{since}' AND DATE '{as_of - timedelta(days + 1)}'"
+    changes = before.join(after, ["product_id", "changed_at"]).where(in_period)
     return changes.selectExpr("* EXCEPT (before, after)", "before AS daily_units_before", "after AS daily_units_after")
 
 

@@ -13,7 +13,7 @@ from tillhouse.operators.quality import Inspection, Tally, rejected
 from tillhouse.plans.silver import TRANSACTIONS, SilverTable
 from tillhouse.sources.warehouse import Warehouse
 
-# Stored sale lines and facts carry the number of the load that brought them; a load is one part.
+# Stored sale lines and facts carry the number of the load that brought them.
 LOAD_ID = "load_id"
 
 

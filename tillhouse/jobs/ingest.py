@@ -17,7 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans import bronze
 from tillhouse.plans.bronze import BronzeTable
 from tillhouse.sources.csv_folder import CsvLoader
-from tillhouse.sources.feeds import SALES_FIELDS, lower_case_columns
+from tillhouse.sources.feeds import SALES_FIELDS, standardize_columns
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -75,7 +75,7 @@ def full_sync(warehouse: Warehouse, table: BronzeTable, export: DataFrame, synce
     stored = warehouse.bronze.table(table.name)
     version = stored.version()
     undelivered = {table.keys.delivery: F.lit(None).cast("bigint"), "received_at": F.lit(synced_at)}
-    rows = lower_case_columns(export).withColumns(undelivered)
+    rows = standardize_columns(export).withColumns(undelivered)
     if table.keeps_history:
         rows = sync_history(stored.read(version), rows, table.keys, synced_at) if version.number else table.build(rows)
     stored.replace(rows, version.notes)

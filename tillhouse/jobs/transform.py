@@ -8,13 +8,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
-from tillhouse.jobs.clean import LOAD_ID, extend_silver_transactions, log_rule_counts, store_silver, stored_tally
+from tillhouse.jobs.clean import extend_silver_transactions, log_rule_counts, store_silver, stored_tally
+from tillhouse.jobs.facts import refresh_fact_sales
 from tillhouse.jobs.ingest import ingest_sale_lines, sales_file_loader
-from tillhouse.operators.joins import lookup
 from tillhouse.plans import gold, silver
 from tillhouse.plans.calendar import dim_calendar
 from tillhouse.plans.silver import LINE_REVENUE, SILVER_TABLES, SilverTable
-from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 GOLD_KEYS = {
@@ -60,44 +59,6 @@ def refresh_tables(
     refresh_fact_sales(warehouse)
 
 
-def refresh_fact_sales(warehouse: Warehouse) -> None:
-    """Make gold ``fact_sales`` equal to all silver sales matched against the present opportunities.
-
-    The table remembers which loads and which state of the opportunities it was built from. New
-    loads are appended, and of the earlier ones only those with a changed deal name are rewritten.
-    """
-    lines, deals = warehouse.silver.table(silver.TRANSACTIONS.name), warehouse.silver.table(silver.OPPORTUNITY.name)
-    facts = warehouse.gold.table("fact_sales")
-    lines_now, deals_now, facts_now = lines.version(), deals.version(), facts.version()
-    built_from = {"loads": lines_now.parts, "opportunity_version": deals_now.number}
-    if facts_now.notes == built_from:
-        return
-
-    matched_loads = facts_now.notes.get("loads", {})
-    matched_deals = deals.version(facts_now.notes.get("opportunity_version", 0))
-    extend = matched_deals.number > 0 and matched_loads.items() <= lines_now.parts.items()
-    loads = [load for load in lines_now.parts if not extend or load not in matched_loads]
-    opportunities = deals.read(deals_now)
-    rows = gold.fact_sales(lines.read(lines_now, loads), opportunities, LOAD_ID)
-    if extend:
-        changed = materialize(gold.changed_deal_names(deals.read(matched_deals), opportunities))
-        stale = _loads_with_names(facts.read(facts_now), changed)
-        stale_facts, stale_lines = facts.read(facts_now, stale), lines.read(lines_now, stale)
-        rows = rows.unionByName(gold.restate_fact_sales(stale_facts, stale_lines, opportunities, changed, LOAD_ID))
-        loads += stale
-
-    if len(loads) == 1:
-        facts.put(loads[0], rows, built_from, keep_others=extend)
-    else:
-        facts.put_each(LOAD_ID, rows, built_from, keep_others=extend)
-
-
-def _loads_with_names(facts: DataFrame, names: DataFrame) -> list[str]:
-    """At most one value per part of the table is collected."""
-    affected = lookup(facts.selectExpr(LOAD_ID, gold.SALE_MATCH_NAME), names, "match_name", "left_semi")
-    return [str(load) for (load,) in affected.select(LOAD_ID).distinct().collect()]
-
-
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """Control totals of the stored tables: rows, distinct keys, rows dropped by rules, and revenue."""
 

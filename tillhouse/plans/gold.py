@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import normalized_name
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import month_label, utc_date
 from tillhouse.operators.changes import changes_between
 from tillhouse.operators.joins import join_on_name, lookup
+from tillhouse.plans.calendar import in_calendar
 from tillhouse.plans.silver import LINE_REVENUE
 
 PRODUCT_ATTRIBUTES = (
@@ -28,6 +29,9 @@ PRODUCT_ATTRIBUTES = (
 SALE_MATCH_NAME = f"{normalized_name('opportunity_name')} AS match_name"
 DEAL_MATCH_NAME = f"{normalized_name('name')} AS match_name"
 
+# The month under which a sale is stored. The calendar bounds their number, however wrong a clock is.
+SALE_MONTH = f"IF({in_calendar('transaction_date')}, {month_label('transaction_date')}, 'undated')"
+
 _DEAL_COLUMNS = ("name", "stage_name", "owner_id", "amount", "account_id AS customer_id")
 
 
@@ -65,15 +69,29 @@ def fact_inventory(inventory: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(lines: DataFrame, opportunities: DataFrame, *extra: str) -> DataFrame:
+def fact_sales(lines: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Each sale line with every opportunity that bears its deal name, or once with none.
 
     The name is a sale's only link to a customer. It is not unique, so a shared name repeats the
-    line. ``lines`` may be a stream, and ``extra`` names further columns of it to keep. Walk-in
-    trade and missing names are hot keys; both sides of this join come straight from a shuffle,
-    which lets adaptive execution split them.
+    line. ``lines`` may be a stream. Walk-in trade and missing names are hot keys; both sides of
+    this join come straight from a shuffle, which lets adaptive execution split them.
+    """
+    return _match(lines, opportunities.selectExpr(*_DEAL_COLUMNS))
+
+
+def restatable_fact_sales(lines: DataFrame, opportunities: DataFrame, *extra: str) -> DataFrame:
+    """``fact_sales`` with the ``extra`` columns of its lines, and a flag ``is_extra_match``.
+
+    The flag is false on exactly one row of each line. It tells a line that was matched twice from
+    one that was rung up twice, so the lines can be recovered from the facts alone.
     """
-    deals = opportunities.selectExpr(*_DEAL_COLUMNS)
+    named = opportunities.where("name IS NOT NULL").selectExpr("*", DEAL_MATCH_NAME)
+    firsts = named.groupBy("match_name").agg(F.min("id").alias("first_id"))
+    deals = lookup(named, firsts, "match_name").selectExpr(*_DEAL_COLUMNS, "id <> first_id AS is_extra_match")
+    return _match(lines, deals, *extra).fillna(False, "is_extra_match")
+
+
+def _match(lines: DataFrame, deals: DataFrame, *extra: str) -> DataFrame:
     return join_on_name(lines, deals, "opportunity_name", "name").selectExpr(
         "transaction_id",
         "opportunity_name",
@@ -97,17 +115,17 @@ def changed_deal_names(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.where("name IS NOT NULL").selectExpr(DEAL_MATCH_NAME).distinct()
 
 
-def restate_fact_sales(
-    facts: DataFrame, lines: DataFrame, opportunities: DataFrame, changed_names: DataFrame, *extra: str
-) -> DataFrame:
-    """Bring ``facts``, built from ``lines``, up to date with ``opportunities``.
+def under_names(facts: DataFrame, names: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The facts whose deal name is one of ``names``, or with ``left_anti`` all the others."""
+    return lookup(facts.selectExpr("*", SALE_MATCH_NAME), names, "match_name", how).drop("match_name")
 
-    Only lines under one of the ``changed_deal_names`` are matched again. They are taken from
-    ``lines`` because a fact row does not tell a repeated line from a doubly matched one.
-    """
-    kept = lookup(facts.selectExpr("*", SALE_MATCH_NAME), changed_names, "match_name", "left_anti").drop("match_name")
-    affected = lookup(lines.selectExpr("*", SALE_MATCH_NAME), changed_names, "match_name", "left_semi")
-    return kept.unionByName(fact_sales(affected, opportunities, *extra))
+
+def restate_fact_sales(facts: DataFrame, opportunities: DataFrame, changed_names: DataFrame, *extra: str) -> DataFrame:
+    """Update ``restatable_fact_sales`` by matching only the lines under the ``changed_deal_names`` again."""
+    matched_columns = opportunities.selectExpr(*_DEAL_COLUMNS).columns
+    lines = under_names(facts, changed_names).where("NOT is_extra_match").drop(*matched_columns, "is_extra_match")
+    kept = under_names(facts, changed_names, "left_anti")
+    return kept.unionByName(restatable_fact_sales(lines, opportunities, *extra))
 
 
 def restatement_effect(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
 
@@ -47,7 +47,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like ``materialize``, also returning overall aggregates taken during the same write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """Like ``materialize``, also returning overall aggregates of the stored rows."""
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
-from tillhouse.sources.feeds import lower_case_columns
+from tillhouse.sources.feeds import standardize_columns
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class Database:
             reader = reader.options(
                 partitionColumn=cursor, lowerBound=first, upperBound=last, numPartitions=self.connections
             )
-        rows = lower_case_columns(reader.load().where(wanted))
+        rows = standardize_columns(reader.load().where(wanted))
         return materialize(rows.selectExpr("*", "unix_micros(now()) AS delivery_no", "now() AS received_at"))
 
     def _reader(self, name: str) -> DataFrameReader:

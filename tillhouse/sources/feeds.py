@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import quoted_name
+
 # The text fields of a sale line, as the tills write them.
 SALES_FIELDS = (
     "transaction_id",
@@ -23,8 +25,11 @@ SALES_FIELDS = (
 )
 
 
-def lower_case_columns(rows: DataFrame) -> DataFrame:
-    """Sources spell their fields ``IsDeleted`` or ``UPDATED_AT``; bronze has one spelling."""
+def standardize_columns(rows: DataFrame) -> DataFrame:
+    """Lower-case column names such as ``IsDeleted``, and read times that have no zone as UTC."""
+    zoneless = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    if zoneless:
+        rows = rows.withColumns({name: F.expr(f"timestamp(concat({quoted_name(name)}, 'Z'))") for name in zoneless})
     names = [name.lower() for name in rows.columns]
     return rows if names == rows.columns else rows.toDF(*names)
 
@@ -46,7 +51,7 @@ class Feeds:
     def read(self, name: str) -> DataFrame:
         """One feed. Its files are listed once, so every use within a job sees the same rows."""
         if name not in self._opened:
-            self._opened[name] = lower_case_columns(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+            self._opened[name] = standardize_columns(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
         rows = self._opened[name]
         if self.since is not None:
             rows = rows.where(F.col("received_at") >= self.since)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -39,14 +39,10 @@ _NO_VERSION = Version(0, StructType(), {}, {})
 
 
 class Table:
-    """A stored table made of named parts, such as loads or months.
+    """A stored table made of named parts, such as loads or months."""
 
-    Each file is written in the order ``sorted_by``, so that filters on those columns skip most of it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, sorted_by: Sequence[str] = ()) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.sorted_by = sorted_by
         self.path = path.rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
 
@@ -88,7 +84,7 @@ class Table:
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        self._sorted(rows).write.parquet(f"{self.path}/{folder}")
+        rows.write.parquet(f"{self.path}/{folder}")
         self._publish(base, rows.schema, {part: folder}, notes)
 
     def put_each(self, part_of: str, rows: DataFrame, notes: Notes = None, keep_others: bool = True) -> list[str]:
@@ -98,10 +94,8 @@ class Table:
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        named = self._sorted(rows.withColumn("part", F.expr(part_of)), "part")
-        named.write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        written = Folder(self.spark, f"{self.path}/{folder}").names("part=*")
-        parts = {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+        rows.withColumn("part", F.expr(part_of)).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        parts = self._parts_in(folder)
         self._publish(base, rows.schema, parts, notes)
         return list(parts)
 
@@ -112,12 +106,14 @@ class Table:
         """
         newest = self.version().number
         kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
-        needed = {folder.partition("/")[0] for version in kept for folder in version.parts.values()}
-        folders = Folder(self.spark, self.path).names("v[0-9]*-*")
-        return [f"{self.path}/{name}" for name in folders if name not in needed and _written_for(name) < newest]
-
-    def _sorted(self, rows: DataFrame, *first: str) -> DataFrame:
-        return rows.sortWithinPartitions(*first, *self.sorted_by) if self.sorted_by else rows
+        needed = {folder for version in kept for folder in version.parts.values()}
+        writes = (name for name in Folder(self.spark, self.path).names("v[0-9]*-*") if _written_for(name) < newest)
+        folders = (folder for name in writes for folder in self._parts_in(name).values() or [name])
+        return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = Folder(self.spark, f"{self.path}/{folder}").names("part=*")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
 
     def _base(self, keep_others: bool) -> Version:
         current = self.version()

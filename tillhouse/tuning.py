@@ -30,7 +30,7 @@ SMALL_BYTES = Setting("spark.tillhouse.smallBytes", 2**20)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Judged by the optimizer's estimate from file sizes, which starts no job and errs high after a join."""
+    """Going by the optimizer's estimate from file sizes, which starts no job and errs high after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_BYTES.of(rows)
 
 
