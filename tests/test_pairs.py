@@ -28,7 +28,7 @@ def test_typos_equal_comparing_all_pairs(spark):
 
 def test_typos_are_found_at_every_place_of_a_long_text(spark):
     rng = random.Random(0)
-    meant = ["".join(rng.choices("abc", k=length)) for length in (63, 64, 65, 128, 150)]
+    meant = ["".join(rng.choices("abc", k=length)) for length in (15, 16, 17, 63, 64, 65, 128, 150, 288, 289)]
     typed = {
         text[:i] + added + text[i + removed :]
         for text in meant
@@ -39,7 +39,7 @@ def test_typos_are_found_at_every_place_of_a_long_text(spark):
 
 
 def test_a_typo_at_the_end_of_a_huge_text_is_found(spark):
-    text = "ab" * 15_000
+    text = "ab" * 100_000
     assert neighbours(spark, [text + "c"], [text + "d", "x" + text + "d"]) == Counter([(text + "c", text + "d")])
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 
-_BLOCK = 16
+_MIN_BLOCK = 16
 
 _CHARACTERS = "IF(piece = '', NULL, sequence(0, length(piece) - 1))"
 _GAPS = "sequence(0, length(piece))"
@@ -30,9 +31,9 @@ def one_edit_pairs(
     left = left.selectExpr("*", f"xxhash64({', '.join([*within, left_text])}) AS _left")
     right = right.selectExpr("*", f"xxhash64({', '.join([*within, right_text])}) AS _right")
 
-    shorter, as_long, longer = (_pieces(left, "_left", left_text, within, _BLOCK + more) for more in (-1, 0, 1))
+    shorter, as_long, longer = (_pieces(left, "_left", left_text, within, more) for more in (-1, 0, 1))
     surroundings = shorter.union(as_long).union(longer).select("around").distinct()
-    blocks = lookup(_pieces(right, "_right", right_text, within, _BLOCK), surroundings, "around", "left_semi")
+    blocks = lookup(_pieces(right, "_right", right_text, within, 0), surroundings, "around", "left_semi")
 
     one_masked = "left(piece, i), substr(piece, i + 2)"
     left_keys = (
@@ -43,20 +44,34 @@ def one_edit_pairs(
     right_keys = _keys(blocks, _CHARACTERS, one_masked).union(_keys(blocks, "array(0)", "piece"))
 
     # Size estimates ignore that there are many keys per text, and could otherwise pick a broadcast.
-    neighbours = left_keys.hint("merge").join(right_keys, "_key").select("_left", "_right").distinct()
-    pairs = neighbours.join(left, "_left").join(right, ["_right", *within]).drop("_left", "_right")
-    # This removes equal texts and whatever two colliding hashes may have let through.
-    return pairs.where(f"levenshtein({left_text}, {right_text}, 1) = 1")
+    hits = left_keys.hint("merge").join(right_keys.drop("_at"), "_key")
+    neighbours = hits.groupBy("_left", "_right").agg(F.min("_at").alias("_at"))
+    pairs = neighbours.join(left, "_left").join(right, ["_right", *within])
+    return pairs.where(_differ_only_at(left_text, right_text, "_at")).drop("_left", "_right", "_at")
 
 
-def _pieces(rows: DataFrame, row_id: str, text: str, within: Sequence[str], width: int) -> DataFrame:
-    """From the start of each block, a ``piece`` of ``width`` characters and a hash of all ``around`` it."""
-    blocks = rows.selectExpr(row_id, *within, text, f"explode(sequence(0, length({text}), {_BLOCK})) AS start")
-    around = ", ".join([*within, f"left({text}, start)", f"substr({text}, start + {width} + 1)"])
-    return blocks.selectExpr(row_id, f"xxhash64({around}) AS around", f"substr({text}, start + 1, {width}) AS piece")
+def _differ_only_at(a: str, b: str, at: str) -> str:
+    """Rules out equal texts and colliding hashes. Spark's ``levenshtein`` is quadratic even with a threshold."""
+    rest = f"greatest(length({a}), length({b})) - {at} - 1"
+    same_around = f"left({a}, {at}) = left({b}, {at}) AND right({a}, {rest}) = right({b}, {rest})"
+    return f"{a} <> {b} AND abs(length({a}) - length({b})) <= 1 AND {same_around}"
+
+
+def _pieces(rows: DataFrame, row_id: str, text: str, within: Sequence[str], more: int) -> DataFrame:
+    """For each block of a right text, this text's ``piece`` there and a hash of all ``around`` it.
+
+    This text has ``more`` characters than the right one, all inside the piece. Blocks grow with the
+    square root of the length, which keeps the work on a huge text well below quadratic.
+    """
+    size = f"int(sqrt(greatest(length({text}) - {more}, {_MIN_BLOCK**2})))"
+    sized = rows.selectExpr(row_id, *within, text, f"{size} AS size")
+    blocks = sized.selectExpr("*", f"explode(sequence(0, length({text}), size)) AS start")
+    around = ", ".join([*within, f"left({text}, start)", f"substr({text}, start + size + {more} + 1)"])
+    piece = f"substr({text}, start + 1, size + {more})"
+    return blocks.selectExpr(row_id, "start", f"xxhash64({around}) AS around", f"{piece} AS piece")
 
 
 def _keys(pieces: DataFrame, places: str, remainder: str) -> DataFrame:
     """One key per place ``i``, made from the piece's surroundings and what remains of the piece."""
     at_places = pieces.selectExpr("*", f"explode({places}) AS i")
-    return at_places.selectExpr("* EXCEPT (around, piece, i)", f"xxhash64(around, {remainder}) AS _key")
+    return at_places.selectExpr(pieces.columns[0], "start + i AS _at", f"xxhash64(around, {remainder}) AS _key")
