@@ -21,6 +21,7 @@ from tillhouse.llm.repetition import repetition_quality
 from tillhouse.llm.secret_scan import LITERAL, SHAPES, find_secrets
 from tillhouse.llm.simhash import simhash_groups
 from tillhouse.llm.token_counts import count_tokens
+from tillhouse.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity_model
 from tillhouse.llm.transducer import PieceVocabulary
 
 END_OF_DOCUMENT_ID = 2
@@ -59,6 +60,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out_from_toxicity() -> Column:
+    return _in_fold(0, 5)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a corpus, learned from four fifths of its labels."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out_from_toxicity())
+    return fit_toxicity_model(_table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. The held-out ones show how accurate the model is."""
+    found = toxicity_model(spark, data_dir).assess("text")
+    return _table(spark, data_dir, "documents").select(
+        "doc_id",
+        _held_out_from_toxicity().alias("held_out"),
+        found["score"].alias("score"),
+        (found["score"] >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.array_join(F.transform(found["spans"], lambda s: F.concat_ws(":", s["start"], s["end"])), ",").alias("spans"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level ids and of the bytes decoded from them, to audit a tokenization."""
     vocabulary = ByteBpe.load(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
