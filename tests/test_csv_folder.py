@@ -75,7 +75,13 @@ def test_files_without_any_column_name_load(spark, tmp_path, folder):
     assert loader.describe_columns().count() == 0
 
 
-def test_an_implausible_number_of_columns_stops_the_load(spark, tmp_path, folder):
-    (folder / "a.csv").write_text("a,b,c,d\n")
-    with pytest.raises(Exception, match="lack a header"):
-        replace(loader_for(spark, tmp_path), max_columns=3).load(str(folder))
+@pytest.mark.parametrize("batches", [{}, {"files_per_batch": 1}, {"bytes_per_core": 1}], ids=str)
+def test_a_very_wide_file_loads_and_blocks_no_other(spark, tmp_path, folder, batches):
+    loader = replace(loader_for(spark, tmp_path), **batches)
+    (folder / "a.csv").write_text("id\n1\n")
+    (folder / "wide.csv").write_text("\n".join(",".join(f"{kind}{n}" for n in range(2001)) for kind in "cv"))
+    loader.load(str(folder))
+    (folder / "later.csv").write_text("id\n2\n")
+    loader.load(str(folder))
+    assert rows_of(loader.records.read().select("id", "c2000")) == Counter([("1", None), ("2", None), (None, "v2000")])
+    assert len(loader.records.version().parts) == (3 if batches else 2)

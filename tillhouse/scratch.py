@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +25,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """For a session on one machine that names no folder. Its own settings stay as they are."""
+    return tempfile.mkdtemp(prefix="tillhouse-")
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
@@ -50,3 +58,12 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     """Like ``materialize``, also returning overall aggregates of the stored rows."""
     stored = materialize(rows)
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the duration of the block. Whatever is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillhouse.functions.csv import csv_fields
 from tillhouse.functions.text import quoted_name, string_literal
 from tillhouse.operators.joins import lookup
+from tillhouse.scratch import cached
 from tillhouse.sources.streams import file_reader, for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.tuning import default_settings
@@ -39,20 +39,22 @@ class CsvLoader:
     """Keeps ``records``, with a text column for every header name seen, and ``files``, their headers.
 
     ``columns`` exist from the start. Header names compare ignoring case; empty ones are skipped.
-    More than ``max_columns`` names mean that files lack a header, and stop the load.
+    A batch, which is cached while it loads, holds ``bytes_per_core`` for each core of the cluster,
+    or ``files_per_batch`` files if that is given. Neither changes what is loaded.
     """
 
     records: Table
     files: Table
     columns: Sequence[str] = ()
-    files_per_batch: int = 20_000
-    max_columns: int = 2_000
+    files_per_batch: int | None = None
+    bytes_per_core: int = 128 * 2**20
 
     def load(self, folder: str) -> None:
         """Load the files in and below ``folder`` that are new since the last call."""
         spark = self.records.spark
-        text = file_reader(spark, self.files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
-        lines = text.selectExpr(
+        cores = spark.sparkContext.defaultParallelism
+        reader = file_reader(spark, self.files_per_batch, self.bytes_per_core * cores)
+        lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
             "_metadata.file_path",
             "_metadata.file_modification_time",
@@ -63,7 +65,7 @@ class CsvLoader:
         self.files.create(StructType.fromDDL(_FILES_SCHEMA))
         # Left to its defaults, Spark starts a task per file merely to look it up, and another per 32 files.
         for_many_small_files = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
         }
         with default_settings(spark, for_many_small_files):
@@ -73,20 +75,13 @@ class CsvLoader:
         part = f"files-{number}"
         # Both passes must number the lines alike. Caching fixes the file splits, so the numbers
         # also come out the same when a lost block is read again.
-        position = F.struct("file_block_start", F.monotonically_increasing_id().alias("line_id"))
-        lines = batch.where(r"line RLIKE r'(?U)\S'").withColumn("position", position).persist()
-        try:
-            self.files.put(part, _headers(lines))
+        numbered = batch.where(r"line RLIKE r'(?U)\S'").withColumn("line_id", F.monotonically_increasing_id())
+        with cached(numbered) as lines, cached(_first_line_ids(lines)) as first_ids:
+            # Counting fills the cache, and so tells the optimizer whether the ids are few enough to broadcast.
+            first_ids.count()
+            self.files.put(part, _headers(lines.join(first_ids, "line_id", "left_semi")))
             headers = self.files.read(parts=[part])
-            self.records.put(part, _records(lines, headers, self._header_names(headers)))
-        finally:
-            lines.unpersist()
-
-    def _header_names(self, files: DataFrame) -> list[str]:
-        names = _names_by_file(files).select("column_name").distinct().take(self.max_columns + 1)
-        if len(names) > self.max_columns:
-            raise ValueError(f"The files have over {self.max_columns} different column names. Do some lack a header?")
-        return sorted(row.column_name for row in names)
+            self.records.put(part, _records(lines, headers, _header_names(headers)))
 
     def misfits(self) -> DataFrame:
         """The loaded records that have fewer or more fields than their file's header."""
@@ -101,8 +96,9 @@ class CsvLoader:
         origins = _names_by_file(files).groupBy("column_name").agg(
             F.expr("min(struct(received_at, file_name)).file_name AS first_file"), F.expr("count(*) AS file_count")
         )
-        cells = ((F.lit(name), F.col(quoted_name(_column_for(name)))) for name in self._header_names(files))
-        row = F.create_map(*chain.from_iterable(cells)).cast("map<string, string>")
+        names = _header_names(files)
+        cells = F.array(*(quoted_name(_column_for(name)) for name in names))
+        row = F.map_from_arrays(F.expr(_text_array(names)), cells).cast("map<string, string>")
         values = self.records.read().select(F.explode(row).alias("column_name", "value"))
         contents = values.groupBy("column_name").agg(
             F.expr("count(value) AS filled_rows"),
@@ -121,21 +117,34 @@ def _names_by_file(files: DataFrame) -> DataFrame:
     return files.selectExpr("file_name", "received_at", "explode(array_except(header, array(''))) AS column_name")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    files = lines.groupBy("file_path", "file_modification_time")
-    return files.agg(F.expr("min(struct(position, line)) AS first")).selectExpr(
+def _header_names(files: DataFrame) -> list[str]:
+    return sorted(name for (name,) in _names_by_file(files).select("column_name").distinct().collect())
+
+
+def _text_array(names: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(string_literal, names))}) AS array<string>)"
+
+
+def _first_line_ids(lines: DataFrame) -> DataFrame:
+    """Each split is first reduced to one number, so no line's text is sorted or shuffled."""
+    splits = lines.groupBy("file_path", "file_block_start").agg(F.min("line_id").alias("line_id"))
+    return splits.groupBy("file_path").agg(F.min_by("line_id", "file_block_start").alias("line_id")).select("line_id")
+
+
+def _headers(first_lines: DataFrame) -> DataFrame:
+    return first_lines.selectExpr(
         "url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name",
         "file_modification_time AS received_at",
-        f"{csv_fields('lower(first.line)')} AS header",
+        f"{csv_fields('lower(line)')} AS header",
         "file_path",
-        "first.position AS header_position",
+        "line_id AS header_line_id",
     )
 
 
 def _records(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    slots = ", ".join(f"int(array_position(header, {string_literal(name)})) - 1" for name in names)
-    layouts = headers.selectExpr("*", "size(header) AS expected_fields", f"array({slots}) AS slots")
-    records = lookup(lines, layouts, "file_path").where("position <> header_position")
+    slots = f"transform({_text_array(names)}, name -> int(array_position(header, name)) - 1)"
+    layouts = headers.selectExpr("*", "size(header) AS expected_fields", f"{slots} AS slots")
+    records = lookup(lines, layouts, "file_path").where("line_id <> header_line_id")
     return records.withColumn("fields", F.expr(csv_fields("line"))).select(
         *(F.expr(f"nullif(get(fields, slots[{i}]), '')").alias(_column_for(name)) for i, name in enumerate(names)),
         *(F.expr(value).alias(name) for name, (_, value) in _RECORD_DETAILS.items()),

@@ -13,10 +13,17 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 
-def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those a week older than the newest."""
+def file_reader(
+    spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those a week older than the newest.
+
+    Spark bounds a batch in one way only, so ``files_per_batch`` takes the place of ``bytes_per_batch``.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import utc_date, utc_hour
 from tillhouse.operators.quality import count_rules
 from tillhouse.plans.silver import TRANSACTIONS, parse_time_once
-from tillhouse.scratch import materialize
+from tillhouse.scratch import cached
 from tillhouse.sources.streams import for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -74,9 +74,9 @@ def add_up(
         if part_of is None:
             target.replace(plus(target.read(version), summarize(batch)), {"batch": number})
             return
-        summary = materialize(summarize(batch))
-        touched = {str(part) for (part,) in summary.selectExpr(part_of).distinct().collect()}
-        target.put_each(part_of, plus(target.read(version, touched), summary), {"batch": number})
+        with cached(summarize(batch)) as summary:
+            touched = {str(part) for (part,) in summary.selectExpr(part_of).distinct().collect()}
+            target.put_each(part_of, plus(target.read(version, touched), summary), {"batch": number})
 
     target.create(summarize(stream).schema)
     for_each_batch(stream, target.checkpoint, add_batch)
