@@ -26,6 +26,7 @@ def test_numerals_are_cut_toward_zero(session):
     cases = {"12.99": 12, "-12.99": -12, "+2": 2, " 3\t": 3, "1.2E+3": 1200, "25e-1": 2, ".5": 0, "5.": 5, "007": 7}
     cases |= {"2147483647.9": 2**31 - 1, "-2147483648.9": -(2**31), "0e999": 0, "1e-999999999": 0}
     cases |= {"0." + "9" * 60: 0, "+2." + "9" * 60: 2, "9" * 60 + "e-59": 9, "0" * 50 + "1": 1}
+    cases |= {"9999999999.9999999999999999999e-10": 0, "0.00012e5": 12, " -1e0": -1}
     check(session, whole_number("x"), cases)
 
 

@@ -2,20 +2,26 @@
 
 _SHORT_NUMERAL = r"\A-?\d{1,9}+(?:\.\d*+)?\z"
 _ANY_NUMERAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_NEGATIVE = r"\A\s*+-"
 
 
 def whole_number(text: str) -> str:
     """A decimal numeral cut toward zero to a 32-bit integer; null for other text or beyond 32 bits.
 
     Sign, fraction, exponent and outer white space are allowed. Nearly all till values are short
-    numerals, which are simply cut at the point. The rest pass through a decimal; breaking up long
-    runs of nines first keeps that cast from rounding up into the integer part.
+    numerals, which are simply cut at the point. For the rest, the point is moved by the exponent and
+    the digits are cut there, so nothing is ever rounded.
     """
-    uncarried = f"replace({text}, '{'9' * 20}', '{'9' * 19}8')"
+    mantissa = f"regexp_extract({text}, '[0-9.]+', 0)"
+    exponent = f"zeroifnull(try_cast(regexp_extract({text}, '[eE]([+-]?[0-9]+)') AS DOUBLE))"
+    digits = f"TRIM(LEADING '0' FROM replace({mantissa}, '.'))"
+    whole_digits = f"length({digits}) - length(split_part({mantissa}, '.', 2)) + {exponent}"
+    # Eleven digits are beyond 32 bits already.
+    cut = f"rpad({digits}, int(least(greatest({whole_digits}, 0), 11)), '0')"
     return f"""CASE
         WHEN {text} RLIKE r'{_SHORT_NUMERAL}' THEN CAST(substring_index({text}, '.', 1) AS INT)
         WHEN {text} RLIKE r'{_ANY_NUMERAL}' THEN
-            IF(abs(CAST({text} AS DOUBLE)) < 0.5, 0, try_cast(try_cast({uncarried} AS DECIMAL(38, 28)) DIV 1 AS INT))
+            try_cast(concat(IF({text} RLIKE r'{_NEGATIVE}', '-0', '0'), {cut}) AS INT)
     END"""
 
 
