@@ -3,12 +3,38 @@
 from collections import Counter
 from datetime import date
 
+import pytest
+
 from tests.helpers import rows_of, utc
-from tillhouse.analytics.customers import active_customers, rfm_scores
-from tillhouse.analytics.feed_health import missed_by_cursor
-from tillhouse.analytics.inventory import transfers
+from tillhouse.analytics.customers import (
+    active_customers,
+    customer_revenue_bridge,
+    questionable_returns,
+    revenue_bridge,
+    rfm_scores,
+)
+from tillhouse.analytics.feed_health import arrival_delays, missed_by_cursor
+from tillhouse.analytics.inventory import month_end_stock, spells_below_reorder_level, transfers
+from tillhouse.analytics.opportunities import stage_transitions
+from tillhouse.analytics.pricing import demand_around_price_changes, elasticity_by_category
 from tillhouse.analytics.products import abc_classes
+from tillhouse.analytics.sales import daily_series_by_store, growth_by_category
+from tillhouse.metrics.view import MetricView
 from tillhouse.plans.bronze import INVENTORY
+from tillhouse.plans.calendar import dim_calendar
+from tillhouse.plans.dashboard import revenue_trend
+from tillhouse.plans.sales_metrics import SALES_METRICS
+
+COUNTS = "delivery_no long, last_stock_update timestamp, stock_quantity int, warehouse_location string"
+POSITION = ("1L AS inventory_id", "'p' AS product_id", "10 AS reorder_level")
+
+
+def table(spark, schema, rows, *constants):
+    return spark.createDataFrame(rows, schema).coalesce(1).selectExpr("*", *constants)
+
+
+def january(day):
+    return utc(2027, 1, day)
 
 
 def test_a_class_ends_exactly_at_its_share(spark):
@@ -45,3 +71,104 @@ def test_nothing_is_missed_if_the_first_pull_saved_no_cursor(spark):
     schema = "inventory_id long, delivery_no long, last_stock_update timestamp, received_at timestamp"
     changes = spark.createDataFrame([(1, 1, utc(2020, 1, 1), utc(2026, 8, 1))], schema)
     assert missed_by_cursor(changes, INVENTORY, utc(2026, 7, 1)).count() == 0
+
+
+def test_the_bridge_knows_old_customers_and_counts_sales_without_one(spark):
+    rows = [("old", date(2024, 11, 5), 1), ("old", date(2027, 1, 5), 20), ("new", date(2027, 1, 5), 300)]
+    for customer, december, after in (("up", 10, 14), ("down", 9, 2), (None, 50, 5000)):
+        rows += [(customer, date(2026, 12, 5), december), (customer, date(2027, 1, 5), after)]
+    rows += [("gone", date(2026, 12, 31), 60), ("undated", None, 99)]
+    sales = table(spark, "customer_id string, transaction_date date, selling_price int", rows, "1 AS quantity")
+    assert sorted(rows_of(revenue_bridge(sales))) == [
+        ("2024-11", 1, 0, 0, 0, 0, 0, 1),
+        ("2024-12", 0, 0, 0, 0, -1, 0, -1),
+        ("2026-12", 79, 0, 0, 0, 0, 50, 129),
+        ("2027-01", 300, 20, 4, -7, -60, 4950, 5207),
+    ]
+
+
+def test_the_bridge_explains_every_change_in_the_revenue_trend(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    trend = sorted(row for row in rows_of(revenue_trend(spark, folder)) if row[0])
+    changes = dict(customer_revenue_bridge(spark, folder).select("year_month", "revenue_change").collect())
+    assert len(trend) > 20
+    assert all(changes[f"{month:%Y-%m}"] == now - then for (_, then), (month, now) in zip(trend, trend[1:]))
+
+
+def test_every_price_change_is_reported_with_the_days_observed(spark):
+    starts = [utc(2020, 1, 1), utc(2021, 1, 1), january(2), january(5), january(7), january(25), None]
+    versions = zip(starts, starts[1:], (1, 2, 2, 3, 4, 5))
+    sold = [(january(1), 8), (january(5), 3), (january(6), 3), (january(10), 2), (january(20), 99)]
+    changes = demand_around_price_changes(
+        table(spark, "transaction_timestamp timestamp, quantity int", sold, "'p' AS product_id"),
+        table(spark, "start_at timestamp, end_at timestamp, unit_price int", list(versions), "'p' AS product_id"),
+        observed=(january(1), january(11)),
+    )
+    assert [row[2:] for row in sorted(rows_of(changes))] == [
+        (1, 2, 0, 0, None, None),
+        (2, 3, 4, 2, 2.0, 3.0),
+        (3, 4, 2, 4, 3.0, 0.5),
+        (4, 5, 4, 0, 0.5, None),
+    ]
+
+
+def test_elasticity_compares_a_product_only_with_itself(spark):
+    sold = [("cheap", 1, 400), ("cheap", 2, 100), ("cheap", 2, -5), ("dear", 500, 4), ("dear", 1000, 1), ("fixed", 7, 9)]
+    lines = table(spark, "product_id string, selling_price int, quantity int", sold)
+    products = lines.select("product_id").distinct().selectExpr("*", "'all' AS category")
+    assert tuple(elasticity_by_category(lines, products).first()) == ("all", 5, 3, pytest.approx(-2))
+
+
+def test_returns_are_questioned_for_their_units_or_their_price(spark):
+    moves = [(january(1), 3, 10), (january(2), -1, 10), (january(3), -1, 11), (january(4), -2, 10)]
+    schema = "transaction_timestamp timestamp, quantity int, selling_price int"
+    found = questionable_returns(table(spark, schema, moves, "'c' AS customer_id", "'p' AS product_id"))
+    assert [row[2:] for row in sorted(rows_of(found))] == [(january(3), 1, 2, 11, 10), (january(4), 2, 1, 10, 10)]
+
+
+def test_a_delay_exactly_at_a_limit_is_not_over_it(spark):
+    rows = [(time, january(10)) for time in (january(11), january(8), january(2), None)]
+    delays = arrival_delays(table(spark, "happened_at timestamp, received_at timestamp", rows), "happened_at")
+    assert list(rows_of(delays)) == [("2027-01", 4, 1, 1, 1, 0, 8.0)]
+
+
+def test_a_spell_ends_at_the_reorder_level_and_a_corrected_count_is_ignored(spark):
+    counts = [(1, 1, 9), (2, 2, 50), (3, 2, 4), (4, 3, 10), (5, 4, 0)]
+    updates = table(spark, COUNTS, [(number, january(day), units, "w") for number, day, units in counts], *POSITION)
+    spells = sorted(row[2:] for row in rows_of(spells_below_reorder_level(updates)))
+    assert spells == [(january(1), january(3), 2, 4), (january(4), None, 1, 0)]
+
+
+def test_a_months_last_count_stands_until_the_next(spark):
+    counts = [(1, january(3), 99, "north"), (2, january(31), 4, "north"), (3, utc(2027, 3, 1), 20, "south")]
+    stock = month_end_stock(table(spark, COUNTS, counts, *POSITION), date(2026, 12, 1), months=4)
+    expected = [("2027-01", "north", 1, 1, 4), ("2027-02", "north", 1, 1, 4), ("2027-03", "south", 1, 0, 20)]
+    assert sorted(rows_of(stock)) == expected
+
+
+def test_a_stay_in_a_stage_lasts_through_changes_that_keep_the_stage(spark):
+    steps = [("a", 1, "open"), ("a", 3, "open"), ("a", 7, "won"), ("b", 1, "open"), ("b", 2, "won"), ("c", 1, "open")]
+    rows = [(deal, january(day), number, stage) for number, (deal, day, stage) in enumerate(steps)]
+    changes = table(spark, "id string, lastmodifieddate timestamp, delivery_no long, stagename string", rows)
+    assert list(rows_of(stage_transitions(changes))) == [("open", "won", 2, 2, 3.5, 3.5)]
+
+
+def test_growth_compares_calendar_months_and_not_neighbouring_rows(spark):
+    sold = [(date(2025, 2, 9), 50), (date(2026, 1, 9), -100), (date(2026, 2, 9), 200)]
+    tables = {
+        "fact_sales": table(spark, "transaction_date date, selling_price int", sold, "1 AS quantity", "'p' AS product_id"),
+        "dim_product": spark.sql("SELECT 'p' AS product_id, 'all' AS category"),
+        "dim_calendar": dim_calendar(spark),
+    }
+    assert [row[1:] for row in sorted(rows_of(growth_by_category(MetricView(SALES_METRICS, tables.get))))] == [
+        ("2025-02", 50, None, None, None, None, 50),
+        ("2026-01", -100, None, None, None, None, -100),
+        ("2026-02", 200, -100, 50, 3.0, 3.0, 100),
+    ]
+
+
+def test_a_stores_silent_days_count_in_its_average(spark):
+    sold = [("t1", january(1), 4), ("t1", january(1), 8), ("t2", january(3), 3)]
+    lines = table(spark, "transaction_id string, transaction_timestamp timestamp, gross_amount long", sold, "'s' AS store_id")
+    series = [row[2:] for row in sorted(rows_of(daily_series_by_store(lines, dim_calendar(spark))))]
+    assert series == [(False, 1, 12, 12.0), (True, 0, 0, 6.0), (True, 1, 3, 5.0)]

@@ -72,15 +72,18 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def revenue_bridge(sales: DataFrame, as_of: date = REPORTING_DAY) -> DataFrame:
-    """Explain each month's change in customer revenue by who came, came back, grew, shrank or stayed away."""
-    before = f"DATE '{as_of}'"
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Explain each month's change in revenue by who came, came back, grew, shrank or stayed away.
+
+    Every dated sale counts, and the change in sales without a customer is ``unattributed``. There is a
+    row for each month with sales, and for a month without any that follows one, up to the last sale.
+    """
     monthly = (
-        sales.where(f"customer_id IS NOT NULL AND {in_calendar('transaction_date')} AND transaction_date < {before}")
+        sales.where("transaction_date IS NOT NULL")
         .groupBy("customer_id", F.expr("trunc(transaction_date, 'month') AS month"))
         .agg(F.expr(f"zeroifnull(sum({LINE_REVENUE})) AS revenue"))
     )
-    # A customer has one row per calendar month at most.
+    # Both windows hold one row per month at most.
     months = Window.partitionBy("customer_id").orderBy("month")
     neighbours = {"last": F.lag(F.struct("month", "revenue")).over(months), "next": F.lead("month").over(months)}
     kinds = {
@@ -90,16 +93,20 @@ def revenue_bridge(sales: DataFrame, as_of: date = REPORTING_DAY) -> DataFrame:
     }
     this_month = "month, kind, revenue - IF(kind IN ('new', 'returning'), 0, last.revenue)"
     next_month = "add_months(month, 1), 'lost', IF(next = add_months(month, 1), 0, -revenue)"
+    parts = (*kinds, "shrunk", "lost", "unattributed")
     return (
         monthly.withColumns(neighbours)
         .withColumn("kind", F.expr(band(kinds, default="shrunk")))
-        .selectExpr(f"stack(2, {this_month}, {next_month}) AS (month, kind, change)")
-        .where(f"month < {before}")
-        .groupBy(F.expr(f"{month_label('month')} AS year_month"))
+        .selectExpr("customer_id", f"stack(2, {this_month}, {next_month}) AS (month, kind, change)")
+        .withColumn("kind", F.expr("IF(customer_id IS NULL, 'unattributed', kind)"))
+        .groupBy("month")
         .agg(
-            *(F.expr(f"sum(IF(kind = '{kind}', change, 0)) AS {kind}_revenue") for kind in (*kinds, "shrunk", "lost")),
+            *(F.expr(f"sum(IF(kind = '{kind}', change, 0)) AS {kind}_revenue") for kind in parts),
             F.expr("sum(change) AS revenue_change"),
         )
+        .withColumn("after_last_sale", F.expr("month = max(month) OVER ()"))
+        .where("NOT after_last_sale")
+        .selectExpr(f"{month_label('month')} AS year_month", "* EXCEPT (month, after_last_sale)")
     )
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import days_between, utc_date
+from tillhouse.functions.times import SECONDS_PER_DAY, days_between, instant_from_micros
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.ordered import in_order, previous_value
-from tillhouse.plans.calendar import FIRST_DAY, REPORTING_DAY
 from tillhouse.plans.live import LiveTables
 from tillhouse.scratch import materialize
 
@@ -53,30 +52,43 @@ def elasticity_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def demand_around_price_changes(
-    lines: DataFrame, product_versions: DataFrame, days: int = 28, since: date = FIRST_DAY, as_of: date = REPORTING_DAY
+    lines: DataFrame, product_versions: DataFrame, observed: tuple[datetime, datetime], days: int = 28
 ) -> DataFrame:
-    """Each change of a list price with the units sold per day just before and just after it.
+    """Every change of a list price, with the days observed and the units sold per day on either side of it.
 
-    Either side covers ``days`` days, or less if its price did not last that long. Changes too close
-    to ``as_of`` to have shown their effect are left out.
+    A side covers ``days`` days, or less if its price did not last that long or sales were not ``observed``
+    that long: from the first instant until before the second. A side without any observed time has no rate.
     """
+    since, until = (f"TIMESTAMP '{instant.isoformat()}'" for instant in observed)
     periods = materialize(_price_periods(product_versions))
+    lines = lines.where(f"transaction_timestamp >= {since} AND transaction_timestamp < {until}")
     sold = join_as_of(lines, periods, "product_id", "transaction_timestamp").groupBy("product_id", "start_at")
+    opening_end, closing_start = (_shifted(*shift) for shift in (("start_at", days), ("end_at", -days)))
     units = sold.agg(
-        F.expr(f"sum(IF({days_between('start_at', 'transaction_timestamp')} < {days}, quantity, 0)) AS opening"),
-        F.expr(f"sum(IF({days_between('transaction_timestamp', 'end_at')} <= {days}, quantity, 0)) AS closing"),
+        F.expr(f"sum(IF(transaction_timestamp < {opening_end}, quantity, 0)) AS units_after"),
+        F.expr(f"sum(IF(transaction_timestamp >= {closing_start}, quantity, 0)) AS units_before"),
     )
-    length = f"least({days_between('start_at', 'end_at')}, {days})"
     periods = materialize(periods.join(units, ["product_id", "start_at"], "left"))
-    before = periods.selectExpr(
-        "product_id", "end_at AS changed_at", "unit_price AS old_price", f"zeroifnull(closing) / {length} AS before"
-    )
-    after = periods.selectExpr(
-        "product_id", "start_at AS changed_at", "unit_price AS new_price", f"zeroifnull(opening) / {length} AS after"
-    )
-    in_period = f"{utc_date('changed_at')} BETWEEN DATE '{since}' AND DATE '{as_of - timedelta(days + 1)}'"
-    changes = before.join(after, ["product_id", "changed_at"]).where(in_period)
-    return changes.selectExpr("* EXCEPT (before, after)", "before AS daily_units_before", "after AS daily_units_after")
+
+    def side(name: str, price: str, changed_at: str, start: str, end: str) -> DataFrame:
+        length = days_between(f"greatest(start_at, {start}, {since})", f"least(end_at, {end}, {until})")
+        return periods.selectExpr(
+            "product_id",
+            f"{changed_at} AS changed_at",
+            f"unit_price AS {price}",
+            f"greatest({length}, 0) AS days_{name}",
+            f"try_divide(zeroifnull(units_{name}), greatest({length}, 0)) AS daily_units_{name}",
+        )
+
+    before = side("before", "old_price", "end_at", closing_start, "end_at")
+    after = side("after", "new_price", "start_at", "start_at", opening_end)
+    figures = (f"{figure}_{name}" for figure in ("days", "daily_units") for name in ("before", "after"))
+    keys = ["product_id", "changed_at"]
+    return before.join(after, keys).select(*keys, "old_price", "new_price", *figures)
+
+
+def _shifted(instant: str, days: int) -> str:
+    return f"timestamp_micros(unix_micros({instant}) + {days * SECONDS_PER_DAY * 10**6}L)"
 
 
 def _price_periods(product_versions: DataFrame) -> DataFrame:
@@ -104,6 +116,11 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each change of a list price did to the product's rate of sale."""
+    """What each change of a list price did to the product's rate of sale.
+
+    Sales count as observed from the feed's first arrival to its last, since some tills' clocks are years off.
+    """
     tables = LiveTables.open(spark, data_dir)
-    return demand_around_price_changes(tables.timed_transactions, tables.silver_product)
+    arrivals = tables.feeds.read("pos_transactions").selectExpr("unix_micros(received_at) AS micros")
+    since, until = map(instant_from_micros, arrivals.agg(F.min("micros"), F.max("micros")).fillna(0).first())
+    return demand_around_price_changes(tables.timed_transactions, tables.silver_product, (since, until))

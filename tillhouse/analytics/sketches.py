@@ -76,16 +76,19 @@ def dominant_keys(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Frequent-item summaries with a fixed number of counters find them in one scan. Values down to
     three quarters of that share are reported too, so an undercount loses none. Each field's values
-    are divided among several summaries, which spreads the work of merging them.
+    are divided among several summaries, which spreads the work of merging them. The window that adds
+    up their line counts holds one row per summary.
     """
     threshold = 0.75 * min_share
     cells = ", ".join(f"'{name}', {value}" for name, value in _SALES_KEYS.items())
-    values = lines.selectExpr(f"stack({len(_SALES_KEYS)}, {cells}) AS (field_name, value)").where("value IS NOT NULL")
+    values = lines.selectExpr(f"stack({len(_SALES_KEYS)}, {cells}) AS (field_name, value)")
+    most_frequent = f"approx_top_k(value, {math.ceil(1 / threshold)}, {_COUNTERS}) FILTER (WHERE value IS NOT NULL)"
     summaries = values.groupBy("field_name", F.expr(f"pmod(hash(value), {_SUMMARY_SHARDS})")).agg(
-        F.expr(f"approx_top_k(value, {math.ceil(1 / threshold)}, {_COUNTERS}) AS leaders")
+        F.expr(f"{most_frequent} AS leaders"), F.expr("count(*) AS lines")
     )
-    leaders = summaries.selectExpr("field_name", "inline(leaders) AS (field_value, estimated_rows)")
-    return leaders.where(F.col("estimated_rows") >= threshold * lines.count())
+    totalled = summaries.withColumn("lines", F.expr("sum(lines) OVER (PARTITION BY field_name)"))
+    leaders = totalled.selectExpr("field_name", "lines", "inline(leaders) AS (field_value, estimated_rows)")
+    return leaders.where(F.col("estimated_rows") >= threshold * F.col("lines")).drop("lines")
 
 
 def approx_distinct_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,17 +11,21 @@ WITH versions AS (
 ), changes AS (
     SELECT earlier.product_id AS id, later.start_at AS changed_at,
         earlier.unit_price AS old_price, later.unit_price AS new_price,
-        greatest(earlier.start_at, changed_at - INTERVAL 672 HOUR) AS since,
-        least(later.end_at, changed_at + INTERVAL 672 HOUR) AS until
+        (SELECT coalesce(min(received_at), 'epoch') FROM pos_transactions) AS first_seen,
+        (SELECT coalesce(max(received_at), 'epoch') FROM pos_transactions) AS last_seen,
+        earlier.start_at, later.end_at
     FROM periods AS earlier
     JOIN periods AS later ON later.product_id = earlier.product_id AND later.start_at = earlier.end_at
+), sides AS (
+    SELECT *, greatest(start_at, changed_at - INTERVAL 672 HOUR, first_seen) AS since,
+        least(end_at, changed_at + INTERVAL 672 HOUR, last_seen) AS until,
+        greatest(epoch_us(least(changed_at, last_seen)) - epoch_us(since), 0) / 86400e6 AS days_before,
+        greatest(epoch_us(until) - epoch_us(greatest(changed_at, first_seen)), 0) / 86400e6 AS days_after
+    FROM changes
 )
-SELECT id AS product_id, changed_at, old_price, new_price,
-    coalesce(sum(quantity) FILTER (transaction_timestamp < changed_at), 0)
-        / ((epoch_us(changed_at) - epoch_us(since)) / 86400e6) AS daily_units_before,
-    coalesce(sum(quantity) FILTER (transaction_timestamp >= changed_at), 0)
-        / ((epoch_us(until) - epoch_us(changed_at)) / 86400e6) AS daily_units_after
-FROM changes
+SELECT id AS product_id, changed_at, old_price, new_price, days_before, days_after,
+    coalesce(sum(quantity) FILTER (transaction_timestamp < changed_at), 0) / nullif(days_before, 0) AS daily_units_before,
+    coalesce(sum(quantity) FILTER (transaction_timestamp >= changed_at), 0) / nullif(days_after, 0) AS daily_units_after
+FROM sides
 LEFT JOIN silver_transactions ON product_id = id AND transaction_timestamp >= since AND transaction_timestamp < until
-WHERE changed_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND changed_at < TIMESTAMPTZ '2026-12-04 00:00:00+00'
-GROUP BY id, changed_at, old_price, new_price, since, until
+GROUP BY id, changed_at, old_price, new_price, days_before, days_after
