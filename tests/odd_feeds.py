@@ -122,6 +122,16 @@ _STOCK: Columns = {
     "warehouse_location": (TEXT, _WORDS),
     "last_stock_update": (TIME, _TIMES),
 }
+_RECEIPTS = _hot([f"T{number}" for number in range(12)] + ["", "t1"])
+_JOURNAL: Columns = {
+    **_SALES,
+    "transaction_id": (TEXT, _RECEIPTS),
+    "product_id": (TEXT, ["P1"] * 6 + ["p1", None]),
+    "quantity": (TEXT, ["1", "3", "40", "0", "-0.5", "-1", "-1", "-2", "-2147483648", "two", None]),
+    "line_no": (pa.int64(), range(1, 5)),
+    "original_transaction_id": (TEXT, _RECEIPTS),
+    "original_line_no": (pa.int64(), [1, 1, 2, 3, 4, 9, None]),
+}
 _FILE_NAMES = ["_hidden.csv", ".dot.csv", "a b+c%20.csv", "sub/dir:1.csv", "packed.gz", "[x]*.csv", "é.csv", "Z.csv"]
 
 
@@ -161,6 +171,9 @@ def write_odd_feeds(folder: Path, seed: int, scale: int = 1) -> str:
         for number, name in enumerate(_FILE_NAMES if scale else [])
     ]
     write("pos_files", {"file_name": (TEXT, ()), **arrival, "content": (TEXT, ())}, files)
+
+    rows = [{**row, "delivery_no": number} for number, row in enumerate(_draw(rng, _JOURNAL | arrival, 150 * scale))]
+    write("pos_journal", {**_JOURNAL, "delivery_no": (pa.int64(), ()), **arrival}, rows + rows[::7])
     return str(folder)
 
 

@@ -10,14 +10,15 @@ from tests.comparison import assert_matches, connect
 from tests.helpers import rows_of, stopped_at, utc
 from tillhouse.jobs.clean import extend_silver_transactions, store_quarantine, stored_tally
 from tillhouse.jobs.daily import run_daily_refresh
-from tillhouse.jobs.facts import put_fact_sales, refresh_fact_sales, repair_fact_sales
+from tillhouse.jobs.facts import refresh_fact_sales, repair_fact_sales, stored_sales
 from tillhouse.jobs.ingest import ingest_database, ingest_sale_lines, merge_changes, publish_changes
 from tillhouse.jobs.transform import describe_tables
 from tillhouse.operators.changes import apply_changes
-from tillhouse.plans import bronze, silver
+from tillhouse.plans import bronze, gold, silver
 from tillhouse.plans.live import LiveTables
 from tillhouse.replays.replay import Replay
 from tillhouse.sources.feeds import SALES_FIELDS
+from tillhouse.sources.revised import BOOKKEEPING
 from tillhouse.sql_specs import spec_sql
 
 
@@ -51,7 +52,8 @@ def test_looking_back_far_enough_misses_no_database_change(spark, odd_feeds):
     replay = Replay(spark, odd_feeds)
     for visible in replay.states():
         ingest_database(replay.warehouse, visible, look_back=timedelta(days=2000))
-    assert_matches(replay.warehouse.bronze.read("product_catalog"), connect(odd_feeds), spec_sql("bronze_product"))
+    products = replay.warehouse.bronze.read("product_catalog").drop("load_id")
+    assert_matches(products, connect(odd_feeds), spec_sql("bronze_product"))
 
 
 def sale_lines(spark, *deliveries):
@@ -71,7 +73,7 @@ def test_a_file_received_at_the_cursor_time_is_still_loaded(spark, warehouse):
     assert rows_of(warehouse.bronze.read("transactions").select("opportunity_name")) == Counter(map(tuple, "abbc"))
 
 
-def test_only_parts_with_a_changed_deal_are_rewritten(spark, warehouse):
+def test_only_the_lines_of_a_changed_deal_are_written_again(spark, warehouse):
     facts = warehouse.gold.table("fact_sales")
 
     def refresh(deals, rebuild=False):
@@ -80,18 +82,19 @@ def test_only_parts_with_a_changed_deal_are_rewritten(spark, warehouse):
         warehouse.silver.table("opportunity").replace(rows)
         extend_silver_transactions(warehouse, rebuild)
         refresh_fact_sales(warehouse)
-        return rows_of(facts.read().select("opportunity_name", "customer_id"))
+        return rows_of(warehouse.gold.read("fact_sales").select("opportunity_name", "customer_id"))
 
     deals = [("o1", "Old", "c1"), ("o2", "Recent", "c2")]
     for load in ([("old", "1.csv", 1), ("recent", "2.csv", 2)], [("old", "3.csv", 3)]):
         ingest_sale_lines(warehouse, sale_lines(spark, *load, *load))
         refresh(deals)
-    before = facts.version().parts
+    before = facts.version()
 
     deals.append(("o3", " RECENT ", "c3"))
     expected = Counter({("old", "c1"): 4, ("recent", "c2"): 2, ("recent", "c3"): 2})
     assert refresh(deals) == expected
-    assert [before[part] == folder for part, folder in facts.version().parts.items()] == [True, False, True]
+    written = facts.read(parts=facts.version().parts_unlike(before))
+    assert rows_of(written.select("opportunity_name")) == Counter({("recent",): 4})
     assert refresh(deals[:1]) == Counter({("old", "c1"): 4, ("recent", None): 2})
     assert refresh(deals, rebuild=True) == expected
     assert stored_tally(warehouse, silver.TRANSACTIONS).checked == 6
@@ -99,16 +102,18 @@ def test_only_parts_with_a_changed_deal_are_rewritten(spark, warehouse):
 
 def test_a_repair_can_be_stopped_and_repeated(spark, odd_feeds):
     replay = Replay(spark, odd_feeds)
-    facts = replay.warehouse.gold.table("fact_sales")
+    facts = stored_sales(replay.warehouse)
     matched, present = (LiveTables(feeds).silver_opportunity for feeds in replay.states())
-    put_fact_sales(facts, replay.live.silver_transactions.selectExpr("*", "1 AS load_id"), matched)
-    before = rows_of(facts.read())
+    changed = gold.changed_deal_names(matched, present)
+    facts.replace(gold.restatable_fact_sales(replay.live.silver_transactions, matched))
+    before = rows_of(replay.warehouse.gold.read("fact_sales"))
     with stopped_at("fact_sales"):
-        repair_fact_sales(facts, matched, present)
-    assert rows_of(facts.read()) == before
+        repair_fact_sales(facts, changed, present)
+    assert rows_of(replay.warehouse.gold.read("fact_sales")) == before
     for _ in range(2):
-        repair_fact_sales(facts, matched, present)
-        assert_matches(facts.read().drop("load_id", "is_extra_match"), connect(odd_feeds), spec_sql("fact_sales"))
+        repair_fact_sales(facts, changed, present)
+        repaired = replay.warehouse.gold.read("fact_sales").drop("is_extra_match", *BOOKKEEPING)
+        assert_matches(repaired, connect(odd_feeds), spec_sql("fact_sales"))
 
 
 @pytest.mark.parametrize("table", [bronze.ACCOUNT, bronze.INVENTORY], ids=lambda table: table.name)
@@ -117,9 +122,10 @@ def test_a_consumer_of_the_change_feed_rebuilds_the_table(spark, odd_feeds, tabl
     for arrived in replay.arrivals():
         merge_changes(replay.warehouse, table, arrived.read(table.feed))
         publish_changes(replay.warehouse, table)
-    changes = publish_changes(replay.warehouse, table).drop("delivery_no", "received_at")
+    loader_columns = ("delivery_no", "received_at", "load_id")
+    changes = publish_changes(replay.warehouse, table).drop(*loader_columns)
 
-    stored = replay.warehouse.bronze.read(table.name).dropna(subset=table.keys.key).drop("delivery_no", "received_at")
+    stored = replay.warehouse.bronze.read(table.name).dropna(subset=table.keys.key).drop(*loader_columns)
     copy = stored.limit(0)
     for version in (1, 2):
         copy = apply_changes(copy, changes.where(f"commit_version = {version}").drop("commit_version"), table.identity)

@@ -9,7 +9,7 @@ from tillhouse.jobs.publish import fold_into_monthly_summary, open_model, publis
 from tillhouse.metrics.model import MetricModel
 from tillhouse.metrics.view import Breakdown, MetricView
 from tillhouse.plans.calendar import dim_calendar
-from tillhouse.plans.sales_metrics import SALES_METRICS
+from tillhouse.plans.sales_metrics import MERCHANDISING_METRICS, SALES_METRICS
 
 FACT_SCHEMA = (
     "transaction_id string, customer_id string, transaction_date date, sales_channel string,"
@@ -99,3 +99,24 @@ def test_the_monthly_summary_rewrites_only_touched_months(spark, warehouse):
     assert rows_of(result.select("year_month", "total_revenue", "transaction_count", "unique_customers")) == Counter(
         [("2025-01", 600, 1, 2), ("2025-02", 2_500_000_000, 1, 1), (None, -12, 1, 0)]
     )
+
+
+def test_redefining_revenue_leaves_the_average_as_it_was(view):
+    net = replace(view, model=MERCHANDISING_METRICS)
+    measures = ["total_revenue", "avg_transaction_value"]
+    assert tuple(net.query(measures=measures, only={"sales_channel": ["Store"]}).first()) == (390, 400.0)
+
+
+def test_breakdowns_show_only_what_each_one_asks_for(view):
+    requests = [
+        Breakdown("units", None, ("total_quantity",)),
+        Breakdown("buyers", "year", ("unique_customers",)),
+        Breakdown("receipts", "year", ("transaction_count",)),
+    ]
+    assert set(rows_of(view.breakdowns("tile", requests))) == {
+        ("units", None, None, 50_003, None),
+        ("buyers", "2025", None, None, 2),
+        ("buyers", None, None, None, 0),
+        ("receipts", "2025", 2, None, None),
+        ("receipts", None, 1, None, None),
+    }

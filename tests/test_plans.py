@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tests.helpers import plan_of, utc
 from tillhouse.analytics.customers import customer_cohort_retention
 from tillhouse.analytics.products import top_products_by_category
-from tillhouse.metrics.view import MetricView
+from tillhouse.jobs.facts import stored_sales
+from tillhouse.metrics.view import Breakdown, MetricView
 from tillhouse.operators.as_of import join_as_of
 from tillhouse.operators.joins import join_on_name, lookup
 from tillhouse.plans import dashboard, gold
 from tillhouse.plans.live import LiveTables
-from tillhouse.plans.sales_metrics import SALES_METRICS
+from tillhouse.plans.sales_metrics import ALL_MEASURES, SALES_METRICS
 from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feeds
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -50,15 +52,17 @@ def test_the_name_join_splits_a_hot_name(skewed):
     assert splits_hot_partition(join_on_name(skewed, names, "key", "name").agg(F.sum("value"), F.count("name")))
 
 
-def test_every_join_of_a_restatement_splits_a_hot_name(shuffling, odd_feeds):
+def test_every_join_of_a_restatement_splits_a_hot_name(shuffling, odd_feeds, tmp_path):
     live = LiveTables.open(shuffling, odd_feeds)
     lines = live.silver_transactions.selectExpr("*", "explode(sequence(1, 60)) AS copy").repartition(8, "copy")
     lines = materialize(lines.withColumn("opportunity_name", F.expr("IF(copy % 3 = 0, 'hot', uuid())")))
     facts = materialize(gold.restatable_fact_sales(lines, live.silver_opportunity).repartition(8))
-    changed = shuffling.createDataFrame([("HOT",)], "match_name string")
-    restated = gold.restate_fact_sales(facts, live.silver_opportunity, changed)
+    stored = stored_sales(Warehouse(shuffling, str(tmp_path)))
+    stored.table.replace(facts.withColumn("revision_key", F.expr(stored.key)))
+    changed = shuffling.range(2000).selectExpr("xxhash64(IF(id = 0, 'HOT', string(id))) AS revision_key")
+    restated = gold.rematch(stored.rows_under(changed), live.silver_opportunity)
     restated.collect()
-    assert plan_of(restated).count("skew=true") == 3
+    assert plan_of(restated).count("skew=true") == 2
 
 
 def test_the_as_of_join_splits_a_hot_key(skewed):
@@ -100,3 +104,21 @@ def test_a_month_filter_reaches_the_scan_of_stored_facts(spark, odd_feeds, wareh
 
 def test_a_date_filter_does_not_parse_the_time_again(spark, odd_feeds):
     assert plan_of(customer_cohort_retention(spark, odd_feeds)).count("gettimestamp") == 1
+
+
+def test_any_number_of_breakdowns_scans_the_facts_twice(shuffling, odd_feeds):
+    view = dashboard.live_metrics(shuffling, odd_feeds)
+    by_each = [Breakdown(field.name, field.name, ALL_MEASURES) for field in view.model.dimensions]
+    for requests in (dashboard.TILES, by_each):
+        scans = [line for line in plan_of(view.breakdowns("tile", requests)).splitlines() if "FileScan" in line]
+        assert sum("transaction_id" in scan for scan in scans) == 2
+
+
+@pytest.mark.parametrize("by", ["trend", "by_channel", "by_payment_mode", "by_customer_type", "by_industry", "by_country"])
+def test_revenue_is_added_up_before_the_name_join(shuffling, odd_feeds, by):
+    plan = plan_of(getattr(dashboard, f"revenue_{by}")(shuffling, odd_feeds))
+    assert "partial_sum" in plan.partition("SortMergeJoin [upper(trim(opportunity_name")[2]
+
+
+def test_counting_transactions_needs_no_deals(shuffling, odd_feeds):
+    assert "opportunity" not in plan_of(dashboard.transactions_by_month(shuffling, odd_feeds))

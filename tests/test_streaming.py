@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches, connect
 from tests.helpers import rows_of, stopped_at, utc
@@ -11,7 +12,7 @@ from tillhouse.plans.silver import INVENTORY, PROCESSING_TIME
 from tillhouse.replays.replay import Replay
 from tillhouse.sql_specs import spec_sql
 from tillhouse.streaming.alerts import raise_low_stock_alerts
-from tillhouse.streaming.appends import append_distinct_products, append_inventory_facts
+from tillhouse.streaming.appends import append_distinct_products, append_inventory_facts, append_sales_facts
 from tillhouse.streaming.customers import maintain_dim_customer
 from tillhouse.streaming.totals import track_hourly_revenue, track_sales_quality
 
@@ -60,3 +61,18 @@ def test_seen_products_are_kept_on_disk_without_changing_the_session(spark, odd_
     target = append_distinct_products(replay.warehouse, replay.stream(replay.feeds, "product_catalog"))
     assert "RocksDB" in (Path(target.checkpoint) / "offsets" / "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_sales_facts_of_a_batch_that_dies_halfway_are_neither_seen_nor_doubled(spark, odd_feeds):
+    replay = Replay(spark, odd_feeds, STOPS)
+    replay.warehouse.silver.table("opportunity").replace(replay.live.silver_opportunity)
+    first, *later = replay.arrivals()
+    facts = append_sales_facts(replay.warehouse, replay.stream(first, "pos_transactions"))
+    before = rows_of(facts.read())
+
+    *_, lines = (replay.stream(arrived, "pos_transactions") for arrived in later)
+    dying = F.when(F.col("received_at") >= STOPS[1], F.raise_error("stopped by the test")).otherwise(F.col("store_id"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        append_sales_facts(replay.warehouse, lines.withColumn("store_id", dying))
+    assert rows_of(facts.read()) == before
+    assert_matches(append_sales_facts(replay.warehouse, lines).read(), connect(odd_feeds), spec_sql("fact_sales"))

@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import find_queries
-from tillhouse.jobs import clean, daily, ingest, publish, transform
+from tillhouse.jobs import clean, daily, ingest, net_sales, publish, transform
+from tillhouse.metrics.model import MetricModel
 from tillhouse.plans.bronze import BRONZE_TABLES
+from tillhouse.plans.sales_metrics import SALES_METRICS
 from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
@@ -55,13 +57,15 @@ def _database(spark: SparkSession, options: Namespace) -> Database | None:
 
 def _daily_refresh(spark: SparkSession, options: Namespace) -> None:
     """Ingest all sources, refresh silver and gold, then the dashboard."""
-    feeds = Feeds(spark, options.feeds)
-    daily.run_daily_refresh(_warehouse(spark, options), feeds, options.sales_folder, _database(spark, options))
+    warehouse, feeds = _warehouse(spark, options), Feeds(spark, options.feeds)
+    daily.run_daily_refresh(warehouse, feeds, options.sales_folder, _database(spark, options), options.files_only)
+    if options.ledger:
+        daily.record_run(warehouse)
 
 
 def _ingest_crm(spark: SparkSession, options: Namespace) -> None:
-    """Sync new CRM rows into bronze."""
-    ingest.ingest_crm(_warehouse(spark, options), Feeds(spark, options.feeds))
+    """Merge CRM rows into bronze."""
+    ingest.ingest_crm(_warehouse(spark, options), Feeds(spark, options.feeds), options.cumulative)
 
 
 def _ingest_database(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +91,11 @@ def _refresh_tables(spark: SparkSession, options: Namespace) -> None:
     transform.refresh_tables(_warehouse(spark, options), options.sales_folder, lines, options.rebuild)
 
 
+def _book_journal(spark: SparkSession, options: Namespace) -> None:
+    """Fold till journal lines into the sales net of returns."""
+    net_sales.book_journal(_warehouse(spark, options), Feeds(spark, options.feeds).read("pos_journal"))
+
+
 def _quarantine(spark: SparkSession, options: Namespace) -> None:
     """Collect the bronze rows that drop rules keep out of silver."""
     warehouse = _warehouse(spark, options)
@@ -94,13 +103,14 @@ def _quarantine(spark: SparkSession, options: Namespace) -> None:
 
 
 def _publish_model(spark: SparkSession, options: Namespace) -> None:
-    """Publish the sales metric model."""
-    publish.publish_model(_warehouse(spark, options), name=options.model)
+    """Publish a metric model, by default the built-in sales metrics."""
+    model = MetricModel.from_json(options.definition.read_text()) if options.definition else SALES_METRICS
+    publish.publish_model(_warehouse(spark, options), model, options.model)
 
 
 def _refresh_dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Recompute and store all dashboard tiles."""
-    publish.refresh_dashboard(_warehouse(spark, options))
+    """Compute and store all dashboard tiles from a published model."""
+    publish.refresh_dashboard(_warehouse(spark, options), options.model)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -165,8 +175,12 @@ def _parser() -> ArgumentParser:
     command.add_argument("--feeds", required=True, help=feeds_help)
     command.add_argument("--sales-folder", help=sales_help)
     command.add_argument("--database", type=Path, help=database_help)
+    command.add_argument("--files-only", action="store_true", help="ignore the feed of parsed sale lines")
+    command.add_argument("--ledger", action="store_true", help="record what the run loaded and published")
 
-    add("ingest-crm", _ingest_crm, target).add_argument("--feeds", required=True, help=feeds_help)
+    command = add("ingest-crm", _ingest_crm, target)
+    command.add_argument("--feeds", required=True, help=feeds_help)
+    command.add_argument("--cumulative", action="store_true", help="skip rows that arrived before the last run's")
 
     command = add("ingest-database", _ingest_database, target)
     command.add_argument("--look-back", type=float, default=0, help="days before the saved cursor to pull again")
@@ -184,11 +198,12 @@ def _parser() -> ArgumentParser:
     command = add("refresh-tables", _refresh_tables, target)
     command.add_argument("--feeds", help=feeds_help)
     command.add_argument("--sales-folder", help=sales_help)
-    command.add_argument("--rebuild", action="store_true", help="clean and match all stored sales again")
+    command.add_argument("--rebuild", action="store_true", help="clean and match all stored rows again")
 
     add("quarantine", _quarantine, target)
-    add("publish-model", _publish_model, target, model)
-    add("refresh-dashboard", _refresh_dashboard, target)
+    add("book-journal", _book_journal, target).add_argument("--feeds", required=True, help=feeds_help)
+    add("publish-model", _publish_model, target, model).add_argument("--definition", type=Path, help="model as JSON")
+    add("refresh-dashboard", _refresh_dashboard, target, model)
 
     command = add("stream", _stream, target)
     command.add_argument("job", choices=_STREAMS)

@@ -13,9 +13,6 @@ from tillhouse.operators.quality import Inspection, Tally, rejected
 from tillhouse.plans.silver import TRANSACTIONS, SilverTable
 from tillhouse.sources.warehouse import Warehouse
 
-# Stored sale lines and facts carry the number of the load that brought them.
-LOAD_ID = "load_id"
-
 
 def store_silver(warehouse: Warehouse, table: SilverTable, bronze_rows: DataFrame) -> None:
     """Replace a silver table. The rules are counted during the write and saved with the rows."""
@@ -36,12 +33,11 @@ def extend_silver_transactions(warehouse: Warehouse, rebuild: bool = False) -> N
     if extend and not new_parts:
         return
 
-    load = arrived.number
     earlier = Tally(**notes["tally"]) if extend else Tally(0, 0, {})
-    rows = TRANSACTIONS.conform(source.read(arrived, new_parts), f"{load} AS {LOAD_ID}")
+    rows = TRANSACTIONS.conform(source.read(arrived, new_parts))
     inspection = Inspection(rows, TRANSACTIONS.rules)
     target.put(
-        str(load),
+        str(arrived.number),
         inspection.rows,
         lambda: {"bronze_parts": list(arrived.parts), "tally": asdict(earlier + inspection.tally())},
         keep_others=extend,

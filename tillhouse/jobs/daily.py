@@ -3,27 +3,68 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
-from tillhouse.jobs.ingest import CursorSource, ingest_crm, ingest_database
+from tillhouse.jobs.ingest import CursorSource, ingest_crm, ingest_database, ingest_sales
 from tillhouse.jobs.publish import refresh_dashboard
 from tillhouse.jobs.transform import refresh_tables
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.warehouse import Warehouse
 
+_COUNTED_TABLES = {
+    "sales_rows": "fact_sales",
+    "customer_rows": "dim_customer",
+    "product_rows": "dim_product",
+    "inventory_rows": "fact_inventory",
+}
+
 
 def run_daily_refresh(
-    warehouse: Warehouse, feeds: Feeds, sales_folder: str | None, database: CursorSource | None = None
+    warehouse: Warehouse,
+    feeds: Feeds,
+    sales_folder: str | None,
+    database: CursorSource | None = None,
+    files_only: bool = False,
 ) -> DataFrame:
     """Ingest what is new, refresh silver and gold, then refresh and return the dashboard.
 
-    Products and stock come from ``database`` if one is given, else from the feeds. A failing step
+    ``feeds`` holds all that has arrived so far, and is read from where the last run stopped. Products and
+    stock come from ``database`` instead if one is given. Sales come from the CSV files in ``sales_folder``,
+    and unless ``files_only`` is set, also from the feed of parsed sale lines if there is one. A failing step
     raises, so the steps after it do not run and readers keep the previous dashboard.
     """
+    lines = feeds.read("pos_transactions") if not files_only and feeds.has("pos_transactions") else None
     run_together(
         warehouse.spark,
-        lambda: ingest_crm(warehouse, feeds),
+        lambda: ingest_crm(warehouse, feeds, cumulative=True),
         lambda: ingest_database(warehouse, database or feeds),
+        lambda: ingest_sales(warehouse, sales_folder, lines),
     )
-    refresh_tables(warehouse, sales_folder, feeds.read("pos_transactions"))
+    refresh_tables(warehouse)
     return refresh_dashboard(warehouse)
+
+
+def record_run(warehouse: Warehouse, run: int | None = None) -> DataFrame:
+    """After a complete run, add what it loaded and published to semantic ``run_ledger``, and return that table.
+
+    Records that a stopped attempt loaded count for the run that completed. Without ``run`` the next
+    number is taken. A run that is in the ledger already is left as it is.
+    """
+    ledger, sales = warehouse.semantic.table("run_ledger"), warehouse.bronze.table("transactions")
+    recorded, loaded = ledger.version(), sales.version()
+    run = run or recorded.notes.get("run", 0) + 1
+    if f"run-{run}" not in recorded.parts:
+        added = sales.read(loaded, loaded.parts.keys() - recorded.notes.get("bronze_parts", ()))
+        sizes = {column: warehouse.gold.read(name).selectExpr("count(*)") for column, name in _COUNTED_TABLES.items()}
+        entry = warehouse.semantic.read("sales_dashboard").where("report = 'kpi_totals'").select(
+            F.lit(run).alias("run_no"),
+            added.selectExpr("count(DISTINCT source_file)").scalar().alias("new_files"),
+            added.selectExpr("count(*)").scalar().alias("new_records"),
+            *(size.scalar().alias(column) for column, size in sizes.items()),
+            "total_revenue",
+            "transaction_count",
+            "unique_customers",
+        )
+        ledger.put(f"run-{run}", entry, {"run": run, "bronze_parts": list(loaded.parts)})
+    return ledger.read()

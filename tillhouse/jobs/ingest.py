@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.concurrency import run_together
 from tillhouse.functions.times import instant_from_micros
-from tillhouse.operators.changes import changes_between, sync_history
+from tillhouse.operators.changes import changes_between, news_among, sync_history
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import bronze
 from tillhouse.plans.bronze import BronzeTable
 from tillhouse.sources.csv_folder import CsvLoader
 from tillhouse.sources.feeds import SALES_FIELDS, standardize_columns
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
 
+# A stored master row carries the number of the table version that took it in.
+LOAD_ID = "load_id"
+
 
 class CursorSource(Protocol):
     """``Feeds`` or a ``Database``."""
@@ -27,13 +31,24 @@ class CursorSource(Protocol):
     def read_from(self, name: str, cursor: str, start: datetime | None) -> DataFrame: ...
 
 
-def ingest_crm(warehouse: Warehouse, crm: CursorSource) -> None:
-    """Sync accounts, with their history, and opportunities, as current state.
+def keyed_bronze(warehouse: Warehouse, table: BronzeTable) -> KeyedTable:
+    return KeyedTable(warehouse.bronze.table(table.name), table.keys.record)
+
+
+def ingest_crm(warehouse: Warehouse, crm: CursorSource, cumulative: bool = False) -> None:
+    """Merge all given accounts, with their history, and opportunities, as current state.
 
-    The sync follows the time of arrival, so a change that reaches the feed late is still taken.
+    Runs may come in any order, so a backfill is just another run. If ``crm`` is ``cumulative``, that is,
+    it holds all rows so far and only ever gains later arrivals, the rows of earlier runs are not read again.
     """
-    tables = (bronze.ACCOUNT, bronze.OPPORTUNITY)
-    run_together(warehouse.spark, *(partial(pull_changes, warehouse, table, crm, "received_at") for table in tables))
+
+    def sync(table: BronzeTable) -> None:
+        if cumulative:
+            pull_changes(warehouse, table, crm, "received_at")
+        else:
+            merge_changes(warehouse, table, crm.read_from(table.feed, "received_at", None))
+
+    run_together(warehouse.spark, partial(sync, bronze.ACCOUNT), partial(sync, bronze.OPPORTUNITY))
 
 
 def ingest_database(warehouse: Warehouse, database: CursorSource, look_back: timedelta = timedelta(0)) -> None:
@@ -63,22 +78,35 @@ def pull_changes(
 def merge_changes(
     warehouse: Warehouse, table: BronzeTable, changes: DataFrame, notes: Mapping[str, Any] | None = None
 ) -> None:
-    """Merge any batch of changed rows, however late or repeated, into a bronze table."""
-    stored = warehouse.bronze.table(table.name)
-    version = stored.version()
-    rows = table.merge(stored.read(version), changes) if version.number else table.build(changes)
-    stored.replace(rows, {**version.notes, **(notes or {})})
+    """Merge any batch of changed rows, however late or repeated, into a bronze table.
+
+    Only the buckets of the batch's keys are read, and only those in which it changes something are rewritten.
+    """
+    stored = keyed_bronze(warehouse, table)
+    version, notes = stored.table.version(), notes or {}
+    changes = changes.withColumn(LOAD_ID, F.lit(version.number + 1))
+    if not version.number:
+        stored.replace(table.build(changes), notes)
+        return
+    held = stored.table.read(version, stored.buckets_of(changes))
+    if buckets := stored.buckets_of(news_among(changes, held, table.keys, table.keeps_history)):
+        changes = changes.where(F.expr(stored.bucket).isin(sorted(buckets)))
+        stored.put(buckets, table.merge(stored.table.read(version, buckets), changes), notes)
+    else:
+        stored.table.note(notes)
 
 
 def full_sync(warehouse: Warehouse, table: BronzeTable, export: DataFrame, synced_at: datetime) -> None:
     """Apply a complete copy of the source: it replaces a current state, and extends a history."""
-    stored = warehouse.bronze.table(table.name)
-    version = stored.version()
+    stored = keyed_bronze(warehouse, table)
+    version = stored.table.version()
     undelivered = {table.keys.delivery: F.lit(None).cast("bigint"), "received_at": F.lit(synced_at)}
-    rows = standardize_columns(export).withColumns(undelivered)
-    if table.keeps_history:
-        rows = sync_history(stored.read(version), rows, table.keys, synced_at) if version.number else table.build(rows)
-    stored.replace(rows, version.notes)
+    rows = standardize_columns(export).withColumns({**undelivered, LOAD_ID: F.lit(version.number + 1)})
+    if table.keeps_history and version.number:
+        rows = sync_history(stored.table.read(version), rows, table.keys, synced_at)
+    elif table.keeps_history:
+        rows = table.build(rows)
+    stored.replace(rows, {**version.notes, "replaced_in": version.number + 1})
 
 
 def publish_changes(warehouse: Warehouse, table: BronzeTable, since_version: int | None = None) -> DataFrame:
@@ -97,7 +125,7 @@ def publish_changes(warehouse: Warehouse, table: BronzeTable, since_version: int
         if since:
             before = before.unionByName(stored.read(stored.version(since)), allowMissingColumns=True)
         keyed = f"{table.keys.key} IS NOT NULL"
-        loader_columns = (table.keys.delivery, "received_at")
+        loader_columns = (table.keys.delivery, "received_at", LOAD_ID)
         changes = changes_between(before.where(keyed), after.where(keyed), table.identity, ignore=loader_columns)
         numbered = changes.withColumn("commit_version", F.lit(current.number))
         feed.put(f"version-{current.number}", numbered, {"source_version": current.number})
@@ -109,6 +137,14 @@ def sales_file_loader(warehouse: Warehouse) -> CsvLoader:
     return CsvLoader(warehouse.bronze.table("transactions"), warehouse.bronze.table("transaction_files"), SALES_FIELDS)
 
 
+def ingest_sales(warehouse: Warehouse, folder: str | None, lines: DataFrame | None) -> None:
+    """Append the new CSV files in a folder and the new lines of a feed, where given, to bronze ``transactions``."""
+    if folder is not None:
+        sales_file_loader(warehouse).load(folder)
+    if lines is not None:
+        ingest_sale_lines(warehouse, lines)
+
+
 def ingest_sale_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append already parsed sale lines to bronze ``transactions``, each once and with its repeats.
 
@@ -117,11 +153,11 @@ def ingest_sale_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """
     stored = warehouse.bronze.table("transactions")
     version = stored.version()
-    saved = version.notes.get("cursor")
+    saved, parts_at_cursor = version.notes.get("cursor"), version.notes.get("parts_at_cursor", list(version.parts))
     if saved is not None:
         cursor = instant_from_micros(saved)
         at_cursor = F.col("received_at") == cursor
-        loaded = stored.read(version).where(at_cursor).select("source_file").distinct()
+        loaded = stored.read(version, parts_at_cursor).where(at_cursor).select("source_file").distinct()
         stragglers = lookup(lines.where(at_cursor), loaded, "source_file", "left_anti")
         lines = lines.where(F.col("received_at") > cursor).unionByName(stragglers)
     newest = _greatest_micros(lines, "received_at")
@@ -129,7 +165,9 @@ def ingest_sale_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     if newest is None:
         stored.create(stamped.schema)
     else:
-        stored.put(f"lines-{version.number + 1}", stamped, {"cursor": newest})
+        part = f"lines-{version.number + 1}"
+        reaching = [*parts_at_cursor, part] if newest == saved else [part]
+        stored.put(part, stamped, {"cursor": newest, "parts_at_cursor": reaching})
 
 
 def _greatest_micros(rows: DataFrame, time: str) -> int | None:

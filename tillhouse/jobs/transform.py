@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
-from tillhouse.jobs.clean import extend_silver_transactions, log_rule_counts, store_silver, stored_tally
+from tillhouse.jobs.clean import extend_silver_transactions, log_rule_counts, stored_tally
 from tillhouse.jobs.facts import refresh_fact_sales
-from tillhouse.jobs.ingest import ingest_sale_lines, sales_file_loader
-from tillhouse.plans import gold, silver
+from tillhouse.jobs.ingest import ingest_sales
+from tillhouse.jobs.masters import GOLD_MASTERS, refresh_gold_master, refresh_silver_master
 from tillhouse.plans.calendar import dim_calendar
-from tillhouse.plans.silver import LINE_REVENUE, SILVER_TABLES, SilverTable
+from tillhouse.plans.silver import LINE_REVENUE, OPPORTUNITY, SILVER_TABLES
 from tillhouse.sources.warehouse import Warehouse
 
 GOLD_KEYS = {
@@ -26,37 +25,30 @@ GOLD_KEYS = {
 
 
 def refresh_tables(
-    warehouse: Warehouse, sales_folder: str | None, sale_lines: DataFrame | None = None, rebuild: bool = False
+    warehouse: Warehouse, sales_folder: str | None = None, sale_lines: DataFrame | None = None, rebuild: bool = False
 ) -> None:
     """Bring silver and gold up to date with bronze and with new sales, from CSV files or a feed.
 
-    Master data changes in place and is recomputed. Sales only grow and are folded in, unless
-    ``rebuild`` is set. Tables that do not depend on each other are built side by side.
+    Only new sales and changed master records are processed, unless ``rebuild`` is set. Tables that do not
+    depend on each other are built side by side.
     """
+    spark, calendar = warehouse.spark, warehouse.gold.table("dim_calendar")
 
-    def sales() -> None:
-        if sales_folder is not None:
-            sales_file_loader(warehouse).load(sales_folder)
-        if sale_lines is not None:
-            ingest_sale_lines(warehouse, sale_lines)
+    def clean_sales() -> None:
+        ingest_sales(warehouse, sales_folder, sale_lines)
         extend_silver_transactions(warehouse, rebuild)
 
-    def master_data(table: SilverTable, **gold_tables: Callable[[DataFrame], DataFrame]) -> None:
-        store_silver(warehouse, table, warehouse.bronze.read(table.source))
-        for name, build in gold_tables.items():
-            warehouse.gold.table(name).replace(build(warehouse.silver.read(table.name)))
-
-    run_together(
-        warehouse.spark,
-        sales,
-        partial(master_data, silver.OPPORTUNITY),
-        partial(master_data, silver.ACCOUNT, dim_customer=gold.dim_customer),
-        partial(master_data, silver.PRODUCT, dim_product=gold.dim_product),
-        partial(master_data, silver.INVENTORY, fact_inventory=gold.fact_inventory),
-        lambda: warehouse.gold.table("dim_calendar").replace(dim_calendar(warehouse.spark)),
-    )
+    def match_sales() -> None:
+        run_together(spark, clean_sales, partial(refresh_silver_master, warehouse, OPPORTUNITY, rebuild))
+        refresh_fact_sales(warehouse)
+
+    def store_calendar() -> None:
+        if rebuild or not calendar.version().number:
+            calendar.replace(dim_calendar(spark))
+
+    masters = (partial(refresh_gold_master, warehouse, master, rebuild) for master in GOLD_MASTERS)
+    run_together(spark, match_sales, store_calendar, *masters)
     log_rule_counts(warehouse, SILVER_TABLES)
-    refresh_fact_sales(warehouse)
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
+from hashlib import sha256
 from typing import Any, Literal
 
 from tillhouse.functions.numbers import grouped_digits
@@ -50,18 +50,29 @@ class Dimension:
     expression: str
     description: Description
 
-    def derive(self, name: str, function: Callable[[str], str]) -> Dimension:
-        """A coarser dimension computed from this one, such as the month of a date."""
-        return replace(self, name=name, expression=function(self.expression))
-
     @property
     def metadata(self) -> dict[str, Any]:
         return asdict(self.description)
 
 
+@dataclass(frozen=True)
+class Aggregate:
+    """The sum or the distinct count of a fact expression. Measures that need the same one share it."""
+
+    kind: Literal["sum", "distinct"]
+    expression: str
+
+    @property
+    def name(self) -> str:
+        return f"_{self.kind}_{sha256(self.expression.encode()).hexdigest()[:12]}"
+
+
 @dataclass(frozen=True)
 class Measure:
-    """The ``sum`` or ``distinct`` count of a fact expression, or the ``ratio`` of two such measures."""
+    """The ``sum`` or ``distinct`` count of a fact expression, or the ``ratio`` of one's sum to another's count.
+
+    A measure never refers to another, so redefining one leaves the others as they are.
+    """
 
     name: str
     kind: Literal["sum", "distinct", "ratio"]
@@ -69,6 +80,11 @@ class Measure:
     number_format: NumberFormat
     description: Description
 
+    @property
+    def aggregates(self) -> list[Aggregate]:
+        kinds = ("sum", "distinct") if self.kind == "ratio" else (self.kind,)
+        return [Aggregate(kind, expression) for kind, expression in zip(kinds, self.inputs, strict=True)]
+
     @property
     def metadata(self) -> dict[str, Any]:
         return {**asdict(self.description), "number_format": asdict(self.number_format)}
@@ -87,9 +103,13 @@ class MetricModel:
         names = [field.name for field in (*self.dimensions, *self.measures)]
         if len(set(names)) < len(names):
             raise ValueError("Every dimension and measure needs a name of its own")
-        for measure in self.measures:
-            if measure.kind == "ratio" and any(self.measure(name).kind == "ratio" for name in measure.inputs):
-                raise ValueError(f"{measure.name} must divide sums or distinct counts")
+
+    def redefined(self, *fields: Dimension | Measure) -> MetricModel:
+        """This model with ``fields`` in place of those that have their names."""
+        old = ((self.dimension if isinstance(field, Dimension) else self.measure)(field.name) for field in fields)
+        new = dict(zip(old, fields))
+        dimensions, measures = (tuple(new.get(each, each) for each in kind) for kind in (self.dimensions, self.measures))
+        return replace(self, dimensions=dimensions, measures=measures)
 
     def dimension(self, name: str) -> Dimension:
         return _find(self.dimensions, name, "dimension")

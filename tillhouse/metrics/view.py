@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import string_literal
-from tillhouse.metrics.model import Dimension, Measure, MetricModel
+from tillhouse.metrics.model import Aggregate, Dimension, Lookup, Measure, MetricModel
 from tillhouse.operators.grains import totals_at_grains
 from tillhouse.operators.joins import lookup
 
 
+@dataclass(frozen=True)
+class Coarsened:
+    """A model's ``dimension`` made coarser, such as a date to its month: ``sql`` has ``{}`` for its value."""
+
+    name: str
+    dimension: str
+    sql: str
+
+
 @dataclass(frozen=True)
 class Breakdown:
     """Some measures by one dimension, or overall, under a label."""
 
     label: str
-    by: str | Dimension | None
+    by: str | Coarsened | None
     measures: tuple[str, ...]
 
 
@@ -31,15 +38,17 @@ class MetricView:
     """A model bound to tables. ``read`` is asked anew for every answer, so answers follow the tables.
 
     A failed lookup keeps the fact row and gives null dimensions, so sums agree at every grain.
-    Wherever measures are not named, all of them are returned.
+    Wherever measures are not named, all of them are returned. If given, ``read_facts`` is told the lowest
+    and highest value that an answer needs of some fact columns, and may leave out rows beyond them.
     """
 
     model: MetricModel
     read: Callable[[str], DataFrame]
+    read_facts: Callable[[Mapping[str, tuple]], DataFrame] | None = None
 
     def query(
         self,
-        by: Sequence[str | Dimension] = (),
+        by: Sequence[str | Coarsened] = (),
         measures: Sequence[str] = (),
         only: Mapping[str, Collection] | None = None,
         top: int | None = None,
@@ -50,119 +59,163 @@ class MetricView:
         first measure.
         """
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        answer = self._aggregate([dimensions], wanted, only).select(*_described(dimensions, wanted, _value))
+        answer = self._aggregate([dimensions], _aggregates(wanted), only)
+        answer = answer.select(*_described(dimensions, wanted, _value))
         if top is None:
             return answer
         return answer.orderBy(F.desc(wanted[0].name), *_names(dimensions)).limit(top)
 
-    def formatted(self, by: Sequence[str | Dimension] = (), measures: Sequence[str] = ()) -> DataFrame:
+    def formatted(self, by: Sequence[str | Coarsened] = (), measures: Sequence[str] = ()) -> DataFrame:
         """Like ``query``, with the measures as text in their declared formats."""
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        return self._aggregate([dimensions], wanted).select(*_described(dimensions, wanted, _text))
+        return self._aggregate([dimensions], _aggregates(wanted)).select(*_described(dimensions, wanted, _text))
 
-    def rollup(self, by: Sequence[str | Dimension], measures: Sequence[str] = ()) -> DataFrame:
+    def rollup(self, by: Sequence[str | Coarsened], measures: Sequence[str] = ()) -> DataFrame:
         """Measures for every prefix of ``by``, whose length is the row's ``level``.
 
         Subtotals are computed from the facts, since distinct counts cannot be added up.
         """
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        levels = self._aggregate([dimensions[:level] for level in range(len(dimensions) + 1)], wanted)
+        levels = self._aggregate([dimensions[:level] for level in range(len(dimensions) + 1)], _aggregates(wanted))
         return levels.select(F.col("_grain").alias("level"), *_described(dimensions, wanted, _value))
 
     def breakdowns(self, label: str, requests: Sequence[Breakdown]) -> DataFrame:
         """Many answers in one table, all from the same state of the tables.
 
         The columns are ``label``, ``member`` (the group's value as text) and the measures, null
-        where not asked for. Requests with the same lookup and measures share one pass.
+        where not asked for. However many requests there are, the facts are scanned once for all
+        sums and once for all distinct counts.
         """
         pinned = MetricView(self.model, cache(self.read))
-        passes: dict[tuple, dict[tuple[Dimension, ...], str]] = defaultdict(dict)
-        for request in requests:
-            grain = tuple(self._dimensions([request.by] if request.by else []))
-            labels = passes[grain[0].lookup if grain else None, request.measures]
-            if labels.setdefault(grain, request.label) != request.label:
-                raise ValueError(f"{request.label} asks for the same as {labels[grain]}")
-        answers = (pinned._side_by_side(labels, measures) for (_, measures), labels in passes.items())
-        table = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers)
-        wanted = [measure for measure in self.model.measures if measure.name in table.columns]
-        return table.select(F.col("_label").alias(label), "member", *_described([], wanted, lambda m: m.name))
-
-    def _side_by_side(self, labels: Mapping[tuple[Dimension, ...], str], measures: Sequence[str]) -> DataFrame:
-        wanted = self._measures(measures)
-        members = [f"string({field.name})" for grain in labels for field in grain]
-        return self._aggregate(list(labels), wanted).selectExpr(
-            f"array({', '.join(map(string_literal, labels.values()))})[_grain] AS _label",
-            f"coalesce({', '.join([*members, 'string(NULL)'])}) AS member",
-            *(f"{_value(measure)} AS {measure.name}" for measure in wanted),
+        asked = [(tuple(self._dimensions([r.by] if r.by else [])), self._measures(r.measures)) for r in requests]
+        grains = list(dict.fromkeys(grain for grain, _ in asked))
+        passes = []
+        for kind, scan in (("sum", pinned._sums_by_member), ("distinct", pinned._counts_by_member)):
+            needs = [(grain, each) for grain, wanted in asked for each in _aggregates(wanted) if each.kind == kind]
+            if needs:
+                needed_grains, aggregates = (list(dict.fromkeys(items)) for items in zip(*needs))
+                numbers = F.lit([grains.index(grain) for grain in needed_grains])
+                passes.append(scan(needed_grains, aggregates).withColumn("_grain", numbers[F.col("_grain")]))
+        shown = [measure for measure in self.model.measures if any(measure in wanted for _, wanted in asked)]
+        both = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), passes)
+        totals = both.groupBy("_grain", "member").agg(*(F.max(name).alias(name) for name in _names(_aggregates(shown))))
+
+        def where_asked(measure: Measure) -> str:
+            positions = (str(position) for position, (_, wanted) in enumerate(asked) if measure in wanted)
+            return f"IF(_request IN ({', '.join(positions)}), {_value(measure)}, NULL)"
+
+        askers = F.lit([[position for position, (own, _) in enumerate(asked) if own == grain] for grain in grains])
+        return totals.withColumn("_request", F.explode(askers[F.col("_grain")])).select(
+            F.lit([request.label for request in requests])[F.col("_request")].alias(label),
+            "member",
+            *_described([], shown, where_asked),
+        )
+
+    def _sums_by_member(self, grains: Sequence[Sequence[Dimension]], sums: Sequence[Aggregate]) -> DataFrame:
+        """Add up by each lookup key and each fact dimension side by side, and look members up only then."""
+        dimensions = list(chain.from_iterable(grains))
+        keys = _lookup_keys(dimensions)
+        bases = [keys.get(grain[0].lookup, grain[0].name) if grain else None for grain in grains]
+        columns = [base for base in dict.fromkeys(bases) if base]
+        totals = [F.sum(name).alias(name) for name in _names(sums)]
+        facts = _fact_fields(self.read(self.model.fact), dimensions, sums)
+        if not columns:
+            return facts.agg(F.lit(0).alias("_grain"), F.expr("string(NULL) AS member"), *totals)
+
+        # The overall total is the sum of any one grouping's rows.
+        serves = (F.expr(f"grouping({base or columns[0]}) = 0 AS _serves_{n}") for n, base in enumerate(bases))
+        condensed = facts.groupingSets([[column] for column in columns], *columns).agg(*serves, *totals)
+        members = ", ".join(f"_serves_{n}, {n}, {_member(grain)}" for n, grain in enumerate(grains))
+        rows = self._with_lookups(condensed, dimensions).selectExpr(
+            f"stack({len(grains)}, {members}) AS (_serves, _grain, member)", *_names(sums)
         )
+        if None in bases:
+            overall = rows.sparkSession.sql(f"SELECT true AS _serves, {bases.index(None)} AS _grain")
+            rows = rows.unionByName(overall, allowMissingColumns=True)
+        return rows.where("_serves").groupBy("_grain", "member").agg(*totals)
+
+    def _counts_by_member(self, grains: Sequence[Sequence[Dimension]], counted: Sequence[Aggregate]) -> DataFrame:
+        member = _member(list(chain.from_iterable(grains)))
+        return self._aggregate(grains, counted).selectExpr("_grain", f"{member} AS member", *_names(counted))
 
     def _aggregate(
         self,
         grains: Sequence[Sequence[Dimension]],
-        wanted: Sequence[Measure],
+        aggregates: Sequence[Aggregate],
         only: Mapping[str, Collection] | None = None,
     ) -> DataFrame:
         only = only or {}
-        inputs = self._inputs(wanted)
-        sums = [measure.name for measure in inputs if measure.kind == "sum"]
-        counted = [measure.name for measure in inputs if measure.kind == "distinct"]
+        sums = [each.name for each in aggregates if each.kind == "sum"]
+        counted = [each.name for each in aggregates if each.kind == "distinct"]
         used = list(dict.fromkeys([*chain.from_iterable(grains), *self._dimensions(list(only))]))
-        facts = self.read(self.model.fact)
-        for name, values in only.items():
-            facts = facts.where(self._key_range(self.model.dimension(name), values))
-        facts = self._with_fields(facts, used, inputs, condense=any(field.lookup for field in used) and not counted)
+        facts = _fact_fields(self._facts_within(only), used, aggregates)
+        if any(field.lookup for field in used) and not counted:
+            # Adding up per lookup key first leaves the joins far fewer rows, and no hot key.
+            facts = facts.groupBy(*facts.drop(*sums).columns).agg(*(F.sum(name).alias(name) for name in sums))
+        facts = self._with_lookups(facts, used)
         for name, values in only.items():
             facts = facts.where(_is_one_of(name, values))
         return totals_at_grains(facts, [_names(grain) for grain in grains], sums, counted)
 
-    def _key_range(self, dimension: Dimension, values: Collection) -> Column:
-        """Bounds on the fact's key that hold wherever the dimension has one of the values.
+    def _facts_within(self, only: Mapping[str, Collection]) -> DataFrame:
+        """The facts within bounds on their keys that hold wherever the dimensions have the listed values.
 
-        Unlike the condition itself they reach the fact's scan, so a month's report reads little else.
+        Unlike the conditions themselves, the bounds reach the fact's scan, so a month's report reads little else.
         """
-        table = dimension.lookup
-        if table is None or None in values:
-            return F.lit(True)
-        members = self.read(table.table).where(_is_one_of(dimension.expression, values))
-        return F.col(table.fact_key).between(*members.agg(F.min(table.key), F.max(table.key)).first())
-
-    def _with_fields(
-        self, facts: DataFrame, dimensions: Sequence[Dimension], inputs: Sequence[Measure], condense: bool
-    ) -> DataFrame:
-        """Fact rows with one column per dimension and per measure input.
+        bounds = {}
+        for dimension, values in zip(self._dimensions(list(only)), only.values()):
+            if (table := dimension.lookup) and None not in values:
+                members = self.read(table.table).where(_is_one_of(dimension.expression, values))
+                if table.fact_key in bounds:
+                    members = members.where(F.col(table.key).between(*bounds[table.fact_key]))
+                bounds[table.fact_key] = tuple(members.agg(F.min(table.key), F.max(table.key)).first())
+        facts = self.read_facts(bounds) if self.read_facts else self.read(self.model.fact)
+        for key, (low, high) in bounds.items():
+            facts = facts.where(F.col(key).between(low, high))
+        return facts
 
-        Only the lookups in use are joined. If all inputs are summed, ``condense`` adds them up
-        per lookup key first, so that the joins see far fewer rows and no hot key.
-        """
-        used = dict.fromkeys(field.lookup for field in dimensions if field.lookup)
-        keys = {table: f"_key_{i}" for i, table in enumerate(used)}
-        facts = facts.selectExpr(
-            *(f"{table.fact_key} AS {key}" for table, key in keys.items()),
-            *(f"{field.expression} AS {field.name}" for field in dimensions if not field.lookup),
-            *(f"{measure.inputs[0]} AS {measure.name}" for measure in inputs),
-        )
-        if condense:
-            sums = _names(inputs)
-            grain = [name for name in facts.columns if name not in sums]
-            facts = facts.groupBy(*grain).agg(*(F.sum(name).alias(name) for name in sums))
-        for table, key in keys.items():
+    def _with_lookups(self, facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+        """Add the dimensions that come from lookup tables. Only the tables in use are joined."""
+        for table, key in _lookup_keys(dimensions).items():
             attributes = (f"{field.expression} AS {field.name}" for field in dimensions if field.lookup == table)
             facts = lookup(facts, self.read(table.table).selectExpr(f"{table.key} AS {key}", *attributes), key)
         return facts
 
-    def _dimensions(self, by: Sequence[str | Dimension]) -> list[Dimension]:
-        return [self.model.dimension(field) if isinstance(field, str) else field for field in by]
+    def _dimensions(self, by: Sequence[str | Coarsened]) -> list[Dimension]:
+        return [self.model.dimension(field) if isinstance(field, str) else self._coarsened(field) for field in by]
+
+    def _coarsened(self, field: Coarsened) -> Dimension:
+        fine = self.model.dimension(field.dimension)
+        return replace(fine, name=field.name, expression=field.sql.format(fine.expression))
 
     def _measures(self, names: Sequence[str]) -> list[Measure]:
         return [self.model.measure(name) for name in names] or list(self.model.measures)
 
-    def _inputs(self, wanted: Sequence[Measure]) -> list[Measure]:
-        """The sums and distinct counts behind the wanted measures."""
-        parts = (measure.inputs if measure.kind == "ratio" else (measure.name,) for measure in wanted)
-        return self._measures(list(dict.fromkeys(name for names in parts for name in names)))
+
+def _aggregates(measures: Sequence[Measure]) -> list[Aggregate]:
+    return list(dict.fromkeys(each for measure in measures for each in measure.aggregates))
+
+
+def _lookup_keys(dimensions: Sequence[Dimension]) -> dict[Lookup, str]:
+    """The column under which facts carry their key to each lookup table in use."""
+    tables = dict.fromkeys(field.lookup for field in dimensions if field.lookup)
+    return {table: f"_key_{position}" for position, table in enumerate(tables)}
+
+
+def _fact_fields(facts: DataFrame, dimensions: Sequence[Dimension], aggregates: Sequence[Aggregate]) -> DataFrame:
+    return facts.selectExpr(
+        *(f"{table.fact_key} AS {key}" for table, key in _lookup_keys(dimensions).items()),
+        *(f"{field.expression} AS {field.name}" for field in dimensions if not field.lookup),
+        *(f"{each.expression} AS {each.name}" for each in aggregates),
+    )
+
+
+def _member(dimensions: Sequence[Dimension]) -> str:
+    """The value, as text, of the one dimension that a row is grouped by."""
+    return f"coalesce({', '.join([*(f'string({field.name})' for field in dimensions), 'string(NULL)'])})"
 
 
-def _names(fields: Sequence[Dimension | Measure]) -> list[str]:
+def _names(fields: Sequence[Dimension | Aggregate]) -> list[str]:
     return [field.name for field in fields]
 
 
@@ -172,14 +225,15 @@ def _is_one_of(expression: str, values: Collection) -> Column:
 
 
 def _value(measure: Measure) -> str:
-    return f"try_divide({', '.join(measure.inputs)})" if measure.kind == "ratio" else measure.name
+    names = ", ".join(_names(measure.aggregates))
+    return f"try_divide({names})" if measure.kind == "ratio" else names
 
 
 def _text(measure: Measure) -> str:
     """A ratio is divided in decimals here: a binary quotient can miss an exact half cent."""
     if measure.kind != "ratio":
-        return measure.number_format.apply(measure.name)
-    dividend, divisor = measure.inputs
+        return measure.number_format.apply(_value(measure))
+    dividend, divisor = _names(measure.aggregates)
     return measure.number_format.apply(f"try_divide({dividend} * 1BD, {divisor})")
 
 

@@ -40,6 +40,11 @@ class ChangeKeys:
         """Grouped together with ``key``, this gives each delivery without a key its own group."""
         return f"CASE WHEN {self.key} IS NULL THEN {self.delivery} END"
 
+    @property
+    def record(self) -> str:
+        """SQL for the values that the rows of one record share."""
+        return f"{self.key}, {self.keyless_delivery}"
+
 
 def latest(changes: DataFrame, keys: ChangeKeys) -> DataFrame:
     """Each key's newest row (slowly changing dimension, type 1).
@@ -77,7 +82,7 @@ def _timeline(changes: DataFrame, keys: ChangeKeys, *tie_breakers: str) -> Order
 
 def merge_latest(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> DataFrame:
     """Fold changes into a current-state table. An older row never replaces a newer one."""
-    touched, untouched = _split_by_changed_keys(stored, changes, keys)
+    touched, untouched = split_by_changed_keys(stored, changes, keys.record)
     merged = latest(touched.unionByName(changes, allowMissingColumns=True), keys)
     return untouched.unionByName(merged, allowMissingColumns=True)
 
@@ -88,7 +93,7 @@ def merge_history(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> Da
     A row inside a stored interval ends no later than that interval did. Replaying old rows therefore
     does not reopen a record that a full sync found deleted.
     """
-    touched, untouched = _split_by_changed_keys(stored, changes, keys)
+    touched, untouched = split_by_changed_keys(stored, changes, keys.record)
     versions = touched.selectExpr("* EXCEPT (start_at, end_at)", "struct(start_at, end_at) AS _stored")
     timeline = _timeline(versions.unionByName(changes, allowMissingColumns=True), keys, "_stored")
     winners = timeline.add(_before=previous_value("_stored")).where(_WINS_ITS_TIME).rows()
@@ -97,7 +102,15 @@ def merge_history(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> Da
     return untouched.unionByName(merged.drop("_keyless", "_stored", "_before"), allowMissingColumns=True)
 
 
-def _split_by_changed_keys(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> tuple[DataFrame, DataFrame]:
+def news_among(changes: DataFrame, stored: DataFrame, keys: ChangeKeys, keeps_history: bool) -> DataFrame:
+    """The changes that a merge would not discard as replayed or overtaken."""
+    identity = f"struct({keys.record}, {keys.changed_at})" if keeps_history else f"struct({keys.record})"
+    standing = f"struct({keys.changed_at}, {keys.delivery})"
+    held = stored.selectExpr(f"{identity} AS _identity", f"{standing} AS _standing")
+    return changes.join(held, F.expr(f"{identity} = _identity AND {standing} <= _standing"), "left_anti")
+
+
+def split_by_changed_keys(stored: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Stored rows that the changes may affect, and the others, which are copied without a shuffle.
 
     That takes a broadcast of the changed keys' hashes. With too many changes for one, every stored
@@ -105,7 +118,7 @@ def _split_by_changed_keys(stored: DataFrame, changes: DataFrame, keys: ChangeKe
     """
     if is_small(stored) or changes.count() > BROADCAST_KEYS.of(changes):
         return stored, stored.limit(0)
-    key_hash = F.xxhash64(keys.key, F.expr(keys.keyless_delivery))
+    key_hash = F.expr(f"xxhash64({key})")
     changed = F.broadcast(changes.select(key_hash.alias("_changed")).distinct())
     matches = key_hash == F.col("_changed")
     return stored.join(changed, matches, "left_semi"), stored.join(changed, matches, "left_anti")
@@ -163,6 +176,19 @@ def changes_between(
     return paired.select(*keys, F.inline(F.expr(changes))).select("change_type", *keys, "_image.*")
 
 
+def changed_columns(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Each key whose row differs: its ``change_type``, and for an ``update`` the sorted ``changed_columns``."""
+    names = sorted(name for name in after.columns if name != key)
+    image = F.struct(*map(quoted_name, names))
+    paired = before.select(key, image.alias("_old")).join(after.select(key, image.alias("_new")), key, "full")
+    differing = (F.when(~F.col("_old")[name].eqNullSafe(F.col("_new")[name]), name) for name in names)
+    return paired.where("_old IS DISTINCT FROM _new").select(
+        key,
+        F.expr("CASE WHEN _old IS NULL THEN 'insert' WHEN _new IS NULL THEN 'delete' ELSE 'update' END AS change_type"),
+        F.when(F.expr("_old IS NOT NULL AND _new IS NOT NULL"), F.concat_ws(",", *differing)).alias("changed_columns"),
+    )
+
+
 def apply_changes(before: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Consume the output of ``changes_between``: turn the earlier state into the later one."""
     arriving = changes.where("change_type IN ('insert', 'update_postimage')").drop("change_type")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import string_literal
@@ -67,22 +67,32 @@ class Tally:
         return Tally(self.checked + other.checked, self.dropped + other.dropped, failed)
 
 
+def _counters(rules: Sequence[Rule]) -> list[Column]:
+    return [
+        F.expr("count(*) AS checked"),
+        F.expr(f"count_if(({passes_drop_rules(rules)}) IS NOT TRUE) AS dropped"),
+        *(F.expr(f"count_if({rule.fails}) AS failed_{i}") for i, rule in enumerate(rules)),
+    ]
+
+
+def _tally(counts: Mapping[str, int], rules: Sequence[Rule]) -> Tally:
+    failed = {rule.name: counts[f"failed_{i}"] for i, rule in enumerate(rules)}
+    return Tally(counts["checked"], counts["dropped"], failed)
+
+
+def tallies_by(rows: DataFrame, rules: Sequence[Rule], group: str) -> dict[str, Tally]:
+    """A tally for each value of the column ``group``, which must have few."""
+    return {row[group]: _tally(row.asDict(), rules) for row in rows.groupBy(group).agg(*_counters(rules)).collect()}
+
+
 class Inspection:
     """Enforces rules and counts them during the write of ``rows``, which saves a second scan."""
 
     def __init__(self, rows: DataFrame, rules: Sequence[Rule]) -> None:
-        self._names = [rule.name for rule in rules]
+        self._rules = rules
         self._observation = Observation()
-        observed = rows.observe(
-            self._observation,
-            F.expr("count(*) AS checked"),
-            F.expr(f"count_if(({passes_drop_rules(rules)}) IS NOT TRUE) AS dropped"),
-            *(F.expr(f"count_if({rule.fails}) AS failed_{i}") for i, rule in enumerate(rules)),
-        )
-        self.rows = enforce(observed, rules)
+        self.rows = enforce(rows.observe(self._observation, *_counters(rules)), rules)
 
     def tally(self) -> Tally:
         """The counts. Call this only after ``rows`` has been written."""
-        counts = self._observation.get
-        failed = {name: counts[f"failed_{i}"] for i, name in enumerate(self._names)}
-        return Tally(counts["checked"], counts["dropped"], failed)
+        return _tally(self._observation.get, self._rules)

@@ -6,15 +6,20 @@ customer is not in its dimension form a report's null group, so all reports add
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import utc_midnight
-from tillhouse.metrics.view import Breakdown, MetricView
+from tillhouse.metrics.model import MetricModel
+from tillhouse.metrics.view import Breakdown, Coarsened, MetricView
+from tillhouse.plans import gold
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.sales_metrics import ALL_MEASURES, DIMENSIONS, SALES_METRICS
 
 _REVENUE = ("total_revenue",)
-_MONTH_START = SALES_METRICS.dimension("transaction_date").derive("month_start", lambda day: f"trunc({day}, 'month')")
+_MONTH_START = Coarsened("month_start", "transaction_date", "trunc({}, 'month')")
+_OVER_MATCHED_REVENUE = SALES_METRICS.redefined(replace(SALES_METRICS.measure("total_revenue"), inputs=("revenue",)))
 
 # The first entry holds the six counters; the others are one chart each.
 TILES = (
@@ -37,9 +42,24 @@ def live_metrics(spark: SparkSession, data_dir: str) -> MetricView:
     return MetricView(SALES_METRICS, LiveTables.open(spark, data_dir).read)
 
 
-def _tile(spark: SparkSession, data_dir: str, label: str, top: int | None = None) -> DataFrame:
+def _answer(view: MetricView, label: str, top: int | None = None) -> DataFrame:
     tile = next(tile for tile in TILES if tile.label == label)
-    return live_metrics(spark, data_dir).query([tile.by] if tile.by else [], tile.measures, top=top)
+    return view.query([tile.by] if tile.by else [], tile.measures, top=top)
+
+
+def _tile(spark: SparkSession, data_dir: str, label: str, top: int | None = None) -> DataFrame:
+    return _answer(live_metrics(spark, data_dir), label, top)
+
+
+def _view_over(facts: DataFrame, tables: LiveTables, model: MetricModel) -> MetricView:
+    return MetricView(model, lambda name: facts if name == model.fact else tables.read(name))
+
+
+def _revenue_tile(spark: SparkSession, data_dir: str, label: str, *line_fields: str) -> DataFrame:
+    """A tile that needs only a line's deal and some coarse ``line_fields``, so lines are added up before they match."""
+    tables = LiveTables.open(spark, data_dir)
+    totals = gold.matched_revenue(tables.silver_transactions, tables.silver_opportunity, *line_fields)
+    return _answer(_view_over(totals, tables, _OVER_MATCHED_REVENUE), label)
 
 
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +69,7 @@ def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month, named by the UTC instant at which it starts."""
-    trend = _tile(spark, data_dir, "revenue_trend")
+    trend = _revenue_tile(spark, data_dir, "revenue_trend", f"trunc({gold.SALE_DATE}, 'month') AS transaction_date")
     return trend.selectExpr(f"{utc_midnight('month_start')} AS month_start", *_REVENUE)
 
 
@@ -60,7 +80,7 @@ def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per sales channel, as written by the tills."""
-    return _tile(spark, data_dir, "revenue_by_channel")
+    return _revenue_tile(spark, data_dir, "revenue_by_channel", "sales_channel")
 
 
 def revenue_by_brand(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
@@ -70,12 +90,12 @@ def revenue_by_brand(spark: SparkSession, data_dir: str, top: int | None = None)
 
 def revenue_by_customer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per current customer type."""
-    return _tile(spark, data_dir, "revenue_by_customer_type")
+    return _revenue_tile(spark, data_dir, "revenue_by_customer_type")
 
 
 def revenue_by_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per payment mode, unlisted modes included."""
-    return _tile(spark, data_dir, "revenue_by_payment_mode")
+    return _revenue_tile(spark, data_dir, "revenue_by_payment_mode", "payment_mode")
 
 
 def state_performance(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
@@ -85,22 +105,24 @@ def state_performance(spark: SparkSession, data_dir: str, top: int | None = None
 
 def revenue_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per current customer industry."""
-    return _tile(spark, data_dir, "revenue_by_industry")
+    return _revenue_tile(spark, data_dir, "revenue_by_industry")
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per current billing country."""
-    return _tile(spark, data_dir, "revenue_by_country")
+    return _revenue_tile(spark, data_dir, "revenue_by_country")
 
 
 def transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct transactions per year and month."""
-    return _tile(spark, data_dir, "transactions_by_month")
+    """Distinct transactions per year and month. Matching lines to deals could only repeat them, so it is skipped."""
+    tables = LiveTables.open(spark, data_dir)
+    lines = tables.silver_transactions.selectExpr("*", f"{gold.SALE_DATE} AS transaction_date")
+    return _answer(_view_over(lines, tables, SALES_METRICS), "transactions_by_month")
 
 
 def metrics_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures at the finest grain, for export to other tools."""
-    return live_metrics(spark, data_dir).query(DIMENSIONS)
+    return live_metrics(spark, data_dir).query([field.name for field in DIMENSIONS])
 
 
 def metrics_formatted(spark: SparkSession, data_dir: str) -> DataFrame:

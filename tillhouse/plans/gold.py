@@ -30,7 +30,9 @@ SALE_MATCH_NAME = f"{normalized_name('opportunity_name')} AS match_name"
 DEAL_MATCH_NAME = f"{normalized_name('name')} AS match_name"
 
 # The month under which a sale is stored. The calendar bounds their number, however wrong a clock is.
-SALE_MONTH = f"IF({in_calendar('transaction_date')}, {month_label('transaction_date')}, 'undated')"
+UNDATED = "undated"
+SALE_MONTH = f"IF({in_calendar('transaction_date')}, {month_label('transaction_date')}, '{UNDATED}')"
+SALE_DATE = utc_date("transaction_timestamp")
 
 _DEAL_COLUMNS = ("name", "stage_name", "owner_id", "amount", "account_id AS customer_id")
 
@@ -79,8 +81,17 @@ def fact_sales(lines: DataFrame, opportunities: DataFrame) -> DataFrame:
     return _match(lines, opportunities.selectExpr(*_DEAL_COLUMNS))
 
 
-def restatable_fact_sales(lines: DataFrame, opportunities: DataFrame, *extra: str) -> DataFrame:
-    """``fact_sales`` with the ``extra`` columns of its lines, and a flag ``is_extra_match``.
+def matched_revenue(lines: DataFrame, opportunities: DataFrame, *by: str) -> DataFrame:
+    """``fact_sales`` condensed to the ``revenue`` per deal name and the expressions ``by`` over the lines.
+
+    Adding up before the join leaves it few rows, and one per group of even the hottest name.
+    """
+    totals = lines.groupBy("opportunity_name", *map(F.expr, by)).agg(F.expr(f"sum({LINE_REVENUE}) AS revenue"))
+    return join_on_name(totals, opportunities.selectExpr(*_DEAL_COLUMNS), "opportunity_name", "name")
+
+
+def restatable_fact_sales(lines: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """``fact_sales`` with a flag ``is_extra_match``.
 
     The flag is false on exactly one row of each line. It tells a line that was matched twice from
     one that was rung up twice, so the lines can be recovered from the facts alone.
@@ -88,10 +99,10 @@ def restatable_fact_sales(lines: DataFrame, opportunities: DataFrame, *extra: st
     named = opportunities.where("name IS NOT NULL").selectExpr("*", DEAL_MATCH_NAME)
     firsts = named.groupBy("match_name").agg(F.min("id").alias("first_id"))
     deals = lookup(named, firsts, "match_name").selectExpr(*_DEAL_COLUMNS, "id <> first_id AS is_extra_match")
-    return _match(lines, deals, *extra).fillna(False, "is_extra_match")
+    return _match(lines, deals).fillna(False, "is_extra_match")
 
 
-def _match(lines: DataFrame, deals: DataFrame, *extra: str) -> DataFrame:
+def _match(lines: DataFrame, deals: DataFrame) -> DataFrame:
     return join_on_name(lines, deals, "opportunity_name", "name").selectExpr(
         "transaction_id",
         "opportunity_name",
@@ -101,11 +112,10 @@ def _match(lines: DataFrame, deals: DataFrame, *extra: str) -> DataFrame:
         "selling_price",
         "discount_amount",
         "transaction_timestamp",
-        f"{utc_date('transaction_timestamp')} AS transaction_date",
+        f"{SALE_DATE} AS transaction_date",
         "payment_mode",
         "sales_channel",
         *deals.columns,
-        *extra,
     )
 
 
@@ -115,17 +125,11 @@ def changed_deal_names(before: DataFrame, after: DataFrame) -> DataFrame:
     return changes.where("name IS NOT NULL").selectExpr(DEAL_MATCH_NAME).distinct()
 
 
-def under_names(facts: DataFrame, names: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The facts whose deal name is one of ``names``, or with ``left_anti`` all the others."""
-    return lookup(facts.selectExpr("*", SALE_MATCH_NAME), names, "match_name", how).drop("match_name")
-
-
-def restate_fact_sales(facts: DataFrame, opportunities: DataFrame, changed_names: DataFrame, *extra: str) -> DataFrame:
-    """Update ``restatable_fact_sales`` by matching only the lines under the ``changed_deal_names`` again."""
+def rematch(facts: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Recover the lines behind rows of ``restatable_fact_sales``, and match them with other opportunities."""
     matched_columns = opportunities.selectExpr(*_DEAL_COLUMNS).columns
-    lines = under_names(facts, changed_names).where("NOT is_extra_match").drop(*matched_columns, "is_extra_match")
-    kept = under_names(facts, changed_names, "left_anti")
-    return kept.unionByName(restatable_fact_sales(lines, opportunities, *extra))
+    lines = facts.where("NOT is_extra_match").drop(*matched_columns, "is_extra_match")
+    return restatable_fact_sales(lines, opportunities)
 
 
 def restatement_effect(before: DataFrame, after: DataFrame) -> DataFrame:

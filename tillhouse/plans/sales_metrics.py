@@ -120,7 +120,7 @@ MEASURES = (
     Measure(
         "avg_transaction_value",
         "ratio",
-        ("total_revenue", "transaction_count"),
+        (LINE_REVENUE, "transaction_id"),
         DOLLARS,
         Description("Average Transaction Value", "Revenue per receipt", ("average order value", "AOV", "avg sale")),
     ),
@@ -142,3 +142,20 @@ MEASURES = (
 
 SALES_METRICS = MetricModel("fact_sales", "What was sold, when, how and to whom", DIMENSIONS, MEASURES)
 ALL_MEASURES = tuple(measure.name for measure in MEASURES)
+
+# The merchandisers' view of the same dashboard: revenue after discount, and subcategories for categories.
+MERCHANDISING_METRICS = SALES_METRICS.redefined(
+    Measure(
+        "total_revenue",
+        "sum",
+        (f"{LINE_REVENUE} - zeroifnull(discount_amount)",),
+        DOLLARS,
+        Description("Total Revenue", "Price times quantity, less discount", ("revenue", "sales", "total sales")),
+    ),
+    Dimension(
+        "product_category",
+        PRODUCT,
+        "subcategory",
+        Description("Product Category", "The product's current subcategory", ("category", "product type")),
+    ),
+)

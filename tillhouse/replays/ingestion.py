@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.ingest import (
+    LOAD_ID,
     full_sync,
     ingest_crm,
     ingest_database,
@@ -39,7 +40,7 @@ def _stored_rows(replay: Replay, table: BronzeTable, *columns: str) -> DataFrame
 def _merge_arrivals(replay: Replay, table: BronzeTable) -> DataFrame:
     for arrived in replay.arrivals():
         merge_changes(replay.warehouse, table, arrived.read(table.feed))
-    return replay.warehouse.bronze.read(table.name)
+    return replay.warehouse.bronze.read(table.name).drop(LOAD_ID)
 
 
 def _load_sales_files(replay: Replay) -> CsvLoader:

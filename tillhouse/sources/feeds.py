@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import quoted_name
+from tillhouse.sources.folders import Folder
 
 # The text fields of a sale line, as the tills write them.
 SALES_FIELDS = (
@@ -48,6 +49,9 @@ class Feeds:
         """The same files, narrowed to one period of arrival."""
         return replace(self, since=since, before=before)
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def read(self, name: str) -> DataFrame:
         """One feed. Its files are listed once, so every use within a job sees the same rows."""
         if name not in self._opened:

@@ -34,6 +34,13 @@ class Version:
     parts: dict[str, str]
     notes: dict[str, Any]
 
+    def parts_unlike(self, other: Version) -> set[str]:
+        """The parts that were added, rewritten or removed between two versions."""
+        return {part for part, _ in self.parts.items() ^ other.parts.items()}
+
+    def parts_written_after(self, number: int) -> set[str]:
+        return {part for part, folder in self.parts.items() if _written_for(folder) > number}
+
 
 _NO_VERSION = Version(0, StructType(), {}, {})
 
@@ -87,18 +94,35 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}")
         self._publish(base, rows.schema, {part: folder}, notes)
 
-    def put_each(self, part_of: str, rows: DataFrame, notes: Notes = None, keep_others: bool = True) -> list[str]:
+    def put_each(
+        self,
+        part_of: str,
+        rows: DataFrame,
+        notes: Notes = None,
+        keep_others: bool = True,
+        instead_of: Collection[str] = (),
+        sorted_by: str = "part",
+    ) -> list[str]:
         """Put, all at once, one part per value of the expression ``part_of``, and return their names.
 
-        It must take few values, made of letters, digits, dashes and underscores, like months.
+        It must take few values, made of letters, digits, dashes and underscores, like months. The parts
+        ``instead_of`` leave the table in the same step. A part gets as many files as its size calls for.
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        rows.withColumn("part", F.expr(part_of)).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        arranged = rows.withColumn("part", F.expr(part_of)).hint("rebalance", "part")
+        arranged.sortWithinPartitions("part", sorted_by).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         parts = self._parts_in(folder)
-        self._publish(base, rows.schema, parts, notes)
+        remaining = {part: place for part, place in base.parts.items() if part not in instead_of}
+        self._publish(replace(base, parts=remaining), rows.schema, parts, notes)
         return list(parts)
 
+    def note(self, notes: Mapping[str, Any]) -> None:
+        """Save notes without touching the rows, unless the table has them already."""
+        version = self.version()
+        if any(version.notes.get(name) != value for name, value in notes.items()):
+            self._publish(version, version.schema, {}, notes)
+
     def unused_folders(self, keep_versions: int = 7) -> list[str]:
         """The data folders that none of the newest versions needs, for a retention job to remove.
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.revised import current_rows
 from tillhouse.sources.streams import StreamTable
 from tillhouse.sources.tables import Table
 
@@ -25,7 +26,7 @@ class Layer:
         return StreamTable(self.spark, f"{self.path}/{name}")
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+        return current_rows(self.table(name))
 
     def create_views(self, prefix: str) -> None:
         """Make each table, as it is now, available to ``spark.sql`` as ``<prefix>_<name>``."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.changes import split_by_changed_keys
 from tillhouse.operators.ordered import in_order, max_before
 from tillhouse.plans.silver import IS_LOW_STOCK
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.streams import for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -33,19 +37,24 @@ def raise_low_stock_alerts(warehouse: Warehouse, updates: DataFrame) -> Table:
     feed is spread over many tasks. They are stored after a batch's alerts: a batch that was stopped
     in between finds the old statuses again and rewrites the same alerts.
     """
-    alerts, statuses = warehouse.gold.table("low_stock_alerts"), warehouse.silver.table("stock_status")
-    positions = updates.where("inventory_id IS NOT NULL").withColumn("status", F.expr(_STATUS))
+    alerts = warehouse.gold.table("low_stock_alerts")
+    statuses = KeyedTable(warehouse.silver.table("stock_status"), "inventory_id")
 
     def process(batch: DataFrame, number: int) -> None:
-        version = statuses.version()
+        version, reported = statuses.table.version(), batch.select("inventory_id", "status")
         if version.notes.get("batch") == number:
             return
-        known = statuses.read(version)
+        if version.number:
+            buckets = statuses.buckets_of(batch)
+            known, untouched = split_by_changed_keys(statuses.table.read(version, buckets), batch, statuses.key)
+            store = partial(statuses.put, buckets)
+        else:
+            known, untouched, store = reported.limit(0), reported.limit(0), statuses.replace
         alerts.put(f"batch-{number}", _falls(batch, known))
-        merged = known.unionByName(batch.select(*known.columns)).groupBy("inventory_id")
-        statuses.replace(merged.agg(F.max("status").alias("status")), {"batch": number})
+        merged = known.union(reported).groupBy("inventory_id").agg(F.max("status").alias("status"))
+        store(untouched.union(merged), {"batch": number})
 
-    statuses.create(positions.select("inventory_id", "status").schema)
+    positions = updates.where("inventory_id IS NOT NULL").withColumn("status", F.expr(_STATUS))
     for_each_batch(positions, alerts.checkpoint, process)
     return alerts
 

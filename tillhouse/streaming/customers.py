@@ -2,32 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.ingest import merge_changes
-from tillhouse.operators.changes import as_open_versions
-from tillhouse.plans import bronze, gold, silver
+from tillhouse.jobs.masters import CUSTOMERS, refresh_gold_master
 from tillhouse.sources.streams import for_each_batch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-_LATEST_ACCOUNTS = replace(bronze.ACCOUNT, name="account_latest", keeps_history=False)
-
 
 def maintain_dim_customer(warehouse: Warehouse, changes: DataFrame) -> Table:
-    """Apply each batch of account changes to gold ``dim_customer``.
+    """Apply each batch of account changes to gold ``dim_customer``. Customers outside a batch stay as they are.
 
-    Each account's newest row is kept in bronze, deleted or not. The dimension alone would forget a
-    removed customer, and a late older row would bring them back.
+    Changes pass through the account history that the daily job keeps too, so both can take turns on one
+    warehouse. The dimension alone would forget a removed customer, and a late older row would bring them back.
     """
-    dimension = warehouse.gold.table("dim_customer")
+    dimension = warehouse.gold.table(CUSTOMERS.name)
 
     def apply(batch: DataFrame, _: int) -> None:
-        merge_changes(warehouse, _LATEST_ACCOUNTS, batch)
-        accounts = as_open_versions(warehouse.bronze.read(_LATEST_ACCOUNTS.name), _LATEST_ACCOUNTS.keys)
-        dimension.replace(gold.dim_customer(silver.ACCOUNT.clean(accounts)))
+        merge_changes(warehouse, CUSTOMERS.source, batch)
+        refresh_gold_master(warehouse, CUSTOMERS)
 
-    for_each_batch(changes.where("id IS NOT NULL"), dimension.checkpoint, apply)
+    for_each_batch(changes, dimension.checkpoint, apply)
     return dimension

@@ -25,6 +25,10 @@ SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 SLICE_ROWS = Setting("spark.tillhouse.sliceRows", 50_000)
 # A merge may broadcast the 8-byte key hashes of up to this many changes.
 BROADCAST_KEYS = Setting("spark.tillhouse.broadcastKeys", 2_000_000)
+# A keyed table is created with at least this many hash buckets.
+MIN_BUCKETS = Setting("spark.tillhouse.minBuckets", 8)
+# A fact table is folded together once one of its sections has more parts than this.
+UNFOLDED_WRITES = Setting("spark.tillhouse.unfoldedWrites", 40)
 # For input below this size, looking for a better plan costs more than it can save.
 SMALL_BYTES = Setting("spark.tillhouse.smallBytes", 2**20)
 
