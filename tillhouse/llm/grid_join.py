@@ -170,10 +170,11 @@ def _join_blocks(members: pa.Table, high_start: int, min_cosine: float, epsilon:
             if left == right:
                 linked = np.triu(linked, 1)
             if linked.any():
-                these, those = (rows[side][found] for side, found in zip((left, right), np.nonzero(linked)))
-                np.add.at(neighbours, these, copies[those])
-                np.add.at(neighbours, those, copies[these])
-                forest.link(these, those)
+                these, those = rows[left], rows[right]
+                neighbours[these] += linked @ copies[those]
+                neighbours[those] += copies[these] @ linked
+                first, second = np.nonzero(linked & (forest.roots[these, None] != forest.roots[those]))
+                forest.link(these[first], those[second])
     return pa.table({"rank": ranks, "root": ranks[forest.roots], "neighbours": neighbours}).filter(neighbours > 0)
 
 
