@@ -45,6 +45,7 @@ def test_shapes_equal_a_plain_search(spark, tmp_path):
     ("text", "expected"),
     [
         ('a = "x7Kq"; b = a + "9fLm"; db_password = b', ["x7Kq", "9fLm"]),
+        ('some prose token = "r2Vb8zQp4" and more', ["r2Vb8zQp4"]),
         ('String privateKey = "r2$Vb!8zQ#p4";', ["r2$Vb!8zQ#p4"]),
         ("dbPwd: str = 'r2Vb8zQp4'", ["r2Vb8zQp4"]),
         ('{"user": "r2Vb8zQp4", "credentials": "u8Jd3kLs0a"}', ["u8Jd3kLs0a"]),
@@ -77,10 +78,9 @@ def test_literals_that_reach_a_sensitive_name_are_found(text, expected):
         'if pwd == "r2Vb8zQp4": pass',
         "Bring your credentials: everybody must show them.",
         'tokenizer = "r2Vb8zQp4"',
-        'token = "r2Vb8zQp4"',
     ],
 )
-def test_other_literals_and_those_already_found_by_shape_are_not_added(text):
+def test_other_literals_are_left_alone(text):
     assert literals(text) == []
 
 

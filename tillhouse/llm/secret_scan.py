@@ -76,8 +76,8 @@ def find_secrets(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     """An array of the findings in a whole text, by ``start`` and then in the order of ``KINDS``.
 
     Offsets are code points, with ``end`` exclusive. A finding of the kind ``literal`` reaches the
-    sensitive ``name`` with a ``score`` of at least ``min_score``, and lies within no other finding. Findings
-    of different kinds may overlap. A null or empty text has none.
+    sensitive ``name`` with a ``score`` of at least ``min_score``. Findings of different kinds may overlap.
+    A null or empty text has none.
     """
     return map_texts(text, lambda texts: {"findings": scan_texts(texts, min_score)}, _FINDINGS)["findings"]
 
@@ -100,11 +100,7 @@ def scan_texts(texts: pa.Array, min_score: float = MIN_SCORE) -> list[list[Findi
             matches = pattern.finditer(texts[row].as_py())
             found[row] += [Finding(kind, *match.span()) for match in matches if len(match[group]) >= min_length]
     for row in _rows_matching(texts, _MAY_ASSIGN):
-        text = texts[row].as_py()
-        taken = bytearray(len(text))
-        for finding in found[row]:
-            taken[finding.start : finding.end] = b"\x01" * (finding.end - finding.start)
-        found[row] += [literal for literal in _literals(text, min_score) if 0 in taken[literal.start : literal.end]]
+        found[row] += _literals(texts[row].as_py(), min_score)
     return [sorted(row, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end)) for row in found]
 
 
