@@ -25,6 +25,8 @@ _WIDTHS = (2, 3, 4)
 _STRIDE = _WINDOW - max(_WIDTHS) + 1
 # Fills a short window. This byte never occurs in UTF-8.
 _PADDING = 0xFF
+# In scripts without spaces, so many bytes count as a word.
+_UNSPACED_WORD_BYTES = 12
 _BATCH = 64
 _LEARNING_RATE = 0.02
 _LETTER = regex.compile(r"\p{L}")
@@ -40,7 +42,7 @@ class LanguageModel:
     bias: np.ndarray
 
     def identify(self, text: Column | str) -> Column:
-        """A struct of a whole text's ``language`` and its ``score``: the mean probability over the text's bytes.
+        """A struct of a whole text's ``language`` and its ``score``: the mean probability over the text's words.
 
         A tie goes to the first language in alphabetical order. The language is ``und``, with score 0, if the
         text is null or has no letter, or if the model has learned no language.
@@ -52,7 +54,10 @@ class LanguageModel:
             return {"language": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         windows, sizes, offsets = _cut_into_windows(*flat_bytes(texts))
         pooled = [self._pool(self._responses(windows[at : at + _BATCH])) for at in range(0, len(windows), _BATCH)]
-        votes = reduce_each(np.add, self._softmax(np.concatenate(pooled)) * sizes[:, None], offsets, np.float64)
+        # Voting by bytes would favour languages with long words or wide characters in a mixed text.
+        spaces = windows <= ord(" ")
+        words = np.maximum((spaces[:, 1:] & ~spaces[:, :-1]).sum(axis=1), sizes / _UNSPACED_WORD_BYTES)
+        votes = reduce_each(np.add, self._softmax(np.concatenate(pooled)) * words[:, None], offsets, np.float64)
         has_letter = np.array([_LETTER.search(text) is not None for text in texts.to_pylist()])
         return {
             "language": np.where(has_letter, np.array(self.languages, object)[votes.argmax(axis=1)], UNDETERMINED),
