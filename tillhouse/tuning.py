@@ -33,9 +33,13 @@ UNFOLDED_WRITES = Setting("spark.tillhouse.unfoldedWrites", 40)
 SMALL_BYTES = Setting("spark.tillhouse.smallBytes", 2**20)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate from file sizes, which starts no job and errs high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Going by the optimizer's estimate from file sizes, which starts no job and errs high after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < SMALL_BYTES.of(rows)
+    return estimated_bytes(rows) < SMALL_BYTES.of(rows)
 
 
 @contextmanager
