@@ -5,9 +5,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.comparison import assert_matches, connect
 from tests.helpers import rows_of
-from tests.llm.corpus import smallest_connected
+from tests.llm.corpus import smallest_connected, write_corpus
 from tillhouse.llm.grid_join import _close_blocks, close_intervals, embedding_groups
+from tillhouse.llm.queries import EMBEDDING_DUPLICATES_SQL, embedding_duplicates
 
 
 @pytest.mark.parametrize(("dimensions", "block_rows", "min_cosine"), [(3, 50, 0.997), (64, 8192, 0.9)])
@@ -37,6 +39,12 @@ def test_odd_vectors_have_defined_results(spark):
     assert rows_of(found) == Counter([*expected, (20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False)])
 
 
+def test_the_report_matches_its_sql(spark, tmp_path):
+    vectors = [*np.random.default_rng(1).standard_normal((80, 5)).tolist(), None, [0.0] * 5, [1.0, None], [math.nan]]
+    folder = write_corpus(tmp_path, embeddings=list(enumerate(vectors + vectors[75:])))
+    assert_matches(embedding_duplicates(spark, folder), connect(folder), EMBEDDING_DUPLICATES_SQL)
+
+
 def test_distant_intervals_are_skipped_within_a_task():
     points = np.arange(8192.0)[:, None]
     pairs = list(close_intervals(points, range(8192), range(8192), epsilon=2))

@@ -23,14 +23,45 @@ from tillhouse.llm.simhash import simhash_groups
 from tillhouse.llm.token_counts import count_tokens
 from tillhouse.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity_model
 from tillhouse.llm.transducer import PieceVocabulary
+from tillhouse.tuning import estimated_bytes
 
 END_OF_DOCUMENT_ID = 2
 
+_BYTES_WORTH_A_TASK = 2 * 2**20
+
+# What ``embedding_duplicates`` returns, stated for DuckDB by comparing all pairs.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x <> 0)) > 0
+), links AS (
+    SELECT a.vec_id, b.vec_id AS other FROM usable AS a JOIN usable AS b ON len(a.vector) = len(b.vector)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+), reachable (vec_id, lower_id) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT other, lower_id FROM reachable JOIN links USING (vec_id) WHERE lower_id < other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id) AS n_links,
+    min(lower_id) AS component_id, min(lower_id) = vec_id AS kept
+FROM reachable
+GROUP BY vec_id
+"""
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents. One small file is a single row group, so its rows are first dealt out to several tasks."""
+    docs = _table(spark, data_dir, "documents")
+    tasks = estimated_bytes(docs) // _BYTES_WORTH_A_TASK
+    is_one_small_file = 1 < tasks <= spark.sparkContext.defaultParallelism and len(docs.inputFiles()) == 1
+    return docs.repartition(tasks) if is_one_small_file else docs
+
+
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -52,7 +83,7 @@ def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. The held-out ones show how accurate the model is."""
     found = language_model(spark, data_dir).identify("text")
-    return _table(spark, data_dir, "documents").select(
+    return read_documents(spark, data_dir).select(
         "doc_id",
         _held_out_from_languages().alias("held_out"),
         found["language"].alias("lang_pred"),
@@ -73,7 +104,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans. The held-out ones show how accurate the model is."""
     found = toxicity_model(spark, data_dir).assess("text")
-    return _table(spark, data_dir, "documents").select(
+    return read_documents(spark, data_dir).select(
         "doc_id",
         _held_out_from_toxicity().alias("held_out"),
         found["score"].alias("score"),
@@ -85,7 +116,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's byte-level ids and of the bytes decoded from them, to audit a tokenization."""
     vocabulary = ByteBpe.load(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    coded = _table(spark, data_dir, "documents").select("doc_id", vocabulary.round_trip("text").alias("coded"))
+    coded = read_documents(spark, data_dir).select("doc_id", vocabulary.round_trip("text").alias("coded"))
     return coded.select(
         "doc_id",
         F.size("coded.ids").cast("long").alias("n_tokens"),
@@ -103,7 +134,7 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack_pieces(document_pieces(_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
+    return pack_pieces(document_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +149,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.expr(f"bigint(size(filter(findings, f -> f.kind = '{kind}')))").alias(f"n_{kind}")
 
-    scanned = _table(spark, data_dir, "documents").select("doc_id", find_secrets("text").alias("findings"))
+    scanned = read_documents(spark, data_dir).select("doc_id", find_secrets("text").alias("findings"))
     return scanned.select(
         "doc_id",
         *map(counted, SHAPES),
@@ -130,7 +161,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition figures, and whether the quality rules keep it."""
-    assessed = _table(spark, data_dir, "documents").select("doc_id", repetition_quality("text").alias("quality"))
+    assessed = read_documents(spark, data_dir).select("doc_id", repetition_quality("text").alias("quality"))
     return assessed.select("doc_id", "quality.*").drop("repeat_spans")
 
 
@@ -141,7 +172,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
-    groups = simhash_groups(_table(spark, data_dir, "documents"))
+    groups = simhash_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
@@ -152,7 +183,7 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
 
     common = [TEMPLATES.index(name) for name in COMMON_NAMES]
-    scanned = scan_licenses(_table(spark, data_dir, "documents"))
+    scanned = scan_licenses(read_documents(spark, data_dir))
     return scanned.withColumn("base", F.filter("matches", lambda match: match["template"].isin(common))).select(
         "doc_id",
         "n_words",
@@ -168,5 +199,5 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_count_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one training sequence."""
     vocabulary = PieceVocabulary.load(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    counted = _table(spark, data_dir, "documents").select("doc_id", count_tokens("text", vocabulary).alias("size"))
+    counted = read_documents(spark, data_dir).select("doc_id", count_tokens("text", vocabulary).alias("size"))
     return counted.select("doc_id", "size.*", (F.col("size.n_tokens") > SEQUENCE_LENGTH).alias("over_limit"))
