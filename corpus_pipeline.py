@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.packing import pack_pieces
-from tillhouse.llm.queries import document_pieces, language_model, toxicity_model
+from tillhouse.llm.queries import document_pieces, language_model, read_documents, toxicity_model
 from tillhouse.llm.secret_scan import redact_secrets
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import TOXIC_SCORE
@@ -65,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each result is stored in the shared folder and read again."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
