@@ -82,7 +82,8 @@ def _follow(
     """Replace in ``target`` the records that have changed in ``source``, by ``build`` of their rows in ``inputs``."""
     bronze, stored = source.table.version(), target.table.version()
     seen, caught_up = stored.notes.get("bronze_version", 0), {"bronze_version": bronze.number}
-    if rebuild or not stored.number or bronze.notes.get("replaced_in", 0) > seen:
+    replaced_in = bronze.notes.get("replaced_in", 0) if source.bucket_count else bronze.number
+    if rebuild or not stored.number or replaced_in > seen:
         target.replace(build(inputs.read()), {**caught_up, **notes_for(None)}, source.bucket_count)
     elif buckets := bronze.parts_written_after(seen):
         changed = source.table.read(bronze, buckets).where(f"{LOAD_ID} > {seen}").select(key)
