@@ -113,7 +113,8 @@ def test_every_price_change_is_reported_with_the_days_observed(spark):
 
 
 def test_elasticity_compares_a_product_only_with_itself(spark):
-    sold = [("cheap", 1, 400), ("cheap", 2, 100), ("cheap", 2, -5), ("dear", 500, 4), ("dear", 1000, 1), ("fixed", 7, 9)]
+    sold = [("cheap", 1, 400), ("cheap", 2, 100), ("cheap", 2, -5)]
+    sold += [("dear", 500, 4), ("dear", 1000, 1), ("fixed", 7, 9)]
     lines = table(spark, "product_id string, selling_price int, quantity int", sold)
     products = lines.select("product_id").distinct().selectExpr("*", "'all' AS category")
     assert tuple(elasticity_by_category(lines, products).first()) == ("all", 5, 3, pytest.approx(-2))
@@ -155,8 +156,9 @@ def test_a_stay_in_a_stage_lasts_through_changes_that_keep_the_stage(spark):
 
 def test_growth_compares_calendar_months_and_not_neighbouring_rows(spark):
     sold = [(date(2025, 2, 9), 50), (date(2026, 1, 9), -100), (date(2026, 2, 9), 200)]
+    facts = table(spark, "transaction_date date, selling_price int", sold, "1 AS quantity", "'p' AS product_id")
     tables = {
-        "fact_sales": table(spark, "transaction_date date, selling_price int", sold, "1 AS quantity", "'p' AS product_id"),
+        "fact_sales": facts,
         "dim_product": spark.sql("SELECT 'p' AS product_id, 'all' AS category"),
         "dim_calendar": dim_calendar(spark),
     }
@@ -169,6 +171,7 @@ def test_growth_compares_calendar_months_and_not_neighbouring_rows(spark):
 
 def test_a_stores_silent_days_count_in_its_average(spark):
     sold = [("t1", january(1), 4), ("t1", january(1), 8), ("t2", january(3), 3)]
-    lines = table(spark, "transaction_id string, transaction_timestamp timestamp, gross_amount long", sold, "'s' AS store_id")
+    schema = "transaction_id string, transaction_timestamp timestamp, gross_amount long"
+    lines = table(spark, schema, sold, "'s' AS store_id")
     series = [row[2:] for row in sorted(rows_of(daily_series_by_store(lines, dim_calendar(spark))))]
     assert series == [(False, 1, 12, 12.0), (True, 0, 0, 6.0), (True, 1, 3, 5.0)]

@@ -76,7 +76,8 @@ def test_the_daily_job_runs_on_files_alone_and_writes_nothing_without_input(spar
 
         seen = received_by(folder, stops[:run], pulled_by_cursor=True)
         seen.execute(f"CREATE TABLE pos_transactions AS {spec_sql('ingest_csv_incremental')}")
-        before, [loaded] = loaded, seen.sql("SELECT count(DISTINCT file_name), count(*) FROM pos_transactions").fetchall()
+        before = loaded
+        [loaded] = seen.sql("SELECT count(DISTINCT file_name), count(*) FROM pos_transactions").fetchall()
         sizes = [len(seen.sql(spec_sql(name))) for name in ("fact_sales", *(master.name for master in GOLD_MASTERS))]
         counters = seen.sql(spec_sql("kpi_totals")).select("total_revenue, transaction_count, unique_customers")
         expected.append((run, loaded[0] - before[0], loaded[1] - before[1], *sizes, *counters.fetchall()[0]))
@@ -129,7 +130,8 @@ def test_streaming_one_account_keeps_all_other_customers_and_their_files(spark,
     warehouse = replay.warehouse
     ingest_crm(warehouse, replay.feeds, cumulative=True)
     refresh_gold_master(warehouse, CUSTOMERS)
-    tables = [warehouse.bronze.table("account"), warehouse.silver.table("account"), warehouse.gold.table("dim_customer")]
+    tables = [layer.table("account") for layer in (warehouse.bronze, warehouse.silver)]
+    tables.append(warehouse.gold.table("dim_customer"))
     versions, names = [table.version() for table in tables], dict(row[:2] for row in tables[2].read().collect())
 
     values = {"id": min(names), "name": "renamed", "isdeleted": False, "lastmodifieddate": utc(2029, 1, 1)}

@@ -114,7 +114,9 @@ def test_any_number_of_breakdowns_scans_the_facts_twice(shuffling, odd_feeds):
         assert sum("transaction_id" in scan for scan in scans) == 2
 
 
-@pytest.mark.parametrize("by", ["trend", "by_channel", "by_payment_mode", "by_customer_type", "by_industry", "by_country"])
+@pytest.mark.parametrize(
+    "by", ["trend", "by_channel", "by_payment_mode", "by_customer_type", "by_industry", "by_country"]
+)
 def test_revenue_is_added_up_before_the_name_join(shuffling, odd_feeds, by):
     plan = plan_of(getattr(dashboard, f"revenue_{by}")(shuffling, odd_feeds))
     assert "partial_sum" in plan.partition("SortMergeJoin [upper(trim(opportunity_name")[2]

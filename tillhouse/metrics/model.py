@@ -108,8 +108,8 @@ class MetricModel:
         """This model with ``fields`` in place of those that have their names."""
         old = ((self.dimension if isinstance(field, Dimension) else self.measure)(field.name) for field in fields)
         new = dict(zip(old, fields))
-        dimensions, measures = (tuple(new.get(each, each) for each in kind) for kind in (self.dimensions, self.measures))
-        return replace(self, dimensions=dimensions, measures=measures)
+        dimensions = tuple(new.get(field, field) for field in self.dimensions)
+        return replace(self, dimensions=dimensions, measures=tuple(new.get(field, field) for field in self.measures))
 
     def dimension(self, name: str) -> Dimension:
         return _find(self.dimensions, name, "dimension")

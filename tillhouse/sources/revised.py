@@ -78,7 +78,8 @@ class RevisedTable:
     ) -> None:
         number = self.table.version().number + 1
         marked = rows.withColumns({REVISION_KEY: F.expr(self.key), "written_in": F.lit(number)})
-        self.table.put_each(f"concat({self.section}, '_{number}')", marked, notes, keep_others, instead_of, REVISION_KEY)
+        part = f"concat({self.section}, '_{number}')"
+        self.table.put_each(part, marked, notes, keep_others, instead_of, REVISION_KEY)
 
     def _list(self, revised: DataFrame) -> dict[str, int]:
         """Store the longer list of revised keys. It counts only once the table's notes point to it."""
