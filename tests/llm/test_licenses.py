@@ -39,7 +39,8 @@ def test_common_names_equal_a_plain_search(spark, tmp_path):
 
 def test_each_notice_wins_over_its_relatives(spark):
     found = matches_in(spark, [f"one two /* {notice.text} */ three" for notice in NOTICES], NOTICES)
-    assert [[(m["label"], m["start"], m["score"]) for m in row] for row in found] == [[(n.label, 2, 1)] for n in NOTICES]
+    best = [[(match["label"], match["start"], match["score"]) for match in row] for row in found]
+    assert best == [[(notice.label, 2, 1)] for notice in NOTICES]
 
 
 def test_edits_move_votes_to_neighbouring_diagonals_which_are_merged(spark):

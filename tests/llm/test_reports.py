@@ -24,7 +24,7 @@ REPORTS = [
     queries.license_report,
     queries.token_count_report,
 ]
-CLASHING = ["score", "held_out", "ids", "start", "length", "words", "hash", "count", "rank", "row", "vector", "fingerprint"]
+CLASHING = "score held_out ids start length words hash count rank row vector fingerprint".split()
 
 
 def labelled_documents():
@@ -57,7 +57,8 @@ def test_held_out_labels_do_not_reach_the_models(spark, tmp_path_factory):
     docs, labels = labelled_documents()
     relabelled = [(n, text, "xx" if remainder(n, 3) == 1 else lang, "other") for n, text, lang, *_ in docs]
     flipped = [(n, 1 - toxic if remainder(n, 5) == 0 else toxic) for n, toxic in labels]
-    folders = [write_corpus(tmp_path_factory.mktemp("corpus"), *tables) for tables in ((docs, labels), (relabelled, flipped))]
+    corpora = [(docs, labels), (relabelled, flipped)]
+    folders = [write_corpus(tmp_path_factory.mktemp("corpus"), *tables) for tables in corpora]
     for report in (queries.document_languages, queries.document_toxicity):
         assert rows_of(report(spark, folders[0])) == rows_of(report(spark, folders[1]))
 

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -64,8 +65,8 @@ def test_crowded_buckets_are_cut_without_losing_a_link(spark):
     assert [row.component_id for row in groups] == smallest_connected(len(values), pairs_within(values, 2))
 
     different = frame_of(session, list(set(values)))
-    largest = [_bucket_members(different, 2, limit).groupBy("bucket").count().groupBy().max("count") for limit in (10, 400)]
-    assert largest[0].first()[0] <= 10 < largest[1].first()[0]
+    cut, uncut = (Counter(row.bucket for row in _bucket_members(different, 2, limit).collect()) for limit in (10, 400))
+    assert max(cut.values()) <= 10 < max(uncut.values())
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
@@ -75,4 +76,4 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs.coalesce(2))
     assert kept.columns == docs.columns
     expected = [(11, ""), (3, "a  b c d"), (8, "its own text"), (None, "nameless"), (8, "other")]
-    assert sorted(((row.doc_id, (row.text or "").lower()) for row in kept.collect()), key=lambda row: row[1]) == expected
+    assert Counter((row.doc_id, (row.text or "").lower()) for row in kept.collect()) == Counter(expected)

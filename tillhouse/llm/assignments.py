@@ -17,7 +17,8 @@ _OPERATOR = regex.compile(r"[=:>]+|\#define[ \t]+(?P<name>\w+)[ \t]|ENV[ \t]+(?P
 _ASSIGNING = {"=", ":", ":=", "=>"}
 # These two match backwards from an operator.
 _TARGET = regex.compile(
-    r"""(?r)(?P<name>[\w.-]+)(?:["']\]?)?(?::[ ]?&?(?:str|[Ss]tring|bytes|Final)|[ ]string|\[\])?[ \t]*(?P<appends>\+)?"""
+    r"""(?r)(?P<name>[\w.-]+)(?:["']\]?)?"""
+    r"(?::[ ]?&?(?:str|[Ss]tring|bytes|Final)|[ ]string|\[\])?[ \t]*(?P<appends>\+)?"
 )
 _OPENING_TAG = regex.compile(r"(?r)<(?P<name>[\w.-]+)")
 _ELEMENT_TEXT = regex.compile(r"\s*+(?P<text>[^<>\s]++)\s*+</")

@@ -148,7 +148,7 @@ def _verified_spans(candidates: DataFrame) -> DataFrame:
 
 
 def _mark_best(spans: DataFrame) -> DataFrame:
-    """Mark as ``best`` every name, and one notice of each overlapping run: related licenses share most of their words."""
+    """Mark as ``best`` every name, and one notice of each overlapping run, as related licenses overlap."""
     order = Window.partitionBy(*_DOCUMENT, "verbatim").orderBy("start", "candidate")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     merit = Window.partitionBy(*_DOCUMENT, "verbatim", "run").orderBy(F.expr("agreeing * score").desc(), "candidate")

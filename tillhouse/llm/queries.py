@@ -55,7 +55,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's documents. One small file is a single row group, so its rows are first dealt out to several tasks."""
+    """The folder's documents. One small file is a single row group, so it is first dealt out to several tasks."""
     docs = _table(spark, data_dir, "documents")
     tasks = estimated_bytes(docs) // _BYTES_WORTH_A_TASK
     is_one_small_file = 1 < tasks <= spark.sparkContext.defaultParallelism and len(docs.inputFiles()) == 1

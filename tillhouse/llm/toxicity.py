@@ -165,7 +165,8 @@ def _tags_from_document_labels(words: Words, toxic: np.ndarray) -> np.ndarray:
     texts = owners(words.offsets)
     # A word counts once per document, and near copies once in all: repeating a rare word is no evidence.
     counted = _unlike_earlier_texts(words)[texts]
-    text_numbers, forms = np.divmod(pd.unique((texts * len(words.features) + words.forms)[counted]), len(words.features))
+    form_count = len(words.features)
+    text_numbers, forms = np.divmod(pd.unique((texts * form_count + words.forms)[counted]), form_count)
     if toxic[text_numbers].all() or not toxic[text_numbers].any():
         return np.zeros(len(words.forms), bool)
 

@@ -43,7 +43,9 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
-def map_texts(text: Column | str, process: Callable[[pa.Array], Fields], fields: str, slice_bytes: int = 2**20) -> Column:
+def map_texts(
+    text: Column | str, process: Callable[[pa.Array], Fields], fields: str, slice_bytes: int = 2**20
+) -> Column:
     """A struct of ``fields`` for each text, computed by ``process`` from arrays of whole texts.
 
     An array holds about ``slice_bytes``, or one longer text. Null becomes the empty text, and bytes
