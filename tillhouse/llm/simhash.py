@@ -109,17 +109,16 @@ def _bucket_members(different: DataFrame, radius: int, bucket_limit: int) -> Dat
     """
     uncut, masks, settled = different.select("fingerprint", F.lit(0).cast("long").alias("mask")), {0}, []
     while True:
-        bands = [(mask, band) for mask in masks for band in _bands(mask, radius)]
-        table = different.sparkSession.createDataFrame(pa.table(list(np.array(bands).T), ["mask", "band"]))
-        members = uncut.join(F.broadcast(table), "mask").selectExpr(
-            "fingerprint", "band AS mask", "xxhash64(band, fingerprint & band) AS bucket"
-        )
+        bands = {mask: _bands(mask, radius) for mask in masks}
+        entries = ", ".join(f"{mask}L, array({'L, '.join(map(str, wider))}L)" for mask, wider in bands.items())
+        members = uncut.selectExpr("fingerprint", f"explode(map({entries})[mask]) AS mask")
+        members = members.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
         crowded = materialize(members.groupBy("bucket").count().where(F.col("count") > bucket_limit))
         if crowded.isEmpty():
             return reduce(DataFrame.union, settled, members).drop("mask")
         settled.append(lookup(members, crowded, "bucket", "left_anti"))
         uncut = materialize(lookup(members, crowded, "bucket", "left_semi").drop("bucket").distinct())
-        masks = {band for _, band in bands}
+        masks = {band for wider in bands.values() for band in wider}
 
 
 def _bands(mask: int, radius: int) -> list[int]:
