@@ -6,6 +6,7 @@ softmax turns those into the window's language. A text is cut into such windows
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import flat_bytes, offsets_of, owners, places, reduce_each
-from tillhouse.llm.workers import Fields, map_texts
+from tillhouse.llm.workers import SCORE_DECIMALS, Fields, map_texts
 
 UNDETERMINED = "und"
 
@@ -57,11 +58,13 @@ class LanguageModel:
         # Voting by bytes would favour languages with long words or wide characters in a mixed text.
         spaces = windows <= ord(" ")
         words = np.maximum((spaces[:, 1:] & ~spaces[:, :-1]).sum(axis=1), sizes / _UNSPACED_WORD_BYTES)
-        votes = reduce_each(np.add, self._softmax(np.concatenate(pooled)) * words[:, None], offsets, np.float64)
+        probabilities = self._softmax(np.concatenate(pooled, dtype=np.float64))
+        votes = reduce_each(np.add, probabilities * words[:, None], offsets, np.float64)
         has_letter = np.array([_LETTER.search(text) is not None for text in texts.to_pylist()])
+        scores = np.divide(votes.max(axis=1), votes.sum(axis=1), out=np.zeros(len(texts)), where=has_letter)
         return {
             "language": np.where(has_letter, np.array(self.languages, object)[votes.argmax(axis=1)], UNDETERMINED),
-            "score": np.divide(votes.max(axis=1), votes.sum(axis=1), out=np.zeros(len(texts)), where=has_letter),
+            "score": scores.round(SCORE_DECIMALS),
         }
 
     def _responses(self, windows: np.ndarray) -> list[np.ndarray]:
@@ -157,12 +160,16 @@ def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> pa.Tabl
     def is_drawn(start: Column) -> Column:
         return F.pmod(F.xxhash64("text_hash", start), F.lit(2**52)) / 2**52 < share / F.col("windows")
 
-    starts = F.filter(F.sequence(F.lit(1), F.length("bytes"), F.lit(_WINDOW)), is_drawn)
-    drawn = F.transform(starts, lambda start: F.substring("bytes", start, _WINDOW))
+    def slices(size: int, wanted: Callable[[Column], Column]) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.length("bytes"), F.lit(size)), wanted)
+        return F.explode(F.transform(starts, lambda start: F.substring("bytes", start, size)))
+
+    # Spark copies the whole value for every substring, so a long text is first cut into sections.
     return (
-        rows.withColumn("text_hash", F.xxhash64("bytes", F.lit(seed)))
+        rows.withColumn("bytes", slices(512 * _WINDOW, lambda _: F.lit(True)))
+        .withColumn("text_hash", F.xxhash64("bytes", F.lit(seed)))
         .join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
-        .select("lang", F.explode(drawn).alias("window"))
+        .select("lang", slices(_WINDOW, is_drawn).alias("window"))
         .distinct()
         .orderBy(F.xxhash64("window"), "lang")
         .limit(max_windows)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import offsets_of, owners, reduce_each, runs, struct_lists
 from tillhouse.llm.crf import fit_crf, follows, forward_backward, logistic, minimize
 from tillhouse.llm.word_features import Words, split_words, split_words_in_portions
-from tillhouse.llm.workers import Fields, map_texts
+from tillhouse.llm.workers import SCORE_DECIMALS, Fields, map_texts
 from tillhouse.scratch import materialize
 
 TOXIC_SCORE = 0.5
@@ -61,8 +61,9 @@ class ToxicityModel:
         marginals = self._marginals(words)
         first, last, offsets = runs(marginals >= 0.5, words.offsets)
         can_be_toxic = (np.diff(words.offsets) > 0) & (len(self.features) > 0)
+        scores = can_be_toxic * logistic(_evidence(marginals, words.offsets) @ self.score_weights)
         return {
-            "score": can_be_toxic * logistic(_evidence(marginals, words.offsets) @ self.score_weights),
+            "score": scores.round(SCORE_DECIMALS),
             "spans": struct_lists(offsets, start=words.starts[first], end=words.ends[last - 1]),
         }
 

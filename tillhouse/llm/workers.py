@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
@@ -22,6 +23,9 @@ from tillhouse.llm.arrays import bounded_slices
 from tillhouse.scratch import temporary_path
 from tillhouse.sources.folders import Folder
 
+# Scores are rounded to this many places, so that their last digits do not depend on a text's neighbours.
+SCORE_DECIMALS = 9
+
 # One array or list per field, each with one value for every text.
 Fields = Mapping[str, Any]
 
@@ -38,8 +42,9 @@ def ship_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             files.write(module, module.relative_to(package.parent))
     folder = Folder(spark, temporary_path(spark, "code"))
-    folder.publish("tillhouse-code.zip", archive.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri}/tillhouse-code.zip")
+    name = f"tillhouse-{uuid.uuid4().hex}.zip"
+    folder.publish(name, archive.getvalue())
+    spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
     _supplied_contexts.add(spark.sparkContext)
 
 
