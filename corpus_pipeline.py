@@ -29,9 +29,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in no recognizable language, which includes null texts and those without a letter.
 
-    Repeated rows stay or go together.
+    Repeated rows stay or go together. If the corpus labels no language at all, any text with a letter stays.
     """
-    return docs.where(language_model(spark, sf_dir).identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    model = language_model(spark, sf_dir)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
