@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.changes import split_by_changed_keys
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import TRANSACTIONS
 from tillhouse.scratch import materialize
@@ -52,20 +53,18 @@ def book_journal(warehouse: Warehouse, deliveries: DataFrame) -> None:
         journal.replace(_book(materialize(arriving)))
         return
 
-    stored = current_rows(journal.table).selectExpr(*_LINE, "delivery_no AS stored_no", f"{REVISION_KEY} AS stored_key")
+    stored, _ = split_by_changed_keys(current_rows(journal.table), deliveries, ", ".join(_LINE))
+    stored = stored.selectExpr(*_LINE, "delivery_no AS stored_no", f"{REVISION_KEY} AS stored_key")
     news = materialize(arriving.join(stored, _LINE, "left").where("stored_no IS NULL OR delivery_no > stored_no"))
     if news.isEmpty():
         return
     # A correction affects both the sale that the line cited before and the one that it cites now.
-    affected = materialize(journal.rows_under(news.selectExpr(f"explode({_both_keys(journal)}) AS {REVISION_KEY}")))
+    keys = news.selectExpr(f"explode(array_compact(array({journal.key}, stored_key))) AS {REVISION_KEY}")
+    affected = materialize(journal.rows_under(keys))
     lines = _last_deliveries(affected.select(columns).union(news.select(columns)))
     journal.append(_book(lines), revised=affected)
 
 
-def _both_keys(journal: RevisedTable) -> str:
-    return f"array_compact(array({journal.key}, stored_key))"
-
-
 def _last_deliveries(lines: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(_LINE).orderBy(F.desc("delivery_no"))
     return lines.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")

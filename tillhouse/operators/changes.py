@@ -111,7 +111,7 @@ def news_among(changes: DataFrame, stored: DataFrame, keys: ChangeKeys, keeps_hi
 
 
 def split_by_changed_keys(stored: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Stored rows that the changes may affect, and the others, which are copied without a shuffle.
+    """Stored rows that the changes may affect, and the others, which need only be copied.
 
     That takes a broadcast of the changed keys' hashes. With too many changes for one, every stored
     row counts as affected, since a shuffle of them all could not be avoided anyway.
