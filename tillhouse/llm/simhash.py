@@ -92,7 +92,9 @@ def group_fingerprints(fingerprints: DataFrame, radius: int = RADIUS, bucket_lim
     different = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("smallest_id"))
     different = materialize(different)
 
-    members = _bucket_members(different, radius, bucket_limit).repartition("bucket").sortWithinPartitions("bucket")
+    members = _bucket_members(different, radius, bucket_limit).repartition("bucket")
+    # In this order every bucket links to a group's lowest fingerprint, which spares rounds of joining groups.
+    members = members.sortWithinPartitions("bucket", "fingerprint")
     links = materialize(members.mapInArrow(partial(_link_buckets, radius=radius), "a long, b long"))
     components = smallest_reachable_ids(different, "fingerprint", links)
     labels = different.join(components, "fingerprint", "left").select(
