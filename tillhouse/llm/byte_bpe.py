@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounded_slices, flat_bytes, offsets_of, owners
+from tillhouse.llm.arrays import binary_array, bounded_slices, flat_bytes, offsets_of, owners
 from tillhouse.llm.chunks import ChunkEncoder
 from tillhouse.llm.workers import Fields, map_texts, ship_library
 
@@ -120,11 +120,12 @@ class ByteBpe:
         database.from_arrow(pa.table({"token": ids, "digits": digits})).create("vocabulary")
         return database
 
-    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         split = list(map(regex.compile(SPLIT_PATTERN).findall, chunks))
         words = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets_of([len(found) for found in split])]
+        offsets = ids.offsets.to_numpy()[offsets_of([len(found) for found in split])]
+        return binary_array(ids.values.to_numpy(), offsets).to_numpy(zero_copy_only=False).tolist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Contract each word from its bytes, unless it is a token already or too long for the recursion."""

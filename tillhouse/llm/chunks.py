@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,10 @@ from tillhouse.llm.arrays import binary_array, flat_bytes
 
 TOKEN_ID = np.dtype("<i4")
 
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Punctuation, except what special tokens such as <|end_of_text|> are written with.
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*,.:;?'))
 # First bytes of the characters that cannot be white space: not controls, nor the blocks of U+0085 to U+3000.
 _STARTS_WORD = np.arange(256) > 0x20
 _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
@@ -18,13 +23,14 @@ _BYTES_PER_ENTRY = 130
 
 
 class ChunkEncoder:
-    """Encodes texts by cutting them before each space that precedes a word, and remembers the chunks' ids.
+    """Encodes texts chunk by chunk, and remembers the chunks' ids.
 
-    This is exact for tokenizers that always start a new word at such a space. ``encode`` gives the
-    flat ids and offsets of a list of chunks. What is remembered is dropped once it exceeds ``memory_bytes``.
+    A chunk starts at the white space character before a word, and at a punctuation mark after a letter.
+    This is exact for tokenizers that always start a new word there. ``encode`` gives the raw ids of each
+    chunk in a list. What is remembered is dropped once it exceeds ``memory_bytes``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], memory_bytes: int = 96 * 2**20):
+    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], memory_bytes: int = 96 * 2**20) -> None:
         self._encode = encode
         self._memory_bytes = memory_bytes
         self._known: dict[str, bytes] = {}
@@ -34,7 +40,10 @@ class ChunkEncoder:
         """The flat ids and offsets of ``texts``."""
         data, offsets = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == 0x20) & _STARTS_WORD[data[1:]]
+        spaces = np.flatnonzero(data[:-1] <= ord(" "))
+        cuts[spaces] = _IS_SPACE.take(data[spaces]) & _STARTS_WORD.take(data[spaces + 1])
+        before_marks = np.flatnonzero(_IS_MARK[data[1:]])
+        cuts[before_marks + 1] = _IS_LETTER.take(data[before_marks])
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
 
@@ -48,7 +57,7 @@ class ChunkEncoder:
             self._known, self._used_bytes = {}, 0
         known = self._known
         if new := [chunk for chunk in chunks if chunk not in known]:
-            ids, offsets = self._encode(new)
-            known.update(zip(new, binary_array(ids.astype(TOKEN_ID), offsets).to_numpy(zero_copy_only=False)))
-            self._used_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + TOKEN_ID.itemsize * len(ids)
+            ids = self._encode(new)
+            known.update(zip(new, ids))
+            self._used_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, ids))
         return pa.array([known[chunk] for chunk in chunks], pa.binary())

@@ -8,6 +8,8 @@ Token ids travel as binary values of little-endian unsigned 32-bit numbers.
 from __future__ import annotations
 
 import heapq
+import re
+import struct
 from collections.abc import Mapping
 from functools import cached_property
 from pathlib import Path
@@ -27,14 +29,16 @@ from tillhouse.scratch import materialize
 
 SEQUENCE_LENGTH = 4096
 
-_TEXTS_PER_CALL = 256
+# Latin and Cyrillic letters, which normalizers treat alike whatever stands next to them.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x130), *range(0x400, 0x460)])))
+_PLAIN_WORD = re.compile(f"[ \n]?([{_PLAIN_LETTERS}]+)")
 
 
 class JsonTokenizer:
     """A ``tokenizers`` file, applied without special tokens, truncation or padding.
 
-    Set ``by_word`` if the tokenizer always starts a new word at a space and treats the first word like
-    any other. Each different word is then encoded once, which is several times faster.
+    Set ``by_word`` if the tokenizer always starts a new word at white space and punctuation, and treats the
+    first word like any other. Each different word is then encoded once, which is several times faster.
     """
 
     def __init__(self, path: str, by_word: bool = False) -> None:
@@ -43,13 +47,14 @@ class JsonTokenizer:
 
     def token_ids(self, text: Column | str, end_id: int) -> Column:
         """A whole text's ids followed by ``end_id``, which is all that a null or empty text has."""
-        encode_by_word = ChunkEncoder(self._encode)
+        encode_by_word = ChunkEncoder(self._encode_chunks)
 
         def process(texts: pa.Array) -> Fields:
-            ids, offsets = encode_by_word(texts) if self._by_word else self._encode(texts.to_pylist())
-            return {"ids": binary_array(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))}
+            if self._by_word:
+                return {"ids": binary_array(*encode_by_word(texts))}
+            return {"ids": [self._encode(text) for text in texts.to_pylist()]}
 
-        return map_texts(text, process, "ids binary", 2**22)["ids"]
+        return F.concat(map_texts(text, process, "ids binary", 2**22)["ids"], F.lit(_raw([end_id])))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -58,14 +63,38 @@ class JsonTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, TOKEN_ID))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+    def _encode(self, text: str) -> bytes:
+        return _raw(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        """Plain words go straight to the tokenizer's model, since preparing a word costs more than merging it."""
+        spelling, merge = self._plain_spelling, self._tokenizer.model.tokenize
+        if spelling is None:
+            return list(map(self._encode, chunks))
+        return [
+            _raw([token.id for token in merge(word[1].translate(spelling))]) if word else self._encode(chunk)
+            for chunk, word in zip(chunks, map(_PLAIN_WORD.fullmatch, chunks))
+        ]
+
+    @cached_property
+    def _plain_spelling(self) -> dict[int, str] | None:
+        """How the tokenizer spells each plain letter for its model; None if it prepares words in any other way."""
+        tokenizer = self._tokenizer
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if tokenizer.pre_tokenizer is None or any(token.isspace() or _PLAIN_WORD.fullmatch(token) for token in added):
+            return None
+
+        def prepared(text: str) -> list[str]:
+            normalized = text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+            return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+        spelling = {ord(letter): "".join(prepared(letter)) for letter in _PLAIN_LETTERS}
+        spelled = [_PLAIN_LETTERS.translate(spelling)]
+        return spelling if all(prepared(lead + _PLAIN_LETTERS) == spelled for lead in ("", " ", "\n")) else None
+
+
+def _raw(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_into_pieces(docs: DataFrame, ids: Column, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -174,7 +203,7 @@ def assemble_sequences(packed: DataFrame, pad_id: int, sequence_length: int = SE
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
     return sequences.select(
         "sequence_id",
-        F.rpad(ids, sequence_length * TOKEN_ID.itemsize, F.lit(np.array(pad_id, TOKEN_ID).tobytes())).alias("ids"),
+        F.rpad(ids, sequence_length * TOKEN_ID.itemsize, F.lit(_raw([pad_id]))).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )
