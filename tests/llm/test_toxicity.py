@@ -66,6 +66,15 @@ def test_document_labels_suffice_to_find_offending_words(spark):
     assert all(row["score"] < 0.5 and not row["spans"] for row in others)
 
 
+def test_a_word_that_only_begins_like_an_insult_is_harmless(spark):
+    rng = random.Random(0)
+    texts = [with_insults(rng, ["gribnox"] * 3 if n % 2 else []) for n in range(400)]
+    texts[:12] = [f"{text} grib{n}" for n, text in enumerate(texts[:12])]
+    texts[12:24:2] = [f"{text} gribble{n}" for n, text in enumerate(texts[12:24:2])]
+    model = train_toxicity_model(pa.array(texts), np.arange(400) % 2 == 1)
+    assert applied(spark, model.assess("text")["score"] >= 0.5, ["gribnox " * 3, "gribeau " * 3]) == [True, False]
+
+
 def test_marked_spans_teach_that_words_offend_only_together(spark):
     rng = random.Random(0)
     texts = [with_insults(rng, ["grib nox"] if n % 3 == 0 else [rng.choice(["grib", "nox"])] * 2) for n in range(300)]

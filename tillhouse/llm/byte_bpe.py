@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding, as recursive DuckDB queries inside each Spark task.
 
-Ids equal those of tiktoken's ``encode_ordinary``: special tokens are ordinary text.
+Ids equal those of tiktoken's ``encode_ordinary``: special tokens are ordinary text. The two can
+differ only next to letters so new to Unicode that just one of their regular expression engines knows them.
 """
 
 from __future__ import annotations

@@ -27,8 +27,6 @@ TOXIC_SCORE = 0.5
 # A cue must be over this many times as frequent in toxic documents, with this log-likelihood ratio as evidence.
 _CUE_RATIO = 3.0
 _CUE_EVIDENCE = 5.0
-# A feature is worth a weight if this share of its tokens is tagged.
-_MIN_TAGGED_SHARE = 0.1
 _TAGGER_PENALTY = 0.3
 _SCORE_PENALTY = 0.1
 
@@ -179,8 +177,11 @@ def _tags_from_document_labels(words: Words, toxic: np.ndarray) -> np.ndarray:
         seen * np.log(np.maximum(seen, 1) / np.maximum(due, 1e-9))
         for seen, due in ((hits, expected), (total - hits, total - expected))
     )
-    is_cue = (hits > expected) & (evidence >= _CUE_EVIDENCE)
-    return (is_cue[codes] & (words.features > 0)).any(axis=1)[words.forms] & toxic[texts]
+    # One frequent insult does not make its beginning a stem: most words with that beginning must lean toxic too.
+    leaning = (hits > expected)[codes[:, 0]]
+    is_cue = (hits > expected) & (evidence >= _CUE_EVIDENCE) & _mostly_among(codes, np.flatnonzero(leaning))
+    offends = leaning & (is_cue[codes] & (words.features > 0)).any(axis=1)
+    return offends[words.forms] & toxic[texts]
 
 
 def _unlike_earlier_texts(words: Words) -> np.ndarray:
@@ -202,12 +203,15 @@ def _per_feature(codes: np.ndarray, forms: np.ndarray) -> np.ndarray:
     return np.bincount(codes.ravel(), np.bincount(forms, minlength=len(codes)).repeat(codes.shape[1]))
 
 
+def _mostly_among(codes: np.ndarray, forms: np.ndarray) -> np.ndarray:
+    """For each feature, whether over half of the different forms that have it are among ``forms``."""
+    return 2 * _per_feature(codes, np.unique(forms)) > np.bincount(codes.ravel())
+
+
 def _train_tagger(words: Words, tags: np.ndarray) -> ToxicityModel:
     codes, hashes = _feature_codes(words)
-    tagged, total = (_per_feature(codes, forms) for forms in (words.forms[tags], words.forms))
-    weighted = (tagged >= _MIN_TAGGED_SHARE * total) & (hashes > 0)
+    weighted = _mostly_among(codes, words.forms[tags]) & (hashes > 0)
     suspect = weighted[codes].any(axis=1)
-    suspect[words.forms[tags]] = True
     # A harmless word with a suspect beginning needs a weight of its own, to be excused by.
     weighted[codes[suspect, 0]] = True
     features = pd.Index(hashes[weighted])
