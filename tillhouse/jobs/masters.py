@@ -56,7 +56,8 @@ def refresh_silver_master(warehouse: Warehouse, table: SilverTable, rebuild: boo
         rows = table.conform(source.table.read(parts=buckets), f"{source.bucket} AS bucket")
         tallies = {} if buckets is None else target.table.version().notes["tallies"]
         tallies |= {bucket: asdict(tally) for bucket, tally in tallies_by(rows, table.rules, "bucket").items()}
-        return {"tallies": tallies, "tally": asdict(sum((Tally(**each) for each in tallies.values()), Tally(0, 0, {})))}
+        nothing = Tally(0, 0, {rule.name: 0 for rule in table.rules})
+        return {"tallies": tallies, "tally": asdict(sum((Tally(**each) for each in tallies.values()), nothing))}
 
     rebuild = rebuild or "tallies" not in target.table.version().notes
     _follow(source, source.table, lambda rows: table.clean(rows, *table.stamp), table.key, target, rebuild, recount)
