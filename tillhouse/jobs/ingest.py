@@ -20,6 +20,7 @@ from tillhouse.sources.csv_folder import CsvLoader
 from tillhouse.sources.feeds import SALES_FIELDS, standardize_columns
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tuning import is_small
 
 # A stored master row carries the number of the table version that took it in.
 LOAD_ID = "load_id"
@@ -88,7 +89,9 @@ def merge_changes(
     if not version.number:
         stored.replace(table.build(changes), notes)
         return
-    held = stored.table.read(version, stored.buckets_of(changes))
+    held = stored.table.read(version)
+    if not is_small(held):
+        held = stored.table.read(version, stored.buckets_of(changes))
     if buckets := stored.buckets_of(news_among(changes, held, table.keys, table.keeps_history)):
         changes = changes.where(F.expr(stored.bucket).isin(sorted(buckets)))
         stored.put(buckets, table.merge(stored.table.read(version, buckets), changes), notes)
