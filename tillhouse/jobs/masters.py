@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -107,19 +107,22 @@ def propagate_batch(warehouse: Warehouse, batch: int, feeds: Feeds) -> DataFrame
 
     run_together(warehouse.spark, *(partial(carry, master) for master in GOLD_MASTERS))
     log = warehouse.gold.table("master_changes")
-    for master in GOLD_MASTERS:
-        table = warehouse.gold.table(master.name)
-        logged, present = table.version(log.version().notes.get(master.name, 0)), table.version()
-        if logged.number != present.number:
-            buckets = present.parts_unlike(logged)
-            after = table.read(present, buckets)
-            before = table.read(logged, buckets) if logged.number else after.limit(0)
-            entries = changed_columns(before, after, master.key).selectExpr(
-                f"{batch} AS batch_no",
-                f"'{master.name}' AS table_name",
-                f"string({master.key}) AS record_key",
-                "change_type",
-                "changed_columns",
-            )
-            log.put(f"{master.name}-{present.number}", entries, {master.name: present.number})
+    logged = log.version()
+    present = {master.name: warehouse.gold.table(master.name).version().number for master in GOLD_MASTERS}
+    if present != logged.notes:
+        changes = (_changes_since(warehouse, master, logged.notes.get(master.name, 0)) for master in GOLD_MASTERS)
+        entries = reduce(DataFrame.union, changes).selectExpr(f"{batch} AS batch_no", "*")
+        log.put(f"changes-{logged.number + 1}", entries, present)
     return log.read()
+
+
+def _changes_since(warehouse: Warehouse, master: GoldMaster, number: int) -> DataFrame:
+    """How a gold table's records differ from those of an earlier version. Only rewritten buckets are compared."""
+    table = warehouse.gold.table(master.name)
+    earlier, present = table.version(number), table.version()
+    buckets = present.parts_unlike(earlier)
+    after = table.read(present, buckets)
+    before = table.read(earlier, buckets) if earlier.number else after.limit(0)
+    return changed_columns(before, after, master.key).selectExpr(
+        f"'{master.name}' AS table_name", f"string({master.key}) AS record_key", "change_type", "changed_columns"
+    )
