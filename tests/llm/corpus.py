@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "  It's   padded, isn't it?  ",
     "I'LL we've 'd 12345 3.14 -- ...",
     "<s></s><unk> <|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>",
-    "Straße İstanbul Kelvin ſt é ́x ΟΔΟΣ ﬁn",
-    "a b   c  d 　e\u0085 f\x1c\x1f g\x0b\x0ch ▁i ​﻿",
-    "日本語の文 привет \U0001f600\U0001f44d\U0001f3fd \U0010ffff�",
+    "Straße İstanbul \u212aelvin ſt e\u0301 \u0301x ΟΔΟΣ ﬁn",
+    "a\u00a0b \u00a0 c\u2003 d \u3000e\u0085 f\x1c\x1f g\x0b\x0ch ▁i \u200b\ufeff",
+    "日本語の文 привет \U0001f600\U0001f44d\U0001f3fd \U0010ffff\ufffd",
     "nul\x00byte \x7f",
     "same line\nsame line\n\n\nsame line\r\n# | <b> & 50% *",
     "a" * 3001,

@@ -20,7 +20,7 @@ def matches_in(spark, texts, templates):
 
 def test_common_names_equal_a_plain_search(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["GNU general", "Public-License", "license", "MIT", "mİt", "apache", "cc", "BY", "cc_by", "by "]
+    parts = ["GNU general", "Public-License", "license", "MIT", "mİt", "apache", "cc", "BY", "cc_by", "by\u00a0"]
     texts = [*varied_texts(20), *(" ".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(300))]
     texts.append(f"{prose(rng, 30_000)} cc by cc by")
     for text, row in zip(texts, report_on(spark, license_report, tmp_path, texts), strict=True):

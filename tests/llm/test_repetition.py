@@ -1,4 +1,3 @@
-import random
 import re
 from collections import Counter
 from os.path import commonprefix

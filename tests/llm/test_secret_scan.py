@@ -30,7 +30,7 @@ def shapes_by_plain_search(text):
 
 def test_shapes_equal_a_plain_search(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["Password", "api_key", "APIKEY", "toKen", "token", "ſecret", "=", "=", ": ", '"', "'", " ", "\n"]
+    parts = ["Password", "api_key", "APIKEY", "to\u212aen", "token", "ſecret", "=", "=", ": ", '"', "'", " ", "\n"]
     parts += ["AKIA", "QWERTY12", "0123456789ab", "abc", "\U0001f600", "+", "${a}", "<a>", "</", "(", "\\"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=60)) for _ in range(1500)), f"AKIA{'7' * 24} token={'f' * 24}"]
     for text, row in zip(texts, report_on(spark, secret_report, tmp_path, texts), strict=True):
