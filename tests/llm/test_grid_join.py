@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_matches, connect
 from tests.helpers import rows_of
 from tests.llm.corpus import smallest_connected, write_corpus
-from tillhouse.llm.grid_join import _close_blocks, close_intervals, embedding_groups
+from tillhouse.llm.grid_join import _close_blocks, close_intervals, embedding_groups, rows_per_block
 from tillhouse.llm.queries import EMBEDDING_DUPLICATES_SQL, embedding_duplicates
 
 
@@ -39,6 +39,20 @@ def test_odd_vectors_have_defined_results(spark):
     assert rows_of(found) == Counter([*expected, (20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False)])
 
 
+def test_cosines_too_close_to_the_threshold_for_single_precision_are_decided_exactly(spark):
+    planes = [np.linalg.qr(plane).Q for plane in np.random.default_rng(2).standard_normal((400, 256, 2))]
+    cosines = [0.9 + 1e-10 * (-1) ** n for n in range(len(planes))]
+    vectors = [plane @ [x, math.sqrt(1 - x**2)] for plane, cosine in zip(planes, cosines) for x in (1, cosine)]
+    found = embedding_groups(spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": vectors})))
+    assert dict(found.select("vec_id", "n_links").collect()) == {n: int(n % 4 < 2) for n in range(len(vectors))}
+
+
+def test_blocks_grow_with_the_table_until_memory_bounds_them():
+    sizes = [rows_per_block(count, 64, tasks=200) for count in (0, 10**6, 10**8, 10**10)]
+    assert sizes[0] < sizes[1] == 50_000 < sizes[2] == sizes[3]
+    assert all(8 * length * rows_per_block(10**10, length, tasks=200) < 2**26 for length in (2, 64, 4096))
+
+
 def test_the_report_matches_its_sql(spark, tmp_path):
     vectors = [*np.random.default_rng(1).standard_normal((80, 5)).tolist(), None, [0.0] * 5, [1.0, None], [math.nan]]
     folder = write_corpus(tmp_path, embeddings=list(enumerate(vectors + vectors[75:])))

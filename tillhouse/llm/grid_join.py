@@ -26,18 +26,21 @@ from tillhouse.llm.workers import ship_library
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import in_total_order, sum_before
 from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.tuning import SHUFFLE_PARTITIONS
 
 MIN_COSINE = 0.9
 
 _GRID_AXES = 8
 _FAN_OUT = 16
 _LEAF_ROWS = 512
+_ROWS_WORTH_A_BLOCK = 8192
+_MOST_NUMBERS_IN_A_BLOCK = 2**23
 # Added to the squared epsilon, so that rounding never rules out a pair.
 _SLACK = 1e-9
 
 
 def embedding_groups(
-    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int = 8192, axes_sample: int = 2048
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, block_rows: int | None = None, axes_sample: int = 2048
 ) -> DataFrame:
     """For every row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -47,17 +50,19 @@ def embedding_groups(
     nothing, and vectors of different lengths never link. Repeated rows link with each other. A null id
     never names a group and is not kept.
 
-    Equal vectors are compared once. A task holds two blocks of ``block_rows``, and the axes are fitted on
-    at most ``axes_sample`` vectors. Both only divide the work and never change the result.
+    Equal vectors are compared once. A task holds two blocks of ``block_rows``, which by default follows from
+    the vectors' number and length. The axes are fitted on at most ``axes_sample`` vectors. Both only divide
+    the work and never change the result.
     """
     ship_library(embeddings.sparkSession)
     rows = embeddings.select("vec_id", _usable_vector(embeddings).alias("vector"))
     different = rows.where("vector IS NOT NULL").groupBy("vector")
-    different = materialize(different.agg(F.min("vec_id").alias("smallest_id"), F.count("*").alias("copies")))
+    different = different.agg(F.min("vec_id").alias("smallest_id"), F.count("*").alias("copies"))
+    different, sizes = materialize_and_measure(different, count=F.count("*"), length=F.avg(F.size("vector")))
+    block_rows = block_rows or rows_per_block(sizes["count"], sizes["length"] or 0, SHUFFLE_PARTITIONS.of(rows))
 
     epsilon = math.sqrt(2 - 2 * min_cosine + _SLACK)
-    ordered = _in_grid_order(different, _principal_axes(different, axes_sample), epsilon)
-    ordered, sizes = materialize_and_measure(ordered, count=F.count("*"))
+    ordered = materialize(_in_grid_order(different, _principal_axes(different, axes_sample), epsilon))
     blocks = ordered.withColumn("block", F.expr(f"rank DIV {block_rows}"))
     pairs = _close_blocks(blocks, math.ceil(sizes["count"] / block_rows), epsilon)
 
@@ -83,6 +88,12 @@ def embedding_groups(
     )
 
 
+def rows_per_block(count: int, length: float, tasks: int) -> int:
+    """A vector is shuffled once per close block, so blocks are as large as memory and a pair for each task allow."""
+    spread = max(math.ceil(count / math.sqrt(2 * tasks)), _ROWS_WORTH_A_BLOCK)
+    return min(spread, math.ceil(_MOST_NUMBERS_IN_A_BLOCK / (length + _GRID_AXES)))
+
+
 def _usable_vector(embeddings: DataFrame) -> Column:
     """The embedding, or null if it has no direction. Single precision is widened only inside tasks."""
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
@@ -165,12 +176,14 @@ def _join_blocks(members: pa.Table, high_start: int, min_cosine: float, epsilon:
     for rows, units in _unit_vectors(members["vector"]):
         high = range(np.searchsorted(ranks[rows], high_start), len(rows))
         low = range(high.start) if ranks[0] < high_start else high
+        # Single precision rules out most rows at half the cost. Its error is below one rounding step per component.
+        singles, doubtful = units.astype(np.float32), min_cosine - (units.shape[1] + 2) * np.finfo(np.float32).eps
         for left, right in close_intervals(points[rows], low, high, epsilon):
-            linked = units[left] @ units[right].T >= min_cosine
-            if left == right:
-                linked = np.triu(linked, 1)
-            if linked.any():
-                these, those = rows[left], rows[right]
+            rough = singles[left] @ singles[right].T
+            if rough.max() >= doubtful:
+                near = left.start + np.flatnonzero(rough.max(axis=1) >= doubtful)
+                these, those = rows[near], rows[right]
+                linked = (units[near] @ units[right].T >= min_cosine) & (these[:, None] < those)
                 neighbours[these] += linked @ copies[those]
                 neighbours[those] += copies[these] @ linked
                 first, second = np.nonzero(linked & (forest.roots[these, None] != forest.roots[those]))
