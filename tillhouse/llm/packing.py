@@ -196,14 +196,18 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order.
+
+    Ids are padded to ``sequence_length``, unless their number is a power of two and so a batch shape of its own.
+    """
     sequences = packed.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    return sequences.select(
+    padded = F.rpad("ids", sequence_length * TOKEN_ID.itemsize, F.lit(_raw([pad_id])))
+    return sequences.withColumn("ids", ids).select(
         "sequence_id",
-        F.rpad(ids, sequence_length * TOKEN_ID.itemsize, F.lit(_raw([pad_id]))).alias("ids"),
+        F.when(F.bit_count(F.length("ids")) == 1, F.col("ids")).otherwise(padded).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.length").alias("lengths"),
     )
