@@ -81,7 +81,8 @@ def test_sequences_hold_their_pieces_ids_even_for_repeated_rows_and_clashing_col
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(length, 0, length, length, bytes(4 * length)) for length in range(1, 9)]
     packed = spark.createDataFrame(rows, "sequence_id long, offset long, doc_id long, length long, ids binary")
-    assert [len(row.ids) // 4 for row in sorted(assemble_sequences(packed, 99, 8).collect())] == [1, 2, 8, 4, 8, 8, 8, 8]
+    sequences = sorted(assemble_sequences(packed, 99, 8).collect())
+    assert [len(row.ids) // 4 for row in sequences] == [1, 2, 8, 4, 8, 8, 8, 8]
 
 
 def test_any_tokenizer_can_encode_whole_texts(spark, tokenizer_dir):
