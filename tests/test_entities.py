@@ -1,5 +1,7 @@
 """All companies, addresses and phone numbers here are made up for the test."""
 
+from collections import Counter
+
 import pytest
 
 from tests.helpers import utc
@@ -14,13 +16,22 @@ ACCOUNTS = [
     ("b1", "CAFE NORVAL SONS", "3 Hill Street", "Oster", "200", None, None),
     ("b2", "CAFE NORVAL SONS", "3 Hil St", "Oster", None, None, None),
     ("c1", "BRILLA WORKS", "12 Mill Road", "Tarn", "100", "+999-555-0101", None),
-    ("c2", "BRILLA WORKS GROUP", "7 Quay Lane", "Tarn", "100", None, None),
+    ("c2", "BRILLA WORKS GROUP", None, "Tarn", "100", None, None),
     ("d1", "BRILLO WORKS", "9 Dock Lane", "Tarn", "100", None, None),
     ("e1", "DEPOT NORTH 12", None, None, None, "999 555 0202", None),
     ("f1", "DEPOT NORTH 13", None, None, None, "999 555 0202", None),
+    ("p1", "DEPOT NORTH 21", None, None, None, "999 555 0202", None),
     ("g1", None, "12 Mill Road", "Tarn", "100", None, None),
     ("h1", None, "12 Mill Road", "Tarn", "100", None, None),
     ("j1", "CAFE NORVAL SONS", "8 Hill Street", "Oster", None, None, None),
+    ("k1", "VELMORA WORKS", "Unit 4, 31 Weir Road", "Tarn", None, "+999 55500 40404", None),
+    ("k2", "Velmora Wks", "Weir Rd. 31", None, None, None, None),
+    ("k3", "Works Velmora Ltd", None, None, None, "0 55500 40404", None),
+    ("k4", "Vlemora Works", "31 Wier", "Tarn", None, None, None),
+    ("l1", "VELMORA HOTELS", "31 Weir Road", "Tarn", None, "000 000 0000", None),
+    ("m1", "VELMORA HOTELS", "5 Moor Lane", "Oster", None, "000 000 0000", None),
+    ("n1", "OSKEL MART", "2 Quay Lane", "Tarn", "100", None, None),
+    ("o1", "OSKEL MART GROUP", "40 Dock Lane", "Tarn", "100", None, None),
     *((f"i{n:03}", "Дом Мира", None, None, None, "999 555 0303", None) for n in range(1, 300)),
 ]
 
@@ -48,6 +59,29 @@ def test_the_merged_record_takes_the_newest_filled_values_and_the_fullest_addres
     assert (merged.billing_street, merged.billing_city, merged.billing_postal_code) == ("12 Mill Road", "Tarn", "100")
 
 
+def test_companies_agree_with_what_staff_decided_about_similar_accounts(spark, data_root):
+    tables = LiveTables.open(spark, str(data_root / "sf0.01"))
+    parts = ("street", "city", "state", "postal_code", "country")
+    keyed_in = tables.feeds.read("crm_branch_accounts").selectExpr(
+        "id",
+        "false AS is_deleted",
+        "name AS customer_name",
+        "phone",
+        "website",
+        "lastmodifieddate AS start_at",
+        *(f"billing{part.replace('_', '')} AS billing_{part}" for part in parts),
+    )
+    resolved = resolve_companies(tables.current_accounts.select(keyed_in.columns).union(keyed_in))
+    company = dict(resolved.select("customer_id", "company_id").collect())
+    outcomes = Counter(
+        (review.same_company, company[review.account_id] == company[review.other_account_id])
+        for review in tables.feeds.read("crm_match_reviews").collect()
+        if review.account_id in company and review.other_account_id in company
+    )
+    found, wrong, missed = outcomes[True, True], outcomes[False, True], outcomes[True, False]
+    assert found / (found + wrong) >= 0.9 and found / (found + missed) >= 0.8
+
+
 def test_every_customer_belongs_to_exactly_one_company(spark, odd_feeds):
     resolved = account_entity_resolution(spark, odd_feeds).collect()
     customers = LiveTables.open(spark, odd_feeds).dim_customer.collect()

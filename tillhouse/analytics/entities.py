@@ -3,11 +3,16 @@
 A name alone proves little: unrelated firms share names, and sister firms share a switchboard. Two
 accounts match only if their names agree and something else does too:
 
-* the same core name, and the same street address, phone, website, or postal code and city;
+* the same core name, and the same street address, phone or website;
+* the same core name, postal code and city, unless that name has several house numbers there;
 * the same core name, and street addresses one typing error apart; or
 * core names one typing error apart, and the same street address, phone or website.
 
-The core name has no case, accents, punctuation or legal form. Matches chain into companies.
+The same house number in one city or postal code counts as the same street address, however the street is spelt.
+
+The core name has no case, accents, punctuation or legal form. Its words or letters may be swapped, and all
+words but the first may be shortened ("Norval Wks"). A phone number of one repeated digit is a placeholder,
+and no evidence. Matches chain into companies.
 """
 
 from __future__ import annotations
@@ -24,8 +29,9 @@ from tillhouse.scratch import materialize
 
 # Words at the end of a name that tell a company's form rather than its identity.
 _LEGAL_FORMS = "co company corp corporation gmbh group inc incorporated limited llc llp ltd plc pvt".split()
-# Street words and their usual abbreviations.
-_STREET_WORDS = {"avenue": "ave", "boulevard": "blvd", "drive": "dr", "lane": "ln", "road": "rd", "street": "st"}
+# Kinds of street, which typists shorten or leave out, and the words that number a part of a building.
+_STREET_WORDS = "ave avenue blvd boulevard dr drive lane ln rd road st street".split()
+_UNIT_WORDS = "apartment apt flat floor suite unit".split()
 # Accented Latin letters and their plain forms.
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
@@ -33,6 +39,8 @@ _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuyy"
 # In a shorter name, one different letter more likely makes another name than a mistake.
 _MIN_LETTERS_FOR_TYPO = 6
 _MIN_PHONE_DIGITS = 6
+# What comes before these last digits is a country code or a trunk prefix.
+_NATIONAL_PHONE_DIGITS = 10
 
 _ADDRESS = ("billing_street", "billing_city", "billing_state", "billing_postal_code", "billing_country")
 
@@ -68,46 +76,63 @@ def resolve_companies(accounts: DataFrame) -> DataFrame:
 def _matches(accounts: DataFrame) -> DataFrame:
     """Links between matching accounts. Those with equal name and evidence link to one representative."""
     claims = materialize(_claims(accounts))
-    representatives = claims.groupBy("claim").agg(F.min("customer_id").alias("b"))
-    same_name = lookup(claims, representatives, "claim").selectExpr("customer_id AS a", "b")
+    is_one_house = F.min("house").eqNullSafe(F.max("house"))
+    representatives = claims.groupBy("claim").agg(F.min("customer_id").alias("b"), is_one_house.alias("is_one_house"))
+    representatives = representatives.where("claim.strong OR is_one_house")
+    same_name = lookup(claims, representatives, "claim", "inner").selectExpr("customer_id AS a", "b")
 
     def may_be_mistyped(text: str, certain: str, condition: str) -> DataFrame:
-        """Numbers tell branches and houses apart ("Depot 12", "Depot 13"), so they must agree."""
+        """Numbers and initials tell houses, branches and sister firms apart, so they must agree."""
         return representatives.where(condition).selectExpr(
-            f"concat_ws('#', {certain}, {digits_of(text)}) AS certain", f"{text} AS spelling", "b"
+            f"concat_ws('#', {certain}, claim.initials, {digits_of(text)}) AS certain", f"{text} AS spelling", "b"
         )
 
     long_enough = f"length(claim.name) >= {_MIN_LETTERS_FOR_TYPO}"
     names = may_be_mistyped("claim.name", "claim.evidence", f"claim.strong AND {long_enough}")
     spellings = names.union(may_be_mistyped("claim.evidence", "claim.name", "startswith(claim.evidence, 'address:')"))
-    disputed = spellings.groupBy("certain").count().where("count > 1")
+    disputed = spellings.groupBy("certain").agg(F.expr("min(b) < max(b) AS several")).where("several")
     spellings = materialize(lookup(spellings, disputed, "certain", "left_semi"))
     mistyped = one_edit_pairs(spellings, spellings.toDF("certain", "other", "a"), "spelling", "other", ["certain"])
     return same_name.unionByName(mistyped.select("a", "b"))
 
 
 def _claims(accounts: DataFrame) -> DataFrame:
-    """One row per account and piece of evidence that it has, together with its core name."""
-    street = f"concat(' ', {_words('billing_street')}, ' ')"
-    for word, abbreviation in _STREET_WORDS.items():
-        street = f"replace({street}, ' {word} ', ' {abbreviation} ')"
+    """One row per account, form of its core name, and piece of evidence that it has."""
     legal_form = f"( ({'|'.join(_LEGAL_FORMS)})){{1,3}}$"
+    fillers = rf"\b(({'|'.join(_UNIT_WORDS)}) \w+|{'|'.join(_STREET_WORDS)})\b"
     tidy = accounts.selectExpr(
         "customer_id",
-        f"replace(regexp_replace({_words('customer_name')}, '^the | and(?= )|{legal_form}', ''), ' ', '') AS name",
-        f"{street} AS street",
+        f"split(regexp_replace({_words('customer_name')}, '^the | and(?= )|{legal_form}', ''), ' ') AS words",
+        f"regexp_replace({_words('billing_street')}, r'{fillers}', '') AS street",
         f"{_words('billing_city')} AS city",
         f"replace({_words('billing_postal_code')}, ' ', '') AS postal_code",
-        f"{digits_of('phone')} AS phone",
+        f"right({digits_of('phone')}, {_NATIONAL_PHONE_DIGITS}) AS phone",
         r"nullif(regexp_replace(lower(trim(website)), r'^(https?://)?(www\.)?|/$', ''), '') AS website",
     )
+    tidy = tidy.withColumn("house", F.expr(digits_of("street")))
+    # A house number tells an address apart as well as a town does, and may stand before or after the street.
+    address = "coalesce(house, city), '/', nullif(regexp_replace(street, '[0-9 ]+', ''), '')"
+    is_real_phone = f"length(phone) >= {_MIN_PHONE_DIGITS} AND replace(phone, left(phone, 1), '') <> ''"
     evidence = f"""array(
-        struct(concat('address:', street, '/', city) AS evidence, true AS strong),
-        struct(IF(length(phone) >= {_MIN_PHONE_DIGITS}, concat('phone:', phone), NULL) AS evidence, true AS strong),
+        struct(concat('address:', {address}) AS evidence, true AS strong),
+        struct(concat('house:', house, '/', city) AS evidence, true AS strong),
+        struct(concat('house:', house, '/', postal_code) AS evidence, true AS strong),
+        struct(IF({is_real_phone}, concat('phone:', phone), NULL) AS evidence, true AS strong),
         struct(concat('website:', website) AS evidence, true AS strong),
         struct(concat('district:', postal_code, '/', city) AS evidence, false AS strong))"""
-    claims = tidy.where("name <> ''").selectExpr("customer_id", "name", f"inline({evidence})")
-    return claims.where("evidence IS NOT NULL").selectExpr("customer_id", "struct(name, evidence, strong) AS claim")
+    written = "array_join(words, '')"
+    sorted_letters = f"sort_array(regexp_extract_all({written}, '[^0-9]', 0))"
+    initials = r"regexp_replace(array_join(slice(words, 2, size(words)), ' '), r'(?<=\p{L})\p{L}+', '')"
+    forms = f"""array_distinct(array(
+        struct({written} AS name, '' AS initials),
+        struct(concat_ws('', {sorted_letters}, {digits_of(written)}) AS name, '' AS initials),
+        struct(IF(length(words[0]) >= {_MIN_LETTERS_FOR_TYPO}, words[0], '') AS name, {initials} AS initials)))"""
+    return (
+        tidy.selectExpr("customer_id", "house", f"{evidence} AS pieces", f"inline({forms})")
+        .selectExpr("customer_id", "house", "name", "initials", "inline(pieces)")
+        .where("name <> '' AND evidence IS NOT NULL AND (strong OR initials = '')")
+        .selectExpr("customer_id", "house", "struct(name, initials, evidence, strong) AS claim")
+    )
 
 
 def _words(text: str) -> str:
