@@ -4,6 +4,8 @@ import random
 from tests.comparison import assert_matches, connect
 from tests.helpers import utc
 from tillhouse.learning.anomalies import sales_anomaly_scores, score_transactions
+from tillhouse.plans.live import LiveTables
+from tillhouse.plans.silver import TRANSACTIONS
 from tillhouse.sql_specs import spec_sql
 
 
@@ -41,6 +43,15 @@ def test_planted_oddities_are_flagged_for_the_right_reason_and_nothing_else(spar
     assert dict(flagged.collect()) == {"free": "price", **{reason: reason for reason in planted}}
 
 
+def test_receipts_that_auditors_faulted_are_flagged_far_more_often_than_sound_ones(spark, data_root):
+    tables = LiveTables.open(spark, str(data_root / "sf0.01"))
+    scores = score_transactions(TRANSACTIONS.clean(tables.feeds.read("pos_journal")), tables.silver_product)
+    flags = scores.selectExpr("transaction_id", "int(is_suspicious) AS flagged")
+    audited = tables.feeds.read("pos_audits").join(flags, "transaction_id")
+    shares = dict(audited.groupBy("finding").avg("flagged").collect())
+    assert shares["mistyped"] > 0.7 and shares["fraud"] > 0.3 and shares["ok"] < 0.1
+
+
 def test_every_transaction_gets_a_finite_score(spark, odd_feeds):
     scores = sales_anomaly_scores(spark, odd_feeds)
     expected = f"""SELECT transaction_id, count(*) AS line_count, sum(gross_amount)::BIGINT AS gross_amount
