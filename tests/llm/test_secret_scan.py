@@ -89,6 +89,25 @@ def test_long_hostile_texts_are_scanned_to_their_end(unit):
     assert literals(unit * 20_000 + '\n\n;psk = "r2Vb8zQp4"')[-1] == "r2Vb8zQp4"
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('url = "jdbc:mysql://db:3306/app?pwd=r2Vb8zQp4"', ["r2Vb8zQp4"]),
+        ('url = "https://host:8443/v1?access_key=r2Vb8zQp4&page=2"', ["r2Vb8zQp4"]),
+        ("part=r2Vb8\nurl=jdbc:mysql://${part}:3306/app?pwd=u8${part}zQp4", ["r2Vb8", "u8", "zQp4"]),
+        ('a = """b = "c = \'d = `pwd=r2Vb8zQp4`\'" """', ["r2Vb8zQp4"]),
+        pytest.param("a=" * 50_000 + "pwd=r2Vb8zQp4", ["r2Vb8zQp4"], id="chain"),
+        pytest.param("b=1\n" + "a=${b}:" * 20_000 + "pwd=r2Vb8zQp4", ["r2Vb8zQp4"], id="chain of placeholders"),
+    ],
+)
+def test_assignments_inside_values_are_found_at_any_depth(text, expected):
+    assert literals(text) == expected
+
+
+def test_a_host_and_port_do_not_replace_a_variable():
+    assert literals('db = "r2Vb8zQp4"\nurl = "jdbc:mysql://db:3306/app"\npwd = db') == ["r2Vb8zQp4"]
+
+
 def test_overlapping_findings_are_redacted_once(spark):
     texts = [f"\U0001f600 token={'ab' * 15} and AKIA{'Q' * 16}.", 'a = "x7Kq9fLm"\npwd = a', "nothing", None]
     expected = ["\U0001f600 [SECRET] and [SECRET].", 'a = "[SECRET]"\npwd = a', None, None]

@@ -31,11 +31,11 @@ _TERM = regex.compile(
 )
 _JOINER = regex.compile(r"""[ \t]*+(?:\+|\|\||\.\.?(?=[ \t]*["'$]))\s*+|[ \t]*+(?:\\\r?\n\s*+)?(?=["'])""")
 _NEXT_LINE_STRING = regex.compile(r"""\s++(?=["'])""")
+_NAME = regex.compile(r"[\w.-]++")
 _PLACEHOLDER = regex.compile(r"[$#]?\{\{?[ ]?(?P<name>[\w.-]++)[ ]?\}\}?|\$(?P<name>[A-Za-z_]\w*)")
 
 # A constant is judged by this many characters, which keeps ``b = a + a; c = b + b`` from exploding.
 _JUDGED_CHARACTERS = 256
-_MAX_NESTING = 2
 
 
 class Term(NamedTuple):
@@ -50,6 +50,7 @@ class Assignment(NamedTuple):
     name: str
     terms: list[Term]
     appends: bool = False
+    rebinds: bool = True
 
 
 @dataclass(eq=False)
@@ -65,7 +66,7 @@ class Constant:
     def add_literal(self, text: str, start: int, end: int) -> None:
         if start < end:
             self.literals.append((start, end))
-            self.value = (self.value + text[start:end])[:_JUDGED_CHARACTERS]
+            self.value = (self.value + text[start : min(end, start + _JUDGED_CHARACTERS)])[:_JUDGED_CHARACTERS]
 
     def add_source(self, source: Constant) -> None:
         self.sources.append(source)
@@ -73,8 +74,19 @@ class Constant:
         self.value = (self.value + source.value)[:_JUDGED_CHARACTERS]
 
 
-def lex_assignments(text: str, start: int = 0, end: int | None = None, nesting: int = 0) -> Iterator[Assignment]:
-    """The assignments in ``text[start:end]`` in order, including those inside strings, as in a connection string."""
+class _Tail(NamedTuple):
+    """The ``constant`` that a term holds from the placeholder at ``start`` to its end."""
+
+    start: int
+    constant: Constant
+
+
+def lex_assignments(text: str, start: int = 0, end: int | None = None, bare: bool = False) -> Iterator[Assignment]:
+    """The assignments in ``text[start:end]`` in order, including those inside strings, as in a connection string.
+
+    Inside a ``bare`` term every value runs to the term's end, so one pass finds them all. Only strings
+    recurse, and a string cannot hold another one in its own kind of quotes.
+    """
     while operator := _OPERATOR.search(text, start, end):
         start = operator.end()
         if operator[0] == ">":
@@ -84,11 +96,16 @@ def lex_assignments(text: str, start: int = 0, end: int | None = None, nesting:
             continue
         target = _TARGET.match(text, 0, operator.start()) if operator[0] in _ASSIGNING else None
         if name := target["name"] if target else operator["name"]:
+            name, appends = name.lstrip("-."), bool(target and target["appends"])
+            if bare:
+                terms = [Term(start, end, quoted=False)] if start < end else []
+                # The ``db:3306`` of a URL must not hide a variable named ``db``.
+                yield Assignment(name, terms, appends, rebinds=operator[0] != ":")
+                continue
             terms, start = _lex_expression(text, start, end)
-            yield Assignment(name.lstrip("-."), terms, appends=bool(target and target["appends"]))
-            if nesting < _MAX_NESTING:
-                for term in terms:
-                    yield from lex_assignments(text, term.start, term.end, nesting + 1)
+            yield Assignment(name, terms, appends)
+            for term in terms:
+                yield from lex_assignments(text, term.start, term.end, bare=not term.quoted)
 
 
 def _lex_expression(text: str, position: int, end: int | None) -> tuple[list[Term], int]:
@@ -116,25 +133,53 @@ def propagate_constants(text: str) -> list[Constant]:
     """
     assignments = list(lex_assignments(text))
     known: dict[str, Constant] = {}
-    for assignment in assignments:
-        _assign(text, assignment, known)
-    return [_assign(text, assignment, known) for assignment in assignments]
+    _assign_all(text, assignments, known)
+    return _assign_all(text, assignments, known)
 
 
-def _assign(text: str, assignment: Assignment, known: dict[str, Constant]) -> Constant:
+def _assign_all(text: str, assignments: list[Assignment], known: dict[str, Constant]) -> list[Constant]:
+    # The values inside a bare term end where it ends and share its tails, so it is expanded only once.
+    tails_by_end: dict[int, list[_Tail]] = {}
+    return [_assign(text, assignment, known, tails_by_end) for assignment in assignments]
+
+
+def _assign(
+    text: str, assignment: Assignment, known: dict[str, Constant], tails_by_end: dict[int, list[_Tail]]
+) -> Constant:
     constant = Constant(assignment.name)
     if assignment.appends and assignment.name in known:
         constant.add_source(known[assignment.name])
     for start, end, quoted in assignment.terms:
-        if not quoted and text[start:end] in known:
+        if not quoted and _NAME.fullmatch(text, start, end) and text[start:end] in known:
             constant.add_source(known[text[start:end]])
             continue
         constant.quoted |= quoted
-        for reference in _PLACEHOLDER.finditer(text, start, end):
-            if reference["name"] in known:
-                constant.add_literal(text, start, reference.start())
-                constant.add_source(known[reference["name"]])
-                start = reference.end()
-        constant.add_literal(text, start, end)
-    known[assignment.name] = constant
+        if quoted:
+            tails = _expand(text, start, end, known)
+        elif (tails := tails_by_end.get(end)) is None:
+            tails = tails_by_end[end] = _expand(text, start, end, known)
+        while tails and tails[-1].start < start:
+            tails.pop()
+        _add_rest(constant, text, start, end, tails)
+    if assignment.rebinds or assignment.name not in known:
+        known[assignment.name] = constant
     return constant
+
+
+def _expand(text: str, start: int, end: int, known: dict[str, Constant]) -> list[_Tail]:
+    """A tail for each placeholder of a known name in ``text[start:end]``, from the last to the first."""
+    tails: list[_Tail] = []
+    for reference in reversed(list(_PLACEHOLDER.finditer(text, start, end))):
+        if reference["name"] in known:
+            constant = Constant(reference["name"])
+            constant.add_source(known[reference["name"]])
+            _add_rest(constant, text, reference.end(), end, tails)
+            tails.append(_Tail(reference.start(), constant))
+    return tails
+
+
+def _add_rest(constant: Constant, text: str, start: int, end: int, tails: list[_Tail]) -> None:
+    """Add a term from ``start`` on, given the ``tails`` that lie after that offset."""
+    constant.add_literal(text, start, tails[-1].start if tails else end)
+    if tails:
+        constant.add_source(tails[-1].constant)
