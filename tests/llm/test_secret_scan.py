@@ -108,6 +108,25 @@ def test_a_host_and_port_do_not_replace_a_variable():
     assert literals('db = "r2Vb8zQp4"\nurl = "jdbc:mysql://db:3306/app"\npwd = db') == ["r2Vb8zQp4"]
 
 
+@pytest.mark.parametrize("opening", ["plain words " * 30, "a" * 300], ids=["sentence", "padding"])
+def test_a_key_after_a_long_opening_is_found(opening):
+    value = f"{opening}r2Vb8zQp4{opening}"
+    assert literals(f'pwd = "{value}"') == [value]
+    assert literals(f'a = "{opening}"\npwd = a + "r2Vb8zQp4" + a') == [opening, "r2Vb8zQp4"]
+    assert literals(f'pwd = "{opening}"') == []
+
+
+@pytest.mark.parametrize("value", ['"<{0}>"', '"{0}change" + "-me{0}"'])
+def test_long_stand_ins_are_left_alone(value):
+    assert literals("pwd = " + value.format("r2Vb8zQp4" * 40)) == []
+
+
+def test_a_value_too_long_to_spell_out_is_scored_whole():
+    doubled = 'a = "q"\n' + "a = a + a\n" * 5000
+    assert literals(doubled + "pwd = a") == []
+    assert literals(doubled + 'pwd = a + "7" + a') == ["q", "7"]
+
+
 def test_overlapping_findings_are_redacted_once(spark):
     texts = [f"\U0001f600 token={'ab' * 15} and AKIA{'Q' * 16}.", 'a = "x7Kq9fLm"\npwd = a', "nothing", None]
     expected = ["\U0001f600 [SECRET] and [SECRET].", 'a = "[SECRET]"\npwd = a', None, None]

@@ -7,9 +7,9 @@ One lexer serves all common syntaxes, since a document may mix them with prose:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import regex
 
@@ -34,8 +34,7 @@ _NEXT_LINE_STRING = regex.compile(r"""\s++(?=["'])""")
 _NAME = regex.compile(r"[\w.-]++")
 _PLACEHOLDER = regex.compile(r"[$#]?\{\{?[ ]?(?P<name>[\w.-]++)[ ]?\}\}?|\$(?P<name>[A-Za-z_]\w*)")
 
-# A constant is judged by this many characters, which keeps ``b = a + a; c = b + b`` from exploding.
-_JUDGED_CHARACTERS = 256
+_Summary = TypeVar("_Summary")
 
 
 class Term(NamedTuple):
@@ -55,23 +54,27 @@ class Assignment(NamedTuple):
 
 @dataclass(eq=False)
 class Constant:
-    """What an assignment gives to ``name``: the spans of its own ``literals``, and the constants it was built from."""
+    """What an assignment gives to ``name``. Its ``parts``, in order, are spans of the text and other constants."""
 
     name: str
-    value: str = ""
     quoted: bool = False
-    literals: list[tuple[int, int]] = field(default_factory=list)
-    sources: list[Constant] = field(default_factory=list)
+    parts: list[tuple[int, int] | Constant] = field(default_factory=list)
 
-    def add_literal(self, text: str, start: int, end: int) -> None:
+    @property
+    def literals(self) -> list[tuple[int, int]]:
+        return [part for part in self.parts if not isinstance(part, Constant)]
+
+    @property
+    def sources(self) -> list[Constant]:
+        return [part for part in self.parts if isinstance(part, Constant)]
+
+    def add_literal(self, start: int, end: int) -> None:
         if start < end:
-            self.literals.append((start, end))
-            self.value = (self.value + text[start : min(end, start + _JUDGED_CHARACTERS)])[:_JUDGED_CHARACTERS]
+            self.parts.append((start, end))
 
     def add_source(self, source: Constant) -> None:
-        self.sources.append(source)
+        self.parts.append(source)
         self.quoted |= source.quoted
-        self.value = (self.value + source.value)[:_JUDGED_CHARACTERS]
 
 
 class _Tail(NamedTuple):
@@ -137,6 +140,42 @@ def propagate_constants(text: str) -> list[Constant]:
     return _assign_all(text, assignments, known)
 
 
+def summarize_values(
+    text: str, constants: Collection[Constant], summarize: Callable[[str], _Summary]
+) -> dict[Constant, _Summary]:
+    """A summary of each constant's whole value, given that ``summarize(a) + summarize(b)`` stands for ``a + b``.
+
+    Values are never spelled out, since ``b = a + a; c = b + b`` doubles their length at each step.
+    """
+    needed = _sources_first(constants)
+    empty = summarize("")
+    summaries: dict[tuple[int, int] | Constant, _Summary] = {}
+    # Literals that end together, as in ``a=b=c``, each extend the next shorter one rather than read it again.
+    longest: dict[int, tuple[int, _Summary]] = {}
+    for start, end in sorted({span for constant in needed for span in constant.literals}, reverse=True):
+        middle, rest = longest.get(end, (end, empty))
+        summaries[start, end] = summarize(text[start:middle]) + rest
+        longest[end] = start, summaries[start, end]
+    for constant in needed:
+        summaries[constant] = sum((summaries[part] for part in constant.parts), empty)
+    return {constant: summaries[constant] for constant in constants}
+
+
+def _sources_first(constants: Collection[Constant]) -> list[Constant]:
+    """The constants and all that they were built from, each once and after its sources."""
+    ordered: list[Constant] = []
+    seen: set[Constant] = set()
+    waiting = [(constant, False) for constant in constants]
+    while waiting:
+        constant, is_ready = waiting.pop()
+        if is_ready:
+            ordered.append(constant)
+        elif constant not in seen:
+            seen.add(constant)
+            waiting += [(constant, True), *((source, False) for source in constant.sources)]
+    return ordered
+
+
 def _assign_all(text: str, assignments: list[Assignment], known: dict[str, Constant]) -> list[Constant]:
     # The values inside a bare term end where it ends and share its tails, so it is expanded only once.
     tails_by_end: dict[int, list[_Tail]] = {}
@@ -160,7 +199,7 @@ def _assign(
             tails = tails_by_end[end] = _expand(text, start, end, known)
         while tails and tails[-1].start < start:
             tails.pop()
-        _add_rest(constant, text, start, end, tails)
+        _add_rest(constant, start, end, tails)
     if assignment.rebinds or assignment.name not in known:
         known[assignment.name] = constant
     return constant
@@ -173,13 +212,13 @@ def _expand(text: str, start: int, end: int, known: dict[str, Constant]) -> list
         if reference["name"] in known:
             constant = Constant(reference["name"])
             constant.add_source(known[reference["name"]])
-            _add_rest(constant, text, reference.end(), end, tails)
+            _add_rest(constant, reference.end(), end, tails)
             tails.append(_Tail(reference.start(), constant))
     return tails
 
 
-def _add_rest(constant: Constant, text: str, start: int, end: int, tails: list[_Tail]) -> None:
+def _add_rest(constant: Constant, start: int, end: int, tails: list[_Tail]) -> None:
     """Add a term from ``start`` on, given the ``tails`` that lie after that offset."""
-    constant.add_literal(text, start, tails[-1].start if tails else end)
+    constant.add_literal(start, tails[-1].start if tails else end)
     if tails:
         constant.add_source(tails[-1].constant)

@@ -6,16 +6,15 @@ Following constants finds what a pattern cannot, such as both literals of
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from tillhouse.llm.assignments import Constant, propagate_constants
+from tillhouse.llm.assignments import Constant, propagate_constants, summarize_values
+from tillhouse.llm.secret_values import ValueSummary
 from tillhouse.llm.workers import Fields, map_texts
 
 MIN_SCORE = 0.5
@@ -54,11 +53,6 @@ _DESCRIBING_NAME = re.compile(
     r"|prompt|regex|size|timeout|ttl|type|uri|url|var)$"
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_STAND_IN = re.compile(r"(?i)^(\$\w+|\$?\{.*\}|<.*>|%.*[%s])$|change.?me|your[_ -]|placeholder|redacted|x{5}|\*{3}")
-# Unquoted words and dotted names are prose or variables.
-_PLAIN_NAME = re.compile(r"(?:[^\W\d]|[.-])+[!?:]?")
-_CONVINCING_BITS = 32
-_MIN_LITERAL_LENGTH = 6
 _MAY_ASSIGN = r"[=:]|</|#define|ENV"
 
 _FINDINGS = "findings array<struct<kind: string, start: long, end: long, score: double, name: string>>"
@@ -110,8 +104,11 @@ def _rows_matching(texts: pa.Array, pattern: str) -> list[int]:
 
 def _literals(text: str, min_score: float) -> list[Finding]:
     """Every literal that flows into a convincing constant, under the highest-scoring name that it reaches."""
-    constants = propagate_constants(text)
-    scores = {each: weight * _value_weight(each) for each in constants if (weight := _name_weight(each.name))}
+    weights = {each: weight for each in propagate_constants(text) if (weight := _name_weight(each.name))}
+    if not weights:
+        return []
+    values = summarize_values(text, weights, ValueSummary.of)
+    scores = {each: weight * values[each].weight(each.quoted) for each, weight in weights.items()}
     findings: dict[tuple[int, int], Finding] = {}
     seen: set[Constant] = set()
     for target in sorted((each for each in scores if scores[each] >= min_score), key=scores.get, reverse=True):
@@ -132,17 +129,6 @@ def _name_weight(name: str) -> float:
     return next((weight for weight, pattern in _NAME_WEIGHTS if pattern.search(words)), 0.0)
 
 
-def _value_weight(constant: Constant) -> float:
-    """How much a value looks like a real secret: by its entropy, unless it is a stand-in, a name or a sentence."""
-    value = constant.value
-    is_name = not constant.quoted and _PLAIN_NAME.fullmatch(value)
-    if len(value) < _MIN_LITERAL_LENGTH or is_name or _STAND_IN.search(value):
-        return 0.0
-    bits = sum(count * math.log2(len(value) / count) for count in Counter(value).values())
-    is_sentence = value.count(" ") >= 2 and not any(map(str.isdigit, value))
-    return min(1.0, bits / _CONVINCING_BITS) * (0.4 if is_sentence else 1.0)
-
-
 def _redacted(text: str, findings: list[Finding], marker: str) -> str:
     parts, done = [], 0
     for finding in findings:
