@@ -55,3 +55,7 @@ def test_sales_are_sorted_for_the_name_join_only_if_the_deals_might_not_fit(size
 
 def test_distinct_counts_by_each_dimension_are_divided_by_size(sized, odd_feeds):
     assert_divided_and_right(sized, odd_feeds, "metric_model_publish")
+
+
+def test_the_finest_grain_is_divided_by_size(sized, odd_feeds):
+    assert_divided_and_right(sized, odd_feeds, "metrics_all_dimensions")

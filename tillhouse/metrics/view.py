@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.metrics.model import Aggregate, Dimension, Lookup, Measure, MetricModel
-from tillhouse.operators.grains import totals_at_grains
+from tillhouse.operators.grains import totals_at_grains, totals_of_small_groups
 from tillhouse.operators.joins import hashed, lookup
 
 
@@ -52,14 +52,15 @@ class MetricView:
         measures: Sequence[str] = (),
         only: Mapping[str, Collection] | None = None,
         top: int | None = None,
+        small_groups: bool = False,
     ) -> DataFrame:
         """Measures at the grain ``by``, each column carrying its description as metadata.
 
         ``only`` restricts dimensions to the listed values; ``top`` keeps the groups that lead in the
-        first measure.
+        first measure. ``small_groups`` picks a cheaper plan for a grain at which no group holds many facts.
         """
         dimensions, wanted = self._dimensions(by), self._measures(measures)
-        answer = self._aggregate([dimensions], _aggregates(wanted), only)
+        answer = self._aggregate([dimensions], _aggregates(wanted), only, small_groups=small_groups)
         answer = answer.select(*_described(dimensions, wanted, _value))
         if top is None:
             return answer
@@ -143,6 +144,7 @@ class MetricView:
         aggregates: Sequence[Aggregate],
         only: Mapping[str, Collection] | None = None,
         as_members: bool = False,
+        small_groups: bool = False,
     ) -> DataFrame:
         only = only or {}
         sums = [each.name for each in aggregates if each.kind == "sum"]
@@ -155,6 +157,8 @@ class MetricView:
         facts = self._with_lookups(facts, used)
         for name, values in only.items():
             facts = facts.where(_is_one_of(name, values))
+        if small_groups and grains[0]:
+            return totals_of_small_groups(facts, _names(grains[0]), sums, counted)
         return totals_at_grains(facts, [_names(grain) for grain in grains], sums, counted, as_members)
 
     def _facts_within(self, only: Mapping[str, Collection]) -> DataFrame:

@@ -63,6 +63,18 @@ def totals_at_grains(
     return groups.groupBy(*keys).agg(*_sums(sums), *added_counts, *_counts(others))
 
 
+def totals_of_small_groups(
+    rows: DataFrame, grain: Sequence[str], sums: Sequence[str], counted: Sequence[str]
+) -> DataFrame:
+    """``totals_at_grains`` for one grain so fine that adding up before a shuffle would save nothing.
+
+    Each group lies in one share of bounded size, so the rows are shuffled only once.
+    """
+    shares = _in_shares(rows, f"xxhash64({', '.join(grain)})", task_count(rows))
+    seen = _distinct_in_share(shares, grain, sums, counted)
+    return seen.groupBy("_share", *grain).agg(F.lit(0).alias("_grain"), *_sums(sums), *_counts(counted)).drop("_share")
+
+
 def _in_shares(rows: DataFrame, row_hash: str, shares: int) -> DataFrame:
     """One task per ``_share``. Grouping by that column and any others needs no further shuffle."""
     return rows.selectExpr("*", f"int(pmod({row_hash}, {shares})) AS _share").repartitionById(shares, "_share")

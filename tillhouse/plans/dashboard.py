@@ -122,7 +122,7 @@ def transactions_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures at the finest grain, for export to other tools."""
-    return live_metrics(spark, data_dir).query([field.name for field in DIMENSIONS])
+    return live_metrics(spark, data_dir).query([field.name for field in DIMENSIONS], small_groups=True)
 
 
 def metrics_formatted(spark: SparkSession, data_dir: str) -> DataFrame:
