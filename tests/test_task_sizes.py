@@ -59,3 +59,7 @@ def test_distinct_counts_by_each_dimension_are_divided_by_size(sized, odd_feeds)
 
 def test_the_finest_grain_is_divided_by_size(sized, odd_feeds):
     assert_divided_and_right(sized, odd_feeds, "metrics_all_dimensions")
+
+
+def test_the_audit_of_returns_is_divided_by_size(sized, odd_feeds):
+    assert_divided_and_right(sized, odd_feeds, "returns_audit")

@@ -19,6 +19,7 @@ from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, REPORTING_DAY, dim_cal
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
 from tillhouse.scratch import materialize, materialize_and_measure
+from tillhouse.tuning import spread
 
 # For each score, the quantity of which more is better.
 _MERITS = {"recency_score": "bigint(-recency_days)", "frequency_score": "transaction_count", "revenue_score": "revenue"}
@@ -115,9 +116,10 @@ def questionable_returns(sales: DataFrame) -> DataFrame:
 
     Lines of one customer, product and instant count together, and purchases come before returns.
     """
+    moment = ("customer_id", "product_id", "transaction_timestamp")
     moments = (
-        sales.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND transaction_timestamp IS NOT NULL")
-        .groupBy("customer_id", "product_id", "transaction_timestamp")
+        spread(sales.where(" AND ".join(f"{name} IS NOT NULL" for name in moment)), *moment)
+        .groupBy(*moment)
         .agg(
             F.expr("sum(greatest(quantity, 0)) AS bought"),
             F.expr("-sum(least(quantity, 0)) AS returned_units"),
