@@ -5,6 +5,7 @@ from itertools import combinations, product
 import pytest
 
 from tests.helpers import rows_of
+from tillhouse.operators import typos
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.typos import one_edit_pairs
 
@@ -60,3 +61,11 @@ def test_giant_groups_are_not_paired_out(spark):
     memberships = spark.range(100_000).selectExpr("explode(array(-1, -2, id DIV 2)) AS group", "id AS item")
     found = frequent_pairs(memberships, 3).select("a", "b", "shared")
     assert rows_of(found) == Counter((a, a + 1, 3) for a in range(0, 100_000, 2))
+
+
+def test_texts_that_resemble_only_themselves_get_no_key_per_character(spark, monkeypatch):
+    made, make_keys = [], typos._keys
+    monkeypatch.setattr(typos, "_keys", lambda *arguments: made.append(make_keys(*arguments)) or made[-1])
+    texts = [letter * 12 for letter in "abcdefgh"]
+    assert not neighbours(spark, texts, texts)
+    assert made and not any(keys.count() for keys in made)

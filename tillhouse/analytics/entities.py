@@ -76,10 +76,14 @@ def resolve_companies(accounts: DataFrame) -> DataFrame:
 def _matches(accounts: DataFrame) -> DataFrame:
     """Links between matching accounts. Those with equal name and evidence link to one representative."""
     claims = materialize(_claims(accounts))
-    is_one_house = F.min("house").eqNullSafe(F.max("house"))
-    representatives = claims.groupBy("claim").agg(F.min("customer_id").alias("b"), is_one_house.alias("is_one_house"))
-    representatives = representatives.where("claim.strong OR is_one_house")
-    same_name = lookup(claims, representatives, "claim", "inner").selectExpr("customer_id AS a", "b")
+    representatives = claims.groupBy("claim").agg(
+        F.expr("min(customer_id) AS b"),
+        F.expr("count(*) > 1 AS is_shared"),
+        F.expr("min(house) <=> max(house) AS is_one_house"),
+    )
+    representatives = materialize(representatives.where("claim.strong OR is_one_house"))
+    shared = materialize(representatives.where("is_shared").select("claim", "b"))
+    same_name = lookup(claims, shared, "claim", "inner").selectExpr("customer_id AS a", "b")
 
     def may_be_mistyped(text: str, certain: str, condition: str) -> DataFrame:
         """Numbers and initials tell houses, branches and sister firms apart, so they must agree."""
@@ -90,8 +94,7 @@ def _matches(accounts: DataFrame) -> DataFrame:
     long_enough = f"length(claim.name) >= {_MIN_LETTERS_FOR_TYPO}"
     names = may_be_mistyped("claim.name", "claim.evidence", f"claim.strong AND {long_enough}")
     spellings = names.union(may_be_mistyped("claim.evidence", "claim.name", "startswith(claim.evidence, 'address:')"))
-    disputed = spellings.groupBy("certain").agg(F.expr("min(b) < max(b) AS several")).where("several")
-    spellings = materialize(lookup(spellings, disputed, "certain", "left_semi"))
+    spellings = materialize(spellings)
     mistyped = one_edit_pairs(spellings, spellings.toDF("certain", "other", "a"), "spelling", "other", ["certain"])
     return same_name.unionByName(mistyped.select("a", "b"))
 

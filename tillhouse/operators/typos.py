@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.scratch import materialize
+from tillhouse.tuning import spread
 
-_MIN_BLOCK = 16
+_USUAL_BLOCK = 16
 
 _CHARACTERS = "IF(piece = '', NULL, sequence(0, length(piece) - 1))"
 _GAPS = "sequence(0, length(piece))"
@@ -24,16 +26,17 @@ def one_edit_pairs(
     stored table.
 
     Two such texts agree in everything before and after the edit. That is tested first for whole
-    blocks of the right text, which rules out most of them, and then for each place in a block.
+    blocks, which rules out most texts of both sides, and then for each place in a remaining block.
     Texts that share the key of a place are neighbours, so no candidate pairs are generated only to
     be thrown away, however alike the texts are.
     """
     left = left.selectExpr("*", f"xxhash64({', '.join([*within, left_text])}) AS _left")
     right = right.selectExpr("*", f"xxhash64({', '.join([*within, right_text])}) AS _right")
 
-    shorter, as_long, longer = (_pieces(left, "_left", left_text, within, more) for more in (-1, 0, 1))
-    surroundings = shorter.union(as_long).union(longer).select("around").distinct()
-    blocks = lookup(_pieces(right, "_right", right_text, within, 0), surroundings, "around", "left_semi")
+    pieces = [_pieces(left, "_left", left_text, within, more) for more in (-1, 0, 1)]
+    pieces.append(_pieces(right, "_right", right_text, within, 0))
+    shared = materialize(_shared_surroundings(*pieces))
+    shorter, as_long, longer, blocks = (lookup(each, shared, "around", "left_semi") for each in pieces)
 
     one_masked = "left(piece, i), substr(piece, i + 2)"
     left_keys = (
@@ -45,11 +48,27 @@ def one_edit_pairs(
 
     # Size estimates ignore that there are many keys per text, and could otherwise pick a broadcast.
     hits = left_keys.hint("merge").join(right_keys.drop("_at"), "_key")
-    neighbours = hits.groupBy("_left", "_right").agg(F.min("_at").alias("_at"))
+    neighbours = materialize(hits.groupBy("_left", "_right").agg(F.min("_at").alias("_at")))
     pairs = neighbours.join(left, "_left").join(right, ["_right", *within])
     return pairs.where(_differ_only_at(left_text, right_text, "_at")).drop("_left", "_right", "_at")
 
 
+def _shared_surroundings(shorter: DataFrame, as_long: DataFrame, longer: DataFrame, blocks: DataFrame) -> DataFrame:
+    """What is ``around`` a block of a right text and also around a piece of a different left text.
+
+    A text that is on both sides shares all its surroundings with itself, which must not count. Texts
+    of another length are different anyway, and need not say which they are.
+    """
+    sightings = (
+        shorter.union(longer)
+        .selectExpr("around", "true AS is_left", "0L AS text")
+        .union(as_long.selectExpr("around", "true", "_left"))
+        .union(blocks.selectExpr("around", "false", "_right"))
+    )
+    is_shared = F.expr("min(is_left) < max(is_left) AND min(text) < max(text) AS is_shared")
+    return spread(sightings, "around").groupBy("around").agg(is_shared).where("is_shared").select("around")
+
+
 def _differ_only_at(a: str, b: str, at: str) -> str:
     """Rules out equal texts and colliding hashes. Spark's ``levenshtein`` is quadratic even with a threshold."""
     rest = f"greatest(length({a}), length({b})) - {at} - 1"
@@ -61,12 +80,14 @@ def _pieces(rows: DataFrame, row_id: str, text: str, within: Sequence[str], more
     """For each block of a right text, this text's ``piece`` there and a hash of all ``around`` it.
 
     This text has ``more`` characters than the right one, all inside the piece. Blocks grow with the
-    square root of the length, which keeps the work on a huge text well below quadratic.
+    square root of the length, which keeps the work on a huge text well below quadratic. A short text
+    is cut in halves, since a single block would have nothing around it to tell texts apart.
     """
-    size = f"int(sqrt(greatest(length({text}) - {more}, {_MIN_BLOCK**2})))"
+    length = f"(length({text}) - {more})"
+    size = f"int(least({length} DIV 2 + 1, sqrt(greatest({length}, {_USUAL_BLOCK**2}))))"
     sized = rows.selectExpr(row_id, *within, text, f"{size} AS size")
     blocks = sized.selectExpr("*", f"explode(sequence(0, length({text}), size)) AS start")
-    around = ", ".join([*within, f"left({text}, start)", f"substr({text}, start + size + {more} + 1)"])
+    around = ", ".join([*within, length, f"left({text}, start)", f"substr({text}, start + size + {more} + 1)"])
     piece = f"substr({text}, start + 1, size + {more})"
     return blocks.selectExpr(row_id, "start", f"xxhash64({around}) AS around", f"{piece} AS piece")
 
