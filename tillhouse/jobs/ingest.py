@@ -94,7 +94,9 @@ def merge_changes(
         held = stored.table.read(version, stored.buckets_of(changes))
     if buckets := stored.buckets_of(news_among(changes, held, table.keys, table.keeps_history)):
         changes = changes.where(F.expr(stored.bucket).isin(sorted(buckets)))
-        stored.put(buckets, table.merge(stored.table.read(version, buckets), changes), notes)
+        copying = stored.can_copy(buckets)
+        merged = table.merge(stored.table.read(version, buckets), changes, stored.gather if copying else None)
+        stored.put(buckets, merged, notes, gathered=copying)
     else:
         stored.table.note(notes)
 

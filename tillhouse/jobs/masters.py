@@ -1,7 +1,8 @@
 """Carry changed master records from bronze through silver into gold, leaving all others as they are.
 
 Every bronze row names the load that brought it, and each later table notes the last load it has seen.
-All three layers share their buckets, so only the buckets written since then are opened.
+All three layers share their buckets, so only the buckets written since then are opened, and rows
+pass from one layer's bucket to the next one's without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from pyspark.sql import DataFrame
 
 from tillhouse.concurrency import run_together
 from tillhouse.jobs.ingest import LOAD_ID, keyed_bronze, merge_changes
-from tillhouse.operators.changes import changed_columns
+from tillhouse.operators.changes import changed_columns, split_by_changed_keys
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quality import Tally, tallies_by
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import BRONZE_TABLES, BronzeTable
 from tillhouse.plans.silver import SilverTable
+from tillhouse.scratch import materialize
 from tillhouse.sources.feeds import Feeds
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tuning import is_small
 
 
 @dataclass(frozen=True)
@@ -85,14 +88,23 @@ def _follow(
     seen, caught_up = stored.notes.get("bronze_version", 0), {"bronze_version": bronze.number}
     replaced_in = bronze.notes.get("replaced_in", 0) if source.bucket_count else bronze.number
     if rebuild or not stored.number or replaced_in > seen:
-        target.replace(build(inputs.read()), {**caught_up, **notes_for(None)}, source.bucket_count)
+        rows = inputs.read()
+        gathered = bool(source.bucket_count) and not is_small(rows)
+        target.replace(build(rows), {**caught_up, **notes_for(None)}, source.bucket_count, gathered)
     elif buckets := bronze.parts_written_after(seen):
         changed = source.table.read(bronze, buckets).where(f"{LOAD_ID} > {seen}").select(key)
-        fresh = build(lookup(inputs.read(parts=buckets), changed, key, "left_semi"))
+        rows = inputs.read(parts=buckets)
+        if not is_small(rows):
+            changed = materialize(changed.distinct())
+            rows, _ = split_by_changed_keys(rows, changed, key)
+        fresh = build(lookup(rows, changed, key, "left_semi"))
         changed = changed.toDF(target.key)
         stale = buckets if target.bucket_count == source.bucket_count else target.buckets_of(changed)
-        kept = lookup(target.table.read(stored, stale), changed, target.key, "left_anti")
-        target.put(stale, kept.unionByName(fresh), {**caught_up, **notes_for(buckets)})
+        touched, untouched = split_by_changed_keys(target.table.read(stored, stale), changed, target.key)
+        moved = lookup(touched, changed, target.key, "left_anti").unionByName(fresh)
+        copying = target.can_copy(stale)
+        content = untouched.unionByName(target.gather(moved) if copying else moved)
+        target.put(stale, content, {**caught_up, **notes_for(buckets)}, gathered=copying)
 
 
 def propagate_batch(warehouse: Warehouse, batch: int, feeds: Feeds) -> DataFrame:

@@ -5,7 +5,7 @@ All merges are indifferent to the order and size of batches and to replays.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +21,9 @@ IS_CURRENT = "end_at IS NULL"
 # On a timeline, a row loses if the next one has the same change time.
 _WINS_ITS_TIME = "end_at IS DISTINCT FROM start_at"
 
+# Repartitions the rows that a merge has worked on. The others stay in the partitions they were read in.
+Arrange = Callable[[DataFrame], DataFrame] | None
+
 
 @dataclass(frozen=True)
 class ChangeKeys:
@@ -80,14 +83,14 @@ def _timeline(changes: DataFrame, keys: ChangeKeys, *tie_breakers: str) -> Order
     return ordered.add(end_at=next_value("start_at"))
 
 
-def merge_latest(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> DataFrame:
+def merge_latest(stored: DataFrame, changes: DataFrame, keys: ChangeKeys, arrange: Arrange = None) -> DataFrame:
     """Fold changes into a current-state table. An older row never replaces a newer one."""
     touched, untouched = split_by_changed_keys(stored, changes, keys.record)
     merged = latest(touched.unionByName(changes, allowMissingColumns=True), keys)
-    return untouched.unionByName(merged, allowMissingColumns=True)
+    return untouched.unionByName(arrange(merged) if arrange else merged, allowMissingColumns=True)
 
 
-def merge_history(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> DataFrame:
+def merge_history(stored: DataFrame, changes: DataFrame, keys: ChangeKeys, arrange: Arrange = None) -> DataFrame:
     """Fold changes into a history. A late row splits the interval it falls in.
 
     A row inside a stored interval ends no later than that interval did. Replaying old rows therefore
@@ -99,7 +102,8 @@ def merge_history(stored: DataFrame, changes: DataFrame, keys: ChangeKeys) -> Da
     winners = timeline.add(_before=previous_value("_stored")).where(_WINS_ITS_TIME).rows()
     inherited_end = "IF(_before.start_at = start_at OR _before.end_at > start_at, _before.end_at, NULL)"
     merged = winners.withColumn("end_at", F.expr(f"least(end_at, _stored.end_at, {inherited_end})"))
-    return untouched.unionByName(merged.drop("_keyless", "_stored", "_before"), allowMissingColumns=True)
+    merged = merged.drop("_keyless", "_stored", "_before")
+    return untouched.unionByName(arrange(merged) if arrange else merged, allowMissingColumns=True)
 
 
 def news_among(changes: DataFrame, stored: DataFrame, keys: ChangeKeys, keeps_history: bool) -> DataFrame:
@@ -113,12 +117,12 @@ def news_among(changes: DataFrame, stored: DataFrame, keys: ChangeKeys, keeps_hi
 def split_by_changed_keys(stored: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Stored rows that the changes may affect, and the others, which need only be copied.
 
-    That takes a broadcast of the changed keys' hashes. With too many changes for one, every stored
+    That takes a broadcast of the changed keys' hashes. With too many keys for one, every stored
     row counts as affected, since a shuffle of them all could not be avoided anyway.
     """
-    if is_small(stored) or changes.count() > BROADCAST_KEYS.of(changes):
-        return stored, stored.limit(0)
     key_hash = F.expr(f"xxhash64({key})")
+    if is_small(stored) or changes.agg(F.approx_count_distinct(key_hash)).first()[0] > BROADCAST_KEYS.of(changes):
+        return stored, stored.limit(0)
     changed = F.broadcast(changes.select(key_hash.alias("_changed")).distinct())
     matches = key_hash == F.col("_changed")
     return stored.join(changed, matches, "left_semi"), stored.join(changed, matches, "left_anti")

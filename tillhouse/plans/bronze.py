@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.changes import ChangeKeys, history, latest, merge_history, merge_latest
+from tillhouse.operators.changes import Arrange, ChangeKeys, history, latest, merge_history, merge_latest
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,8 @@ class BronzeTable:
     def build(self, changes: DataFrame) -> DataFrame:
         return (history if self.keeps_history else latest)(changes, self.keys)
 
-    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return (merge_history if self.keeps_history else merge_latest)(stored, changes, self.keys)
+    def merge(self, stored: DataFrame, changes: DataFrame, arrange: Arrange = None) -> DataFrame:
+        return (merge_history if self.keeps_history else merge_latest)(stored, changes, self.keys, arrange)
 
 
 ACCOUNT = BronzeTable("account", "crm_accounts", ChangeKeys("id", "lastmodifieddate"), keeps_history=True)

@@ -9,7 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.tables import Table
-from tillhouse.tuning import MIN_BUCKETS
+from tillhouse.tuning import MIN_BUCKETS, estimated_bytes, is_small
+
+# Buckets are fragmented once they have more files than this each, beyond one per so many bytes.
+_SPARE_FILES = 8
+_FILE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -35,11 +39,27 @@ class KeyedTable:
     def buckets_of(self, rows: DataFrame) -> set[str]:
         return {bucket for (bucket,) in rows.selectExpr(self.bucket).distinct().collect()}
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any], bucket_count: int | None = None) -> None:
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that those of one bucket lie together, as stored rows do when they are read."""
+        return rows.selectExpr("*", f"{self.bucket} AS _bucket").hint("rebalance", "_bucket").drop("_bucket")
+
+    def can_copy(self, buckets: Collection[str]) -> bool:
+        """Whether a rewrite of ``buckets`` should copy their unchanged rows without a shuffle.
+
+        Each such rewrite adds a file for the changed rows, so now and then all rows are gathered anew.
+        """
+        held = self.table.read(parts=buckets)
+        most_files = _SPARE_FILES * len(buckets) + estimated_bytes(held) // _FILE_BYTES
+        return not is_small(held) and len(held.inputFiles()) < most_files
+
+    def replace(
+        self, rows: DataFrame, notes: Mapping[str, Any], bucket_count: int | None = None, gathered: bool = False
+    ) -> None:
         """Make ``rows`` the whole table, by default with at least one bucket per core of the cluster."""
         count = bucket_count or max(MIN_BUCKETS.of(rows), rows.sparkSession.sparkContext.defaultParallelism)
-        self.table.put_each(self._bucket(count), rows, {**notes, "buckets": count}, keep_others=False)
+        notes = {**notes, "buckets": count}
+        self.table.put_each(self._bucket(count), rows, notes, keep_others=False, gathered=gathered)
 
-    def put(self, buckets: Collection[str], rows: DataFrame, notes: Mapping[str, Any]) -> None:
+    def put(self, buckets: Collection[str], rows: DataFrame, notes: Mapping[str, Any], gathered: bool = False) -> None:
         """Make ``rows``, which must all belong in ``buckets``, their whole content."""
-        self.table.put_each(self.bucket, rows, notes, instead_of=buckets)
+        self.table.put_each(self.bucket, rows, notes, instead_of=buckets, gathered=gathered)

@@ -102,15 +102,19 @@ class Table:
         keep_others: bool = True,
         instead_of: Collection[str] = (),
         sorted_by: str = "part",
+        gathered: bool = False,
     ) -> list[str]:
         """Put, all at once, one part per value of the expression ``part_of``, and return their names.
 
         It must take few values, made of letters, digits, dashes and underscores, like months. The parts
         ``instead_of`` leave the table in the same step. A part gets as many files as its size calls for.
+        Rows that are ``gathered`` by part already are written from where they are, without a shuffle.
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        arranged = rows.withColumn("part", F.expr(part_of)).hint("rebalance", "part")
+        arranged = rows.withColumn("part", F.expr(part_of))
+        if not gathered:
+            arranged = arranged.hint("rebalance", "part")
         arranged.sortWithinPartitions("part", sorted_by).write.partitionBy("part").parquet(f"{self.path}/{folder}")
         parts = self._parts_in(folder)
         remaining = {part: place for part, place in base.parts.items() if part not in instead_of}
