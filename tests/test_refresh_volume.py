@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches, connect
 from tests.helpers import utc
+from tillhouse.jobs.facts import repair_fact_sales, stored_sales
 from tillhouse.jobs.ingest import merge_changes
 from tillhouse.jobs.masters import CUSTOMERS, STOCK, refresh_gold_master
+from tillhouse.plans import gold
 from tillhouse.replays.replay import Replay
 from tillhouse.sql_specs import spec_sql
 from tillhouse.tuning import SMALL_BYTES
@@ -41,3 +43,17 @@ def test_unchanged_rows_skip_the_shuffle_until_their_bucket_is_fragmented(replay
     assert spare_files_after_updating(2030) == 1
     monkeypatch.setattr("tillhouse.sources.keyed._SPARE_FILES", 2)
     assert spare_files_after_updating(2031) == 0
+
+
+def test_a_repair_takes_only_the_names_and_deals_that_have_sales(replay, monkeypatch):
+    unused = (f"'' AS {name}" for name in ("stage_name", "owner_id", "amount", "account_id"))
+    deals = replay.spark.range(50, numPartitions=1).selectExpr("id", "concat('DEAL ', id) AS name", *unused)
+    lines = replay.live.silver_transactions.limit(3).withColumn("opportunity_name", F.lit(" deal 7"))
+    facts = stored_sales(replay.warehouse)
+    facts.replace(gold.restatable_fact_sales(lines, deals))
+
+    offered, rematch = [], gold.rematch
+    monkeypatch.setattr(gold, "rematch", lambda rows, some: offered.append(some.count()) or rematch(rows, some))
+    repair_fact_sales(facts, deals.selectExpr("name AS match_name"), deals.withColumn("account_id", F.lit("new")))
+    assert (offered, facts.table.version().notes["revised_keys"]) == ([1], 1)
+    assert replay.warehouse.gold.read("fact_sales").select("customer_id").collect() == [("new",)] * 3
