@@ -1,5 +1,6 @@
 """A refresh moves the rows that changed, and leaves the others where they are."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +58,15 @@ def test_a_repair_takes_only_the_names_and_deals_that_have_sales(replay, monkeyp
     repair_fact_sales(facts, deals.selectExpr("name AS match_name"), deals.withColumn("account_id", F.lit("new")))
     assert (offered, facts.table.version().notes["revised_keys"]) == ([1], 1)
     assert replay.warehouse.gold.read("fact_sales").select("customer_id").collect() == [("new",)] * 3
+
+
+def test_tables_are_compressed_densely_unless_the_session_names_a_codec(replay):
+    def stored_codec():
+        table = replay.warehouse.silver.table("numbers")
+        table.replace(replay.spark.range(10, numPartitions=1))
+        [file] = table.read().inputFiles()
+        return pq.read_metadata(file.removeprefix("file://")).row_group(0).column(0).compression
+
+    assert stored_codec() == "ZSTD"
+    replay.spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert stored_codec() == "SNAPPY"

@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -91,7 +91,7 @@ class Table:
         """
         base = self._base(keep_others)
         folder = _new_folder(base)
-        rows.write.parquet(f"{self.path}/{folder}")
+        _writer(rows).parquet(f"{self.path}/{folder}")
         self._publish(base, rows.schema, {part: folder}, notes)
 
     def put_each(
@@ -115,7 +115,7 @@ class Table:
         arranged = rows.withColumn("part", F.expr(part_of))
         if not gathered:
             arranged = arranged.hint("rebalance", "part")
-        arranged.sortWithinPartitions("part", sorted_by).write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        _writer(arranged.sortWithinPartitions("part", sorted_by)).partitionBy("part").parquet(f"{self.path}/{folder}")
         parts = self._parts_in(folder)
         remaining = {part: place for part, place in base.parts.items() if part not in instead_of}
         self._publish(replace(base, parts=remaining), rows.schema, parts, notes)
@@ -158,6 +158,11 @@ class Table:
         self._versions.publish_text(_version_file(base.number + 1), json.dumps(saved))
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Old versions stay on disk, so tables take the denser Zstandard unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 
