@@ -63,3 +63,7 @@ def test_the_finest_grain_is_divided_by_size(sized, odd_feeds):
 
 def test_the_audit_of_returns_is_divided_by_size(sized, odd_feeds):
     assert_divided_and_right(sized, odd_feeds, "returns_audit")
+
+
+def test_subtotals_are_divided_by_size(sized, odd_feeds):
+    assert_divided_and_right(sized, odd_feeds, "metrics_geo_rollup")
