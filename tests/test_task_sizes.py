@@ -67,3 +67,7 @@ def test_the_audit_of_returns_is_divided_by_size(sized, odd_feeds):
 
 def test_subtotals_are_divided_by_size(sized, odd_feeds):
     assert_divided_and_right(sized, odd_feeds, "metrics_geo_rollup")
+
+
+def test_buying_profiles_are_divided_by_size(sized, odd_feeds):
+    assert_divided_and_right(sized, odd_feeds, "customer_rfm")

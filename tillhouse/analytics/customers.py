@@ -27,8 +27,9 @@ _MERITS = {"recency_score": "bigint(-recency_days)", "frequency_score": "transac
 
 def buying_profiles(sales: DataFrame, as_of: date = REPORTING_DAY) -> DataFrame:
     """Days since the last purchase, transactions and revenue of each customer who bought before ``as_of``."""
+    purchases = sales.where(f"customer_id IS NOT NULL AND transaction_date < DATE '{as_of}'")
     return (
-        sales.where(f"customer_id IS NOT NULL AND transaction_date < DATE '{as_of}'")
+        spread(purchases, "customer_id", "transaction_id")
         .groupBy("customer_id")
         .agg(
             F.expr(f"datediff(DATE '{as_of}', max(transaction_date)) AS recency_days"),
