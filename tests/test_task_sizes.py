@@ -71,3 +71,10 @@ def test_subtotals_are_divided_by_size(sized, odd_feeds):
 
 def test_buying_profiles_are_divided_by_size(sized, odd_feeds):
     assert_divided_and_right(sized, odd_feeds, "customer_rfm")
+
+
+def test_the_profiles_behind_segments_are_divided_by_size(sized, odd_feeds):
+    expected = f"SELECT customer_id, recency_days, transaction_count, revenue FROM ({spec_sql('customer_rfm')})"
+    with divided_by_size(sized):
+        profiles = find_queries()["customer_segments"](sized, odd_feeds).drop("segment")
+        assert_matches(profiles, connect(odd_feeds), expected)
