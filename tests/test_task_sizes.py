@@ -78,3 +78,7 @@ def test_the_profiles_behind_segments_are_divided_by_size(sized, odd_feeds):
     with divided_by_size(sized):
         profiles = find_queries()["customer_segments"](sized, odd_feeds).drop("segment")
         assert_matches(profiles, connect(odd_feeds), expected)
+
+
+def test_grand_totals_are_divided_by_size(sized, odd_feeds):
+    assert_divided_and_right(sized, odd_feeds, "kpi_totals")
