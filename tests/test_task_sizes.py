@@ -82,3 +82,8 @@ def test_the_profiles_behind_segments_are_divided_by_size(sized, odd_feeds):
 
 def test_grand_totals_are_divided_by_size(sized, odd_feeds):
     assert_divided_and_right(sized, odd_feeds, "kpi_totals")
+
+
+def test_transaction_values_are_divided_by_size(sized, odd_feeds):
+    with divided_by_size(sized):
+        assert find_queries()["approx_transaction_value_percentiles"](sized, odd_feeds).collect()

@@ -12,6 +12,7 @@ from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
 from tillhouse.scratch import new_path
 from tillhouse.sources.tables import Table
+from tillhouse.tuning import spread
 
 # 2^14 registers: about 8 KB per sketch, and a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -59,7 +60,8 @@ def distinct_counts_by_period(sketches: DataFrame, calendar: DataFrame) -> DataF
 
 def transaction_value_percentiles(sales: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of what a transaction is worth in each channel."""
-    values = sales.groupBy("sales_channel", "transaction_id").agg(F.expr(f"sum({LINE_REVENUE}) AS value"))
+    receipt = ("sales_channel", "transaction_id")
+    values = spread(sales, *receipt).groupBy(*receipt).agg(F.expr(f"sum({LINE_REVENUE}) AS value"))
     summaries = (
         values.where("value IS NOT NULL")
         .groupBy("sales_channel")

@@ -77,8 +77,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle ``rows`` to ``task_count`` tasks, ahead of an aggregation by ``keys`` that few rows share.
 
     Left alone, Spark first aggregates each whole input split or join partition, which for such keys
-    holds nearly all of it in memory, and then sizes the next tasks by compressed bytes.
+    holds nearly all of it in memory, and then sizes the next tasks by compressed bytes. That is
+    harmless for input that fits one task, which is returned as it is.
     """
+    if 0 < input_bytes(rows) <= TASK_BYTES.of(rows):
+        return rows
     return rows.repartition(task_count(rows), *keys)
 
 
