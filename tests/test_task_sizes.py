@@ -87,3 +87,16 @@ def test_grand_totals_are_divided_by_size(sized, odd_feeds):
 def test_transaction_values_are_divided_by_size(sized, odd_feeds):
     with divided_by_size(sized):
         assert find_queries()["approx_transaction_value_percentiles"](sized, odd_feeds).collect()
+
+
+@pytest.mark.parametrize("has_frequent_lines", [False, True])
+def test_copies_are_collapsed_in_tasks_divided_by_size(sized, odd_feeds, tmp_path, has_frequent_lines):
+    lines = sized.read.parquet(f"{odd_feeds}/pos_transactions.parquet")
+    if has_frequent_lines:
+        sized.conf.set("spark.tillhouse.smallBytes", "0")
+        sized.conf.set("spark.tillhouse.sliceRows", "8")
+        lines = lines.union(lines.limit(1).crossJoin(sized.range(2000, numPartitions=1)).drop("id"))
+    sized.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    lines.write.parquet(str(tmp_path / "pos_transactions.parquet"))
+    sized.conf.set("spark.tillhouse.taskBytes", str(int(sized.conf.get("spark.tillhouse.taskBytes")) // 2))
+    assert_divided_and_right(sized, str(tmp_path), "transactions_dedup")

@@ -7,13 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordered import find_large_groups
+from tillhouse.tuning import spread
+
 
 def collapse_copies(rows: DataFrame, compared: Sequence[str], first_by: Sequence[str]) -> DataFrame:
-    """One row per distinct value of ``compared``: its lowest ``first_by`` and its number of ``copies``."""
-    # This aggregation sorts its input. A leading hash settles most comparisons without reading any text.
-    groups = rows.groupBy(F.xxhash64(*compared), *compared)
-    firsts = groups.agg(F.min(F.struct(*first_by)).alias("_first"), F.count("*").alias("copies"))
-    return firsts.select(*compared, "_first.*", "copies")
+    """One row per distinct value of ``compared``: its lowest ``first_by`` and its number of ``copies``.
+
+    Most rows have no copy, so they are shuffled to tasks of bounded size first. A sample finds the values
+    with too many copies for one task, and those are collapsed where they are read instead.
+    """
+
+    def collapse(some: DataFrame) -> DataFrame:
+        # This aggregation sorts its input. A leading hash settles most comparisons without reading any text.
+        groups = some.groupBy("_hash", *compared)
+        firsts = groups.agg(F.min(F.struct(*first_by)).alias("_first"), F.count("*").alias("copies"))
+        return firsts.select(*compared, "_first.*", "copies")
+
+    rows = rows.withColumn("_hash", F.xxhash64(*compared))
+    frequent, _ = find_large_groups(rows, ["_hash"])
+    if frequent is None:
+        return collapse(spread(rows, "_hash"))
+    rare = spread(rows.join(frequent, "_hash", "left_anti"), "_hash")
+    return collapse(rare).unionByName(collapse(rows.join(frequent, "_hash", "left_semi")))
 
 
 def first_sightings(stream: DataFrame, seen_at: str) -> DataFrame:

@@ -124,7 +124,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     The sample decides only how the work is divided, never the result. Rows that tie in ``order``
     come in no particular order.
     """
-    large_groups, slice_count = _find_large_groups(rows, keys)
+    large_groups, slice_count = find_large_groups(rows, keys)
     if large_groups is None:
         return OrderedGroups(rows, keys, order, False)
 
@@ -146,7 +146,7 @@ def _slice(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     return materialize(rows.repartitionByRange(count, *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _find_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
     """The keys that hold over half of one task's fair share, and how many slices they need in all.
 
     There can be at most two such keys per shuffle partition, which bounds what is collected here
