@@ -8,6 +8,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.scratch import with_bounded_joins
 from tillhouse.tuning import task_count
 
 # A task of the usual size has room for this many copies of each row.
@@ -30,6 +31,7 @@ def totals_at_grains(
     Rows are divided into shares of bounded size by the first counted column, which should be the one
     with the most values. Only then are they copied for each grain. No value of that column is in two
     shares, so its counts add up. The other columns' values are shuffled, once per share and group.
+    Large input that is divided in this way is added up at once, ``with_bounded_joins``.
     """
     columns = list(dict.fromkeys(chain.from_iterable(grains)))
     if len(grains) == 1 and len(counted) <= 1 and not as_members:
@@ -60,7 +62,8 @@ def totals_at_grains(
         if not grain:
             groups = groups.unionByName(rows.sparkSession.sql(f"SELECT {position} AS _grain"), allowMissingColumns=True)
     added_counts = (F.expr(f"zeroifnull(sum({name})) AS {name}") for name in first)
-    return groups.groupBy(*keys).agg(*_sums(sums), *added_counts, *_counts(others))
+    totals = groups.groupBy(*keys).agg(*_sums(sums), *added_counts, *_counts(others))
+    return with_bounded_joins(totals, rows) if counted else totals
 
 
 def totals_of_small_groups(

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
+from tillhouse.tuning import bounded_joins, exceeds_join_task
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -60,6 +61,14 @@ def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).collect()[0].asDict()
 
 
+def with_bounded_joins(result: DataFrame, rows: DataFrame) -> DataFrame:
+    """A ``result`` made from ``rows``. If those are large, it is materialized now, under ``bounded_joins``."""
+    if not exceeds_join_task(rows):
+        return result
+    with bounded_joins(rows):
+        return materialize(result)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the duration of the block. Whatever is lost is computed again."""
