@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches, connect
+from tillhouse.analytics import customers
 from tillhouse.catalog import find_queries
 from tillhouse.operators import grains
 from tillhouse.plans.live import LiveTables
@@ -68,3 +69,15 @@ def test_subtotals_split_a_hot_customer(sized, hot_feeds, monkeypatch):
     fail_on_large_tasks(monkeypatch, grains, "_in_shares")
     subtotals = find_queries()["metrics_geo_rollup"](sized, hot_feeds)
     assert_matches(subtotals, connect(hot_feeds), spec_sql("metrics_geo_rollup"))
+
+
+def test_the_profiles_behind_segments_split_a_hot_name(sized, hot_feeds, monkeypatch):
+    fail_on_large_tasks(monkeypatch, customers, "spread")
+    expected = f"SELECT customer_id, recency_days, transaction_count, revenue FROM ({spec_sql('customer_rfm')})"
+    assert_matches(find_queries()["customer_segments"](sized, hot_feeds).drop("segment"), connect(hot_feeds), expected)
+
+
+@pytest.mark.parametrize("name", ["customer_rfm", "returns_audit"])
+def test_reports_on_customers_split_a_hot_name(sized, hot_feeds, monkeypatch, name):
+    fail_on_large_tasks(monkeypatch, customers, "spread")
+    assert_matches(find_queries()[name](sized, hot_feeds), connect(hot_feeds), spec_sql(name))

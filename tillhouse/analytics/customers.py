@@ -19,7 +19,7 @@ from tillhouse.plans.calendar import FIRST_DAY, LAST_DAY, REPORTING_DAY, dim_cal
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
 from tillhouse.scratch import materialize, materialize_and_measure
-from tillhouse.tuning import spread
+from tillhouse.tuning import bounded_joins, spread
 
 # For each score, the quantity of which more is better.
 _MERITS = {"recency_score": "bigint(-recency_days)", "frequency_score": "transaction_count", "revenue_score": "revenue"}
@@ -41,7 +41,8 @@ def buying_profiles(sales: DataFrame, as_of: date = REPORTING_DAY) -> DataFrame:
 
 def rfm_scores(profiles: DataFrame) -> DataFrame:
     """Score each of ``buying_profiles`` from 1 to 5 by the share of customers who are strictly worse."""
-    scored, overall = materialize_and_measure(profiles, customers=F.count("*"))
+    with bounded_joins(profiles):
+        scored, overall = materialize_and_measure(profiles, customers=F.count("*"))
     merits = ", ".join(f"'{score}', {merit}" for score, merit in _MERITS.items())
     ranks = value_ranks(scored.selectExpr(f"stack({len(_MERITS)}, {merits}) AS (score, merit)"), ["score"], "merit")
     for score, merit in _MERITS.items():
@@ -128,7 +129,9 @@ def questionable_returns(sales: DataFrame) -> DataFrame:
             F.expr("max(IF(quantity < 0, selling_price, NULL)) AS refund_price"),
         )
     )
-    balances = in_order(materialize(moments), ["customer_id", "product_id"], ["transaction_timestamp"]).add(
+    with bounded_joins(sales):
+        moments = materialize(moments)
+    balances = in_order(moments, ["customer_id", "product_id"], ["transaction_timestamp"]).add(
         kept=sum_before("bought - returned_units"), paid_before=max_before("paid")
     )
     returns = balances.rows().selectExpr(

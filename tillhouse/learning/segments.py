@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import buying_profiles
 from tillhouse.plans.live import LiveTables
 from tillhouse.scratch import materialize_and_measure
+from tillhouse.tuning import bounded_joins
 
 _TRAITS = ("recency_days", "transaction_count", "revenue")
 
@@ -20,11 +21,12 @@ def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 0) ->
     The traits span orders of magnitude, so their logarithms are standardized and clustered.
     """
     logs = {name: F.expr(f"log1p(greatest({name}, 0))") for name in _TRAITS}
-    profiles, overall = materialize_and_measure(
-        profiles,
-        **{f"mean_{name}": F.avg(log) for name, log in logs.items()},
-        **{f"spread_{name}": F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for name, log in logs.items()},
-    )
+    with bounded_joins(profiles):
+        profiles, overall = materialize_and_measure(
+            profiles,
+            **{f"mean_{name}": F.avg(log) for name, log in logs.items()},
+            **{f"spread_{name}": F.when(F.min(log) < F.max(log), F.stddev_pop(log)) for name, log in logs.items()},
+        )
     varying = [name for name in _TRAITS if overall[f"spread_{name}"]]
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
