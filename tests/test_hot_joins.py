@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches, connect
-from tillhouse.analytics import customers
+from tillhouse.analytics import customers, sketches
 from tillhouse.catalog import find_queries
 from tillhouse.operators import grains
 from tillhouse.plans.live import LiveTables
@@ -29,6 +29,7 @@ def hot_feeds(spark, odd_feeds, tmp_path_factory):
     hot = session.range(HOT_LINES, numPartitions=16).select(
         F.expr("md5(string(id)) AS transaction_id"),
         F.lit(name).alias("opportunity_name"),
+        F.expr("string(id % 50) AS product_id"),
         F.expr("string(id % 5) AS quantity"),
         F.expr("string(id) AS selling_price"),
         F.lit("05-Jan-2026 01.30.00 PM").alias("transaction_timestamp"),
@@ -81,3 +82,24 @@ def test_the_profiles_behind_segments_split_a_hot_name(sized, hot_feeds, monkeyp
 def test_reports_on_customers_split_a_hot_name(sized, hot_feeds, monkeypatch, name):
     fail_on_large_tasks(monkeypatch, customers, "spread")
     assert_matches(find_queries()[name](sized, hot_feeds), connect(hot_feeds), spec_sql(name))
+
+
+def test_grand_totals_split_a_hot_name(sized, hot_feeds, monkeypatch):
+    fail_on_large_tasks(monkeypatch, grains, "_in_shares")
+    assert_matches(find_queries()["kpi_totals"](sized, hot_feeds), connect(hot_feeds), spec_sql("kpi_totals"))
+
+
+def test_transaction_values_split_a_hot_name(spark, sized, hot_feeds, monkeypatch):
+    def counts(session):
+        summaries = sketches.approx_transaction_value_percentiles(session, hot_feeds)
+        return {row.sales_channel: row.transaction_count for row in summaries.collect()}
+
+    expected = counts(spark)
+    fail_on_large_tasks(monkeypatch, sketches, "spread")
+    assert counts(sized) == expected
+
+
+def test_the_finest_grain_splits_hot_keys(sized, hot_feeds, monkeypatch):
+    fail_on_large_tasks(monkeypatch, grains, "_in_shares")
+    extract = find_queries()["metrics_all_dimensions"](sized, hot_feeds)
+    assert_matches(extract, connect(hot_feeds), spec_sql("metrics_all_dimensions"))

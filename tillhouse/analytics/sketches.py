@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import normalized_name
 from tillhouse.plans.live import LiveTables
 from tillhouse.plans.silver import LINE_REVENUE
-from tillhouse.scratch import new_path
+from tillhouse.scratch import new_path, with_bounded_joins
 from tillhouse.sources.tables import Table
 from tillhouse.tuning import spread
 
@@ -70,6 +70,7 @@ def transaction_value_percentiles(sales: DataFrame) -> DataFrame:
             F.expr(f"percentile_approx(value, array(0.5, 0.9, 0.99), {_PERCENTILE_ACCURACY}) AS p"),
         )
     )
+    summaries = with_bounded_joins(summaries, sales)
     return summaries.selectExpr("sales_channel", "transaction_count", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99")
 
 

@@ -75,7 +75,8 @@ def totals_of_small_groups(
     """
     shares = _in_shares(rows, f"xxhash64({', '.join(grain)})", task_count(rows))
     seen = _distinct_in_share(shares, grain, sums, counted)
-    return seen.groupBy("_share", *grain).agg(F.lit(0).alias("_grain"), *_sums(sums), *_counts(counted)).drop("_share")
+    totals = seen.groupBy("_share", *grain).agg(F.lit(0).alias("_grain"), *_sums(sums), *_counts(counted))
+    return with_bounded_joins(totals.drop("_share"), rows)
 
 
 def _in_shares(rows: DataFrame, row_hash: str, shares: int) -> DataFrame:
